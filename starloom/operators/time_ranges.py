@@ -1,0 +1,21 @@
+"""Narrow a large stored table to the stretch of time that a new delivery can concern."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def time_range(rows: DataFrame, time: str) -> tuple[int, int] | None:
+    """The smallest and greatest value of an integer time column, or None if it has no values."""
+    first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
+    return None if first is None else (first, last)
+
+
+def within_times_of(rows: DataFrame, time: str, margin: int = 0) -> Column:
+    """A condition that `time` is at most `margin` outside the range that it has in `rows`.
+
+    The bounds are constants, so a Parquet scan skips the row groups that lie outside them.
+    """
+    bounds = time_range(rows, time)
+    if bounds is None:
+        return F.lit(False)
+    return F.expr(f"{time} >= {bounds[0] - margin} AND {time} <= {bounds[1] + margin}")
