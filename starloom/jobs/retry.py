@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from time import sleep
 from typing import TypeVar
 
 from starloom.errors import DataError
@@ -32,5 +32,5 @@ class RetryPolicy:
                 raise
             except Exception:
                 logger.warning("%s failed; trying again in %s", name, self.delay, exc_info=True)
-                time.sleep(self.delay.total_seconds())
+                sleep(self.delay.total_seconds())
         return step()

@@ -20,8 +20,10 @@ def listener_segments(log: DataFrame, segments: int = 5, seed: int = 1) -> DataF
         F.expr(f"count_if({part} = {at}) / count(*) AS {name}") for at, name in enumerate(DAY_PARTS)
     )
     listeners = materialize(timed_listener_plays(log).groupBy("user_id").agg(*shares))
-    if listeners.isEmpty():
+    # Spark's k-means fails unless it can start from k different points, and needs k to be above 1.
+    k = listeners.select(*DAY_PARTS).distinct().limit(segments).count()
+    if k < 2:
         return listeners.withColumn("segment", F.lit(0))
     points = listeners.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    means = KMeans(k=segments, seed=seed, maxIter=200, tol=5e-4, predictionCol="segment")
+    means = KMeans(k=k, initSteps=k, seed=seed, maxIter=200, tol=5e-4, predictionCol="segment")
     return means.fit(points).transform(points).drop("features")

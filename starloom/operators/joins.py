@@ -24,7 +24,9 @@ def skewed_join(
 
     Nothing is forced to be broadcast: Spark does that when it has measured a side as small.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal values of different types hash differently.
+    alike = [name for name, _ in set(rows.dtypes) & set(other.dtypes)]
+    key_hash = F.xxhash64(F.lit(0), *(key for key in keys if key in alike))
     left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 

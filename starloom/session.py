@@ -1,7 +1,9 @@
-"""Session set-up for the command line, and running independent Spark actions side by side."""
+"""Starting a session, changing its settings for one step, and running actions side by side."""
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scope_lock = threading.Lock()
+_scope_holders: Counter[tuple] = Counter()
+_values_before: dict[tuple, dict[str, str | None]] = {}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
@@ -31,17 +37,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting of the session for the length of a `with` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of a `with` block.
+
+    Threads may hold the same settings at once. The last to leave restores the earlier values.
+    """
+    scope = (id(spark), frozenset(settings.items()))
+    with _scope_lock:
+        if not _scope_holders[scope]:
+            _values_before[scope] = {key: spark.conf.get(key, None) for key in settings}
+            _apply(spark, settings)
+        _scope_holders[scope] += 1
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _scope_lock:
+            _scope_holders[scope] -= 1
+            if not _scope_holders[scope]:
+                del _scope_holders[scope]
+                _apply(spark, _values_before.pop(scope))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -52,3 +66,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

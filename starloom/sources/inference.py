@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.schema import quoted
-from starloom.session import setting
+from starloom.session import scoped_settings
 from starloom.sources.records import JSON_OBJECT, with_json_object
 
 
@@ -25,7 +25,7 @@ def read_json_fields(
     its column into text, and keys that differ only in case make the read fail. Here such a key is
     null, such a column is cast back, and only the spelling in `wanted` is read.
     """
-    with setting(spark, "spark.sql.caseSensitive", "true"):
+    with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
         inferred = read_json_inferred(spark, pattern, multi_line).schema
     found = {field.name: field for field in inferred}
     fields = StructType.fromDDL(wanted)

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import is_plain_decimal_sql
 from starloom.functions.text import has_content
 from starloom.operators.conform import SOURCE_FAULT, SOURCE_TEXT
-from starloom.schema import literal
+from starloom.schema import literal, quoted
 
 JSON_OBJECT = "_object"
 
+_TOP_LEVEL_PATH = re.compile(r"\$\['(\w+)'\]")
+
 
 def with_json_object(rows: DataFrame, text: str) -> DataFrame:
     """Add the variant `JSON_OBJECT` and `SOURCE_FAULT`. Exactly one of the two is null."""
@@ -70,9 +72,17 @@ def json_double(key: str) -> Column:
 
 def json_records(texts: DataFrame, paths: Sequence[str]) -> DataFrame:
     """One variant column per JSON path. Each text is parsed once, however many paths there are."""
-    values = (f"{json_value_sql(path)} AS field_{at}" for at, path in enumerate(paths))
     parsed = with_json_object(texts, SOURCE_TEXT)
-    return parsed.selectExpr(*values, *texts.columns, SOURCE_FAULT)
+    keys = [found[1] for found in map(_TOP_LEVEL_PATH.fullmatch, paths) if found]
+    if len({key.lower() for key in keys}) == len(paths):
+        # Plain keys are all picked in one walk over the object, instead of one search each.
+        members = ", ".join(f"{quoted(key)}: variant" for key in keys)
+        parsed = parsed.selectExpr("*", f"CAST({JSON_OBJECT} AS struct<{members}>) AS _members")
+        values = [f"_members.{quoted(key)}" for key in keys]
+    else:
+        values = [json_value_sql(path) for path in paths]
+    fields = (f"{value} AS field_{at}" for at, value in enumerate(values))
+    return parsed.selectExpr(*fields, *texts.columns, SOURCE_FAULT)
 
 
 def delimited_records(lines: DataFrame, field_count: int, delimiter: str) -> DataFrame:

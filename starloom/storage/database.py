@@ -50,9 +50,9 @@ class Database:
 
     def create(self) -> Database:
         """Create the tables that are absent. Stored rows stay."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {literal(self.location)}"
-        )
+        # DROP DATABASE removes the database's folder, so that must not be the one with the data.
+        home = literal(f"{self.location}/_catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {home}")
         for table in self:
             filesystem.make_folder(self.spark, table.data_location)
             # Recursive lookup shows SQL the declared columns alone, without the load folders.

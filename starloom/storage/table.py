@@ -30,6 +30,7 @@ from starloom.errors import LoadRejected
 from starloom.operators.conform import REJECTION, REJECTION_TYPE, conform
 from starloom.operators.numbering import number_rows
 from starloom.schema import TableSpec, quoted
+from starloom.session import scoped_settings
 from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
 
@@ -41,6 +42,13 @@ _REJECTED = "rejected"
 _WHOLE_TABLE = "all"
 _REFUSAL = "Strict load refused a record: "
 
+_WRITE_SETTINGS = {
+    # Fused code that checks a wide record outgrows what the JVM will compile, and runs slowly.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With a file open for good rows and one for bad rows, a task need not sort its output.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -169,7 +177,8 @@ class Table:
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(_OUTCOME, LOAD).parquet(self.location)
+        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.partitionBy(_OUTCOME, LOAD).parquet(self.location)
         self._refresh()
 
     def _refresh(self) -> None:
