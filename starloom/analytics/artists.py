@@ -72,7 +72,8 @@ def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     the smallest id of its name, which connects the same groups as linking all of them would.
     """
     records = catalog.where(has_content("artist_id"))
-    credits = records.where(has_content("artist_name")).select("artist_id", "artist_name").distinct()
+    named = records.where(has_content("artist_name"))
+    credits = named.select("artist_id", "artist_name").distinct()
     anchors = credits.groupBy("artist_name").agg(F.expr("min(artist_id) AS anchor"))
     links = skewed_join(credits, anchors, ["artist_name"]).select("artist_id", "anchor")
     roots = component_roots(links, Scratch(catalog.sparkSession)).toDF("artist_id", "root")

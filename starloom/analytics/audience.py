@@ -24,9 +24,9 @@ def active_listeners(log: DataFrame) -> DataFrame:
     Each active day stands for its listener until their next one. Every listener is then counted
     once per day by plain sums, without a distinct count over 28 copies of the data.
     """
-    days = timed_listener_plays(log).select("user_id", epoch_ms_to_date("ts").alias("day")).distinct()
+    days = timed_listener_plays(log).select("user_id", epoch_ms_to_date("ts").alias("day"))
     by_listener = "OVER (PARTITION BY user_id ORDER BY day)"
-    spans = days.selectExpr(
+    spans = days.distinct().selectExpr(
         "day",
         f"least(datediff(lead(day) {by_listener}, day), 28) AS stands_for",
         f"lag(day) {by_listener} IS NULL AS is_first",
@@ -48,7 +48,9 @@ def active_listeners(log: DataFrame) -> DataFrame:
 def cohort_retention(log: DataFrame) -> DataFrame:
     """For each week's new listeners, how many of them play in each later week."""
     weeks = timed_listener_plays(log).select("user_id", epoch_ms_to_week("ts").alias("week"))
-    dated = weeks.distinct().selectExpr("week", "min(week) OVER (PARTITION BY user_id) AS cohort_week")
+    dated = weeks.distinct().selectExpr(
+        "week", "min(week) OVER (PARTITION BY user_id) AS cohort_week"
+    )
     cells = dated.groupBy(
         "cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS weeks_later")
     ).agg(F.expr("count(*) AS active"))

@@ -59,12 +59,14 @@ LISTENER_PROFILES = f"""
 WITH heard AS (SELECT *, {day("ts")} AS day FROM {LISTENER_PLAYS}),
 streaks AS (
     SELECT user_id, count(DISTINCT day) AS length FROM (
-        SELECT *, day - CAST(dense_rank() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run
+        SELECT *,
+            day - CAST(dense_rank() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run
         FROM heard
     ) GROUP BY user_id, run
 ),
 favourites AS (
-    SELECT user_id, artist AS top_artist FROM heard WHERE artist IS NOT NULL GROUP BY user_id, artist
+    SELECT user_id, artist AS top_artist FROM heard WHERE artist IS NOT NULL
+    GROUP BY user_id, artist
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, artist) = 1
 )
 SELECT user_id, count(*) AS plays, count(DISTINCT sessionid) AS sessions,
@@ -113,7 +115,8 @@ GROUP BY artist, song
 
 NEXT_SONG_TRANSITIONS = f"""
 WITH neighbours AS (
-    SELECT artist, song, lead(artist) OVER timeline AS next_artist, lead(song) OVER timeline AS next_song
+    SELECT artist, song,
+        lead(artist) OVER timeline AS next_artist, lead(song) OVER timeline AS next_song
     FROM (SELECT DISTINCT sessionid, ts, artist, song FROM {PLAYS} WHERE {_IN_SESSION} AND {_NAMED})
     WINDOW timeline AS (PARTITION BY sessionid ORDER BY ts, artist, song)
 )

@@ -36,7 +36,7 @@ def daily_audience(log: DataFrame) -> DataFrame:
 
 
 def listener_rollup(summaries: DataFrame) -> DataFrame:
-    """Plays and estimated listeners per day, week, month and overall, from daily summaries alone."""
+    """Plays and estimated listeners per day, week, month and overall, from the summaries alone."""
     periods = """stack(
         4, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month'), 'all', NULL
     ) AS (grain, period_start)"""
@@ -87,7 +87,9 @@ def heavy_songs(log: DataFrame, share: float = 0.0015) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_SONGS}) AS sketch"),
         F.expr("sum(plays) AS total_plays"),
     )
-    found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_SONGS}))", "total_plays")
+    found = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {_TRACKED_SONGS}))", "total_plays"
+    )
     names, cut = "substring(item, instr(item, ':') + 1)", "int(substring_index(item, ':', 1))"
     return found.where(f"count >= {share} * total_plays").selectExpr(
         f"left({names}, {cut}) AS artist",

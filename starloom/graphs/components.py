@@ -33,7 +33,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those."""
     smallest = links.groupBy("node").agg(F.expr("min(root) AS smallest"))
     moved = skewed_join(links, smallest, ["node"])
-    return moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    relinked = moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+    return relinked.distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

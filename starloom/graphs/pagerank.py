@@ -16,7 +16,7 @@ from starloom.operators.literals import literal_rows
 from starloom.storage.scratch import Scratch
 
 _HUB = -1
-# The chance of resting in the hub, which keeps the walk from swinging when most nodes are dead ends.
+# The chance of resting in the hub. Without it, many dead ends would make the walk swing.
 _HUB_REST = 0.5
 _SCORE_DDL = "id bigint, score double"
 _STEPS_PER_PASS = 8
@@ -37,6 +37,8 @@ def pagerank(
     weight. A node without outgoing edges passes its score evenly to all. Iteration ends when a
     whole pass of steps has moved the scores by less than `tolerance` in total.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("The walk settles only for a damping below 1 and a tolerance above 0")
     numbered = scratch.materialize(nodes.withColumn("id", unique_row_id()))
     size = numbered.count()
     if size == 0:

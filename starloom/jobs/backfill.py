@@ -56,8 +56,7 @@ def backfill_songplays(
         lambda: events.replace_loads(records, slices, strict),
         lambda: stage(catalog, songs, strict),
     )
-    reloaded = events.read_with_loads().where(F.col(LOAD).isin(*slices))
-    facts = gated.songplays(reloaded, catalog.read(), LOAD)
+    facts = gated.songplays(events.read_with_loads(slices), catalog.read(), LOAD)
     database["songplays"].replace_loads(facts, slices, strict)
     return database
 

@@ -1,12 +1,16 @@
 """DuckDB statements of what the ready-made loads return, for the tests to compare with."""
 
+from collections.abc import Sequence
+
 from starloom.plans.duckdb_sql import (
+    CATALOG_TEXTS,
     FULL_MATCH,
     GATED_CATALOG,
     GATED_EVENTS,
     GATED_FACTS,
     LAKE_ARTIST_ROWS,
     LAKE_USER_ROWS,
+    LOG_TEXTS,
     PLAYS,
     WAREHOUSE_CATALOG,
     WAREHOUSE_EVENTS,
@@ -18,6 +22,12 @@ from starloom.plans.duckdb_sql import (
     warehouse_facts,
 )
 
+
+def _first_overlong(columns: Sequence[str]) -> str:
+    cases = " ".join(f"WHEN strlen({column}) > 256 THEN '{column}'" for column in columns)
+    return f"CASE {cases} END"
+
+
 RESET_STAR_TABLES = """
 SELECT phase, table_name, column_count, CASE WHEN is_loaded THEN size ELSE 0 END AS row_count
 FROM (VALUES ('created', false), ('staged', true), ('created_again', true), ('reset', false))
@@ -71,7 +81,8 @@ WITH fact AS (
     WHERE page = 'NextSong'
 )
 SELECT step_no, step,
-    CASE WHEN step_no < stop THEN 'ok' WHEN step_no = stop THEN 'failed' ELSE 'skipped' END AS status,
+    CASE WHEN step_no < stop THEN 'ok' WHEN step_no = stop THEN 'failed' ELSE 'skipped' END
+        AS status,
     CASE WHEN step_no <= stop THEN [size, size, no_time, no_user, NULL][step_no] END AS observed
 FROM fact, (VALUES
     (1, 'load_fact'), (2, 'has_rows'), (3, 'null_start_time'), (4, 'null_userid'),
@@ -79,6 +90,39 @@ FROM fact, (VALUES
 ) steps(step_no, step)
 """
 
+LOAD_OUTCOME_SUMMARY = f"""
+WITH played AS (SELECT * FROM {GATED_EVENTS} WHERE page = 'NextSong'),
+offered(table_name, field) AS (
+    SELECT 'staging_events', {_first_overlong(LOG_TEXTS)} FROM activity_log
+    UNION ALL
+    SELECT 'staging_songs', {_first_overlong(CATALOG_TEXTS)} FROM song_catalog
+    UNION ALL
+    SELECT 'songplays',
+        CASE WHEN sessionid IS NULL OR ts IS NULL THEN 'playid'
+            WHEN userid IS NULL THEN 'userid' END
+    FROM played e LEFT JOIN {GATED_CATALOG} c ON {FULL_MATCH}
+    UNION ALL
+    SELECT 'users', CASE WHEN userid IS NULL THEN 'userid' END
+    FROM played GROUP BY userid, firstname, lastname, gender, level
+    UNION ALL
+    SELECT 'songs', CASE WHEN song_id IS NULL THEN 'songid' END FROM {GATED_CATALOG}
+    GROUP BY song_id, title, artist_id, TRY_CAST(year AS INTEGER), {rounded("duration")}
+    UNION ALL
+    SELECT 'artists', CASE WHEN artist_id IS NULL THEN 'artistid' END FROM {GATED_CATALOG}
+    GROUP BY artist_id, artist_name, artist_location,
+        {rounded("artist_latitude")}, {rounded("artist_longitude")}
+    UNION ALL
+    SELECT 'time', NULL FROM {GATED_FACTS}
+)
+SELECT table_name, CASE
+        WHEN field IS NULL THEN 'stored'
+        WHEN starts_with(table_name, 'staging') THEN 'too_long'
+        ELSE 'missing'
+    END AS outcome,
+    field, count(*) AS row_count
+FROM offered GROUP BY table_name, field
+"""
+
 CHECKED_USERS_LOAD = f"""
 SELECT DISTINCT userid, firstname AS first_name, lastname AS last_name, gender, level
 FROM {GATED_EVENTS} WHERE page = 'NextSong' AND userid IS NOT NULL

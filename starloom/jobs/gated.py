@@ -6,6 +6,7 @@ come. Starting a stopped run again, in any process, repeats no finished append.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,6 +24,8 @@ from starloom.session import run_together
 from starloom.sources.staging import Source, stage
 from starloom.storage.database import Database
 
+logger = logging.getLogger(__name__)
+
 
 class GateFailed(CheckFailed):
     """The fact failed a check. Its new rows stay, and no dimension has been touched."""
@@ -108,7 +111,9 @@ class GatedRun:
     def step_report(self, gate_results: Sequence[CheckResult]) -> DataFrame:
         """What ran, given the gate's results: step_no, step, status and observed."""
         steps = [("load_fact", "ok", gate_results[0].observed)]
-        steps += [(ran.name, "ok" if ran.passed else "failed", ran.observed) for ran in gate_results]
+        steps += [
+            (ran.name, "ok" if ran.passed else "failed", ran.observed) for ran in gate_results
+        ]
         steps += [(check.name, "skipped", None) for check in self.gate()[len(gate_results) :]]
         steps += [("load_dimensions", "ok" if gate_results[-1].passed else "skipped", None)]
         return literal_rows(
@@ -150,6 +155,32 @@ def run_gated_etl(
     return database
 
 
+def catch_up(
+    database: Database, log: Source, songs: Source, dates: Iterable[datetime], **options: object
+) -> DataFrame:
+    """Run or resume the job for each date in ascending order, and report on every run.
+
+    A failed check ends only its own run. The report has execution_date, failed_check (or null)
+    and the stored tables' sizes after the run: staged_events, fact_rows and time_rows.
+    """
+    report = []
+    for execution_date in sorted(dates):
+        failed_check = None
+        try:
+            GatedRun(database, log, songs, execution_date, **options).execute()
+        except CheckFailed as failure:
+            logger.error("The run for %s has stopped: %s", execution_date, failure)
+            failed_check = failure.results[-1].name
+        counts = (database[name].read().count for name in ("staging_events", "songplays", "time"))
+        report.append((execution_date, failed_check, *run_together(database.spark, *counts)))
+    return literal_rows(
+        database.spark,
+        report,
+        "execution_date timestamp_ntz, failed_check string, "
+        "staged_events bigint, fact_rows bigint, time_rows bigint",
+    )
+
+
 def load_fact_from_raw_files(
     spark: SparkSession,
     log: Source,

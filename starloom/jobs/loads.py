@@ -22,7 +22,7 @@ def load_table(
     """
     if not append:
         table.replace(rows, strict)
-    elif load is None or load not in table.loads():
+    elif load is None or not table.has_load(load):
         table.append(rows, load, strict)
 
 

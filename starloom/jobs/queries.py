@@ -15,6 +15,7 @@ from starloom.jobs.loads import load_dimension_checked, load_from_sql, load_tabl
 from starloom.jobs.warehouse import run_warehouse_etl
 from starloom.operators.literals import literal_rows
 from starloom.plans import events, gated, lake, warehouse
+from starloom.quality.outcomes import load_outcomes
 from starloom.schema import BIGINT, DATE, DECIMAL, Field, TableSpec, literal, varchar
 from starloom.session import run_together
 from starloom.sources import datasets
@@ -130,31 +131,39 @@ def gated_etl_failed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.step_report(failure.results)
 
 
-def checked_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a scheduled run stores in each table, and how many it sets aside and why."""
+    database = gated_database(spark, scratch_location(spark))
+    log, songs = _log_source(spark, data_dir), _catalog_source(spark, data_dir)
+    GatedRun(database, log, songs, datetime.now(UTC)).execute()
+    return load_outcomes(database).drop(LOAD)
+
+
+def checked_users_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The scheduled job's users dimension, with its key enforced and checked for rows."""
-    users = scratch_table(spark, gated.USERS)
-    staged = gated.staged_events(datasets.activity_log(spark, data_dir))
-    load_dimension_checked(users, gated.users(staged))
+    staging, users = scratch_table(spark, gated.STAGING_EVENTS), scratch_table(spark, gated.USERS)
+    stage(staging, _log_source(spark, data_dir), strict)
+    load_dimension_checked(users, gated.users(staging.read()), strict=strict)
     return users.read()
 
 
 def replace_songs_load(
-    spark: SparkSession, data_dir: str, first_prefix: str = "song_data/A/"
+    spark: SparkSession, data_dir: str, first_prefix: str = "song_data/A/", strict: bool = False
 ) -> DataFrame:
     """The songs dimension after a load of part of the catalog is replaced by a load of all."""
     songs = scratch_table(spark, gated.SONGS)
     for catalog in _part_then_whole_catalog(spark, data_dir, first_prefix):
-        load_table(songs, gated.songs(gated.staged_songs(catalog)), append=False)
+        load_table(songs, gated.songs(gated.staged_songs(catalog)), append=False, strict=strict)
     return songs.read()
 
 
 def append_artists_load(
-    spark: SparkSession, data_dir: str, first_prefix: str = "song_data/A/A/A"
+    spark: SparkSession, data_dir: str, first_prefix: str = "song_data/A/A/A", strict: bool = False
 ) -> DataFrame:
     """The artists dimension after appending a load of part of the catalog, then a load of all."""
     artists = scratch_table(spark, gated.ARTISTS)
     for catalog in _part_then_whole_catalog(spark, data_dir, first_prefix):
-        load_table(artists, gated.artists(gated.staged_songs(catalog)))
+        load_table(artists, gated.artists(gated.staged_songs(catalog)), strict=strict)
     return artists.read()
 
 

@@ -57,9 +57,9 @@ def upsert_songs(
 ) -> DataFrame:
     """Merge raw song files into a `SONGS` table, returning its rows with their actions.
 
-    The files are parsed once into `deliveries`, whose quarantine gets those that are no JSON
-    object or have no song id. Per song the newest file wins, then the greatest path, also against
-    a file that an earlier call has merged.
+    The files are parsed once into `deliveries`, whose quarantine gets those that lie outside the
+    prefix, are no JSON object or have no song id. Per song the newest file wins, then the greatest
+    path, also against a file that an earlier call has merged.
     """
     deliveries.replace(
         _delivered_objects(files, prefix).select(
@@ -115,7 +115,12 @@ def artists_by_vote(catalog: DataFrame) -> DataFrame:
 
 
 def _delivered_objects(files: DataFrame, prefix: str) -> DataFrame:
-    return with_json_object(files.where(F.col("file_path").startswith(prefix)), "file_text")
+    offered = F.col("file_path").startswith(prefix)
+    parsed = with_json_object(
+        files.withColumn("offer", F.when(offered, F.col("file_text"))), "offer"
+    )
+    fault = F.when(offered, F.col(SOURCE_FAULT)).otherwise("outside_prefix")
+    return parsed.withColumn(SOURCE_FAULT, fault)
 
 
 def _most_frequent(records: DataFrame, usable: Column, *columns: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """DuckDB statements of what the merges return, for the tests to compare with."""
 
-from starloom.plans.duckdb_sql import FULL_MATCH, LISTENER_ROWS, PLAYS, blank, listener, moment, rounded
+from starloom.plans.duckdb_sql import (
+    FULL_MATCH,
+    LISTENER_ROWS,
+    PLAYS,
+    blank,
+    listener,
+    moment,
+    rounded,
+)
 from starloom.sources.duckdb_sql import holds_number, number, string_of, text_of, with_object
 
 LATEST_USERS = f"""(
@@ -17,7 +25,8 @@ _DELIVERED = f"""(
     SELECT file_path, modified_at, {string_of("song_id")} AS song_id, {string_of("title")} AS title,
         {string_of("artist_id")} AS artist_id, {string_of("artist_name")} AS artist_name,
         CASE WHEN {holds_number("year")} THEN {number(text_of("year"), "BIGINT")} END AS year,
-        CASE WHEN {holds_number("duration")} THEN CAST({text_of("duration")} AS DOUBLE) END AS duration
+        CASE WHEN {holds_number("duration")} THEN CAST({text_of("duration")} AS DOUBLE) END
+            AS duration
     FROM {with_object("song_files", "file_text")}
     WHERE starts_with(file_path, 'song_data')
 )"""

@@ -17,7 +17,8 @@ def near_matches(log: DataFrame, catalog: DataFrame, max_edits: int = 2) -> Data
     fewest edits win, then the smallest song_file. Returns artist, song, the row's song_id and
     title, edits and the number of plays that the match would recover.
     """
-    heard = plays(log).dropna(subset=list(BY_NAME)).groupBy(*BY_NAME).agg(F.expr("count(*) AS plays"))
+    named = plays(log).dropna(subset=list(BY_NAME))
+    heard = named.groupBy(*BY_NAME).agg(F.expr("count(*) AS plays"))
     missed = heard.join(keyed_catalog(catalog, BY_NAME).distinct(), list(BY_NAME), "left_anti")
     records = catalog.select("artist_name", "title", "song_id", "song_file")
     spellings = first_per_group(

@@ -1,4 +1,4 @@
-"""Update stored plays. These tables are as large as the log, so only affected loads are rewritten."""
+"""Update stored plays. They are as large as the log, so only affected loads are rewritten."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def merge_plays(table: Table, log: DataFrame) -> None:
     with Scratch(table.spark) as scratch:
         changes = scratch.materialize(winners.select(*stored.columns))
         touched = [load for (load,) in changes.select(LOAD).dropna().distinct().collect()]
-        unchanged = stored.where(F.col(LOAD).isin(touched)).join(changes, _KEY, "left_anti")
+        unchanged = table.read_with_loads(touched).join(changes, _KEY, "left_anti")
         keyless = delivered.where(f"NOT ({_HAS_KEY})")
         rows = changes.unionByName(unchanged).unionByName(keyless, allowMissingColumns=True)
         new_load = new_load_name()
@@ -96,7 +96,7 @@ def append_matched_plays(
 def rematch_plays(table: Table, late_catalog: DataFrame) -> None:
     """Fill in ids, with the source late, on the stored plays that have found no match so far."""
     open_loads = [load for load in table.loads() if load.endswith(_OPEN)]
-    stored = table.read_with_loads().where(F.col(LOAD).endswith(_OPEN))
+    stored = table.read_with_loads(open_loads)
     unmatched = stored.where("source = 'none'").drop(*_IDS)
     with Scratch(table.spark) as scratch:
         retried = _with_ids(unmatched, scratch.materialize(late_catalog), "late")

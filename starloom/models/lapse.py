@@ -46,7 +46,7 @@ def predict_lapsed_listeners(log: DataFrame, cut: date) -> DataFrame:
     """Each listener seen before `cut`: user_id, held_out, lapsed and the predicted risk of that.
 
     A listener has lapsed if they have no event from the cut on. The features use earlier events
-    only, and the model never sees the outcome of the held-out fifth, on which it can be judged.
+    only, and the model never sees the outcome of the held-out fifth, on which it can be tested.
     """
     listeners = materialize(_examples(log, start_of_day_ms(cut)))
     listeners = listeners.withColumn("features", array_to_vector(F.col("features")))
@@ -64,7 +64,9 @@ def _examples(log: DataFrame, cut_ms: int) -> DataFrame:
     # All events from the cut on fall into one row without an age, which counts nothing.
     earlier = f"ts < {cut_ms}"
     age = F.expr(f"IF({earlier}, ({cut_ms} - 1 - ts) DIV {DAY_MS}, NULL) AS age")
-    counts = (F.expr(f"count_if({earlier} AND {rule}) AS {name}") for name, rule in _SIGNALS.items())
+    counts = (
+        F.expr(f"count_if({earlier} AND {rule}) AS {name}") for name, rule in _SIGNALS.items()
+    )
     days = timed_listener_events(log).groupBy("user_id", age)
     listeners = (
         days.agg(F.expr(f"count_if({earlier}) AS events"), *counts)

@@ -1,4 +1,4 @@
-"""Ready-made models over the log of a data folder. Each leaves later data unseen, to be judged on."""
+"""Ready-made models over the log of a data folder. Data after a cut is left unseen."""
 
 from datetime import date
 
@@ -8,7 +8,9 @@ from starloom.models import forecast, lapse, recommendations, segments
 from starloom.sources.datasets import activity_log
 
 
-def recommend_artists(spark: SparkSession, data_dir: str, cut: date = date(2019, 1, 1)) -> DataFrame:
+def recommend_artists(
+    spark: SparkSession, data_dir: str, cut: date = date(2019, 1, 1)
+) -> DataFrame:
     """Ten unheard artists for each listener, learned from the plays before `cut`."""
     return recommendations.recommend_artists(activity_log(spark, data_dir), cut)
 

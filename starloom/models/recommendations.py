@@ -39,7 +39,9 @@ def recommend_artists(log: DataFrame, before: date, places: int = 10) -> DataFra
     charts = number_rows(ordered, "position", scratch)
 
     unheard = _candidates(scenes.members, charts, places).join(heard, heard.columns, "left_anti")
-    supported = unheard.groupBy("user_id", "artist", "community").agg(F.expr("max(support) AS support"))
+    supported = unheard.groupBy("user_id", "artist", "community").agg(
+        F.expr("max(support) AS support")
+    )
     best = top_per_group(supported, ["user_id"], [F.desc("support"), "artist"], places)
     # There is one row per scene, and the number of scenes is fixed.
     sized = best.join(F.broadcast(scenes.members.groupBy("community").count()), "community")
@@ -50,7 +52,8 @@ def _charts(heard: DataFrame, scenes: Communities) -> DataFrame:
     """An artist's support in a chart: its listeners there, plus its share of all listeners."""
     listeners = max(scenes.members.count(), 1)
     overall = scenes.items.selectExpr("artist", f"degree / {listeners} AS share")
-    in_scenes = skewed_join(heard, scenes.members, ["user_id"]).groupBy("community", "artist").count()
+    placed = skewed_join(heard, scenes.members, ["user_id"])
+    in_scenes = placed.groupBy("community", "artist").count()
     return (
         in_scenes.join(overall, "artist")
         .selectExpr("community AS chart", "artist", "count + share AS support")
@@ -60,6 +63,7 @@ def _charts(heard: DataFrame, scenes: Communities) -> DataFrame:
 
 def _candidates(listeners: DataFrame, charts: DataFrame, places: int) -> DataFrame:
     """Someone who has heard n artists finds their best new ones in a chart's first n + places."""
+    # One row per chart, and so a fixed number of rows to broadcast.
     extents = charts.groupBy("chart").agg(
         F.expr("min(position) AS head"), F.expr("max(position) AS tail")
     )

@@ -45,7 +45,8 @@ def overlapping_sets(
         f"spread DIV {_SETS_PER_TILE} + 1 AS tiles",
     )
     others = sets.toDF(*(f"other_{column}" for column in sets.columns))
-    pairs = skewed_join(skewed_join(_count_open_members(entries), sets, ["id"]), others, ["other_id"])
+    pairs = skewed_join(_count_open_members(entries), sets, ["id"])
+    pairs = skewed_join(pairs, others, ["other_id"])
     shared = F.expr("count + size(array_intersect(held_back, other_held_back))")
     return (
         pairs.withColumn("shared", shared)

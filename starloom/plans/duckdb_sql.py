@@ -5,7 +5,8 @@ says what they return and without regard for scale. The data sets are views unde
 """
 
 LOG_TEXTS = (
-    "artist, auth, firstname, gender, lastname, level, location, method, page, song, useragent, userid"
+    "artist, auth, firstname, gender, lastname, level, location, method, page, song, "
+    "useragent, userid"
 ).split(", ")
 CATALOG_TEXTS = ("artist_id", "artist_name", "artist_location", "song_id", "title")
 

@@ -31,7 +31,13 @@ SONGPLAYS = LakeTable(
 USERS = LakeTable(
     TableSpec(
         "users",
-        (Field("user_id"), Field("first_name"), Field("last_name"), Field("level"), Field("gender")),
+        (
+            Field("user_id"),
+            Field("first_name"),
+            Field("last_name"),
+            Field("level"),
+            Field("gender"),
+        ),
     )
 )
 SONGS = LakeTable(

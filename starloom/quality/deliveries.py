@@ -35,7 +35,9 @@ _EVENT_NUMBERS_PER_STRETCH = 10_000
 
 def load_errors(lines: DataFrame) -> DataFrame:
     """The `LOAD_ERRORS` rows of raw log lines: each line that a strict load would refuse."""
-    texts = lines.selectExpr(f"file_path AS {SOURCE_PATH}", f"line_text AS {SOURCE_TEXT}", "line_no")
+    texts = lines.selectExpr(
+        f"file_path AS {SOURCE_PATH}", f"line_text AS {SOURCE_TEXT}", "line_no"
+    )
     records = json_records(texts, [key_path(key) for key in LOG_KEYS])
     return rejected_rows(records, _LOG_RECORD, keep=["line_no"]).selectExpr(
         "path AS file_path", "line_no", "reason", "field", "text AS line_text"
@@ -56,7 +58,8 @@ def late_arrivals(log: DataFrame) -> DataFrame:
         F.expr("sum(delivered) AS delivered"), F.expr("sum(new) AS new")
     )
     named_day = r"regexp_substr(substring_index(log_file, '/', -1), r'^\d{4}-\d{2}-\d{2}')"
-    per_day = per_file.groupBy(F.expr(f"try_cast({named_day} AS DATE) AS file_day"), "event_day").agg(
+    file_day = F.expr(f"try_cast({named_day} AS DATE) AS file_day")
+    per_day = per_file.groupBy(file_day, "event_day").agg(
         F.expr("sum(delivered) AS row_count"), F.expr("sum(new) AS new_events")
     )
     return per_day.selectExpr(

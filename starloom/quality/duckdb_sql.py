@@ -1,5 +1,11 @@
 """DuckDB statements of what the checks and audits return, for the tests to compare with."""
 
+from starloom.jobs.duckdb_sql import (
+    WAREHOUSE_ARTISTS,
+    WAREHOUSE_SONGS,
+    WAREHOUSE_TIME,
+    WAREHOUSE_USERS,
+)
 from starloom.plans.duckdb_sql import (
     FULL_MATCH,
     GATED_CATALOG,
@@ -15,6 +21,7 @@ from starloom.plans.duckdb_sql import (
     listener,
     moment,
     tally,
+    warehouse_facts,
 )
 from starloom.sources.duckdb_sql import LOG_FIELDS, SONG_FIELDS, json_fault, with_object
 
@@ -27,7 +34,8 @@ _COLUMNS = {
 def _all_measures() -> str:
     return " UNION ALL ".join(
         f"""SELECT '{table}' AS of_table, '{column}' AS of_column, count(*) AS size,
-            count(*) - count({column}) AS absent, count(DISTINCT {column}) AS different FROM {table}"""
+            count(*) - count({column}) AS absent, count(DISTINCT {column}) AS different
+            FROM {table}"""
         for table, columns in _COLUMNS.items()
         for column in columns
     )
@@ -49,6 +57,17 @@ def _column_profile(column: str) -> str:
         FROM activity_log"""
 
 
+def _references(key: str, dimension: str) -> str:
+    return f"""SELECT '{key}' AS column_name, count(*) AS fact_rows,
+        count(*) - count({key}) AS null_keys, {tally("targets = 0")} - null_keys AS orphans,
+        {tally("targets > 1")} AS ambiguous,
+        CAST(coalesce(sum(targets), 0) AS BIGINT) AS joined_rows
+        FROM (
+            SELECT {key}, (SELECT count(*) FROM ({dimension}) d WHERE d.{key} = f.{key}) AS targets
+            FROM facts f
+        )"""
+
+
 CHECK_SUITES = f"""
 WITH measures AS ({_all_measures()}),
 judged AS (
@@ -98,8 +117,17 @@ SELECT * FROM (
 ) WHERE row_count > 1 OR key_value IS NULL
 """
 
+FACT_REFERENCE_AUDIT = f"""
+WITH facts AS {warehouse_facts()}
+{_references("user_id", WAREHOUSE_USERS)}
+UNION ALL {_references("song_id", WAREHOUSE_SONGS)}
+UNION ALL {_references("artist_id", WAREHOUSE_ARTISTS)}
+UNION ALL {_references("start_time", WAREHOUSE_TIME)}
+"""
+
 ORPHAN_USER_AUDIT = f"""
-SELECT user_id, count(*) AS plays, {moment("min(ts)")} AS first_play, {moment("max(ts)")} AS last_play
+SELECT user_id, count(*) AS plays,
+    {moment("min(ts)")} AS first_play, {moment("max(ts)")} AS last_play
 FROM {LISTENER_ROWS} e
 WHERE page = 'NextSong'
     AND NOT EXISTS (SELECT 1 FROM prior_users p WHERE {listener("p.user_id")} = e.user_id)
@@ -129,7 +157,8 @@ FROM (
 UNMATCHED_PLAYS_DIAGNOSIS = f"""
 SELECT artist, song, CASE
         WHEN artist IS NULL OR song IS NULL THEN 'missing_name'
-        WHEN NOT EXISTS (SELECT 1 FROM song_catalog WHERE artist_name = artist) THEN 'unknown_artist'
+        WHEN NOT EXISTS (SELECT 1 FROM song_catalog WHERE artist_name = artist)
+            THEN 'unknown_artist'
         WHEN NOT EXISTS (SELECT 1 FROM song_catalog c WHERE {NAME_MATCH}) THEN 'unknown_title'
         ELSE 'length_differs'
     END AS reason,

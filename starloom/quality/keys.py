@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import hash_key
 from starloom.functions.numbers import digits_as_number, digits_as_number_sql
 from starloom.functions.times import epoch_ms_to_timestamp
-from starloom.plans import gated, lake
+from starloom.plans import gated, lake, warehouse
 from starloom.plans.events import of_listeners, plays
 from starloom.plans.matching import BY_NAME_AND_LENGTH, with_match_count
 from starloom.schema import literal
+from starloom.storage.scratch import materialize
 
 
 def required_field_violations(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -79,6 +80,41 @@ def dimension_key_audit(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, named)
 
 
+def reference_audit(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """One row that tells how well a fact column refers to the same-named key of a dimension.
+
+    Of the fact_rows, null_keys have no key, orphans find no dimension row and ambiguous find
+    several. joined_rows is the size that an inner join would have.
+    """
+    used = fact.groupBy(key).agg(F.expr("count(*) AS facts"))
+    offered = dimension.groupBy(key).agg(F.expr("count(*) AS targets"))
+    totals = {
+        "fact_rows": "facts",
+        "null_keys": f"IF({key} IS NULL, facts, 0)",
+        "orphans": f"IF({key} IS NOT NULL AND targets IS NULL, facts, 0)",
+        "ambiguous": "IF(targets > 1, facts, 0)",
+        "joined_rows": "facts * targets",
+    }
+    return used.join(offered, key, "left").selectExpr(
+        f"{literal(key)} AS column_name",
+        *(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in totals.items()),
+    )
+
+
+def warehouse_references(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """`reference_audit` of the warehouse fact against its four dimensions, given staged inputs."""
+    dimensions = {
+        "user_id": warehouse.users(events).withColumnRenamed("userid", "user_id"),
+        "song_id": warehouse.songs(catalog),
+        "artist_id": warehouse.artists(catalog),
+        "start_time": warehouse.time(events),
+    }
+    loadable = warehouse.songplays(events, catalog).where("user_id IS NOT NULL")
+    fact = materialize(loadable.select(*dimensions))
+    audits = (reference_audit(fact, dimension, key) for key, dimension in dimensions.items())
+    return reduce(DataFrame.union, audits)
+
+
 def orphan_users(log: DataFrame, stored_users: DataFrame) -> DataFrame:
     """The listeners who have plays but no row in a users dimension whose ids are text."""
     listeners = (

@@ -37,8 +37,12 @@ def profile_columns(rows: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
         "column_name string, is_text boolean",
     )
     counts = ["row_count", "nulls", "distinct_values"]
-    profile = columns.join(measured, "column_name", "left").fillna(0, [*counts, "blanks", "overlong"])
-    of_text = (f"IF(is_text, {name}, NULL) AS {name}" for name in ("blanks", "overlong", "max_bytes"))
+    profile = columns.join(measured, "column_name", "left").fillna(
+        0, [*counts, "blanks", "overlong"]
+    )
+    of_text = (
+        f"IF(is_text, {name}, NULL) AS {name}" for name in ("blanks", "overlong", "max_bytes")
+    )
     return profile.selectExpr("column_name", *counts, *of_text)
 
 

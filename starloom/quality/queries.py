@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import gated
+from starloom.plans import gated, warehouse
 from starloom.quality import deliveries, keys, matches
 from starloom.quality.profile import profile_columns
 from starloom.quality.suites import evaluate_suites
@@ -36,6 +36,12 @@ def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.dimension_key_audit(activity_log(spark, data_dir), song_catalog(spark, data_dir))
 
 
+def fact_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many warehouse facts each join with a dimension would lose or count more than once."""
+    events = warehouse.staged_events(activity_log(spark, data_dir))
+    return keys.warehouse_references(events, warehouse.staged_songs(song_catalog(spark, data_dir)))
+
+
 def orphan_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listeners whose plays would refer to no row of the stored users dimension."""
     return keys.orphan_users(activity_log(spark, data_dir), prior_users(spark, data_dir))

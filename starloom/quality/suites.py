@@ -29,7 +29,9 @@ def evaluate_suites(definitions: DataFrame, tables: Mapping[str, DataFrame]) ->
     is reached if all checks of its suite with a smaller check_id have passed.
     """
     spark = definitions.sparkSession
-    checks = definitions.withColumn("target_column", F.expr("IF(metric = 'rows', '', target_column)"))
+    checks = definitions.withColumn(
+        "target_column", F.expr("IF(metric = 'rows', '', target_column)")
+    )
     comparable = F.col("comparison").isin(*COMPARISONS) & F.isnotnull("threshold")
 
     # Only possible measures are collected, so the tables' columns bound their number.

@@ -84,7 +84,8 @@ SELECT location,
         AS place,
     artist_id, count(*) AS plays, count(*) / sum(count(*)) OVER (PARTITION BY location) AS share
 FROM {PLAYS} e JOIN (
-    SELECT DISTINCT title, artist_name, {rounded("duration")} AS duration, artist_id FROM song_catalog
+    SELECT DISTINCT title, artist_name, {rounded("duration")} AS duration, artist_id
+    FROM song_catalog
 ) c ON {FULL_MATCH}
 WHERE NOT {blank("location")} AND artist_id IS NOT NULL
 GROUP BY location, artist_id QUALIFY place <= 5

@@ -30,12 +30,9 @@ def read_json_fields(
     found = {field.name: field for field in inferred}
     fields = StructType.fromDDL(wanted)
     schema = StructType([found.get(key, StructField(key, StringType())) for key in fields.names])
-    return spark.read.json(pattern, schema, multiLine=multi_line).selectExpr(
-        *(
-            f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()}) {quoted(field.name)}"
-            for field in fields
-        )
-    )
+    types = {quoted(field.name): field.dataType.simpleString() for field in fields}
+    casts = (f"try_cast({key} AS {kind}) AS {key}" for key, kind in types.items())
+    return spark.read.json(pattern, schema, multiLine=multi_line).selectExpr(*casts)
 
 
 def infer_fields(rows: DataFrame, text: str) -> DataFrame:

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.schema import TEXT, TableSpec, quoted
+from starloom.session import scoped_settings
 from starloom.storage import filesystem
+from starloom.storage.writing import overwrite_parquet
 
 # File systems allow 255 bytes in a name, and escaping may triple a value's length.
 _LONGEST_FOLDER_VALUE = 72
+# The cost lies in the number of files, so few bytes are no reason to leave cores idle.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -55,14 +59,16 @@ class Lake:
         """Replace a whole table, stale partitions included. Columns are bound by position."""
         table = self._tables[name]
         rows = rows.toDF(*table.spec.columns)
+        if not table.text_partitions:
+            overwrite_parquet(rows, self.location(name), table.partition_by)
+            return
         for column in table.text_partitions:
             rows = _with_folder_safe_value(rows, column)
-        if table.text_partitions:
-            # Text makes many small folders, which every task would write to. Rebalancing gives
-            # each folder to one task and splits the folders that are too large for one.
-            rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*table.partition_by).parquet(self.location(name))
+        # Text makes many small folders, which every task would write to. Rebalancing gives each
+        # folder to one task and splits the folders that are too large for one.
+        by_folder = rows.hint("rebalance", *table.partition_by)
+        with scoped_settings(self.spark, _MANY_FOLDERS):
+            overwrite_parquet(by_folder, self.location(name), table.partition_by)
 
     def read(self, name: str) -> DataFrame:
         """A stored table, with its declared types and column order."""

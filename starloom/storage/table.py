@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import product
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
@@ -28,27 +29,22 @@ from pyspark.sql import functions as F
 
 from starloom.errors import LoadRejected
 from starloom.operators.conform import REJECTION, REJECTION_TYPE, conform
+from starloom.operators.literals import literal_rows
 from starloom.operators.numbering import number_rows
 from starloom.schema import TableSpec, quoted
-from starloom.session import scoped_settings
 from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
+from starloom.storage.writing import overwrite_parquet
 
 LOAD = "load"
 
 _OUTCOME = "rows"
+_PARTITIONS = (_OUTCOME, LOAD)
 _ACCEPTED = "accepted"
 _REJECTED = "rejected"
 _WHOLE_TABLE = "all"
 _REFUSAL = "Strict load refused a record: "
 
-_WRITE_SETTINGS = {
-    # Fused code that checks a wide record outgrows what the JVM will compile, and runs slowly.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # With a file open for good rows and one for bad rows, a task need not sort its output.
-    "spark.sql.maxConcurrentOutputFileWriters": "3",
-}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -72,9 +68,9 @@ class Table:
         """The stored rows; none if nothing has been written."""
         return self.read_with_loads().drop(LOAD)
 
-    def read_with_loads(self) -> DataFrame:
-        """The stored rows with the name of their load. A filter on it skips whole folders."""
-        return self._scan(_ACCEPTED, self.spec.ddl)
+    def read_with_loads(self, loads: Collection[str] | None = None) -> DataFrame:
+        """The stored rows with the name of their load. Given `loads`, no others are even listed."""
+        return self._scan(_ACCEPTED, self.spec.ddl, loads)
 
     def rejects(self) -> DataFrame:
         """The quarantine: path, text, reason, field and load of each row that was set aside."""
@@ -83,7 +79,12 @@ class Table:
 
     def loads(self) -> list[str]:
         """The names of the finished loads, empty ones included."""
-        return sorted(self._load_folders(_ACCEPTED))
+        names, marker = filesystem.child_names(self.spark, self.data_location), f"{LOAD}="
+        return sorted(unquote(name[len(marker) :]) for name in names if name.startswith(marker))
+
+    def has_load(self, load: str) -> bool:
+        """Whether a load of this name has finished."""
+        return filesystem.exists(self.spark, self._load_folder(_ACCEPTED, load))
 
     def append(self, rows: DataFrame, load: str | None = None, strict: bool = False) -> None:
         """Add all of the rows or none. A load that has the same name is replaced."""
@@ -125,7 +126,7 @@ class Table:
         with Scratch(self.spark) as scratch:
             validated = Table(self.spark, scratch.folder(self.spec.name), self.spec)
             validated._write_load(checked, _WHOLE_TABLE, strict)
-            self._save(self.spark.read.schema(self._file_ddl).parquet(validated.location), "static")
+            self._overwrite_all(self.spark.read.schema(self._file_ddl).parquet(validated.location))
 
     def replace_loads(self, rows: DataFrame, loads: Collection[str], strict: bool = False) -> None:
         """Write several loads in one job, leaving all others untouched.
@@ -137,7 +138,7 @@ class Table:
     def truncate(self) -> None:
         """Leave the table and its quarantine without rows or loads."""
         if self.loads():
-            self._save(self._no_rows(self._file_ddl), "static")
+            self._overwrite_all(self._no_rows(self._file_ddl))
 
     @property
     def _file_ddl(self) -> str:
@@ -147,67 +148,59 @@ class Table:
         self._write(checked.withColumn(LOAD, F.lit(load)), [load], strict)
 
     def _write(self, checked: DataFrame, loads: Collection[str], strict: bool) -> None:
-        earlier_files = {
-            folder: filesystem.any_data_file(self.spark, folder)
-            for outcome in (_ACCEPTED, _REJECTED)
-            for load, folder in self._load_folders(outcome).items()
-            if load in loads
-        }
+        folders = [self._load_folder(*part) for part in product((_ACCEPTED, _REJECTED), loads)]
+        earlier_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in folders}
+        self._save_by_outcome(checked, strict)
+        # A dynamic overwrite neither clears nor creates a partition for which it has no rows.
+        stale = [
+            folder
+            for folder, file in earlier_files.items()
+            if file is not None and filesystem.exists(self.spark, file)
+        ]
+        unmarked = [self._load_folder(_ACCEPTED, load) for load in loads if not self.has_load(load)]
+        for folder in stale + unmarked:
+            overwrite_parquet(self._no_rows(self.spec.ddl), folder)
+        self._refresh_catalog()
+
+    def _save_by_outcome(self, checked: DataFrame, strict: bool) -> None:
         refuse = f"raise_error(concat('{_REFUSAL}', to_json({REJECTION})))"
         unfit = refuse if strict else f"'{_REJECTED}'"
         outcome = F.expr(f"IF({REJECTION} IS NULL, '{_ACCEPTED}', {unfit})")
+        routed = checked.withColumn(_OUTCOME, outcome)
         try:
-            self._save(checked.withColumn(_OUTCOME, outcome), "dynamic")
+            overwrite_parquet(routed, self.location, _PARTITIONS, "dynamic")
         except PySparkException as error:
             message = (error.getMessageParameters() or {}).get("errorMessage", "")
             if message.startswith(_REFUSAL):
                 raise LoadRejected(f"{self.spec.name}: {message}") from None
             raise
-        # A dynamic overwrite neither clears nor creates a partition for which it has no rows.
-        stale = [
-            folder
-            for folder, file in earlier_files.items()
-            if file is not None and filesystem.exists(self.spark, file)
-        ]
-        unmarked = [self._new_load_folder(load) for load in set(loads) - set(self.loads())]
-        for folder in stale + unmarked:
-            self._no_rows(self.spec.ddl).write.mode("overwrite").parquet(folder)
-        if stale:
-            self._refresh()
 
-    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.partitionBy(_OUTCOME, LOAD).parquet(self.location)
-        self._refresh()
+    def _overwrite_all(self, routed: DataFrame) -> None:
+        overwrite_parquet(routed, self.location, _PARTITIONS)
+        self._refresh_catalog()
 
-    def _refresh(self) -> None:
+    def _refresh_catalog(self) -> None:
         if self.sql_name is not None and self.spark.catalog.tableExists(self.sql_name):
             filesystem.make_folder(self.spark, self.data_location)
             self.spark.catalog.refreshTable(self.sql_name)
 
-    def _scan(self, outcome: str, ddl: str) -> DataFrame:
-        schema, folder = f"{ddl}, {LOAD} string", self._folder(outcome)
-        if not filesystem.exists(self.spark, folder):
+    def _scan(self, outcome: str, ddl: str, loads: Collection[str] | None = None) -> DataFrame:
+        schema, root = f"{ddl}, {LOAD} string", self._folder(outcome)
+        wanted = [root] if loads is None else [self._load_folder(outcome, load) for load in loads]
+        folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+        if not folders:
             return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(filesystem.escape_glob(folder))
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*map(filesystem.escape_glob, folders))
 
     def _no_rows(self, ddl: str) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
+        return literal_rows(self.spark, [], ddl)
 
     def _folder(self, outcome: str) -> str:
         return f"{self.location}/{_OUTCOME}={outcome}"
 
-    def _load_folders(self, outcome: str) -> dict[str, str]:
-        folder, marker = self._folder(outcome), f"{LOAD}="
-        return {
-            unquote(name.removeprefix(marker)): f"{folder}/{name}"
-            for name in filesystem.child_names(self.spark, folder)
-            if name.startswith(marker)
-        }
-
-    def _new_load_folder(self, load: str) -> str:
-        return f"{self.data_location}/{filesystem.partition_folder(self.spark, LOAD, load)}"
+    def _load_folder(self, outcome: str, load: str) -> str:
+        return f"{self._folder(outcome)}/{filesystem.partition_folder(self.spark, LOAD, load)}"
 
 
 def new_load_name() -> str:

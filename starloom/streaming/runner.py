@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.schema import literal
+from starloom.session import scoped_settings, shuffle_partitions
 from starloom.storage.table import LOAD, Table
 
 HOURLY = "1 hour"
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -21,19 +24,28 @@ class StreamRun:
     Attributes:
         checkpoint: A shared folder. A stream started with it again goes on where it stopped.
         every: An interval such as `HOURLY`, or None to process what has arrived and then stop.
+        state_partitions: Into how many parts running totals are split, by default at most one per
+            core. Each part writes files in every batch. The first start fixes the number.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
-    def start(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Start passing each batch of `rows` and its number to `handle`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def start_totals(self, totals: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Start passing the rows of an aggregation that each batch has changed to `handle`."""
+        spark = totals.sparkSession
+        per_core = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        parts = {"spark.sql.shuffle.partitions": str(self.state_partitions or per_core)}
+        with scoped_settings(spark, parts):
+            return self.start(totals, handle, "update")
+
 
 def arriving_files(
     spark: SparkSession,
@@ -61,14 +73,9 @@ def batch_load(batch_id: int) -> str:
 
 def rows_of_batch(table: Table, batch_id: int) -> DataFrame:
     """What a batch has stored."""
-    return _loads(table, "=", batch_id)
+    return table.read_with_loads([batch_load(batch_id)]).drop(LOAD)
 
 
 def rows_before_batch(table: Table, batch_id: int) -> DataFrame:
     """What earlier batches have stored, which is the same when a batch is replayed."""
-    return _loads(table, "<", batch_id)
-
-
-def _loads(table: Table, comparison: str, batch_id: int) -> DataFrame:
-    chosen = f"{LOAD} {comparison} {literal(batch_load(batch_id))}"
-    return table.read_with_loads().where(chosen).drop(LOAD)
+    return table.read_with_loads().where(f"{LOAD} < {literal(batch_load(batch_id))}").drop(LOAD)

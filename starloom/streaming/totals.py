@@ -30,7 +30,12 @@ HOURLY_PLAYS = TableSpec(
 )
 TRENDING_ARTISTS = TableSpec(
     "trending_artists",
-    (Field("window_start", TIMESTAMP), Field("place", INT), Field("artist"), Field("plays", BIGINT)),
+    (
+        Field("window_start", TIMESTAMP),
+        Field("place", INT),
+        Field("artist"),
+        Field("plays", BIGINT),
+    ),
 )
 FILE_CHECKS = TableSpec(
     "file_checks",
@@ -58,13 +63,13 @@ def start_hourly_plays(log: DataFrame, table: Table, run: StreamRun) -> Streamin
         F.expr(f"count_if({IS_PLAY}) AS plays"),
         F.expr("count_if(status >= 400) AS errors"),
     )
-    return run.start(totals, partial(_store_hours, table), "update")
+    return run.start_totals(totals, partial(_store_hours, table))
 
 
 def start_trending_artists(
     log: DataFrame, table: Table, run: StreamRun, places: int = 5
 ) -> StreamingQuery:
-    """Keep a `TRENDING_ARTISTS` table of the leaders in 24-hour windows that start every 6 hours."""
+    """Keep a `TRENDING_ARTISTS` table of the leaders in 24-hour windows, one every 6 hours."""
     latest = floor_to_sql("ts", _TREND_SLIDE_MS)
     earliest = f"{latest} - {_TREND_WINDOW_MS - _TREND_SLIDE_MS}"
     heard = plays(log).dropna(subset=["ts", "artist"])
@@ -72,7 +77,7 @@ def start_trending_artists(
         "artist", f"explode(sequence({earliest}, {latest}, {_TREND_SLIDE_MS})) AS start"
     ).groupBy(epoch_ms_to_timestamp("start").alias("window_start"), "artist")
     totals = windows.agg(F.expr("count(*) AS plays"))
-    return run.start(totals, partial(_store_leaders, table, places), "update")
+    return run.start_totals(totals, partial(_store_leaders, table, places))
 
 
 def start_file_checks(lines: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -94,7 +99,7 @@ def start_file_checks(lines: DataFrame, table: Table, run: StreamRun) -> Streami
         F.expr(f"count_if({IS_PLAY} AND coalesce(ts, '') = '') AS missing_ts"),
         F.expr(f"count_if({IS_PLAY} AND coalesce(userid, '') = '') AS missing_user"),
     )
-    return run.start(totals, partial(_store_verdicts, table), "update")
+    return run.start_totals(totals, partial(_store_verdicts, table))
 
 
 def _newest_totals(table: Table, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,9 @@ SCHEMAS = {
     "log_lines": LINE_DDL,
     "export_lines": LINE_DDL,
     "song_files": "file_path string, modified_at timestamp, file_text string",
-    "prior_users": "user_id string, first_name string, last_name string, gender string, level string",
+    "prior_users": (
+        "user_id string, first_name string, last_name string, gender string, level string"
+    ),
     "scheduled_runs": "run_id bigint, execution_date timestamp, run_kind string",
     "quality_checks": (
         "check_id bigint, suite string, target_table string, metric string, "
@@ -33,7 +35,8 @@ ARROW_TYPES = {
 
 ODD_TEXTS = [
     *(None, "", " ", " \t\x0b\f", "\u00a0", " padded ", "12", "true", "null", "\uffff", "😀"),
-    *("x" * 256, "x" * 257, "a" + "é" * 200, "日" * 86, " " * 300, "q\"uo'te\\", "a,b|c", "two\nlines"),
+    *("x" * 256, "x" * 257, "a" + "é" * 200, "日" * 86, " " * 300),
+    *("q\"uo'te\\", "a,b|c", "two\nlines"),
 ]
 ODD_IDS = [None, "", " ", "007", "-7", "7.0", " 7", "7\n", "٧", "9" * 18, "9" * 19, "1" * 300]
 ODD_REALS = [None, 0.0, -0.5, 0.49999999999999994, 1.0, 86400.0, 86400.5, 1e18, 1e300]
@@ -44,7 +47,8 @@ ODD_JSON = [
     *('"1e3"', "1e3", "12.0", "12.5", "-0.5", "2147483648", "9223372036854775808", "1e30", '".5"'),
     *('"999999999999999999.4"', '"999999999999999999.5"', json.dumps("é" * 129), '"n/a"'),
 ]
-BROKEN_JSON = ["", " \t", "[]", "7", "null", "plain words", '{"a": 1', "{} {}", "{}]", "{},{}", "{} x"]
+BROKEN_JSON = ["", " \t", "[]", "7", "null", "plain words"]
+BROKEN_JSON += ['{"a": 1', "{} {}", "{}]", "{},{}", "{} x"]
 
 ARTISTS = ["Ann", "Bob & Co", "Zoë", "Ｚ", "😀 Band", "ann", "Dee", "Eve"]
 TITLES = ["Alpha", "Alphas", "Café Noir", "B", "Gamma Ray (Live)"]
@@ -183,7 +187,12 @@ def _lines(path, texts):
 def _log_lines(dice, log):
     records = [{key: row[key.lower()] for key in LOG_KEYS} for row in log[:400]]
     texts = [_damaged_json(dice, record, ", ") for record in records]
-    paths = ["log_data/2018/11/a.json", "log_data_retry/b.json", "log_data.json", "trial/log_data/c"]
+    paths = [
+        "log_data/2018/11/a.json",
+        "log_data_retry/b.json",
+        "log_data.json",
+        "trial/log_data/c",
+    ]
     rows = [row for at, path in enumerate(paths) for row in _lines(path, texts[at :: len(paths)])]
     good = '{"page": "NextSong", "ts": 5, "userId": 0, "sessionId": 1}'
     return rows + _lines("log_data/_good.json", [good, " "]) + _lines("log_data/no plays", ["{}"])
@@ -212,7 +221,9 @@ def _song_path(dice, number):
     folder = "/".join(dice.choice("AAB") for _ in range(3))
     usual = f"song_data/{folder}/T{number}.json"
     odd = [f"{usual}.bak", f"trial/{usual}", f"song_data/{folder}/redo/{number}.json"]
-    return _mostly(dice, usual, [*odd, f"song_data{number}", f"song_data/A/A/é x/_{number}.json"], 0.2)
+    return _mostly(
+        dice, usual, [*odd, f"song_data{number}", f"song_data/A/A/é x/_{number}.json"], 0.2
+    )
 
 
 def _song_file(dice, number):
@@ -237,7 +248,9 @@ def _check(dice, number):
         "suite": f"suite {number % 15}",
         "target_table": _mostly(dice, "activity_log", ["song_catalog", "Activity_Log", None], 0.3),
         "metric": _mostly(dice, dice.choice(["rows", "nulls", "distinct"]), ["median", None]),
-        "target_column": _mostly(dice, dice.choice(["method", "length"]), ["year", "TS", None], 0.3),
+        "target_column": _mostly(
+            dice, dice.choice(["method", "length"]), ["year", "TS", None], 0.3
+        ),
         "comparison": _mostly(dice, dice.choice(["gt", "gte", "lt", "lte", "eq"]), ["ne", None]),
         "threshold": _mostly(dice, dice.choice([0, 1, 1, 10**6]), [None]),
     }

@@ -75,7 +75,9 @@ def test_times_come_from_epoch_milliseconds_or_from_text(spark):
 
 def test_columns_bind_by_position_and_the_first_unfit_one_is_named(spark):
     spec = TableSpec("t", (varchar("a", 1), Field("b", INT), Field("c", required=True)))
-    good, bad = conform(spark.sql("VALUES (7, '8', 'z'), (7, 'x', NULL) t(c, c, a)"), spec).collect()
+    good, bad = conform(
+        spark.sql("VALUES (7, '8', 'z'), (7, 'x', NULL) t(c, c, a)"), spec
+    ).collect()
     assert good == ("7", 8, "z", None)
     assert (bad[-1].field, bad[-1].text) == ("b", '{"a":7,"b":"x"}')
 

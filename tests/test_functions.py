@@ -29,12 +29,12 @@ CASES = {
     "has_content": (
         "string",
         lambda: text.has_content("x"),
-        [(None, False), ("", False), (" \t\r\n\x0b\f", False), (" ", True), (" a ", True)],
+        [(None, False), ("", False), (" \t\r\n\x0b\f", False), ("\u00a0", True), (" a ", True)],
     ),
     "truncate": (
         "string",
         lambda: F.expr(text.truncate_bytes_sql("x", 4)),
-        [("abcde", "abcd"), ("abcd", "abcd"), ("aéé", "aé"), ("a😀", "a"), ("ab�", "ab")],
+        [("abcde", "abcd"), ("abcd", "abcd"), ("aéé", "aé"), ("a😀", "a"), ("ab\ufffd", "ab")],
     ),
     "is_mobile": (
         "string",
@@ -44,7 +44,7 @@ CASES = {
     "fold": (
         "string",
         lambda: text.fold("x"),
-        [(" CAFÉ \t Noir\n", "café noir"), (" ", " "), (" ", ""), (None, None)],
+        [(" CAFE\u0301 \t Noir\n", "café noir"), ("\u00a0", "\u00a0"), (" ", ""), (None, None)],
     ),
     "timestamp": (
         "bigint",

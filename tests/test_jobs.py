@@ -11,6 +11,7 @@ from starloom.jobs.backfill import backfill_songplays
 from starloom.jobs.gated import (
     GatedRun,
     GateFailed,
+    catch_up,
     gated_database,
     load_fact_from_raw_files,
     run_gated_etl,
@@ -118,7 +119,9 @@ def test_the_gated_job_keeps_every_play_and_binds_by_position(spark, log, songs,
     assert [row.field for row in database["songs"].rejects().collect()] == ["songid"]
 
 
-@pytest.mark.parametrize(("append", "expected"), [(True, [12, 6, 6, 6, 18]), (False, [12, 3, 3, 3, 12])])
+@pytest.mark.parametrize(
+    ("append", "expected"), [(True, [12, 6, 6, 6, 18]), (False, [12, 3, 3, 3, 12])]
+)
 def test_another_gated_run_replaces_staging_and_appends_facts(
     spark, log, songs, output, append, expected
 ):
@@ -158,6 +161,17 @@ def test_a_restarted_run_repeats_no_finished_append(spark, monthly_log, songs, o
     assert set(database["songplays"].read().inputFiles()) == files
 
 
+def test_catching_up_goes_on_after_a_failed_check(spark, root, monthly_log, songs, output):
+    october = datetime(2018, 10, 1)
+    write_file(root / "log_data/2018/10/no-plays.json", EVENTS[4])
+    dates = [DECEMBER, october, NOVEMBER]
+    assert catch_up(gated_database(spark, output), monthly_log, songs, dates).collect() == [
+        (october, "has_rows", 1, 0, 0),
+        (NOVEMBER, None, 5, 5, 5),
+        (DECEMBER, None, 1, 6, 11),
+    ]
+
+
 def test_a_run_waits_for_input_that_is_late(spark, root, monthly_log, songs, output, monkeypatch):
     def deliver(seconds):
         write_file(root / "log_data/2019/01/late.json", EVENTS[2])
@@ -180,7 +194,9 @@ def test_a_step_is_retried_three_times_five_minutes_apart(monkeypatch):
 
 
 def test_a_raw_load_quarantines_records_with_any_unfit_value(spark, root, log, songs, output):
-    write_file(root / "log_data/odd.json", {**EVENTS[2], "status": "OK"}, {**EVENTS[2], "ts": 2**62})
+    write_file(
+        root / "log_data/odd.json", {**EVENTS[2], "status": "OK"}, {**EVENTS[2], "ts": 2**62}
+    )
     database = load_fact_from_raw_files(spark, log, songs, output, DECEMBER)
     assert database["songplays"].read().count() == 6
     assert [row.field for row in database["staging_events"].rejects().collect()] == ["status"]
@@ -192,7 +208,9 @@ def test_a_backfill_replaces_only_its_slices(spark, root, monthly_log, songs, ou
     write_file(root / "log_data/2018/12/late.json", late_november_play)
     backfill_songplays(spark, monthly_log, songs, output, date(2018, 10, 1), DECEMBER)
 
-    write_file(root / "song_data/new.json", {**SONGS[0], "song_id": "S9", "title": "Nope", "duration": 1})
+    write_file(
+        root / "song_data/new.json", {**SONGS[0], "song_id": "S9", "title": "Nope", "duration": 1}
+    )
     write_file(root / "log_data/2018/11/unread.json", EVENTS[2])
     for _ in range(2):
         database = backfill_songplays(spark, monthly_log, songs, output, DECEMBER, date(2019, 1, 1))

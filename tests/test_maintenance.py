@@ -41,9 +41,8 @@ def test_song_files_may_be_merged_in_any_order_and_again(spark, awkward_dir):
         catalog.upsert_songs(songs, deliveries, delivery)
         assert_same_rows(songs.read().drop("modified_at"), expected)
     rejects = deliveries.rejects().collect()
-    assert {row.reason for row in rejects} == {"blank", "malformed", "missing"}
-    offered = files.where("startswith(file_path, 'song_data')").count()
-    assert len(rejects) + deliveries.read().count() == offered
+    assert {row.reason for row in rejects} == {"blank", "malformed", "missing", "outside_prefix"}
+    assert len(rejects) + deliveries.read().count() == files.count()
 
 
 def test_merged_plays_equal_one_choice_over_all_plays(spark, data_dir):

@@ -67,7 +67,9 @@ def test_a_listener_who_has_heard_nearly_everything_gets_what_is_left(spark):
 
 def test_lapse_risk_ranks_held_out_listeners_and_is_calibrated(spark, large_dir):
     rows = queries.predict_lapsed_listeners(spark, large_dir).where("held_out").collect()
-    lapsed, stayed = (np.array([r.risk for r in rows if r.lapsed == side]) for side in (True, False))
+    lapsed, stayed = (
+        np.array([r.risk for r in rows if r.lapsed == side]) for side in (True, False)
+    )
     area_under_curve = (np.sign(lapsed[:, None] - stayed[None, :]).mean() + 1) / 2
     assert area_under_curve >= 0.75
     assert np.mean([row.risk for row in rows]) == pytest.approx(len(lapsed) / len(rows), abs=0.05)
@@ -93,7 +95,9 @@ def test_lapse_risk_does_not_see_what_held_out_listeners_do_later(spark, sample_
 
 def test_one_label_is_enough_for_a_risk(spark):
     log = log_of(spark, [play(userid="1"), play(userid="5")])
-    assert all(0.5 < row.risk < 1 for row in lapse.predict_lapsed_listeners(log, NEW_YEAR).collect())
+    assert all(
+        0.5 < row.risk < 1 for row in lapse.predict_lapsed_listeners(log, NEW_YEAR).collect()
+    )
 
 
 def test_segments_are_compact_and_settled(spark, large_dir):
@@ -125,7 +129,9 @@ def test_the_forecast_beats_a_constant_and_ignores_later_plays(spark, large_dir)
     hourly = Counter(dict(sql_rows(large_dir, counts)))
     rows = sorted(queries.forecast_hourly_plays(spark, large_dir).collect())
     hours = [datetime(2019, 1, 14) + timedelta(hours=hour) for hour in range(336)]
-    assert [row[:2] for row in rows] == [(hour, hourly[start + at]) for at, hour in enumerate(hours)]
+    assert [row[:2] for row in rows] == [
+        (hour, hourly[start + at]) for at, hour in enumerate(hours)
+    ]
     constant = sum(hourly[hour] for hour in range(start - 672, start)) / 672
     error = sum(abs(row.forecast - row.actual) for row in rows)
     assert error <= 0.8 * sum(abs(constant - row.actual) for row in rows)

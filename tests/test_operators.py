@@ -35,8 +35,12 @@ def test_rows_not_in_takes_nulls_as_equal(spark):
 
 
 def test_interval_join_includes_both_ends_across_slots(spark, dice):
-    earlier, later = ([(dice.randrange(2), dice.randrange(-20, 40)) for _ in range(60)] for _ in "ab")
-    frames = literal_rows(spark, earlier, "k int, a int"), literal_rows(spark, later, "k int, b int")
+    earlier, later = (
+        [(dice.randrange(2), dice.randrange(-20, 40)) for _ in range(60)] for _ in "ab"
+    )
+    frames = literal_rows(spark, earlier, "k int, a int"), literal_rows(
+        spark, later, "k int, b int"
+    )
     expected = [(k, a, b) for k, a in earlier for j, b in later if k == j and 0 <= b - a <= 7]
     assert_same_rows(interval_join(*frames, ["k"], "a", "b", 7), expected)
 
@@ -84,12 +88,16 @@ def test_edit_distance_join_misses_no_pair(spark, dice, max_edits):
 
 
 @pytest.mark.parametrize("min_shared", [2, 3, 5])
-def test_overlaps_are_exact_when_several_members_are_everywhere(spark, dice, monkeypatch, min_shared):
+def test_overlaps_are_exact_when_several_members_are_everywhere(
+    spark, dice, monkeypatch, min_shared
+):
     monkeypatch.setattr(similarity, "_SETS_PER_TILE", 4)
     spreads = [1.0, 0.9, 0.8, 0.7] + [0.15] * 25
     sets = {f"s{n}": {m for m, p in enumerate(spreads) if dice.random() < p} for n in range(30)}
     rows = [(name, member) for name, members in sets.items() for member in members]
-    memberships = literal_rows(spark, [*rows, *rows[:9], (None, 1), ("s1", None)], "s string, m int")
+    memberships = literal_rows(
+        spark, [*rows, *rows[:9], (None, 1), ("s1", None)], "s string, m int"
+    )
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in permutations(sets, 2)

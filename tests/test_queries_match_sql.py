@@ -38,6 +38,7 @@ STATEMENTS = {
     jobs.lake_artists: jobs_sql.LAKE_ARTISTS,
     jobs.lake_users: jobs_sql.LAKE_USERS,
     jobs.lake_time: jobs_sql.LAKE_TIME,
+    jobs.load_outcome_summary: jobs_sql.LOAD_OUTCOME_SUMMARY,
     jobs.checked_users_load: jobs_sql.CHECKED_USERS_LOAD,
     jobs.replace_songs_load: jobs_sql.REPLACE_SONGS_LOAD,
     jobs.append_artists_load: jobs_sql.APPEND_ARTISTS_LOAD,
@@ -53,6 +54,7 @@ STATEMENTS = {
     quality.check_suites: quality_sql.CHECK_SUITES,
     quality.required_field_violations: quality_sql.REQUIRED_FIELD_VIOLATIONS,
     quality.dimension_key_audit: quality_sql.DIMENSION_KEY_AUDIT,
+    quality.fact_reference_audit: quality_sql.FACT_REFERENCE_AUDIT,
     quality.orphan_user_audit: quality_sql.ORPHAN_USER_AUDIT,
     quality.playid_collisions: quality_sql.PLAYID_COLLISIONS,
     quality.match_rule_reconciliation: quality_sql.MATCH_RULE_RECONCILIATION,
@@ -74,7 +76,7 @@ STATEMENTS = {
     sources.select_input_files: sources_sql.SELECT_INPUT_FILES,
     sources.run_slice_sizes: sources_sql.RUN_SLICE_SIZES,
 }
-DEMAND_ROWS = (jobs.checked_users_load, jobs.time_from_stored_fact)
+DEMAND_ROWS = (jobs.checked_users_load, jobs.load_outcome_summary, jobs.time_from_stored_fact)
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 

@@ -41,11 +41,21 @@ def test_a_prefix_takes_every_file_that_starts_with_it(spark, tmp_path):
 
 
 def test_the_inventory_selects_the_files_that_the_readers_read(spark, tmp_path):
-    paths = ["s/A/B/1.json", "s/A/B/2.json.bak", "s/A/B/redo/3.json", "s/AA/B/4.json", "t/s/A/5.json"]
+    paths = [
+        "s/A/B/1.json",
+        "s/A/B/2.json.bak",
+        "s/A/B/redo/3.json",
+        "s/AA/B/4.json",
+        "t/s/A/5.json",
+    ]
     for path in paths:
         write_file(tmp_path / path, {"path": path})
-    files = literal_rows(spark, [(path, "") for path in paths], "file_path string, file_text string")
-    by_prefix = [(json.loads(text)["path"],) for text in texts(read_lines(spark, f"{tmp_path}/s/A"))]
+    files = literal_rows(
+        spark, [(path, "") for path in paths], "file_path string, file_text string"
+    )
+    by_prefix = [
+        (json.loads(text)["path"],) for text in texts(read_lines(spark, f"{tmp_path}/s/A"))
+    ]
     by_pattern = read_json_fields(spark, f"{tmp_path}/s/*/*/*.json", "path string")
     assert_same_rows(select_files(files, prefixes=["s/A"]).select("file_path"), by_prefix)
     assert_same_rows(select_files(files, patterns=["s/*/*/*.json"]).select("file_path"), by_pattern)
@@ -55,7 +65,8 @@ def test_spark_renders_a_key_template_as_a_run_does(spark):
     template = "it's/{run_id}/{execution_date:%Y/%m/%d-%H%M%S day %j}/{{x}}"
     run = {"run_id": 7, "execution_date": datetime(2019, 3, 10, 2, 30, 5)}
     runs = literal_rows(spark, [run.values()], "run_id bigint, execution_date timestamp_ntz")
-    assert runs.select(rendered_key(template)).first()[0] == JsonSource(template).for_run(**run).prefix
+    rendered = runs.select(rendered_key(template)).first()[0]
+    assert rendered == JsonSource(template).for_run(**run).prefix
     with pytest.raises(ValueError, match="%B"):
         rendered_key("{execution_date:%B}")
 

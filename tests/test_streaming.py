@@ -23,12 +23,12 @@ def at(ms):
 class CrashingRun(StreamRun):
     """Dies after a batch is stored but before its progress is saved, so that it comes again."""
 
-    def start(self, rows, handle, output_mode="append"):
+    def start(self, rows, handle, mode="append"):
         def store_then_die(batch, batch_id):
             handle(batch, batch_id)
             raise RuntimeError("power cut")
 
-        return super().start(rows, store_then_die, output_mode)
+        return super().start(rows, store_then_die, mode)
 
 
 def run_through_a_crash(start, checkpoint):
