@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import is_mobile
 from starloom.functions.times import epoch_ms_to_date, epoch_ms_to_timestamp, epoch_ms_to_week
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import salted_join
 from starloom.plans.events import (
     IS_PLAY,
     timed_listener_events,
@@ -69,7 +69,7 @@ def free_to_paid_conversion(log: DataFrame) -> DataFrame:
     before_paying = "(paid_ts IS NULL OR ts < paid_ts)"
     free_again = "min(IF(level = 'free' AND ts > paid_ts, ts, NULL))"
     return (
-        skewed_join(events, began_free, ["user_id"])
+        salted_join(events, began_free, ["user_id"])
         .groupBy("user_id")
         .agg(
             epoch_ms_to_timestamp("min(first_ts)").alias("first_seen"),

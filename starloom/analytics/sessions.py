@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import digits_as_number
 from starloom.functions.times import HOUR_MS, SECOND_MS, epoch_ms_to_date, epoch_ms_to_timestamp
 from starloom.operators.ranking import top_with_share
-from starloom.operators.sequences import with_latest, with_next
+from starloom.operators.sequences import with_next
 from starloom.plans.events import IS_PLAY, distinct_events, in_sessions, plays
 
 _PLAUSIBLE_LENGTH = "length >= 1 AND length <= 86400"
@@ -51,26 +51,20 @@ def song_skip_rates(log: DataFrame) -> DataFrame:
 
 def song_feedback(log: DataFrame) -> DataFrame:
     """Likes, dislikes and saves per song, each credited to its session's latest play."""
-    is_song = f"{IS_PLAY} AND {_NAMES_SONG}"
-    instants = (
-        in_sessions(log)
-        .where(f"({is_song}) OR {_IS_REACTION}")
-        .groupBy("ts", "sessionid")
-        .agg(
-            F.expr(f"min(IF({is_song}, struct(artist, song), NULL)) AS started"),
-            F.expr("bool_or(page = 'Like') AS liked"),
-            F.expr("bool_or(page = 'Dislike') AS disliked"),
-            F.expr("bool_or(page = 'SaveSong') AS saved"),
-        )
-    )
+    relevant = in_sessions(log).where(f"({IS_PLAY} AND {_NAMES_SONG}) OR {_IS_REACTION}")
+    timeline = relevant.selectExpr(
+        "sessionid", "-ts AS age", f"IF({IS_PLAY}, struct(artist, song), NULL) AS started", "page"
+    ).distinct()
+    # Going back in time, an instant's reactions come before its plays, and those by name.
+    backwards = ["age", "started", "page"]
     return (
-        with_latest(instants, ["sessionid"], "ts", F.col("started"), "playing")
-        .where("playing IS NOT NULL AND (liked OR disliked OR saved)")
+        with_next(timeline, ["sessionid"], backwards, F.col("started"), "playing")
+        .where(f"{_IS_REACTION} AND playing IS NOT NULL")
         .groupBy("playing.artist", "playing.song")
         .agg(
-            F.expr("count_if(liked) AS likes"),
-            F.expr("count_if(disliked) AS dislikes"),
-            F.expr("count_if(saved) AS saves"),
+            F.expr("count_if(page = 'Like') AS likes"),
+            F.expr("count_if(page = 'Dislike') AS dislikes"),
+            F.expr("count_if(page = 'SaveSong') AS saves"),
         )
     )
 

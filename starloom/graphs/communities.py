@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import lookup
 from starloom.storage.scratch import Scratch
 
 
@@ -42,7 +42,7 @@ def two_sided_communities(
     links = edges.select(member, item)
     for side in (member, item):
         degrees = edges.groupBy(side).agg(F.expr(f"count(*) AS {side}_degree"))
-        links = skewed_join(links, degrees, [side])
+        links = lookup(links, degrees, [side])
     links = scratch.materialize(links)
     total = max(links.count(), 1)
 
@@ -62,7 +62,7 @@ def _best_communities(
 ) -> DataFrame:
     shares = neighbours.groupBy("community").agg(F.expr(f"sum(degree) / {total} AS share"))
     votes = (
-        skewed_join(links, neighbours.select(other_side, "community"), [other_side])
+        lookup(links, neighbours.select(other_side, "community"), [other_side])
         .groupBy(side, F.expr(f"{side}_degree AS degree"), "community")
         .count()
     )

@@ -6,7 +6,7 @@ Every pass about halves the longest chain, so long chains take few passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import lookup
 from starloom.storage.scratch import Scratch
 
 
@@ -25,14 +25,14 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the smallest node that it knows."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = skewed_join(links, smallest, ["root"], "left")
+    moved = lookup(links, smallest, ["root"], "left")
     return moved.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those."""
     smallest = links.groupBy("node").agg(F.expr("min(root) AS smallest"))
-    moved = skewed_join(links, smallest, ["node"])
+    moved = lookup(links, smallest, ["node"])
     relinked = moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
     return relinked.distinct()
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import unique_row_id
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import lookup
 from starloom.operators.literals import literal_rows
 from starloom.storage.scratch import Scratch
 
@@ -64,7 +64,7 @@ def _moves(numbered: DataFrame, edges: DataFrame, size: int, damping: float) ->
     outflows = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS outflow"))
     sources = numbered.join(outflows, "node", "left").selectExpr("node AS source", "id", "outflow")
     targets = numbered.selectExpr("node AS target", "id AS next_id")
-    followed = skewed_join(skewed_join(edges, sources, ["source"]), targets, ["target"])
+    followed = lookup(lookup(edges, sources, ["source"]), targets, ["target"])
     rest = [(_HUB, _HUB, _HUB_REST)]
     return (
         followed.selectExpr("id", "next_id", f"{damping}D * weight / outflow AS chance")
@@ -78,5 +78,5 @@ def _step(moves: DataFrame, scores: DataFrame, size: int) -> DataFrame:
     if size <= _MOST_BROADCAST_SCORES:
         flowing = moves.join(F.broadcast(scores), "id")
     else:
-        flowing = skewed_join(moves, scores, ["id"])
+        flowing = lookup(moves, scores, ["id"])
     return flowing.groupBy(F.expr("next_id AS id")).agg(F.expr("sum(score * chance) AS score"))

@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.loads import load_dimension_checked, load_table
+from starloom.jobs.loads import load_dimension_checked
 from starloom.jobs.retry import RetryPolicy
 from starloom.operators.literals import literal_rows
 from starloom.plans import gated
@@ -85,9 +85,7 @@ class GatedRun:
 
     def load_fact(self) -> None:
         """Append the staged plays to the fact, unless this run has done so."""
-        facts = gated.songplays(self._stored("staging_events"), self._stored("staging_songs"))
-        fact = self.database["songplays"]
-        self.retry.run("songplays", partial(load_table, fact, facts, True, self.name, self.strict))
+        self.retry.run("songplays", self._append_facts)
 
     def check_fact(self) -> list[CheckResult]:
         """Run the gate over the whole stored fact."""
@@ -125,6 +123,12 @@ class GatedRun:
     def _stored(self, name: str) -> DataFrame:
         return self.database[name].read()
 
+    def _append_facts(self) -> None:
+        fact = self.database["songplays"]
+        if not fact.has_load(self.name):
+            facts = gated.songplays(self._stored("staging_events"), self._stored("staging_songs"))
+            fact.append(facts, self.name, self.strict)
+
     def _load_dimension(self, name: str, rows: DataFrame) -> None:
         table, append = self.database[name], self.append_dimensions
         load = partial(load_dimension_checked, table, rows, append, self.name, self.strict)

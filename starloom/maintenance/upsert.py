@@ -6,27 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.joins import rows_not_in, skewed_join
+from starloom.operators.joins import salted_join
 from starloom.storage.scratch import materialize
 from starloom.storage.table import Table
 
 
 def upsert(table: Table, updates: DataFrame, keys: Sequence[str]) -> None:
-    """Let each update replace all stored rows of its key, or add it. Null is a key like any other.
+    """Let each update replace all stored rows of its key, or add it. Keys must not be null.
 
     A failed upsert leaves the earlier rows in place, and repeating one changes nothing.
     """
-    untouched = rows_not_in(table.read(), updates.select(*keys))
-    table.replace(untouched.unionByName(updates))
+    untouched = salted_join(table.read(), updates.select(*keys), keys, "left_anti")
+    table.replace(untouched.unionByName(updates).select(*table.spec.columns))
 
 
 def upsert_with_actions(table: Table, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`upsert` on non-null keys, returning the table with each row's `action`.
+    """`upsert`, returning the table with each row's `action`.
 
     The action is inserted, updated or kept. It describes this upsert and is not stored.
     """
     known = table.read().selectExpr(*keys, "'updated' AS action").distinct()
     changes = materialize(updates.join(known, list(keys), "left").fillna({"action": "inserted"}))
     upsert(table, changes.drop("action"), keys)
-    explained = skewed_join(table.read(), changes.select(*keys, "action"), keys, "left")
+    explained = salted_join(table.read(), changes.select(*keys, "action"), keys, "left")
     return explained.fillna({"action": "kept"}).select(*table.spec.columns, "action")

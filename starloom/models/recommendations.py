@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.analytics.artists import audiences
 from starloom.functions.times import start_of_day_ms
 from starloom.graphs.communities import Communities, two_sided_communities
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import lookup
 from starloom.operators.numbering import number_rows
 from starloom.operators.ranking import top_per_group
 from starloom.storage.scratch import Scratch
@@ -52,7 +52,7 @@ def _charts(heard: DataFrame, scenes: Communities) -> DataFrame:
     """An artist's support in a chart: its listeners there, plus its share of all listeners."""
     listeners = max(scenes.members.count(), 1)
     overall = scenes.items.selectExpr("artist", f"degree / {listeners} AS share")
-    placed = skewed_join(heard, scenes.members, ["user_id"])
+    placed = lookup(heard, scenes.members, ["user_id"])
     in_scenes = placed.groupBy("community", "artist").count()
     return (
         in_scenes.join(overall, "artist")
@@ -78,4 +78,4 @@ def _candidates(listeners: DataFrame, charts: DataFrame, places: int) -> DataFra
         "user_id", "community", "chart", f"explode({pages}) AS page"
     )
     paged = charts.withColumn("page", F.expr(f"position DIV {_ENTRIES_PER_PAGE}"))
-    return skewed_join(readings, paged, ["chart", "page"])
+    return lookup(readings, paged, ["chart", "page"])

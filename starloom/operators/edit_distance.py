@@ -12,8 +12,6 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import skewed_join
-
 
 def edit_distance_join(
     probes: DataFrame,
@@ -46,8 +44,8 @@ def edit_distance_join(
             "_part", F.expr(f"substring({probe_text}, int({start} + _shift + 1), int({size}))")
         )
     )
-    helpers = ["_length", "_piece", "_part"]
-    candidates = skewed_join(probing, indexed, [*keys, *helpers]).drop("_shift", *helpers)
+    helpers = ["_part", "_length", "_piece"]
+    candidates = probing.join(indexed, [*keys, *helpers]).drop("_shift", *helpers)
     measured = candidates.withColumn("edits", F.levenshtein(probe_text, target_text, max_edits))
     return measured.where("edits >= 0").distinct()
 

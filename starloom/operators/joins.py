@@ -1,34 +1,87 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+Two means work together. `salted_join` finds the very hottest keys by row count and spreads them
+itself. Adaptive execution splits whatever else is oversized, going by bytes; that alone would miss
+a mass of identical rows, which compress to almost nothing.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import floor_to, floor_to_sql
 from starloom.schema import quoted
+from starloom.session import is_broadcast_sized, shuffle_partitions
 
+# A key is hot if it has more than one in this many rows, so fewer than this many keys can be.
+_MOST_HOT_KEYS = 100
+_MOST_SALTS = 1000
+# The sample only tells which keys to spread. The join's result does not depend on it.
+_SAMPLE_FRACTION = 0.02
+_LEAST_SAMPLED_ROWS = 8
 
-def skewed_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """`rows.join(other, keys, how)`, shaped so that adaptive execution can split a hot key.
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`rows.join(table, keys, how)` for many distinct rows and a table with few rows per key.
 
     Spark splits an oversized join partition only when both sides come straight from a shuffle and
-    nothing afterwards relies on the join's partitioning. Neither holds when a side was just
+    nothing afterwards relies on the join's partitioning. Neither holds when the table was just
     aggregated by the keys, or the result is aggregated by them next, and then one task gets the
     whole hot key. Joining on the keys' hash as well gives the join shuffles of its own, and lets
     its sorts compare one number instead of texts.
 
-    Nothing is forced to be broadcast: Spark does that when it has measured a side as small.
+    The table is broadcast only if Spark finds it small, and the rows never are.
     """
     # Equal values of different types hash differently.
-    alike = [name for name, _ in set(rows.dtypes) & set(other.dtypes)]
-    key_hash = F.xxhash64(F.lit(0), *(key for key in keys if key in alike))
-    left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    alike = {name for name, _ in set(rows.dtypes) & set(table.dtypes)}
+    key_hash = f"xxhash64({', '.join(['0', *(quoted(key) for key in keys if key in alike)])})"
+    left, right = (side.selectExpr("*", f"{key_hash} AS _hash") for side in (rows, table))
+    if how != "inner":
+        return left.join(right, ["_hash", *keys], how).drop("_hash")
+    # A true inner join would let Spark broadcast the rows, going by their compressed size.
+    marked = right.selectExpr("*", "_hash AS _found")
+    joined = left.dropna(subset=list(keys)).join(marked, ["_hash", *keys], "left")
+    return joined.where("_found <=> _hash").drop("_hash", "_found")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_table: bool = False,
+) -> DataFrame:
+    """`rows.join(table, keys, how)` for raw rows, of which one key or one row may be a third.
+
+    A table that Spark will broadcast needs nothing more. Otherwise the rows' keys are read once
+    to find the hot ones. Those rows are dealt out to many tasks, and the table's rows of just
+    these keys are copied to each.
+
+    With `skewed_table`, for inner and left joins, the table's hot keys get the same treatment.
+    """
+    if skewed_table and how not in ("inner", "left"):
+        raise ValueError(f"The table of a {how} join should be made distinct instead")
+    if is_broadcast_sized(table):
+        return lookup(rows, table, keys, how)
+
+    table = table.dropna(subset=list(keys))
+    hot_in_rows = _is_hot(rows, keys)
+    hot_in_table = _is_hot(table, keys) if skewed_table else None
+    if hot_in_rows is not None:
+        rows, table = _salt(rows, table, hot_in_rows, "_salt")
+        keys = [*keys, "_salt"]
+    if hot_in_table is None:
+        return lookup(rows, table, keys, how).drop("_salt")
+
+    table, rows = _salt(table.selectExpr("*", "true AS _matched"), rows, hot_in_table, "_share")
+    joined = lookup(rows, table, [*keys, "_share"], how)
+    # A copied row has matches somewhere, so a copy that met an empty share is not an unmatched row.
+    return joined.where(F.col("_matched") | ~hot_in_table).drop("_salt", "_share", "_matched")
 
 
 def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -54,4 +107,34 @@ def interval_join(
     slotted = earlier.withColumn("_slot", floor_to(earlier_time, within))
     probing = later.withColumn("_slot", F.explode(F.expr(f"array({slot} - {within}, {slot})")))
     close = f"{later_time} - {earlier_time} BETWEEN 0 AND {within}"
-    return slotted.join(probing, [*keys, "_slot"]).where(close).drop("_slot")
+    pairs = salted_join(slotted, probing, [*keys, "_slot"], skewed_table=True)
+    return pairs.where(close).drop("_slot")
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for exactly the rows' hot keys, or None if they have none."""
+    sampled = rows.select(F.struct(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    # The rollup adds the size of the whole sample, under a null key.
+    top = sampled.rollup("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    # As text, keys of any type go to Python and back unchanged.
+    as_text = ", ".join(f"CAST(key.{quoted(key)} AS STRING)" for key in keys)
+    counts = dict(top.selectExpr(f"IF(key IS NULL, NULL, struct({as_text}))", "count").collect())
+    least = max(counts.pop(None, 0) / _MOST_HOT_KEYS, _LEAST_SAMPLED_ROWS)
+    types = dict(rows.dtypes)
+
+    def has_key(texts: Sequence[str | None]) -> Column:
+        values = (F.lit(text).cast(types[key]) for key, text in zip(keys, texts))
+        return reduce(and_, map(F.equal_null, keys, values))
+
+    hot = [has_key(texts) for texts, count in counts.items() if count > least]
+    return reduce(or_, hot) if hot else None
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, is_hot: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """A hot row's salt is the number of its task, which stays the same when the task is retried."""
+    salts = min(shuffle_partitions(dealt.sparkSession), _MOST_SALTS)
+    own = F.when(is_hot, F.expr(f"spark_partition_id() % {salts}")).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return dealt.withColumn(name, own), copied.withColumn(name, every)

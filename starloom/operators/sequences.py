@@ -1,4 +1,4 @@
-"""Ordered scans within a key (previous, next, running count) that split long sequences.
+"""Ordered scans within a key (previous, next, position) that split long sequences.
 
 A plain window hands all rows of a key to one task, which a shared account or a session that never
 ends would overwhelm. These operators cut each key's rows into stretches of `span` along the first
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from starloom.functions.times import HOUR_MS
 
 _BEFORE = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_UP_TO_HERE = "BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def with_previous(
@@ -31,7 +30,7 @@ def with_previous(
 
     Rows may tie in a single ordering column. Several must together be unique within a key.
     """
-    return _nearest(rows, keys, order, value, name, span, "ASC", _strict_frame(order))
+    return _nearest(rows, keys, order, value, name, span, "ASC")
 
 
 def with_next(
@@ -46,14 +45,7 @@ def with_next(
 
     Rows may tie in a single ordering column. Several must together be unique within a key.
     """
-    return _nearest(rows, keys, order, value, name, span, "DESC", _strict_frame(order))
-
-
-def with_latest(
-    rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str, span: int = HOUR_MS
-) -> DataFrame:
-    """Add `name`: the key's last non-null `value` at or before the row's time, however long ago."""
-    return _nearest(rows, keys, [time], value, name, span, "ASC", f"RANGE {_UP_TO_HERE}")
+    return _nearest(rows, keys, order, value, name, span, "DESC")
 
 
 def with_position(
@@ -70,10 +62,6 @@ def with_position(
     return joined.withColumn(name, position).drop("_stretch", "_carried")
 
 
-def _strict_frame(order: Sequence[str]) -> str:
-    return f"{'RANGE' if len(order) == 1 else 'ROWS'} {_BEFORE}"
-
-
 def _over(keys: Sequence[str], order: Sequence[str], direction: str, frame: str = "") -> str:
     ordering = ", ".join(f"{column} {direction}" for column in order)
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering} {frame})"
@@ -87,7 +75,6 @@ def _nearest(
     name: str,
     span: int,
     direction: str,
-    frame: str,
 ) -> DataFrame:
     stretch = [*keys, "_stretch"]
     rows = rows.withColumns({"_stretch": F.expr(f"{order[0]} DIV {span}"), "_value": value})
@@ -99,6 +86,7 @@ def _nearest(
         .agg(closing.alias("_closing"))
         .selectExpr(*stretch, f"{earlier} AS _carried")
     )
+    frame = f"{'RANGE' if len(order) == 1 else 'ROWS'} {_BEFORE}"
     nearby = F.expr(f"last(_value, true) {_over(stretch, order, direction, frame)}")
     joined = rows.withColumn(name, nearby).join(carried, stretch, "left")
     found = joined.withColumn(name, F.coalesce(name, "_carried"))

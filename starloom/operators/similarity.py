@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import unique_row_id
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_per_group
 from starloom.session import shuffle_partitions
 from starloom.storage.scratch import Scratch
@@ -35,18 +35,18 @@ def overlapping_sets(
     edges = memberships.selectExpr(f"{set_column} AS name", f"{member_column} AS member")
     edges = edges.dropna().distinct()
     spreads = edges.groupBy("member").agg(F.expr("count(*) AS spread"))
-    edges = scratch.materialize(skewed_join(edges, spreads, ["member"]))
+    edges = scratch.materialize(lookup(edges, spreads, ["member"]))
     sets = scratch.materialize(_describe_sets(edges, min_shared))
 
-    entries = skewed_join(edges, sets, ["name"]).selectExpr(
+    entries = lookup(edges, sets, ["name"]).selectExpr(
         "member",
         "id",
         "array_contains(held_back, member) AS is_held_back",
         f"spread DIV {_SETS_PER_TILE} + 1 AS tiles",
     )
     others = sets.toDF(*(f"other_{column}" for column in sets.columns))
-    pairs = skewed_join(_count_open_members(entries), sets, ["id"])
-    pairs = skewed_join(pairs, others, ["other_id"])
+    pairs = lookup(_count_open_members(entries), sets, ["id"])
+    pairs = lookup(pairs, others, ["other_id"])
     shared = F.expr("count + size(array_intersect(held_back, other_held_back))")
     return (
         pairs.withColumn("shared", shared)

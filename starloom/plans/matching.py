@@ -1,8 +1,7 @@
 """Match events to the catalog. The log has no song ids, so names and length have to do.
 
-Text compares exactly and null matches nothing. A hit song makes a hot join key, which adaptive
-execution splits among tasks; the catalog grows with the service and is never forced into a
-broadcast.
+Text compares exactly and null matches nothing. The catalog grows with the service, so it is
+broadcast only while it is small. Beyond that, hit songs are hot join keys and get salted.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import nearest_whole
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import salted_join
 from starloom.operators.ranking import first_per_group
 
 BY_NAME = ("song", "artist")
@@ -39,15 +38,12 @@ def match_catalog(
     how: str = "inner",
 ) -> DataFrame:
     """Add the `columns` of every matching catalog row. Repeats on either side multiply."""
-    return skewed_join(events, keyed_catalog(catalog, keys, *columns), keys, how)
+    return salted_join(events, keyed_catalog(catalog, keys, *columns), keys, how, skewed_table=True)
 
 
-def with_match_count(
-    events: DataFrame, catalog: DataFrame, keys: Sequence[str], name: str
-) -> DataFrame:
-    """Add `name`: how many catalog rows match, found without forming the pairs."""
-    counts = keyed_catalog(catalog, keys).groupBy(*keys).count().withColumnRenamed("count", name)
-    return skewed_join(events, counts, keys, "left").fillna(0, [name])
+def match_counts(catalog: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per match key, the number of catalog rows as `name`, to count pairs without forming them."""
+    return keyed_catalog(catalog, keys).groupBy(*keys).count().withColumnRenamed("count", name)
 
 
 def with_first_match(
@@ -56,4 +52,4 @@ def with_first_match(
     """Add `order_by` and `columns` of the first full match, or nulls. No event is multiplied."""
     versions = keyed_catalog(catalog, BY_NAME_AND_LENGTH, order_by, *columns)
     chosen = first_per_group(versions, BY_NAME_AND_LENGTH, [order_by])
-    return skewed_join(events, chosen, BY_NAME_AND_LENGTH, "left")
+    return salted_join(events, chosen, BY_NAME_AND_LENGTH, "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.operators.conform import accepted_rows
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import salted_join
 from starloom.plans import dimensions
 from starloom.plans.matching import BY_NAME_AND_LENGTH, keyed_catalog
 from starloom.schema import (
@@ -127,7 +127,7 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     The catalog loses its repeats before the join, since staging gains a copy of it with each run.
     """
     records = keyed_catalog(catalog, BY_NAME_AND_LENGTH, "song_id", "artist_id", "artist_location")
-    matched = skewed_join(events, records.distinct(), BY_NAME_AND_LENGTH)
+    matched = salted_join(events, records.distinct(), BY_NAME_AND_LENGTH)
     return matched.selectExpr(
         "ts AS start_time",
         "userid AS user_id",

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import hash_key
 from starloom.functions.numbers import digits_as_number, digits_as_number_sql
 from starloom.functions.times import epoch_ms_to_timestamp
+from starloom.operators.joins import salted_join
 from starloom.plans import gated, lake, warehouse
 from starloom.plans.events import of_listeners, plays
-from starloom.plans.matching import BY_NAME_AND_LENGTH, with_match_count
+from starloom.plans.matching import BY_NAME_AND_LENGTH, match_counts
 from starloom.schema import literal
 from starloom.storage.scratch import materialize
 
@@ -137,11 +138,12 @@ def playid_collisions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     catalog matches. The fact rows are counted, not built.
     """
     loadable = gated.keyed_plays(events).dropna(subset=["sessionid", "start_time", "userid"])
+    counts = match_counts(catalog, BY_NAME_AND_LENGTH, "matches")
     seconds = (
-        with_match_count(loadable, catalog, BY_NAME_AND_LENGTH, "matches")
+        salted_join(loadable, counts, BY_NAME_AND_LENGTH, "left")
         .groupBy("sessionid", "start_time")
         .agg(
-            F.expr("sum(greatest(matches, 1)) AS fact_rows"),
+            F.expr("sum(coalesce(matches, 1)) AS fact_rows"),
             F.expr("count(*) AS plays"),
             F.expr("count(DISTINCT struct(artist, song)) AS songs"),
         )

@@ -1,17 +1,19 @@
 """Audits of how plays match the catalog. Both sides are reduced to counts before they meet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import epoch_ms_to_date
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import lookup
 from starloom.plans.events import plays
 from starloom.plans.matching import (
     BY_NAME,
     BY_NAME_AND_LENGTH,
     in_whole_seconds,
     keyed_catalog,
-    with_match_count,
+    match_counts,
 )
 
 
@@ -24,8 +26,8 @@ def match_rule_reconciliation(log: DataFrame, catalog: DataFrame) -> DataFrame:
     day = epoch_ms_to_date("ts").alias("day")
     heard = in_whole_seconds(plays(log), "length").groupBy(day, *BY_NAME_AND_LENGTH).count()
     catalog = in_whole_seconds(catalog, "duration")
-    heard = with_match_count(heard, catalog, BY_NAME, "by_name")
-    heard = with_match_count(heard, catalog, BY_NAME_AND_LENGTH, "in_full")
+    heard = _with_match_count(heard, catalog, BY_NAME, "by_name")
+    heard = _with_match_count(heard, catalog, BY_NAME_AND_LENGTH, "in_full")
     return heard.groupBy("day").agg(
         F.expr("sum(count) AS plays"),
         F.expr("sum(count * by_name) AS name_rows"),
@@ -40,10 +42,10 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played songs without a full match, with the first reason that applies and their plays."""
     heard = in_whole_seconds(plays(log), "length").groupBy(*BY_NAME_AND_LENGTH).count()
     recordings = keyed_catalog(in_whole_seconds(catalog, "duration"), BY_NAME_AND_LENGTH).distinct()
-    missed = skewed_join(heard, recordings, BY_NAME_AND_LENGTH, "left_anti")
+    missed = lookup(heard, recordings, BY_NAME_AND_LENGTH, "left_anti")
     songs = missed.groupBy("artist", "song").agg(F.expr("sum(count) AS plays"))
-    songs = with_match_count(songs, catalog, BY_NAME, "by_name")
-    songs = with_match_count(songs, catalog, ["artist"], "by_artist")
+    songs = _with_match_count(songs, catalog, BY_NAME, "by_name")
+    songs = _with_match_count(songs, catalog, ["artist"], "by_artist")
     reason = """CASE
         WHEN artist IS NULL OR song IS NULL THEN 'missing_name'
         WHEN by_artist = 0 THEN 'unknown_artist'
@@ -51,3 +53,9 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         ELSE 'length_differs'
     END"""
     return songs.selectExpr("artist", "song", f"{reason} AS reason", "plays")
+
+
+def _with_match_count(
+    songs: DataFrame, catalog: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    return lookup(songs, match_counts(catalog, keys, name), keys, "left").fillna(0, [name])

@@ -7,10 +7,11 @@ from starloom.functions.numbers import digits_as_number
 from starloom.functions.text import has_content, is_mobile
 from starloom.functions.times import epoch_ms_to_date, epoch_ms_to_week
 from starloom.maintenance.catalog import one_record_per_song
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import salted_join
 from starloom.operators.ranking import top_per_group, top_with_share
 from starloom.plans.events import plays
 from starloom.plans.matching import BY_NAME_AND_LENGTH, in_whole_seconds, keyed_catalog
+from starloom.storage.scratch import materialize
 
 _CHART_ENTRY = ["week_start", "artist", "song"]
 
@@ -46,7 +47,7 @@ def weekly_song_chart(log: DataFrame, places: int = 20) -> DataFrame:
     """
     dated = plays(log).withColumn("week_start", epoch_ms_to_week("ts"))
     dated = dated.where("week_start IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL")
-    weekly = dated.groupBy(*_CHART_ENTRY).agg(F.expr("count(*) AS plays"))
+    weekly = materialize(dated.groupBy(*_CHART_ENTRY).agg(F.expr("count(*) AS plays")))
     chart = top_per_group(weekly, ["week_start"], [F.desc("plays"), "artist", "song"], places)
     entries = dated.join(F.broadcast(chart), _CHART_ENTRY).groupBy(*chart.columns)
     entries = entries.agg(F.count_distinct(digits_as_number("userid")).alias("listeners"))
@@ -60,7 +61,7 @@ def top_artists_by_location(log: DataFrame, catalog: DataFrame, places: int = 5)
     located = in_whole_seconds(plays(log).where(has_content("location")), "length")
     credited = in_whole_seconds(catalog.where("artist_id IS NOT NULL"), "duration")
     credits = keyed_catalog(credited, BY_NAME_AND_LENGTH, "artist_id").distinct()
-    heard = skewed_join(located, credits, BY_NAME_AND_LENGTH).groupBy("location", "artist_id")
+    heard = salted_join(located, credits, BY_NAME_AND_LENGTH).groupBy("location", "artist_id")
     counts = heard.agg(F.expr("count(*) AS plays"))
     top = top_with_share(counts, ["location"], "plays", ["artist_id"], places)
     return top.select("location", "place", "artist_id", "plays", "share")
@@ -72,7 +73,7 @@ def catalog_reach_by_decade(log: DataFrame, catalog: DataFrame) -> DataFrame:
     decade = "IF(year > 0, year - year % 10, NULL) AS decade"
     songs = keyed_catalog(records, BY_NAME_AND_LENGTH, decade)
     heard = in_whole_seconds(plays(log), "length").groupBy(*BY_NAME_AND_LENGTH).count()
-    decades = skewed_join(songs, heard, BY_NAME_AND_LENGTH, "left").groupBy("decade")
+    decades = salted_join(songs, heard, BY_NAME_AND_LENGTH, "left").groupBy("decade")
     return decades.agg(
         F.expr("count(*) AS songs"),
         F.expr("count_if(count IS NULL) AS unplayed_songs"),

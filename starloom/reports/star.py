@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import is_mobile
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import salted_join
 
 
 def count_star_join(
@@ -31,7 +31,7 @@ def count_star_join(
     """
     moments = time.groupBy("start_time", *time_columns).agg(F.expr("count(*) AS time_rows"))
     people = users.groupBy(user_key, *user_columns).agg(F.expr("count(*) AS user_rows"))
-    timed = skewed_join(songplays.select(user_key, "start_time"), moments, ["start_time"])
+    timed = salted_join(songplays.select(user_key, "start_time"), moments, ["start_time"])
     per_user = timed.groupBy(user_key, *time_columns).agg(F.expr("sum(time_rows) AS pairs"))
     groups = per_user.join(people, user_key).groupBy(*time_columns, *user_columns)
     return groups.agg(F.expr("sum(pairs * user_rows) AS count"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 TEXT = "string"
@@ -96,5 +97,5 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Write text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Write text as a Spark SQL string literal, in which `${...}` is not substituted."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"

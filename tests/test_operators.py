@@ -1,17 +1,19 @@
 """The general operators against brute force, on small rows with ties, nulls and hot keys."""
 
 import random
+from datetime import datetime
 from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import similarity
+from starloom.operators import joins, similarity
 from starloom.operators.edit_distance import edit_distance_join
-from starloom.operators.joins import interval_join, rows_not_in, skewed_join
+from starloom.operators.joins import interval_join, lookup, rows_not_in, salted_join
 from starloom.operators.literals import literal_rows
 from starloom.operators.numbering import number_rows
-from starloom.operators.sequences import with_latest, with_next, with_position, with_previous
+from starloom.operators.sequences import with_next, with_position, with_previous
+from starloom.session import scoped_settings
 from starloom.storage.scratch import Scratch
 from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows
@@ -23,10 +25,29 @@ def dice():
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
-def test_skewed_join_is_a_plain_join(spark, how):
+def test_lookup_is_a_plain_join(spark, how):
     left = literal_rows(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], "k int, l string")
     right = literal_rows(spark, [(1, "x"), (1, "y"), (None, "z")], "k bigint, r string")
-    assert_same_rows(skewed_join(left, right, ["k"], how), left.join(right, "k", how))
+    assert_same_rows(lookup(left, right, ["k"], how), left.join(right, "k", how))
+
+
+@pytest.mark.parametrize(
+    ("how", "skewed_table"),
+    [("inner", False), ("left", False), ("left_anti", False), ("inner", True), ("left", True)],
+)
+def test_salting_does_not_change_what_a_join_returns(spark, monkeypatch, how, skewed_table):
+    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+
+    def side(name, sizes):
+        skipped_hour = datetime(2019, 3, 10, 2, 30, 0, 1000)
+        rows = [(key, skipped_hour, n % 7) for key, size in sizes.items() for n in range(size)]
+        return literal_rows(spark, rows, f"k string, t timestamp_ntz, {name} int")
+
+    left = side("l", {"both": 30, "it's ${x}": 60, None: 20, "right": 2, "lone": 9, "cold": 1})
+    right = side("r", {"both": 20, "it's ${x}": 1, None: 20, "right": 60, "unused": 9, "cold": 1})
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(left, right, ["k", "t"], how, skewed_table)
+        assert_same_rows(joined, left.join(right, ["k", "t"], how))
 
 
 def test_rows_not_in_takes_nulls_as_equal(spark):
@@ -51,13 +72,12 @@ def test_scans_reach_across_stretches_and_skip_nulls_and_ties(spark, dice):
     rows, value = literal_rows(spark, data, "key string, time bigint, value bigint"), F.col("value")
     rows = with_previous(rows, ["key"], ["time"], value, "previous", span=10)
     rows = with_next(rows, ["key"], ["time"], value, "next", span=10)
-    rows = with_latest(rows, ["key"], "time", value, "latest", span=10)
     expected = []
     for key, time, own in data:
         values = [v for k, _, v in data if k == key and v is not None]
         previous = max((v for v in values if v < time), default=None)
         following = min((v for v in values if v > time), default=None)
-        expected.append((key, time, own, previous, following, previous if own is None else own))
+        expected.append((key, time, own, previous, following))
     assert_same_rows(rows, expected)
 
 

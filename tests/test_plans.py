@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.analytics import queries as analytics
-from starloom.operators.joins import skewed_join
+from starloom.operators.joins import lookup, salted_join
 from starloom.operators.ranking import top_with_share
 from starloom.operators.sequences import with_next
 from starloom.quality import queries as quality
@@ -47,10 +47,23 @@ def largest_partition(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_split_even_between_two_aggregations_by_it(as_if_large, skewed, how):
-    joined = skewed_join(skewed, skewed.groupBy("key").count(), ["key"], how)
+    joined = lookup(skewed, skewed.groupBy("key").count(), ["key"], how)
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("v"), F.max("count")))
 
 
+@pytest.mark.parametrize("skewed_table", [False, True])
+def test_a_mass_of_identical_rows_is_spread_on_either_side(as_if_large, skewed, skewed_table):
+    copies, unique = skewed.selectExpr("key", "1 AS one"), skewed.groupBy("key").count()
+    sides = (unique, copies) if skewed_table else (copies, unique)
+    with scoped_settings(skewed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_partition(salted_join(*sides, ["key"], "left", skewed_table)) < 10_000
+
+
+def test_a_lookup_broadcasts_the_table_even_if_the_rows_look_smaller(spark, skewed):
+    plan = executed_plan(lookup(spark.range(3).toDF("key"), skewed.groupBy("key").count(), ["key"]))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_a_long_sequence_is_scanned_by_many_tasks(as_if_large, skewed):
     assert largest_partition(with_next(skewed, ["key"], ["ts"], F.col("v"), "next")) < 3000
 
