@@ -7,6 +7,7 @@ import inspect
 import logging
 import tomllib
 from argparse import ArgumentParser, Namespace
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -23,6 +24,7 @@ from starloom.plans import gated, warehouse
 from starloom.session import build_session
 from starloom.sources.staging import JsonSource
 from starloom.storage.database import Database
+from starloom.streaming.jobs import STREAM_NAMES, start_log_stream
 from starloom.streaming.runner import HOURLY, StreamRun
 from starloom.streaming.songplays import incremental_database, start_incremental_songplays
 
@@ -99,8 +101,14 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 def _incremental(spark: SparkSession, options: Namespace) -> None:
     """Load the log files that have arrived since the last time."""
     database = incremental_database(spark, options.output, options.database)
-    run = StreamRun(options.checkpoint, HOURLY if options.hourly else None)
-    start_incremental_songplays(database, *_sources(options), run).awaitTermination()
+    stream = start_incremental_songplays(database, *_sources(options), _stream_run(options))
+    stream.awaitTermination()
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Bring a stream's table up to date with the log files that have arrived."""
+    log, run = JsonSource(options.log, options.log_json_paths), _stream_run(options)
+    start_log_stream(spark, options.name, log, options.output, run).awaitTermination()
 
 
 def _lake(spark: SparkSession, options: Namespace) -> None:
@@ -129,48 +137,58 @@ def _load_options(options: Namespace) -> dict[str, object]:
     return {"strict": options.strict, "database_name": options.database}
 
 
-def _parser() -> ArgumentParser:
-    tables = ArgumentParser(add_help=False)
-    tables.add_argument("--output", required=True, help="the folder that holds the tables")
-    tables.add_argument("--database", help="the tables' database name in SQL")
-    variant = ArgumentParser(add_help=False)
-    variant.add_argument("--variant", choices=_VARIANTS, default="warehouse")
-    inputs = ArgumentParser(add_help=False)
-    inputs.add_argument("--log", required=True, help="key prefix of the log files")
-    inputs.add_argument("--log-json-paths", required=True, help="the log's mapping file")
-    inputs.add_argument("--songs", required=True, help="key prefix of the song files")
-    inputs.add_argument("--song-lines", action="store_true", help="one song per line, not per file")
-    strict = ArgumentParser(add_help=False)
-    strict.add_argument("--strict", action="store_true", help="fail at the first bad record")
+def _stream_run(options: Namespace) -> StreamRun:
+    return StreamRun(options.checkpoint, HOURLY if options.hourly else None)
+
 
+def _shared_options() -> dict[str, ArgumentParser]:
+    """Groups of options that several commands take."""
+    groups = defaultdict(lambda: ArgumentParser(add_help=False))
+    groups["output"].add_argument("--output", required=True, help="the folder of the tables")
+    groups["database"].add_argument("--database", help="the tables' database name in SQL")
+    groups["variant"].add_argument("--variant", choices=_VARIANTS, default="warehouse")
+    groups["log"].add_argument("--log", required=True, help="key prefix of the log files")
+    groups["log"].add_argument("--log-json-paths", required=True, help="the log's mapping file")
+    groups["songs"].add_argument("--songs", required=True, help="key prefix of the song files")
+    groups["songs"].add_argument("--song-lines", action="store_true", help="a song on each line")
+    groups["strict"].add_argument("--strict", action="store_true", help="fail at a bad record")
+    groups["stream"].add_argument("--checkpoint", required=True, help="where progress is saved")
+    groups["stream"].add_argument("--hourly", action="store_true", help="run on, once an hour")
+    return dict(groups)
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    shared_options = _shared_options()
+    load = ("log", "songs", "output", "database")
 
-    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+    def command(name: str, run: Callable, *groups: str) -> ArgumentParser:
+        shared = [shared_options[group] for group in groups]
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(run=run)
         return added
 
-    create = command("create-tables", _create_tables, tables, variant)
+    create = command("create-tables", _create_tables, "output", "database", "variant")
     create.add_argument("--reset", action="store_true", help="drop them with their rows first")
 
-    command("sql", _sql, tables, variant).add_argument("select")
-    command("warehouse", _warehouse, inputs, tables, strict)
+    command("sql", _sql, "output", "database", "variant").add_argument("select")
+    command("warehouse", _warehouse, *load, "strict")
 
-    scheduled = command("gated", _gated, inputs, tables, strict)
+    scheduled = command("gated", _gated, *load, "strict")
     scheduled.add_argument("--execution-date", required=True, type=datetime.fromisoformat)
     scheduled.add_argument("--run-id", help="a name of its own, to load the same date again")
     scheduled.add_argument("--replace-dimensions", action="store_true")
     scheduled.add_argument("--retries", type=int, default=RetryPolicy.retries)
     scheduled.add_argument("--retry-minutes", type=float, default=RetryPolicy.delay.seconds / 60)
 
-    backfill = command("backfill", _backfill, inputs, tables, strict)
+    backfill = command("backfill", _backfill, *load, "strict")
     backfill.add_argument("--start", required=True, type=date.fromisoformat)
     backfill.add_argument("--end", required=True, type=date.fromisoformat)
 
-    incremental = command("incremental", _incremental, inputs, tables)
-    incremental.add_argument("--checkpoint", required=True, help="where progress is saved")
-    incremental.add_argument("--hourly", action="store_true", help="keep running, once an hour")
+    command("incremental", _incremental, *load, "stream")
+    stream = command("stream", _stream, "log", "output", "stream")
+    stream.add_argument("name", choices=STREAM_NAMES)
 
     lake = command("lake", _lake)
     lake.add_argument("environment")

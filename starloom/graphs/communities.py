@@ -7,6 +7,7 @@ swallowing the rest. A pass is linear in the edges; no two nodes of one side are
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -48,13 +49,15 @@ def two_sided_communities(
 
     start = F.expr(f"int(pmod(xxhash64({item}), {most_communities}))")
     items = edges.groupBy(item).agg(F.expr("count(*) AS degree")).withColumn("community", start)
-    modularity = 0.0
+    # The larger the graph, the more evenly the hash starts it, and the longer early gains stay low.
+    least_passes = int(math.log10(total))
+    history = [0.0]
     while True:
         members = scratch.materialize(_best_communities(links, member, items, item, total))
         items = scratch.materialize(_best_communities(links, item, members, member, total))
-        before, modularity = modularity, (items.selectExpr("sum(excess)").first()[0] or 0) / total
-        if modularity - before < least_gain:
-            return Communities(members.drop("excess"), items.drop("excess"), modularity)
+        history.append((items.selectExpr("sum(excess)").first()[0] or 0) / total)
+        if len(history) > least_passes and history[-1] - history[-2] < least_gain:
+            return Communities(members.drop("excess"), items.drop("excess"), history[-1])
 
 
 def _best_communities(

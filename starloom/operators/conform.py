@@ -78,17 +78,27 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
     )
 
 
-def accepted_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """What a load of the same-named columns would store, for callers that need no quarantine."""
+def as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """What a load of typed, same-named columns would store. Unused columns are never read."""
     checked = conform(rows.selectExpr(*map(quoted, spec.columns)), spec)
     return checked.where(f"{REJECTION} IS NULL").drop(REJECTION)
 
 
-def rejected_rows(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns, path, text, reason and field of each row that a load would reject."""
-    # A filter would be pushed below the parsing and repeat it for every field that it tests.
-    if_rejected = f"inline(IF({REJECTION} IS NULL, NULL, array({REJECTION})))"
-    return conform(rows, spec, keep).selectExpr(*map(quoted, keep), if_rejected)
+def accepted_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """What a load of a reader's records would store."""
+    row = f"struct({', '.join(map(quoted, spec.columns))})"
+    return conform(records, spec).selectExpr(_only_if(f"{REJECTION} IS NULL", row))
+
+
+def rejected_records(records: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, path, text, reason and field of each record that a load would reject."""
+    rejection = _only_if(f"{REJECTION} IS NOT NULL", REJECTION)
+    return conform(records, spec, keep).selectExpr(*map(quoted, keep), rejection)
+
+
+def _only_if(condition: str, row: str) -> str:
+    """A filter would be pushed below the parsing, and repeat it for every field that it tests."""
+    return f"inline(IF({condition}, array({row}), NULL))"
 
 
 def _fault(reason: str, field: str) -> str:

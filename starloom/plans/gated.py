@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.keys import hash_key
 from starloom.functions.times import epoch_ms_to_second
-from starloom.operators.conform import accepted_rows
+from starloom.operators.conform import as_stored
 from starloom.plans import dimensions, warehouse
 from starloom.plans.events import plays
 from starloom.plans.matching import BY_NAME_AND_LENGTH, match_catalog
@@ -104,12 +104,12 @@ TABLES = (*FACT_TABLES, USERS, SONGS, ARTISTS, TIME)
 
 def staged_events(log: DataFrame) -> DataFrame:
     """The parsed log as staging would store it, without storing it."""
-    return accepted_rows(log, STAGING_EVENTS)
+    return as_stored(log, STAGING_EVENTS)
 
 
 def staged_songs(catalog: DataFrame) -> DataFrame:
     """The parsed catalog as staging would store it, without storing it."""
-    return accepted_rows(catalog, STAGING_SONGS)
+    return as_stored(catalog, STAGING_SONGS)
 
 
 def keyed_plays(events: DataFrame) -> DataFrame:

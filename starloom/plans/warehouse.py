@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.conform import accepted_rows
+from starloom.operators.conform import as_stored
 from starloom.operators.joins import salted_join
 from starloom.plans import dimensions
 from starloom.plans.matching import BY_NAME_AND_LENGTH, keyed_catalog
@@ -113,12 +113,12 @@ TABLES = (STAGING_EVENTS, STAGING_SONGS, SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 
 def staged_events(log: DataFrame) -> DataFrame:
     """The parsed log as staging would store it, without storing it."""
-    return accepted_rows(log, STAGING_EVENTS)
+    return as_stored(log, STAGING_EVENTS)
 
 
 def staged_songs(catalog: DataFrame) -> DataFrame:
     """The parsed catalog as staging would store it, without storing it."""
-    return accepted_rows(catalog, STAGING_SONGS)
+    return as_stored(catalog, STAGING_SONGS)
 
 
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import epoch_ms_to_date
-from starloom.operators.conform import SOURCE_PATH, SOURCE_TEXT, rejected_rows
+from starloom.operators.conform import SOURCE_PATH, SOURCE_TEXT, rejected_records
 from starloom.operators.sequences import with_previous
 from starloom.plans.events import EVENT_IDENTITY, LOG_KEYS
 from starloom.plans.gated import EXACT_STAGING_EVENTS
@@ -39,7 +39,7 @@ def load_errors(lines: DataFrame) -> DataFrame:
         f"file_path AS {SOURCE_PATH}", f"line_text AS {SOURCE_TEXT}", "line_no"
     )
     records = json_records(texts, [key_path(key) for key in LOG_KEYS])
-    return rejected_rows(records, _LOG_RECORD, keep=["line_no"]).selectExpr(
+    return rejected_records(records, _LOG_RECORD, keep=["line_no"]).selectExpr(
         "path AS file_path", "line_no", "reason", "field", "text AS line_text"
     )
 

@@ -9,7 +9,7 @@ from starloom.functions.times import epoch_ms_to_timestamp, weekday
 from starloom.plans.events import plays
 from starloom.plans.matching import in_whole_seconds, with_first_match
 from starloom.storage.filesystem import escape_glob
-from starloom.storage.writing import overwrite_parquet
+from starloom.storage.writing import write_parquet
 
 
 def wide_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -39,12 +39,12 @@ def wide_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def export_in_time_order(rows: DataFrame, location: str) -> DataFrame:
-    """Replace a Parquet folder with the rows, and return them as read back.
+    """Write the rows to a new Parquet folder, and return them as read back.
 
     Taken in the order of their names, the files run through start_time ascending, with null last.
     """
     # The second key lets Spark spread one very common time, or null, over several files.
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     ordered = tagged.orderBy(F.asc_nulls_last("start_time"), "_origin").drop("_origin")
-    overwrite_parquet(ordered, location)
+    write_parquet(ordered, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(location))

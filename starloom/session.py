@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,16 +45,21 @@ def is_broadcast_sized(rows: DataFrame) -> bool:
 
 
 @contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def scoped_settings(
+    spark: SparkSession, settings: Mapping[str, str], unless_set: bool = False
+) -> Iterator[None]:
     """Change SQL settings of the session for the length of a `with` block.
 
-    Threads may hold the same settings at once. The last to leave restores the earlier values.
+    With `unless_set`, those that have been given a value keep it. Threads may hold the same
+    settings at once; the last to leave restores the earlier values.
     """
     scope = (id(spark), frozenset(settings.items()))
     with _scope_lock:
         if not _scope_holders[scope]:
-            _values_before[scope] = {key: spark.conf.get(key, None) for key in settings}
-            _apply(spark, settings)
+            before = {key: spark.conf.get(key, None) for key in settings}
+            changing = [key for key in settings if before[key] is None or not unless_set]
+            _values_before[scope] = {key: before[key] for key in changing}
+            _apply(spark, {key: settings[key] for key in changing})
         _scope_holders[scope] += 1
     try:
         yield

@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, prefix: str, header_lines: int = 0) -> DataF
     """
     if header_lines < 0:
         raise ValueError("header_lines cannot be negative")
-    lines = _scan(spark, prefix, lineSep="\n").selectExpr(
+    lines = _scan(spark, prefix, "text", lineSep="\n").selectExpr(
         f"_metadata.file_path AS {SOURCE_PATH}",
         f"IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS {SOURCE_TEXT}",
         "_metadata.file_block_start = 0 AS _opens_file",
@@ -33,13 +33,13 @@ def read_lines(spark: SparkSession, prefix: str, header_lines: int = 0) -> DataF
 
 
 def read_whole_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """One row per file, as `SOURCE_PATH` and `SOURCE_TEXT`, empty files included."""
-    scan = _scan(spark, prefix, wholetext=True)
-    texts = scan.selectExpr(f"{_plain_uri('_metadata.file_path')} AS {SOURCE_PATH}", "value")
+    """One row per uncompressed file, as `SOURCE_PATH` and `SOURCE_TEXT`, empty files included."""
+    scan = _scan(spark, prefix, "binaryFile")
+    texts = scan.selectExpr(f"{_plain_uri('_metadata.file_path')} AS {SOURCE_PATH}", "content")
     # A scan yields nothing for an empty file, so start from the listing that Spark has made.
     listing = filesystem.scanned_files(scan).selectExpr(f"{_plain_uri('path')} AS {SOURCE_PATH}")
     return listing.join(texts, SOURCE_PATH, "left").selectExpr(
-        SOURCE_PATH, f"coalesce(value, '') AS {SOURCE_TEXT}"
+        SOURCE_PATH, f"coalesce(CAST(content AS STRING), '') AS {SOURCE_TEXT}"
     )
 
 
@@ -52,10 +52,10 @@ def _pattern(prefix: str) -> str:
     return filesystem.escape_glob(prefix) + ("" if prefix.endswith("/") else "*")
 
 
-def _scan(spark: SparkSession, prefix: str, **options: object) -> DataFrame:
+def _scan(spark: SparkSession, prefix: str, file_format: str, **options: str) -> DataFrame:
     if not has_files(spark, prefix):
         raise FileNotFoundError(f"Nothing starts with {prefix}")
-    return spark.read.text(_pattern(prefix), recursiveFileLookup=True, **options)
+    return spark.read.load(_pattern(prefix), file_format, recursiveFileLookup=True, **options)
 
 
 def _plain_uri(path: str) -> str:

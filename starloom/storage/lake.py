@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.schema import TEXT, TableSpec, quoted
 from starloom.session import scoped_settings
 from starloom.storage import filesystem
-from starloom.storage.writing import overwrite_parquet
+from starloom.storage.writing import write_parquet
 
 # File systems allow 255 bytes in a name, and escaping may triple a value's length.
 _LONGEST_FOLDER_VALUE = 72
@@ -60,15 +60,15 @@ class Lake:
         table = self._tables[name]
         rows = rows.toDF(*table.spec.columns)
         if not table.text_partitions:
-            overwrite_parquet(rows, self.location(name), table.partition_by)
+            write_parquet(rows, self.location(name), table.partition_by, "static")
             return
         for column in table.text_partitions:
             rows = _with_folder_safe_value(rows, column)
         # Text makes many small folders, which every task would write to. Rebalancing gives each
         # folder to one task and splits the folders that are too large for one.
         by_folder = rows.hint("rebalance", *table.partition_by)
-        with scoped_settings(self.spark, _MANY_FOLDERS):
-            overwrite_parquet(by_folder, self.location(name), table.partition_by)
+        with scoped_settings(self.spark, _MANY_FOLDERS, unless_set=True):
+            write_parquet(by_folder, self.location(name), table.partition_by, "static")
 
     def read(self, name: str) -> DataFrame:
         """A stored table, with its declared types and column order."""

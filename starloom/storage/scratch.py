@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.storage import filesystem
-from starloom.storage.writing import overwrite_parquet
+from starloom.storage.writing import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,7 +50,7 @@ class Scratch:
         size of the rows, which it checks before choosing to broadcast them.
         """
         location = self.folder(uuid.uuid4().hex)
-        overwrite_parquet(rows, location)
+        write_parquet(rows, location)
         return self._spark.read.schema(rows.schema).parquet(filesystem.escape_glob(location))
 
     def close(self) -> None:

@@ -34,14 +34,14 @@ from starloom.operators.numbering import number_rows
 from starloom.schema import TableSpec, quoted
 from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
-from starloom.storage.writing import overwrite_parquet
+from starloom.storage.writing import write_parquet
 
 LOAD = "load"
 
 _OUTCOME = "rows"
-_PARTITIONS = (_OUTCOME, LOAD)
 _ACCEPTED = "accepted"
 _REJECTED = "rejected"
+_OUTCOMES = (_ACCEPTED, _REJECTED)
 _WHOLE_TABLE = "all"
 _REFUSAL = "Strict load refused a record: "
 
@@ -70,12 +70,11 @@ class Table:
 
     def read_with_loads(self, loads: Collection[str] | None = None) -> DataFrame:
         """The stored rows with the name of their load. Given `loads`, no others are even listed."""
-        return self._scan(_ACCEPTED, self.spec.ddl, loads)
+        return self._scan(_ACCEPTED, loads)
 
     def rejects(self) -> DataFrame:
         """The quarantine: path, text, reason, field and load of each row that was set aside."""
-        quarantine = self._scan(_REJECTED, f"{REJECTION} {REJECTION_TYPE}")
-        return quarantine.select(f"{REJECTION}.*", LOAD)
+        return self._scan(_REJECTED).select(f"{REJECTION}.*", LOAD)
 
     def loads(self) -> list[str]:
         """The names of the finished loads, empty ones included."""
@@ -126,7 +125,8 @@ class Table:
         with Scratch(self.spark) as scratch:
             validated = Table(self.spark, scratch.folder(self.spec.name), self.spec)
             validated._write_load(checked, _WHOLE_TABLE, strict)
-            self._overwrite_all(self.spark.read.schema(self._file_ddl).parquet(validated.location))
+            for outcome in _OUTCOMES:
+                self._overwrite(outcome, validated._scan(outcome))
 
     def replace_loads(self, rows: DataFrame, loads: Collection[str], strict: bool = False) -> None:
         """Write several loads in one job, leaving all others untouched.
@@ -137,18 +137,15 @@ class Table:
 
     def truncate(self) -> None:
         """Leave the table and its quarantine without rows or loads."""
-        if self.loads():
-            self._overwrite_all(self._no_rows(self._file_ddl))
-
-    @property
-    def _file_ddl(self) -> str:
-        return f"{self.spec.ddl}, {REJECTION} {REJECTION_TYPE}, {_OUTCOME} string, {LOAD} string"
+        for outcome in _OUTCOMES:
+            if filesystem.child_names(self.spark, self._folder(outcome)):
+                self._overwrite(outcome, self._scan(outcome, loads=()))
 
     def _write_load(self, checked: DataFrame, load: str, strict: bool) -> None:
         self._write(checked.withColumn(LOAD, F.lit(load)), [load], strict)
 
     def _write(self, checked: DataFrame, loads: Collection[str], strict: bool) -> None:
-        folders = [self._load_folder(*part) for part in product((_ACCEPTED, _REJECTED), loads)]
+        folders = [self._load_folder(*part) for part in product(_OUTCOMES, loads)]
         earlier_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in folders}
         self._save_by_outcome(checked, strict)
         # A dynamic overwrite neither clears nor creates a partition for which it has no rows.
@@ -159,7 +156,7 @@ class Table:
         ]
         unmarked = [self._load_folder(_ACCEPTED, load) for load in loads if not self.has_load(load)]
         for folder in stale + unmarked:
-            overwrite_parquet(self._no_rows(self.spec.ddl), folder)
+            write_parquet(self._no_rows(self.spec.ddl), folder, overwrite="static")
         self._refresh_catalog()
 
     def _save_by_outcome(self, checked: DataFrame, strict: bool) -> None:
@@ -168,15 +165,15 @@ class Table:
         outcome = F.expr(f"IF({REJECTION} IS NULL, '{_ACCEPTED}', {unfit})")
         routed = checked.withColumn(_OUTCOME, outcome)
         try:
-            overwrite_parquet(routed, self.location, _PARTITIONS, "dynamic")
+            write_parquet(routed, self.location, [_OUTCOME, LOAD], "dynamic")
         except PySparkException as error:
             message = (error.getMessageParameters() or {}).get("errorMessage", "")
             if message.startswith(_REFUSAL):
                 raise LoadRejected(f"{self.spec.name}: {message}") from None
             raise
 
-    def _overwrite_all(self, routed: DataFrame) -> None:
-        overwrite_parquet(routed, self.location, _PARTITIONS)
+    def _overwrite(self, outcome: str, rows: DataFrame) -> None:
+        write_parquet(rows, self._folder(outcome), [LOAD], "static")
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:
@@ -184,7 +181,8 @@ class Table:
             filesystem.make_folder(self.spark, self.data_location)
             self.spark.catalog.refreshTable(self.sql_name)
 
-    def _scan(self, outcome: str, ddl: str, loads: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, outcome: str, loads: Collection[str] | None = None) -> DataFrame:
+        ddl = self.spec.ddl if outcome == _ACCEPTED else f"{REJECTION} {REJECTION_TYPE}"
         schema, root = f"{ddl}, {LOAD} string", self._folder(outcome)
         wanted = [root] if loads is None else [self._load_folder(outcome, load) for load in loads]
         folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]

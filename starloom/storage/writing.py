@@ -1,6 +1,7 @@
-"""The one place where Parquet is written, with the settings that loads need."""
+"""The one place where Parquet is written, with defaults that suit loads better than Spark's."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,15 @@ WRITE_SETTINGS = {
 }
 
 
-def overwrite_parquet(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = (), mode: str = "static"
+def write_parquet(
+    rows: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = (),
+    overwrite: Literal["static", "dynamic"] | None = None,
 ) -> None:
-    """Replace a whole Parquet folder or, in dynamic mode, just the partitions that get rows."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-        writer.partitionBy(*partition_by).parquet(location)
+    """Write a new folder, or overwrite all of one (static) or the partitions that get rows."""
+    writer = rows.write.partitionBy(*partition_by)
+    if overwrite is not None:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    with scoped_settings(rows.sparkSession, WRITE_SETTINGS, unless_set=True):
+        writer.parquet(location)

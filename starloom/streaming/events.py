@@ -13,13 +13,11 @@ from starloom.operators.joins import interval_join, rows_not_in
 from starloom.operators.time_ranges import within_times_of
 from starloom.plans.events import EVENT_IDENTITY, IS_PLAY, distinct_events, in_sessions, plays
 from starloom.schema import BIGINT, TIMESTAMP, Field, TableSpec
-from starloom.sources.datasets import EVENT_DDL
 from starloom.storage.table import Table
+from starloom.streaming.arrivals import PARSED_EVENTS
 from starloom.streaming.runner import StreamRun, batch_load, rows_before_batch, rows_of_batch
 
-UNIQUE_EVENTS = TableSpec(
-    "unique_events", tuple(Field(*column.split()) for column in EVENT_DDL.split(","))
-)
+UNIQUE_EVENTS = TableSpec("unique_events", PARSED_EVENTS.fields)
 PLAYS_AND_ERRORS = TableSpec(
     "plays_and_errors",
     (

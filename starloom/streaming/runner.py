@@ -1,11 +1,11 @@
-"""Reading arriving files and running a stream over them."""
+"""Starting a stream, and naming and finding what each of its batches stores."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.schema import literal
@@ -47,25 +47,6 @@ class StreamRun:
             return self.start(totals, handle, "update")
 
 
-def arriving_files(
-    spark: SparkSession,
-    folder: str,
-    ddl: str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-    **options: str,
-) -> DataFrame:
-    """A stream of the files that appear under a folder, at any depth, with a declared schema.
-
-    Files must appear whole, for instance by being moved in. They are read however old they are.
-    """
-    reader = spark.readStream.schema(ddl).format(file_format)
-    reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d", **options)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
-
-
 def batch_load(batch_id: int) -> str:
     """The name of a batch's load. Names sort in the order of the batches."""
     return f"batch-{batch_id:012d}"

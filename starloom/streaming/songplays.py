@@ -13,7 +13,8 @@ from starloom.quality.checks import enforce, no_nulls
 from starloom.sources.records import json_records
 from starloom.sources.staging import JsonSource, Source, stage
 from starloom.storage.database import Database
-from starloom.streaming.runner import StreamRun, arriving_files, batch_load, rows_of_batch
+from starloom.streaming.arrivals import arriving_lines
+from starloom.streaming.runner import StreamRun, batch_load, rows_of_batch
 
 
 def incremental_database(spark: SparkSession, location: str, name: str | None = None) -> Database:
@@ -36,8 +37,7 @@ def start_incremental_songplays(
     paths = log.paths(spark, database["staging_events"].spec)
     if songs is not None:
         stage(database["staging_songs"], songs)
-    files = arriving_files(spark, log.prefix, "value string", "text", files_per_batch, lineSep="\n")
-    lines = files.selectExpr(f"_metadata.file_path AS {SOURCE_PATH}", f"value AS {SOURCE_TEXT}")
+    lines = arriving_lines(spark, log.prefix, files_per_batch).toDF(SOURCE_PATH, SOURCE_TEXT)
     return run.start(lines, partial(load_batch, database, paths))
 
 

@@ -52,6 +52,26 @@ def test_incremental(spark, run, tmp_path):
     assert stored_facts(spark, tmp_path) == 6
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("hourly_plays", 4),
+        ("trending_artists", 8),
+        ("unique_events", 5),
+        ("current_users", 3),
+        ("session_changes", 3),
+        ("errors_after_plays", 0),
+        ("file_checks", 3),
+    ],
+)
+def test_streams_read_the_raw_log(spark, tmp_path, name, rows):
+    write_inputs(tmp_path)
+    write_file(tmp_path / "log_data/broken.json", "a made-up line that is no JSON")
+    log = ["--log", f"{tmp_path}/log_data", "--log-json-paths", MAPPING]
+    assert main(["stream", name, *log, *output(tmp_path), "--checkpoint", f"{tmp_path}/p"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/output/{name}").count() == rows
+
+
 def test_lake(run, tmp_path, capsys):
     write_file(
         tmp_path / "lake.toml",

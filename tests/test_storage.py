@@ -86,6 +86,16 @@ def test_a_replacement_may_read_its_own_target(table, things, first_write):
     assert ids(table) == [10, 20]
 
 
+def test_clearing_a_table_spares_whatever_else_lies_in_its_folder(table, things):
+    table.append(things(1, None))
+    notes = Path(table.location, "notes.txt")
+    notes.write_text("mine")
+    table.replace(things(None, None))
+    assert (ids(table), table.rejects().count()) == ([], 2)
+    table.truncate()
+    assert (table.loads(), table.rejects().count(), notes.read_text()) == ([], 0, "mine")
+
+
 def test_replacing_some_loads_leaves_the_others(table, things):
     for number, load in enumerate("abc"):
         table.append(things(number), load)
@@ -157,6 +167,14 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 3
 
 
+def test_a_default_setting_gives_way_to_the_users_own(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    with scoped_settings(spark, {key: "1m"}, unless_set=True):
+        with scoped_settings(spark, {key: "2m"}, unless_set=True):
+            assert spark.conf.get(key) == "1m"
+    assert spark.conf.get(key, None) is None
+
+
 def test_writes_side_by_side_leave_the_session_settings_as_they_were(spark, tmp_path, things):
     before = spark.conf.getAll
     tables = [Table(spark, str(tmp_path / str(number)), THINGS) for number in range(4)]

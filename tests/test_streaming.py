@@ -10,7 +10,8 @@ from starloom.sources.datasets import EVENT_DDL, LINE_DDL
 from starloom.sources.staging import JsonSource
 from starloom.storage.table import scratch_table
 from starloom.streaming import events, listeners, totals
-from starloom.streaming.runner import HOURLY, StreamRun, arriving_files
+from starloom.streaming.arrivals import arriving_files
+from starloom.streaming.runner import HOURLY, StreamRun
 from starloom.streaming.songplays import incremental_database, start_incremental_songplays
 from tests.compare import assert_same_rows
 from tests.samples import EVENTS, MAPPING, VISITOR_PLAY, play, write_file, write_inputs
