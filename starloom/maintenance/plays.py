@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import epoch_ms_to_timestamp
+from starloom.operators.narrowing import near_delivery
 from starloom.operators.ranking import first_per_group
-from starloom.operators.time_ranges import within_times_of
 from starloom.plans.events import plays
 from starloom.plans.matching import in_whole_seconds, with_first_match
 from starloom.schema import BIGINT, TIMESTAMP, Field, TableSpec
@@ -65,7 +65,7 @@ def merge_plays(table: Table, log: DataFrame) -> None:
     delivered = delivered.select(*MERGED_PLAYS.columns)
     contenders = first_per_group(delivered.where(_HAS_KEY), _KEY, [F.expr(_PRECEDENCE)])
     stored = table.read_with_loads()
-    holders = stored.where(within_times_of(delivered, "ts"))
+    holders = near_delivery(stored, delivered, _KEY)
     holders = holders.selectExpr(*_KEY, f"{_PRECEDENCE} AS held", LOAD)
     winners = contenders.join(holders, _KEY, "left").where(f"held IS NULL OR {_PRECEDENCE} < held")
 

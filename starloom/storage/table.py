@@ -5,7 +5,7 @@ A table is an ordinary partitioned folder:
     <location>/rows=accepted/load=<name>/part-*.parquet
     <location>/rows=rejected/load=<name>/part-*.parquet
 
-Every write is one dynamic partition overwrite. Spark builds the new partitions aside and moves
+Every load is one dynamic partition overwrite. Spark builds the new partitions aside and moves
 them into place only when the whole job has succeeded, from which follows that
 
 * a failed load leaves the table as it was, and a load may read the table that it replaces;
@@ -59,6 +59,10 @@ class Table:
     spec: TableSpec
     sql_name: str | None = None
 
+    def __post_init__(self) -> None:
+        if {_OUTCOME, LOAD} & {column.lower() for column in self.spec.columns}:
+            raise ValueError(f"{self.spec.name}: the names {_OUTCOME} and {LOAD} are reserved")
+
     @property
     def data_location(self) -> str:
         """The folder under which the accepted rows lie."""
@@ -116,17 +120,12 @@ class Table:
             self._write_load(checked, load or new_load_name(), strict)
 
     def replace(self, rows: DataFrame, strict: bool = False) -> None:
-        """Make these the table's only rows. They may be computed from the table itself."""
-        checked = conform(rows, self.spec)
-        if set(self.loads()) <= {_WHOLE_TABLE}:
-            self._write_load(checked, _WHOLE_TABLE, strict)
-            return
-        # Only a static overwrite drops other loads, and it drops them before it starts.
-        with Scratch(self.spark) as scratch:
-            validated = Table(self.spark, scratch.folder(self.spec.name), self.spec)
-            validated._write_load(checked, _WHOLE_TABLE, strict)
-            for outcome in _OUTCOMES:
-                self._overwrite(outcome, validated._scan(outcome))
+        """Make these the table's only rows. They may be computed from the table itself.
+
+        Loads that were appended earlier are emptied only once the new rows are in place.
+        """
+        whole = conform(rows, self.spec).withColumn(LOAD, F.lit(_WHOLE_TABLE))
+        self._write(whole, {_WHOLE_TABLE, *self.loads()}, strict)
 
     def replace_loads(self, rows: DataFrame, loads: Collection[str], strict: bool = False) -> None:
         """Write several loads in one job, leaving all others untouched.
@@ -139,7 +138,8 @@ class Table:
         """Leave the table and its quarantine without rows or loads."""
         for outcome in _OUTCOMES:
             if filesystem.child_names(self.spark, self._folder(outcome)):
-                self._overwrite(outcome, self._scan(outcome, loads=()))
+                self._write_nothing(self._folder(outcome))
+        self._refresh_catalog()
 
     def _write_load(self, checked: DataFrame, load: str, strict: bool) -> None:
         self._write(checked.withColumn(LOAD, F.lit(load)), [load], strict)
@@ -156,7 +156,7 @@ class Table:
         ]
         unmarked = [self._load_folder(_ACCEPTED, load) for load in loads if not self.has_load(load)]
         for folder in stale + unmarked:
-            write_parquet(self._no_rows(self.spec.ddl), folder, overwrite="static")
+            self._write_nothing(folder)
         self._refresh_catalog()
 
     def _save_by_outcome(self, checked: DataFrame, strict: bool) -> None:
@@ -172,13 +172,13 @@ class Table:
                 raise LoadRejected(f"{self.spec.name}: {message}") from None
             raise
 
-    def _overwrite(self, outcome: str, rows: DataFrame) -> None:
-        write_parquet(rows, self._folder(outcome), [LOAD], "static")
-        self._refresh_catalog()
+    def _write_nothing(self, folder: str) -> None:
+        """A partitioned write of no rows leaves a folder without a single data file."""
+        nothing = literal_rows(self.spark, [], f"{self.spec.ddl}, {LOAD} string")
+        write_parquet(nothing, folder, [LOAD], "static")
 
     def _refresh_catalog(self) -> None:
         if self.sql_name is not None and self.spark.catalog.tableExists(self.sql_name):
-            filesystem.make_folder(self.spark, self.data_location)
             self.spark.catalog.refreshTable(self.sql_name)
 
     def _scan(self, outcome: str, loads: Collection[str] | None = None) -> DataFrame:
@@ -187,13 +187,10 @@ class Table:
         wanted = [root] if loads is None else [self._load_folder(outcome, load) for load in loads]
         folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
         if not folders:
-            return self._no_rows(schema)
+            return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*map(filesystem.escape_glob, folders))
 
-    def _no_rows(self, ddl: str) -> DataFrame:
-        return literal_rows(self.spark, [], ddl)
-
     def _folder(self, outcome: str) -> str:
         return f"{self.location}/{_OUTCOME}={outcome}"
 

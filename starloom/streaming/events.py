@@ -5,12 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.times import MINUTE_MS, epoch_ms_to_timestamp
 from starloom.operators.joins import interval_join, rows_not_in
-from starloom.operators.time_ranges import within_times_of
+from starloom.operators.narrowing import near_delivery
 from starloom.plans.events import EVENT_IDENTITY, IS_PLAY, distinct_events, in_sessions, plays
 from starloom.schema import BIGINT, TIMESTAMP, Field, TableSpec
 from starloom.storage.table import Table
@@ -53,11 +52,10 @@ def start_unique_events(log: DataFrame, table: Table, run: StreamRun) -> Streami
 def append_new_events(table: Table, batch: DataFrame, batch_id: int) -> None:
     """Store the events of a batch that no earlier batch had.
 
-    A repeat has the same ts as its original, so only stored events of the batch's times are read.
+    A repeat has the same ts as its original, so only stored events of the batch's days are read.
     """
-    same_times = within_times_of(batch, "ts") | F.isnull("ts")
-    known = rows_before_batch(table, batch_id).where(same_times).select(*EVENT_IDENTITY)
-    new = rows_not_in(distinct_events(batch), known)
+    known = near_delivery(rows_before_batch(table, batch_id), batch, ["ts", "sessionid"])
+    new = rows_not_in(distinct_events(batch), known.select(*EVENT_IDENTITY))
     table.append(new.select(*table.spec.columns), batch_load(batch_id))
 
 
@@ -76,7 +74,7 @@ def append_new_pairs(pairs: Table, seen: Table, batch: DataFrame, batch_id: int)
     """Remember a batch, and store the pairs in which the play, the error or both are new."""
     seen.append(batch, batch_load(batch_id))
     new = rows_of_batch(seen, batch_id)
-    nearby = rows_before_batch(seen, batch_id).where(within_times_of(new, "ts", _ERROR_WITHIN_MS))
+    nearby = near_delivery(rows_before_batch(seen, batch_id), new, ["sessionid"], _ERROR_WITHIN_MS)
     events = new.selectExpr("*", "true AS is_new").union(nearby.selectExpr("*", "false"))
     played = plays(events).selectExpr("sessionid", "ts AS play_ts", "artist", "song", "is_new")
     failed = events.where(_IS_ERROR).selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.times import MINUTE_MS, epoch_ms_to_timestamp, floor_to
 from starloom.maintenance.users import USERS, latest_states, user_states
-from starloom.operators.time_ranges import time_range
+from starloom.operators.narrowing import near_delivery
 from starloom.plans.events import timed_listener_plays
 from starloom.schema import BIGINT, INT, TIMESTAMP, Field, TableSpec
 from starloom.storage.table import Table
@@ -62,16 +62,12 @@ def start_listening_sessions(log: DataFrame, changes: Table, run: StreamRun) ->
 
 def append_session_changes(changes: Table, batch: DataFrame, batch_id: int) -> None:
     """Merge a batch of user_id and ts into the sessions near it, and store the difference."""
-    bounds = time_range(batch, "ts")
-    if bounds is None:
-        return
     # Plays within one half hour always share a session, which leaves at most 48 rows a day.
     half_hours = batch.groupBy("user_id", floor_to("ts", _IDLE_MS)).agg(
         F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) AS plays")
     )
-    in_reach = f"last_ts >= {bounds[0] - _IDLE_MS} AND first_ts <= {bounds[1] + _IDLE_MS}"
-    earlier = rows_before_batch(changes, batch_id).where(in_reach)
-    known = _standing(earlier.join(batch.select("user_id").distinct(), "user_id", "left_semi"))
+    earlier = rows_before_batch(changes, batch_id)
+    known = _standing(near_delivery(earlier, batch, ["user_id"], _IDLE_MS, ("first_ts", "last_ts")))
     merged = _merge_neighbours(known.union(half_hours.select(*_SESSION)))
     difference = _net(merged.selectExpr("*", "1 AS change").union(known.selectExpr("*", "-1")))
     changes.append(difference, batch_load(batch_id))

@@ -7,10 +7,12 @@ from itertools import permutations, product
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.functions.times import DAY_MS
 from starloom.operators import joins, similarity
 from starloom.operators.edit_distance import edit_distance_join
 from starloom.operators.joins import interval_join, lookup, rows_not_in, salted_join
 from starloom.operators.literals import literal_rows
+from starloom.operators.narrowing import near_delivery
 from starloom.operators.numbering import number_rows
 from starloom.operators.sequences import with_next, with_position, with_previous
 from starloom.session import scoped_settings
@@ -55,6 +57,20 @@ def test_rows_not_in_takes_nulls_as_equal(spark):
     assert_same_rows(rows_not_in(rows, rows.where("v <> 2").select("k")), [("", 2)])
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_narrowing_keeps_all_that_a_delivery_concerns(spark, dice, threshold):
+    days = [day * day for day in range(30)]
+    delivered = [(None, None), *((dice.choice([1, None]), day * DAY_MS + 2) for day in days)]
+    times = [None, *(day * DAY_MS + shift for day in range(900) for shift in (-4, -3, 7))]
+    stored = list(product([1, 2, None], times))
+    frames = (literal_rows(spark, rows, "k int, ts bigint") for rows in (stored, delivered))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        kept = set(near_delivery(*frames, ["k"], margin=5).collect())
+    concerned = {(k, ts + shift) for k, ts in delivered[1:] for shift in (-5, 5)} | {(None, None)}
+    assert concerned <= kept
+    assert len(kept) < len(stored) / 3
+
+
 def test_interval_join_includes_both_ends_across_slots(spark, dice):
     earlier, later = (
         [(dice.randrange(2), dice.randrange(-20, 40)) for _ in range(60)] for _ in "ab"

@@ -37,6 +37,11 @@ def test_a_table_that_was_never_written_is_empty(table):
     assert (ids(table), table.loads(), table.rejects().count()) == ([], [], 0)
 
 
+def test_the_names_of_the_partition_columns_are_reserved(spark):
+    with pytest.raises(ValueError, match="reserved"):
+        Table(spark, "anywhere", TableSpec("t", (Field("Load"),)))
+
+
 def test_appending_twice_doubles_and_replacing_twice_does_not(table, things):
     for _ in range(2):
         table.append(things(1, 2))
