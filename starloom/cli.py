@@ -18,9 +18,12 @@ from starloom.errors import DataError
 from starloom.jobs.backfill import backfill_songplays
 from starloom.jobs.gated import run_gated_etl
 from starloom.jobs.lake import LakeEnvironment, run_lake_etl
+from starloom.jobs.loads import load_from_sql
 from starloom.jobs.retry import RetryPolicy
 from starloom.jobs.warehouse import run_warehouse_etl
 from starloom.plans import gated, warehouse
+from starloom.quality.queries import check_suites
+from starloom.quality.suites import enforce_suite
 from starloom.session import build_session
 from starloom.sources.staging import JsonSource
 from starloom.storage.database import Database
@@ -61,7 +64,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _create_tables(spark: SparkSession, options: Namespace) -> None:
     """Create the staging and star tables that are absent."""
-    database = Database(spark, options.output, _VARIANTS[options.variant], options.database)
+    database = _database(spark, options)
     if options.reset:
         database.drop()
     database.create()
@@ -69,8 +72,13 @@ def _create_tables(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Show the result of a SELECT over stored staging and star tables."""
-    database = Database(spark, options.output, _VARIANTS[options.variant], options.database)
-    database.create().sql(options.select).show(truncate=False)
+    _database(spark, options).create().sql(options.select).show(truncate=False)
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load one of the stored tables from a SELECT over them, binding columns by position."""
+    database, append = _database(spark, options).create(), not options.replace
+    load_from_sql(database, options.table, options.select, append, strict=options.strict)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> None:
@@ -128,6 +136,15 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Enforce one of the check suites that a data folder defines."""
+    enforce_suite(check_suites(spark, options.data_dir), options.suite)
+
+
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    return Database(spark, options.output, _VARIANTS[options.variant], options.database)
+
+
 def _sources(options: Namespace) -> tuple[JsonSource, JsonSource]:
     songs = JsonSource(options.songs, one_per_file=not options.song_lines)
     return JsonSource(options.log, options.log_json_paths), songs
@@ -154,6 +171,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     groups["strict"].add_argument("--strict", action="store_true", help="fail at a bad record")
     groups["stream"].add_argument("--checkpoint", required=True, help="where progress is saved")
     groups["stream"].add_argument("--hourly", action="store_true", help="run on, once an hour")
+    groups["data"].add_argument("--data-dir", required=True, help="the folder of Parquet data sets")
     return dict(groups)
 
 
@@ -161,7 +179,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     shared_options = _shared_options()
-    load = ("log", "songs", "output", "database")
+    tables, job = ("output", "database", "variant"), ("log", "songs", "output", "database")
 
     def command(name: str, run: Callable, *groups: str) -> ArgumentParser:
         shared = [shared_options[group] for group in groups]
@@ -169,24 +187,30 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    create = command("create-tables", _create_tables, "output", "database", "variant")
+    create = command("create-tables", _create_tables, *tables)
     create.add_argument("--reset", action="store_true", help="drop them with their rows first")
 
-    command("sql", _sql, "output", "database", "variant").add_argument("select")
-    command("warehouse", _warehouse, *load, "strict")
+    command("sql", _sql, *tables).add_argument("select")
+
+    load = command("load", _load, *tables, "strict")
+    load.add_argument("table")
+    load.add_argument("select")
+    load.add_argument("--replace", action="store_true", help="instead of appending")
 
-    scheduled = command("gated", _gated, *load, "strict")
+    command("warehouse", _warehouse, *job, "strict")
+
+    scheduled = command("gated", _gated, *job, "strict")
     scheduled.add_argument("--execution-date", required=True, type=datetime.fromisoformat)
     scheduled.add_argument("--run-id", help="a name of its own, to load the same date again")
     scheduled.add_argument("--replace-dimensions", action="store_true")
     scheduled.add_argument("--retries", type=int, default=RetryPolicy.retries)
     scheduled.add_argument("--retry-minutes", type=float, default=RetryPolicy.delay.seconds / 60)
 
-    backfill = command("backfill", _backfill, *load, "strict")
+    backfill = command("backfill", _backfill, *job, "strict")
     backfill.add_argument("--start", required=True, type=date.fromisoformat)
     backfill.add_argument("--end", required=True, type=date.fromisoformat)
 
-    command("incremental", _incremental, *load, "stream")
+    command("incremental", _incremental, *job, "stream")
     stream = command("stream", _stream, "log", "output", "stream")
     stream.add_argument("name", choices=STREAM_NAMES)
 
@@ -194,9 +218,10 @@ def _parser() -> ArgumentParser:
     lake.add_argument("environment")
     lake.add_argument("--config", required=True, type=Path, help="a TOML file of environments")
 
-    query = command("query", _query)
+    command("check", _check, "data").add_argument("suite")
+
+    query = command("query", _query, "data")
     names = sorted(ready_made_queries())
     query.add_argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--data-dir", required=True, help="the folder of Parquet data sets")
     query.add_argument("--save-as", help="a new Parquet folder for the whole result")
     return parser

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.jobs.gated import GatedRun, GateFailed, gated_database
 from starloom.jobs.lake import open_lake
 from starloom.jobs.loads import load_dimension_checked, load_from_sql, load_table
+from starloom.jobs.retry import PROMPT_RETRIES
 from starloom.jobs.warehouse import run_warehouse_etl
 from starloom.operators.literals import literal_rows
 from starloom.plans import events, gated, lake, warehouse
@@ -124,7 +125,7 @@ def gated_etl_failed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of a scheduled run whose fact accepts nulls, so that bad plays reach the gate."""
     database = gated_database(spark, scratch_location(spark), [gated.SONGPLAYS.accepting_nulls()])
     log, songs = _log_source(spark, data_dir), _catalog_source(spark, data_dir)
-    run = GatedRun(database, log, songs, datetime.now(UTC))
+    run = GatedRun(database, log, songs, datetime.now(UTC), retry=PROMPT_RETRIES)
     try:
         return run.step_report(run.execute())
     except GateFailed as failure:
@@ -135,7 +136,7 @@ def load_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a scheduled run stores in each table, and how many it sets aside and why."""
     database = gated_database(spark, scratch_location(spark))
     log, songs = _log_source(spark, data_dir), _catalog_source(spark, data_dir)
-    GatedRun(database, log, songs, datetime.now(UTC)).execute()
+    GatedRun(database, log, songs, datetime.now(UTC), retry=PROMPT_RETRIES).execute()
     return load_outcomes(database).drop(LOAD)
 
 

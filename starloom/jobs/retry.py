@@ -34,3 +34,7 @@ class RetryPolicy:
                 logger.warning("%s failed; trying again in %s", name, self.delay, exc_info=True)
                 sleep(self.delay.total_seconds())
         return step()
+
+
+# For runs that someone is waiting for.
+PROMPT_RETRIES = RetryPolicy(delay=timedelta(seconds=1))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.times import calendar_parts
 from starloom.schema import INT, Field
 
+# The input columns that make up each dimension, in the order of its table.
 USER_COLUMNS = ("userid", "firstname", "lastname", "gender", "level")
 SONG_COLUMNS = ("song_id", "title", "artist_id", "year", "duration")
 ARTIST_COLUMNS = (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.numbers import digits_as_number
 from starloom.functions.times import epoch_ms_to_iso, epoch_ms_to_second, epoch_ms_to_timestamp
 
+# The page that the app logs when a song starts.
 PLAY_PAGE = "NextSong"
 IS_PLAY = f"page = '{PLAY_PAGE}'"
 

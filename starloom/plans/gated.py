@@ -22,6 +22,7 @@ from starloom.schema import (
 
 LENIENT_NUMBERS = LoadRules(unfit_numbers_as_null=True)
 
+# The scheduled job's seven tables. Column order matters, because loads bind by position.
 STAGING_EVENTS = warehouse.STAGING_EVENTS.with_rules(LENIENT_NUMBERS).with_fields(
     varchar("gender"),
     Field("registration", DECIMAL),

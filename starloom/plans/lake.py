@@ -10,6 +10,7 @@ from starloom.plans.matching import BY_NAME, match_catalog
 from starloom.schema import BIGINT, DOUBLE, INT, TIMESTAMP, Field, TableSpec
 from starloom.storage.lake import LakeTable
 
+# The lake's five tables, with the columns that name their subfolders.
 SONGPLAYS = LakeTable(
     TableSpec(
         "songplays",

@@ -22,6 +22,7 @@ CLEANSING = LoadRules(
     empty_as_null=True, blanks_as_null=True, truncate=True, unfit_numbers_as_null=True
 )
 
+# The warehouse's seven tables. Column order matters, because loads bind by position.
 STAGING_EVENTS = TableSpec(
     "staging_events",
     (

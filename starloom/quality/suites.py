@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +13,29 @@ from pyspark.sql import functions as F
 from starloom.operators.literals import literal_rows
 from starloom.quality.checks import COMPARISONS, CheckFailed, CheckResult
 from starloom.schema import literal, quoted
+from starloom.session import run_together
 
 _AGGREGATES = {
     "rows": "count(*)",
     "nulls": "count_if({column} IS NULL)",
     "distinct": "count(DISTINCT {column})",
 }
-_MEASURE = ["target_table", "metric", "target_column"]
-_MEASURE_DDL = "target_table string, metric string, target_column string"
+
+
+class _Measure(NamedTuple):
+    """A number that checks can ask for. Counting rows has the empty text as its column."""
+
+    target_table: str
+    metric: str
+    target_column: str
+
+    @property
+    def aggregate(self) -> str:
+        return _AGGREGATES[self.metric].format(column=quoted(self.target_column))
+
+
+_MEASURE = list(_Measure._fields)
+_MEASURE_DDL = ", ".join(f"{column} string" for column in _MEASURE)
 
 
 def evaluate_suites(definitions: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,35 +45,21 @@ def evaluate_suites(definitions: DataFrame, tables: Mapping[str, DataFrame]) ->
     comparison and a threshold. One that names anything unknown observes null and fails. A check
     is reached if all checks of its suite with a smaller check_id have passed.
     """
-    spark = definitions.sparkSession
-    checks = definitions.withColumn(
-        "target_column", F.expr("IF(metric = 'rows', '', target_column)")
-    )
-    comparable = F.col("comparison").isin(*COMPARISONS) & F.isnotnull("threshold")
-
-    # Only possible measures are collected, so the tables' columns bound their number.
-    possible = literal_rows(spark, _possible_measures(tables), _MEASURE_DDL)
-    wanted = possible.join(checks.where(comparable), _MEASURE, "left_semi").collect()
-    nothing = literal_rows(spark, [], f"{_MEASURE_DDL}, observed bigint")
-    measured = reduce(
-        DataFrame.union,
-        (_measure(tables[scan[0][0]], scan) for scan in _shared_scans(wanted)),
-        nothing,
-    )
-    observations = literal_rows(spark, measured.collect(), f"{_MEASURE_DDL}, observed bigint")
-
+    column = F.expr("IF(metric = 'rows', '', target_column)")
+    checks = definitions.withColumn("target_column", column)
     observed, threshold, comparison = F.col("observed"), F.col("threshold"), F.col("comparison")
+    comparable = comparison.isin(*COMPARISONS) & threshold.isNotNull()
     verdicts = [
         F.when(comparison == name, compare(observed, threshold))
         for name, compare in COMPARISONS.items()
     ]
-    judged = (
-        checks.join(observations, _MEASURE, "left")
+    outcomes = (
+        checks.join(_observations(checks.where(comparable), tables), _MEASURE, "left")
         .withColumn("observed", F.when(comparable, observed))
         .withColumn("passed", F.coalesce(*verdicts, F.lit(False)))
     )
-    stops = judged.where("NOT passed").groupBy("suite").agg(F.min("check_id").alias("stop"))
-    return judged.join(stops, "suite", "left").selectExpr(
+    stops = outcomes.where("NOT passed").groupBy("suite").agg(F.min("check_id").alias("stop"))
+    return outcomes.join(stops, "suite", "left").selectExpr(
         "check_id", "suite", "observed", "passed", "stop IS NULL OR check_id <= stop AS reached"
     )
 
@@ -69,31 +72,29 @@ def enforce_suite(outcomes: DataFrame, suite: str) -> None:
         raise CheckFailed([CheckResult(name, failure.observed, passed=False)])
 
 
-def _possible_measures(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str]]:
-    return [(name, "rows", "") for name in tables] + [
-        (name, metric, column)
-        for name, rows in tables.items()
-        for metric in ("nulls", "distinct")
-        for column in rows.columns
-    ]
-
-
-def _shared_scans(measures: Sequence[tuple[str, str, str]]) -> list[list[tuple[str, str, str]]]:
-    """All plain counts of a table share a scan. Each distinct count reads its own column, because
-    several in one aggregation would copy every row once for each of them."""
-    scans: dict[tuple[str, str | None], list[tuple[str, str, str]]] = {}
-    for table, metric, column in measures:
-        scan = (table, column if metric == "distinct" else None)
-        scans.setdefault(scan, []).append((table, metric, column))
-    return list(scans.values())
-
-
-def _measure(rows: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
-    values = (
-        f"{_AGGREGATES[metric].format(column=quoted(column))} AS value_{at}"
-        for at, (_, metric, column) in enumerate(measures)
-    )
-    labelled = ", ".join(
-        f"{', '.join(map(literal, measure))}, value_{at}" for at, measure in enumerate(measures)
-    )
-    return rows.selectExpr(*values).selectExpr(f"stack({len(measures)}, {labelled})")
+def _observations(checks: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each measure that some check asks for, taken once. The tables' columns bound their number."""
+    spark = checks.sparkSession
+    possible = literal_rows(spark, _possible_measures(tables), _MEASURE_DDL)
+    # A table's plain counts share a scan. Each distinct count reads its own column, because
+    # several in one aggregation would copy every row once for each of them.
+    scans = defaultdict(list)
+    for measure in map(_Measure._make, possible.join(checks, _MEASURE, "left_semi").collect()):
+        scans[measure if measure.metric == "distinct" else measure.target_table].append(measure)
+    results = run_together(spark, *(partial(_observe, tables, scan) for scan in scans.values()))
+    rows = (row for result in results for row in result)
+    return literal_rows(spark, rows, f"{_MEASURE_DDL}, observed bigint")
+
+
+def _possible_measures(tables: Mapping[str, DataFrame]) -> Iterator[_Measure]:
+    for name, rows in tables.items():
+        yield _Measure(name, "rows", "")
+        for column in rows.columns:
+            yield _Measure(name, "nulls", column)
+            yield _Measure(name, "distinct", column)
+
+
+def _observe(tables: Mapping[str, DataFrame], measures: Sequence[_Measure]) -> list[tuple]:
+    rows = tables[measures[0].target_table]
+    values = rows.selectExpr(*(measure.aggregate for measure in measures)).first()
+    return [(*measure, value) for measure, value in zip(measures, values)]

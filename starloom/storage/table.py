@@ -17,6 +17,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
 from starloom.storage.writing import write_parquet
 
+logger = logging.getLogger(__name__)
+
 LOAD = "load"
 
 _OUTCOME = "rows"
@@ -147,18 +150,24 @@ class Table:
     def _write(self, checked: DataFrame, loads: Collection[str], strict: bool) -> None:
         folders = [self._load_folder(*part) for part in product(_OUTCOMES, loads)]
         earlier_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in folders}
+        logger.info("Loading %s into %s", self.spec.name, self.location)
         self._save_by_outcome(checked, strict)
         # A dynamic overwrite neither clears nor creates a partition for which it has no rows.
-        stale = [
-            folder
-            for folder, file in earlier_files.items()
-            if file is not None and filesystem.exists(self.spark, file)
-        ]
-        unmarked = [self._load_folder(_ACCEPTED, load) for load in loads if not self.has_load(load)]
-        for folder in stale + unmarked:
-            self._write_nothing(folder)
+        for folder, file in earlier_files.items():
+            if file is not None and filesystem.exists(self.spark, file):
+                self._write_nothing(folder)
+        self._mark_finished(loads)
         self._refresh_catalog()
 
+    def _mark_finished(self, loads: Collection[str]) -> None:
+        folders = [self._load_folder(_ACCEPTED, load) for load in sorted(loads)]
+        for folder in folders:
+            filesystem.make_folder(self.spark, folder)
+        if folders and not any(filesystem.any_data_file(self.spark, folder) for folder in folders):
+            # A file without rows still tells other tools the table's columns.
+            no_rows = literal_rows(self.spark, [], self.spec.ddl)
+            write_parquet(no_rows, folders[0], overwrite="static")
+
     def _save_by_outcome(self, checked: DataFrame, strict: bool) -> None:
         refuse = f"raise_error(concat('{_REFUSAL}', to_json({REJECTION})))"
         unfit = refuse if strict else f"'{_REJECTED}'"

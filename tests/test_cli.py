@@ -7,7 +7,7 @@ from tests.samples import MAPPING, write_file, write_inputs
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
+def run(spark, tmp_path):
     """Run a command on the sample inputs; returns its exit status."""
     write_inputs(tmp_path)
 
@@ -26,11 +26,14 @@ def stored_facts(spark, tmp_path):
     return spark.read.schema("level string").parquet(f"{tmp_path}/output/songplays").count()
 
 
-def test_warehouse_sql_and_reset(spark, run, tmp_path, capsys):
+def test_warehouse_sql_load_and_reset(spark, run, tmp_path, capsys):
     assert main(["create-tables", *output(tmp_path)]) == 0
     assert run("warehouse") == 0
     main(["sql", *output(tmp_path), "SELECT count(*) * 111 FROM songplays"])
     assert "333" in capsys.readouterr().out
+    paid = "SELECT * FROM songplays WHERE level = 'paid'"
+    main(["load", *output(tmp_path), "--replace", "songplays", paid])
+    assert stored_facts(spark, tmp_path) == 2
     main(["create-tables", "--reset", *output(tmp_path)])
     assert stored_facts(spark, tmp_path) == 0
 
@@ -85,6 +88,11 @@ def test_lake(run, tmp_path, capsys):
     assert "{'hour': 2, 'gender': 'F', 'count': 24}" in capsys.readouterr().out
 
 
+def test_check(spark, sample_dir):
+    assert main(["check", "arrival", "--data-dir", sample_dir]) == 0
+    assert main(["check", "draft", "--data-dir", sample_dir]) == 1
+
+
 def test_query(spark, sample_dir, tmp_path):
     saved = f"{tmp_path}/profile"
     assert main(["query", "log_column_profile", "--data-dir", sample_dir, "--save-as", saved]) == 0

@@ -10,6 +10,7 @@ from starloom.operators.literals import literal_rows
 from starloom.schema import BIGINT, Field, TableSpec
 from starloom.session import run_together, scoped_settings
 from starloom.storage.database import Database
+from starloom.storage.filesystem import escape_glob
 from starloom.storage.lake import Lake, LakeTable
 from starloom.storage.scratch import Scratch, shared_folder
 from starloom.storage.table import Table
@@ -71,6 +72,7 @@ def test_replacing_with_nothing_empties_the_table(table, things, first_write):
     first_write(table, things(1))
     table.replace(things())
     assert ids(table) == []
+    assert table.spark.read.parquet(escape_glob(table.data_location)).columns[:2] == ["id", "name"]
 
 
 @pytest.mark.parametrize("first_write", [Table.append, Table.replace])
