@@ -30,9 +30,10 @@ def epoch_ms_to_timestamp_sql(ms: str) -> str:
     return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({ms}) * INTERVAL '0.001' SECOND)"
 
 
-def epoch_ms_to_timestamp(ms: str) -> Column:
-    """The UTC wall-clock time, milliseconds kept."""
-    return F.expr(epoch_ms_to_timestamp_sql(ms))
+def epoch_ms_to_timestamp(ms: str, zone: str = "UTC") -> Column:
+    """The wall-clock time in a zone, milliseconds kept."""
+    in_utc = F.expr(epoch_ms_to_timestamp_sql(ms))
+    return in_utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
 def epoch_ms_to_second(ms: str) -> Column:

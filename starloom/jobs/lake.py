@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -35,12 +35,15 @@ class LakeEnvironment:
         logs: A wildcard path to the log's JSON files.
         output: The root folder of the lake.
         multi_line_songs: Whether each song file is one object that may span lines.
+        song_partitions: The subfolders of the songs table. The usual year and artist make one
+            small file per pair; for a catalog of millions of artists, the year alone is better.
     """
 
     songs: str
     logs: str
     output: str
     multi_line_songs: bool = False
+    song_partitions: Sequence[str] = plans.SONGS.partition_by
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,12 @@ class LakeRun:
     reports: dict[str, list[Row]]
 
 
-def open_lake(spark: SparkSession, root: str) -> Lake:
+def open_lake(
+    spark: SparkSession, root: str, song_partitions: Sequence[str] = plans.SONGS.partition_by
+) -> Lake:
     """The five star tables under a root folder."""
-    return Lake(spark, root, plans.TABLES)
+    songs = replace(plans.SONGS, partition_by=tuple(song_partitions))
+    return Lake(spark, root, [songs if table is plans.SONGS else table for table in plans.TABLES])
 
 
 def run_song_job(lake: Lake, songs: str, multi_line_songs: bool = False) -> None:
@@ -80,7 +86,7 @@ def run_lake_etl(
     chosen = {known.lower(): place for known, place in environments.items()}.get(name.lower())
     if chosen is None:
         raise ValueError(f"Unknown environment {name!r}; there are {', '.join(environments)}")
-    lake = open_lake(spark, chosen.output)
+    lake = open_lake(spark, chosen.output, chosen.song_partitions)
     with Scratch(spark) as scratch:
         catalog = _parsed_catalog(lake, chosen.songs, chosen.multi_line_songs, scratch)
         write_catalog_tables(lake, catalog)

@@ -32,11 +32,12 @@ def overlapping_sets(
     """
     if min_shared < 2:
         raise ValueError("With min_shared below 2, one widespread member would pair all sets")
+    held = min_shared - 1
     edges = memberships.selectExpr(f"{set_column} AS name", f"{member_column} AS member")
     edges = edges.dropna().distinct()
     spreads = edges.groupBy("member").agg(F.expr("count(*) AS spread"))
     edges = scratch.materialize(lookup(edges, spreads, ["member"]))
-    sets = scratch.materialize(_describe_sets(edges, min_shared))
+    sets = scratch.materialize(_describe_sets(edges, held))
 
     entries = lookup(edges, sets, ["name"]).selectExpr(
         "member",
@@ -47,7 +48,9 @@ def overlapping_sets(
     others = sets.toDF(*(f"other_{column}" for column in sets.columns))
     pairs = lookup(_count_open_members(entries), sets, ["id"])
     pairs = lookup(pairs, others, ["other_id"])
-    shared = F.expr("count + size(array_intersect(held_back, other_held_back))")
+    # Written out, because array_intersect would build a hash set for every candidate pair.
+    both_hold = (f"int(array_contains(held_back, other_held_back[{at}]))" for at in range(held))
+    shared = F.expr(" + ".join(["count", *both_hold]))
     return (
         pairs.withColumn("shared", shared)
         .where(f"shared >= {min_shared}")
@@ -59,10 +62,10 @@ def overlapping_sets(
     )
 
 
-def _describe_sets(edges: DataFrame, min_shared: int) -> DataFrame:
+def _describe_sets(edges: DataFrame, held: int) -> DataFrame:
     """The name, size, held-back members and a compact id of each set that is large enough."""
-    sizes = edges.groupBy("name").agg(F.expr("count(*) AS size")).where(f"size >= {min_shared}")
-    widespread = top_per_group(edges, ["name"], [F.desc("spread"), "member"], min_shared - 1)
+    sizes = edges.groupBy("name").agg(F.expr("count(*) AS size")).where(f"size > {held}")
+    widespread = top_per_group(edges, ["name"], [F.desc("spread"), "member"], held)
     held_back = widespread.groupBy("name").agg(F.expr("collect_list(member) AS held_back"))
     return sizes.join(held_back, "name").withColumn("id", unique_row_id())
 

@@ -83,9 +83,11 @@ def test_lake(run, tmp_path, capsys):
         f"logs = '{tmp_path}/log_data/*/*/*.json'",
         f"output = '{tmp_path}/lake'",
         "multi_line_songs = true",
+        "song_partitions = ['year']",
     )
     assert main(["lake", "local", "--config", f"{tmp_path}/lake.toml"]) == 0
     assert "{'hour': 2, 'gender': 'F', 'count': 24}" in capsys.readouterr().out
+    assert list(tmp_path.glob("lake/songs_table.parquet/year=2001/*.parquet"))
 
 
 def test_check(spark, sample_dir):

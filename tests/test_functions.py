@@ -51,6 +51,11 @@ CASES = {
         lambda: times.epoch_ms_to_timestamp("x"),
         [(SKIPPED_HOUR, datetime(2019, 3, 10, 2, 30, 0, 120000)), (None, None)],
     ),
+    "timestamp_in_a_zone": (
+        "bigint",
+        lambda: times.epoch_ms_to_timestamp("x", "Asia/Tokyo"),
+        [(NEW_YEARS_EVE, datetime(2018, 12, 31, 9))],
+    ),
     "second": (
         "bigint",
         lambda: times.epoch_ms_to_second("x"),

@@ -101,6 +101,7 @@ def test_an_artist_outside_the_leaders_can_overtake_them(stream):
 
 
 def test_a_later_line_can_turn_a_file_verdict_either_way(stream):
+    # A made-up line, which is also delivered with its last character cut off.
     good = json.dumps(EVENTS[0])
     table = stream(
         totals.start_file_checks,
