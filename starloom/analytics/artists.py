@@ -8,7 +8,7 @@ from starloom.functions.text import has_content
 from starloom.graphs.communities import two_sided_communities
 from starloom.graphs.components import component_roots
 from starloom.graphs.pagerank import pagerank
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_join
 from starloom.operators.ranking import top_per_group
 from starloom.operators.similarity import overlapping_sets
 from starloom.plans.events import of_listeners, plays
@@ -75,12 +75,12 @@ def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     named = records.where(has_content("artist_name"))
     credits = named.select("artist_id", "artist_name").distinct()
     anchors = credits.groupBy("artist_name").agg(F.expr("min(artist_id) AS anchor"))
-    links = lookup(credits, anchors, ["artist_name"]).select("artist_id", "anchor")
+    links = salted_join(credits, anchors, ["artist_name"]).select("artist_id", "anchor")
     roots = component_roots(links, Scratch(catalog.sparkSession)).toDF("artist_id", "root")
 
     ids = records.select("artist_id").distinct().join(roots, "artist_id", "left")
     grouped = ids.selectExpr("artist_id", "coalesce(root, artist_id) AS group_id")
     followers = roots.groupBy(F.expr("root AS group_id")).count()
-    return lookup(grouped, followers, ["group_id"], "left").selectExpr(
+    return salted_join(grouped, followers, ["group_id"], "left").selectExpr(
         "artist_id", "group_id", "coalesce(count, 0) + 1 AS group_size"
     )

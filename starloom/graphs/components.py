@@ -6,7 +6,7 @@ Every pass about halves the longest chain, so long chains take few passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_join
 from starloom.storage.scratch import Scratch
 
 
@@ -25,7 +25,7 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the smallest node that it knows."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = lookup(links, smallest, ["root"], "left")
+    moved = salted_join(links, smallest, ["root"], "left")
     return moved.selectExpr("node", "coalesce(smallest, root) AS root")
 
 

@@ -56,7 +56,7 @@ def salted_join(
     how: str = "inner",
     skewed_table: bool = False,
 ) -> DataFrame:
-    """`rows.join(table, keys, how)` for raw rows, of which one key or one row may be a third.
+    """`rows.join(table, keys, how)` for rows of which one key, or one row, may be a third.
 
     A table that Spark will broadcast needs nothing more. Otherwise the rows' keys are read once
     to find the hot ones. Those rows are dealt out to many tasks, and the table's rows of just

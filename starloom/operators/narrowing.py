@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import DAY_MS, floor_to
-from starloom.session import is_broadcast_sized
+from starloom.session import broadcast_threshold
 
 _MOST_RANGES = 16
+_BYTES_PER_KEY = 32
 
 
 def near_delivery(
@@ -29,7 +30,8 @@ def near_delivery(
     The days of the delivery become constants in a filter, so Parquet skips the row groups of other
     days. Its keys are used too if they are few enough to broadcast.
     """
-    days = [day for (day,) in delivery.select(floor_to("ts", DAY_MS)).distinct().collect()]
+    # One row per day, so the calendar bounds what is collected.
+    days = dict(delivery.groupBy(floor_to("ts", DAY_MS)).count().collect())
     first, last = span
     tests = [
         f"({last} >= {start - margin} AND {first} < {end + margin})"
@@ -38,9 +40,9 @@ def near_delivery(
     tests.append(f"{first} IS NULL" if None in days else "false")
     nearby = stored.where(" OR ".join(tests))
 
-    wanted = delivery.select(F.xxhash64(*keys).alias("wanted"))
-    if not is_broadcast_sized(wanted):
+    if sum(days.values()) * _BYTES_PER_KEY > broadcast_threshold(delivery.sparkSession):
         return nearby
+    wanted = delivery.select(F.xxhash64(*keys).alias("wanted"))
     return nearby.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("wanted"), "left_semi")
 
 
