@@ -7,9 +7,11 @@ swallowing the rest. A pass is linear in the edges; no two nodes of one side are
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,14 @@ def two_sided_communities(
     member: str,
     item: str,
     scratch: Scratch,
-    most_communities: int = 64,
+    most_communities: int = 256,
     least_gain: float = 0.005,
 ) -> Communities:
     """Group the values of the columns `member` and `item`, given their distinct non-null pairs.
 
     Items start in `most_communities` groups by hash, and those that the data does not support die
-    out. The search ends when a pass adds less than `least_gain` to the modularity. The same edges
-    always give the same communities.
+    out. When a pass adds less than `least_gain` to the modularity, communities that are better off
+    together are merged and one last pass follows. The same edges always give the same result.
     """
     links = edges.select(member, item)
     for side in (member, item):
@@ -47,17 +49,21 @@ def two_sided_communities(
     links = scratch.materialize(links)
     total = max(links.count(), 1)
 
-    start = F.expr(f"int(pmod(xxhash64({item}), {most_communities}))")
-    items = edges.groupBy(item).agg(F.expr("count(*) AS degree")).withColumn("community", start)
-    # The larger the graph, the more evenly the hash starts it, and the longer early gains stay low.
-    least_passes = int(math.log10(total))
-    history = [0.0]
-    while True:
+    def one_pass(items: DataFrame) -> Communities:
         members = scratch.materialize(_best_communities(links, member, items, item, total))
         items = scratch.materialize(_best_communities(links, item, members, member, total))
-        history.append((items.selectExpr("sum(excess)").first()[0] or 0) / total)
-        if len(history) > least_passes and history[-1] - history[-2] < least_gain:
-            return Communities(members.drop("excess"), items.drop("excess"), history[-1])
+        modularity = (items.selectExpr("sum(excess)").first()[0] or 0) / total
+        return Communities(members.drop("excess"), items.drop("excess"), modularity)
+
+    start = F.expr(f"int(pmod(xxhash64({item}), {most_communities})) AS community")
+    found = one_pass(edges.groupBy(item).agg(F.expr("count(*) AS degree"), start))
+    for passes in itertools.count(2):
+        before, found = found, one_pass(found.items)
+        # The larger the graph, the more evenly it starts, and the longer early gains stay low.
+        if passes >= int(math.log10(total)) and found.modularity - before.modularity < least_gain:
+            break
+    mergers = _mergers(_link_shares(links, found, member, item, total))
+    return one_pass(found.items.replace(mergers, subset="community")) if mergers else found
 
 
 def _best_communities(
@@ -78,3 +84,31 @@ def _best_communities(
             F.expr("max(count - degree * share) AS excess"),
         )
     )
+
+
+def _link_shares(
+    links: DataFrame, found: Communities, member: str, item: str, total: int
+) -> np.ndarray:
+    """The share of all links that run from each community's members to each community's items."""
+    placed = lookup(links, found.members.selectExpr(member, "community AS source"), [member])
+    placed = lookup(placed, found.items.selectExpr(item, "community AS target"), [item])
+    # At most one row for each pair of communities, however large the graph is.
+    cells = placed.groupBy("source", "target").count().collect()
+    size = 1 + max((max(source, target) for source, target, _ in cells), default=0)
+    shares = np.zeros((size, size))
+    for source, target, count in cells:
+        shares[source, target] = count / total
+    return shares
+
+
+def _mergers(shares: np.ndarray) -> dict[int, int]:
+    """Which communities join which. Moving single nodes cannot unite two halves of one."""
+    excess = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
+    gains, homes = excess + excess.T, np.arange(len(shares))
+    while np.triu(gains, 1).max() > 1e-12:
+        kept, gone = np.unravel_index(np.triu(gains, 1).argmax(), gains.shape)
+        gains[kept, :] += gains[gone, :]
+        gains[:, kept] += gains[:, gone]
+        gains[gone, :] = gains[:, gone] = 0
+        homes[homes == gone] = kept
+    return {community: int(home) for community, home in enumerate(homes) if home != community}

@@ -68,14 +68,16 @@ def _candidates(listeners: DataFrame, charts: DataFrame, places: int) -> DataFra
         F.expr("min(position) AS head"), F.expr("max(position) AS tail")
     )
     wanting = listeners.selectExpr("user_id", "community", f"degree + {places} AS depth")
-    in_scene = wanting.withColumn("chart", F.col("community")).join(F.broadcast(extents), "chart")
-    short = in_scene.where("head + depth - 1 > tail").select(*wanting.columns)
-    overall = short.withColumn("chart", F.lit(_OVERALL)).join(F.broadcast(extents), "chart")
-
+    too_short = "head + depth - 1 > tail"
+    consulted = f"explode(IF({too_short}, array(chart, {_OVERALL}), array(chart))) AS chart"
     last = "least(head + depth - 1, tail)"
-    pages = f"sequence(head DIV {_ENTRIES_PER_PAGE}, {last} DIV {_ENTRIES_PER_PAGE})"
-    readings = in_scene.unionByName(overall).selectExpr(
-        "user_id", "community", "chart", f"explode({pages}) AS page"
+    pages = f"explode(sequence(head DIV {_ENTRIES_PER_PAGE}, {last} DIV {_ENTRIES_PER_PAGE}))"
+    readings = (
+        wanting.withColumn("chart", F.col("community"))
+        .join(F.broadcast(extents), "chart")
+        .selectExpr(*wanting.columns, consulted)
+        .join(F.broadcast(extents), "chart")
+        .selectExpr("user_id", "community", "chart", f"{pages} AS page")
     )
     paged = charts.withColumn("page", F.expr(f"position DIV {_ENTRIES_PER_PAGE}"))
     return lookup(readings, paged, ["chart", "page"])

@@ -12,8 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.conform import SOURCE_PATH, SOURCE_TEXT
+from starloom.session import scoped_settings
 from starloom.storage import filesystem
 
+# Otherwise Spark looks for a stream's log at the literal wildcard path and prints a stack trace.
+WILDCARD_SETTINGS = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 def read_lines(spark: SparkSession, prefix: str, header_lines: int = 0) -> DataFrame:
     """One row per line, as `SOURCE_PATH` and `SOURCE_TEXT`, without each file's header lines.
@@ -55,7 +59,8 @@ def _pattern(prefix: str) -> str:
 def _scan(spark: SparkSession, prefix: str, file_format: str, **options: str) -> DataFrame:
     if not has_files(spark, prefix):
         raise FileNotFoundError(f"Nothing starts with {prefix}")
-    return spark.read.load(_pattern(prefix), file_format, recursiveFileLookup=True, **options)
+    with scoped_settings(spark, WILDCARD_SETTINGS):
+        return spark.read.load(_pattern(prefix), file_format, recursiveFileLookup=True, **options)
 
 
 def _plain_uri(path: str) -> str:

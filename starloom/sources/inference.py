@@ -8,12 +8,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.schema import quoted
 from starloom.session import scoped_settings
+from starloom.sources.files import WILDCARD_SETTINGS
 from starloom.sources.records import JSON_OBJECT, with_json_object
 
 
 def read_json_inferred(spark: SparkSession, pattern: str, multi_line: bool = False) -> DataFrame:
     """Read the JSON files that match a wildcard path, inferring the schema from every record."""
-    return spark.read.json(pattern, multiLine=multi_line)
+    with scoped_settings(spark, WILDCARD_SETTINGS):
+        return spark.read.json(pattern, multiLine=multi_line)
 
 
 def read_json_fields(
@@ -23,7 +25,8 @@ def read_json_fields(
 
     Inference alone is brittle: a key that no record has yields no column, one quoted number turns
     its column into text, and keys that differ only in case make the read fail. Here such a key is
-    null, such a column is cast back, and only the spelling in `wanted` is read.
+    null, such a column is cast back, and only the spelling in `wanted` is read. A record that is
+    no JSON gives a row of nulls.
     """
     with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
         inferred = read_json_inferred(spark, pattern, multi_line).schema
@@ -32,7 +35,8 @@ def read_json_fields(
     schema = StructType([found.get(key, StructField(key, StringType())) for key in fields.names])
     types = {quoted(field.name): field.dataType.simpleString() for field in fields}
     casts = (f"try_cast({key} AS {kind}) AS {key}" for key, kind in types.items())
-    return spark.read.json(pattern, schema, multiLine=multi_line).selectExpr(*casts)
+    with scoped_settings(spark, WILDCARD_SETTINGS):
+        return spark.read.json(pattern, schema, multiLine=multi_line).selectExpr(*casts)
 
 
 def infer_fields(rows: DataFrame, text: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.analytics import queries as analytics
+from starloom.models import queries as models
 from starloom.operators.joins import lookup, salted_join
 from starloom.operators.ranking import top_with_share
 from starloom.operators.sequences import with_next
@@ -88,6 +89,11 @@ def test_the_export_is_in_time_order_and_spreads_its_nulls(as_if_large, skewed,
     assert max(map(len, parts)) < 6000
 
 
+def test_recommendations_need_no_cross_join(spark, sample_dir):
+    plan = executed_plan(models.recommend_artists(spark, sample_dir))
+    assert not re.search("Cartesian|NestedLoop", plan)
+
+
 def test_a_monthly_report_reads_one_partition(spark, sample_dir):
     with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(reports.lake_month_artist_plays(spark, sample_dir))
