@@ -49,7 +49,13 @@ class Database:
         return iter(self._tables.values())
 
     def create(self) -> Database:
-        """Create the tables that are absent. Stored rows stay."""
+        """Create the tables that are absent. Stored rows stay.
+
+        Raises:
+            ValueError: If a table already has loads that were declared with other columns.
+        """
+        for table in self:
+            _record_columns(table)
         # DROP DATABASE removes the database's folder, so that must not be the one with the data.
         home = literal(f"{self.location}/_catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {home}")
@@ -83,3 +89,14 @@ class Database:
             f"{quoted(table.spec.name)} AS (SELECT * FROM {table.sql_name})" for table in self
         )
         return self.spark.sql(f"WITH {names}\n({query.strip().rstrip(';')}\n)")
+
+
+def _record_columns(table: Table) -> None:
+    """Parquet reads a column that its files lack as null, which would hide a mixed-up location."""
+    spark, record = table.spark, f"{table.location}/_columns"
+    stored = filesystem.read_text(spark, record) if filesystem.exists(spark, record) else None
+    if stored == table.spec.ddl:
+        return
+    if stored and table.loads():
+        raise ValueError(f"{table.location} has the columns {stored}; reset it to change them")
+    filesystem.write_text(spark, record, table.spec.ddl)

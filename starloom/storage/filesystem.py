@@ -80,6 +80,16 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    files, path = locate(spark, location)
+    stream = files.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def scanned_files(scan: DataFrame) -> DataFrame:
     """The files that Spark has listed for a scan, as the column `path`. They stay in the JVM."""
     spark = scan.sparkSession

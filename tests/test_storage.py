@@ -138,6 +138,14 @@ def test_a_database_creates_keeps_and_resets_only_its_own_tables(spark, tmp_path
     assert_same_rows(spark.table(neighbour["others"].sql_name), [(2, "#2")])
 
 
+def test_stored_rows_are_not_read_as_another_declaration(spark, tmp_path, things):
+    Database(spark, str(tmp_path), [THINGS]).create()["things"].append(things(1))
+    changed = Database(spark, str(tmp_path), [TableSpec("things", (Field("title"),))])
+    with pytest.raises(ValueError, match="reset it to change them"):
+        changed.create()
+    assert changed.reset().sql("SELECT * FROM things").columns == ["title"]
+
+
 def test_stored_rows_are_found_without_the_catalog_that_knew_them(spark, tmp_path, things):
     Database(spark, str(tmp_path), [THINGS], "before").create()["things"].append(things(1))
     spark.sql("DROP DATABASE before CASCADE")
