@@ -72,7 +72,12 @@ def months(start: date, end: date) -> list[datetime]:
 def _slices_with_input(
     spark: SparkSession, log: JsonSource | DelimitedSource, start: date, end: date
 ) -> dict[str, Source]:
-    slices = {f"{month:%Y/%m}": log.for_run(execution_date=month) for month in months(start, end)}
+    slices = {}
+    for month in months(start, end):
+        source = slices[f"{month:%Y/%m}"] = log.for_run(execution_date=month)
+        # A month is replaced whole, so a key for only its first day would lose the rest.
+        if source != log.for_run(execution_date=month.replace(day=28, hour=23)):
+            raise ValueError(f"The key template {log.prefix} selects less than a month")
     if len(set(slices.values())) < len(slices):
         raise ValueError(f"The key template {log.prefix} gives several months the same files")
     found = {name: source for name, source in slices.items() if source.exists(spark)}

@@ -2,8 +2,10 @@
 
 A plain window hands all rows of a key to one task, which a shared account or a session that never
 ends would overwhelm. These operators cut each key's rows into stretches of `span` along the first
-ordering column, an integer that is never null. Each stretch is scanned by itself. A second window
-over one summary row per stretch then tells it what happened in the stretches before.
+ordering column, an integer. Each stretch is scanned by itself. A second window over one summary row
+per stretch then tells it what happened in the stretches before.
+
+Neither the keys nor the first ordering column may be null.
 """
 
 from __future__ import annotations
@@ -79,7 +81,8 @@ def _nearest(
     stretch = [*keys, "_stretch"]
     rows = rows.withColumns({"_stretch": F.expr(f"{order[0]} DIV {span}"), "_value": value})
     pick = "max_by" if direction == "ASC" else "min_by"
-    closing = F.expr(f"{pick}(_value, IF(_value IS NULL, NULL, struct({', '.join(order)})))")
+    # Parentheses make a struct only of several columns. A bare number can be hash-aggregated.
+    closing = F.expr(f"{pick}(_value, IF(_value IS NULL, NULL, ({', '.join(order)})))")
     earlier = f"last(_closing, true) {_over(keys, ['_stretch'], direction, f'ROWS {_BEFORE}')}"
     carried = (
         rows.groupBy(*stretch)

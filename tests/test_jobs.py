@@ -222,6 +222,9 @@ def test_a_backfill_replaces_only_its_slices(spark, root, monthly_log, songs, ou
 def test_a_backfill_refuses_ranges_and_templates_that_make_no_sense(spark, log, songs, output):
     with pytest.raises(ValueError, match="several months the same files"):
         backfill_songplays(spark, log, songs, output, NOVEMBER, DECEMBER)
+    daily = replace(log, prefix=log.prefix + "/{execution_date:%Y/%m/%Y-%m-%d}")
+    with pytest.raises(ValueError, match="less than a month"):
+        backfill_songplays(spark, daily, songs, output, NOVEMBER, DECEMBER)
     with pytest.raises(ValueError, match="after its end"):
         backfill_songplays(spark, log, songs, output, DECEMBER, NOVEMBER)
 
