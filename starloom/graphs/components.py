@@ -6,7 +6,7 @@ Every pass about halves the longest chain, so long chains take few passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup, salted_join
+from starloom.operators.joins import salted_join
 from starloom.storage.scratch import Scratch
 
 
@@ -32,7 +32,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those."""
     smallest = links.groupBy("node").agg(F.expr("min(root) AS smallest"))
-    moved = lookup(links, smallest, ["node"])
+    moved = salted_join(links, smallest, ["node"])
     relinked = moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
     return relinked.distinct()
 
