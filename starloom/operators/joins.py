@@ -7,6 +7,7 @@ a mass of identical rows, which compress to almost nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
@@ -133,8 +134,13 @@ def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def _salt(
     dealt: DataFrame, copied: DataFrame, is_hot: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """A hot row's salt is the number of its task, which stays the same when the task is retried."""
+    """A hot row's salt comes from its values and its task, which both survive a retry.
+
+    The values spread a key that one task reads, and the task spreads a mass of identical rows.
+    """
     salts = min(shuffle_partitions(dealt.sparkSession), _MOST_SALTS)
-    own = F.when(is_hot, F.expr(f"spark_partition_id() % {salts}")).otherwise(0)
+    hashable = [quoted(name) for name, kind in dealt.dtypes if not re.search("map<|variant", kind)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(salts)).cast("int")
+    own = F.when(is_hot, salt).otherwise(0)
     every = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return dealt.withColumn(name, own), copied.withColumn(name, every)
