@@ -87,8 +87,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> dict
     disguised = spread(pc.match_substring_regex(raw, _DISGUISE))
     return features | {
         "hit_density": rate(hits),
-        "log_hits": np.log1p(words.total(hits)),
-        "peak_evidence": peak,
+        # Among n words, chance alone gives one with a likelihood ratio of about n.
+        "peak_evidence": np.maximum(peak - features["log_words"], 0),
         "second_person_density": rate(addressed),
         "addressed_hit_density": rate(hits & _near(words, addressed)),
         "capitals_rate": rate(spread(pc.utf8_is_upper(raw)) & (spread(pc.utf8_length(raw)) > 1)),
