@@ -7,6 +7,7 @@ pass over the texts, without a shuffle.
 import json
 import re
 import sys
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -16,15 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starloom.llm.arrays import cut_bytes, flat_bytes, run_sums
-from starloom.llm.execution import Columns, text_or_empty, with_measures
+from starloom.llm.arrays import cut_bytes, flat_bytes
+from starloom.llm.execution import SLICE_BYTES, Columns, text_or_empty, with_measures
 from starloom.llm.tokenizing import share_tokenizer
 from starloom.llm.transducers import Kind, Merger, byte_merges, piece_starts
 
 # Bytes that UTF-8 never uses. Each becomes a piece, and so a token, of its own.
 _SPECIAL, _TEXT_END = b"\xfe", b"\xff"
+# After the first of these two bytes, both transducers start afresh whatever came before.
+_FRESH_START = re.compile(rb"[!-~][ \n]")
 _UNKNOWN = 0xFF
-_NAMED_KINDS = {"stmd": Kind.STMD, "rv": Kind.RV, "e": Kind.E, "l": Kind.L, "'": Kind.QUOTE, " ": Kind.BLANK}
+_NAMED_KINDS = {
+    "stmd": Kind.STMD,
+    "rv": Kind.RV,
+    "e": Kind.E,
+    "l": Kind.L,
+    "'": Kind.QUOTE,
+    " ": Kind.BLANK,
+}
 _KIND_EXAMPLES = {"a": Kind.LETTER, "1": Kind.DIGIT, "!": Kind.OTHER}
 
 
@@ -60,13 +70,17 @@ class TokenCounter:
     def count(self, texts: list[bytes]) -> np.ndarray:
         """The number of tokens of each valid UTF-8 text."""
         stream = self._special.sub(_SPECIAL, _TEXT_END.join([*texts, b""]))
-        data = np.frombuffer(stream, np.uint8)
-        character_starts = np.flatnonzero(data & 0xC0 != 0x80)
-        starts = character_starts[piece_starts(self._classify(stream))]
-        pieces = cut_bytes(data, np.append(starts, len(data))).dictionary_encode()
-        tokens = self._merger.count(*flat_bytes(pieces.dictionary))[pieces.indices.to_numpy()]
-        ends = np.flatnonzero(data[starts] == _TEXT_END[0]) + 1
-        return run_sums(tokens, np.concatenate([[0], ends])) - 1
+        totals, so_far = [np.zeros(1, np.int64)], 0
+        for part in _bounded_parts(stream):
+            data = np.frombuffer(part, np.uint8)
+            character_starts = np.flatnonzero(data & 0xC0 != 0x80)
+            starts = character_starts[piece_starts(self._classify(part))]
+            pieces = cut_bytes(data, np.append(starts, len(data))).dictionary_encode()
+            tokens = self._merger.count(*flat_bytes(pieces.dictionary))[pieces.indices.to_numpy()]
+            running = so_far + np.cumsum(tokens)
+            totals.append(running[data[starts] == _TEXT_END[0]])
+            so_far = running[-1]
+        return np.diff(np.concatenate(totals)) - 1
 
     def _classify(self, stream: bytes) -> np.ndarray:
         """New characters are shown to the tokenizer's library, whose Unicode version decides."""
@@ -86,6 +100,15 @@ def _count(tokenizer: Broadcast, batch: pa.RecordBatch) -> Columns:
     return {"n_tokens": _worker_counter(tokenizer.value).count(batch["text"].to_pylist())}
 
 
+def _bounded_parts(stream: bytes) -> Iterator[bytes]:
+    """Cut the stream so that even a very long text takes little memory at a time."""
+    start = 0
+    while cut := _FRESH_START.search(stream, start + 2 * SLICE_BYTES):
+        yield stream[start : cut.start() + 1]
+        start = cut.start() + 1
+    yield stream[start:]
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
