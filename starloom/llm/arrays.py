@@ -101,7 +101,7 @@ class Words:
         return np.roll(per_word, -step) * (self.remaining > step)
 
     def window_ids(self, width: int) -> np.ndarray:
-        """Numbers that are equal exactly where the next `width` words, or all that are left, are."""
+        """Numbers that are equal exactly where the next `width` words, or the last few, are."""
         ids, span = self.ids + 1, 1
         while span < width:
             step = min(span, width - span)

@@ -126,7 +126,8 @@ def _window_links(nodes: DataFrame, search: ProjectionSearch, scratch: Scratch)
     )
     ordered = settle(entries, scratch).orderBy("pass", "width", "signature", "tie")
     ranked = number_rows(ordered.select("node", "pass", "width"), "place", scratch)
-    blocks = f"sequence(greatest(place - {search.window}, 0) DIV {search.block_rows}, place DIV {search.block_rows})"
+    earliest = f"greatest(place - {search.window}, 0)"
+    blocks = f"sequence({earliest} DIV {search.block_rows}, place DIV {search.block_rows})"
 
     found = []
     for first in range(0, passes, search.passes_at_once):
@@ -206,7 +207,8 @@ def _compare(search: ProjectionSearch, block: pa.Table) -> Columns:
     units, nodes = _unit_rows(block["embedding"]), block["node"].to_numpy()
     pairs = []
     for start in range(0, len(units), window):
-        close = units[start : start + window] @ units[start : start + 2 * window].T >= search.threshold
+        reach = units[start : start + 2 * window]
+        close = reach[:window] @ reach.T >= search.threshold
         pairs.append(np.argwhere(np.tril(np.triu(close, 1), window)) + start)
     return spanning_stars(*nodes[np.concatenate(pairs).T])
 

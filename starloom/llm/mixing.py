@@ -153,7 +153,7 @@ def capped_targets(
 def shards_of(
     sources: np.ndarray, places: np.ndarray, quotas: np.ndarray, shards: int, seed: int
 ) -> np.ndarray:
-    """Follow the splitting tree to the shard of each block, given its place in its source's quota."""
+    """Follow the splitting tree to each block's shard, given its place in its source's quota."""
     found = np.zeros(len(places), np.int32)
     nodes = [(0, shards, quotas, np.arange(len(places)), places)]
     while nodes:

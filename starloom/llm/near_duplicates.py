@@ -92,7 +92,9 @@ def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return settle(labelled, Scratch(spark))
 
 
-def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _link(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """The root of every node that is linked to a lesser one."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
@@ -165,7 +167,8 @@ def _linkable(members: DataFrame, candidates: DataFrame, similarity: Similarity)
 
 def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair members outside a bucket's largest component with those that they might be linked to."""
-    outsiders = _suffixed(members.where("root <> largest"), "a").withColumnRenamed("bucket_a", "bucket")
+    outsiders = members.where("root <> largest")
+    outsiders = _suffixed(outsiders, "a").withColumnRenamed("bucket_a", "bucket")
     others = _suffixed(members, "b").withColumnRenamed("bucket_b", "bucket")
     pairs = salted_join(others, outsiders, ["bucket"], skewed_table=True).where(
         F.expr("root_b = largest_b OR root_a < root_b")

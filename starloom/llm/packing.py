@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import unique_row_id
 from starloom.llm.arrays import cut_bytes, flat_bytes, offsets_of, places_in_runs
 from starloom.llm.execution import Columns, map_slices, settle, text_or_empty, unwrap, whole_row
 from starloom.llm.tokenizing import TOKEN, share_tokenizer, worker_encoder
@@ -25,7 +26,9 @@ from starloom.operators.numbering import number_rows
 from starloom.storage.scratch import Scratch
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLOTS = "length long, first long, pieces long, first_sequence long, repeats long, first_offset long"
+_SLOTS = (
+    "length long, first long, pieces long, first_sequence long, repeats long, first_offset long"
+)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -51,7 +54,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """
     spark = pieces.sparkSession
     kept = Scratch(spark)
-    stored = settle(pieces.select(whole_row(), F.monotonically_increasing_id().alias("piece")), kept)
+    stored = settle(pieces.select(whole_row(), unique_row_id().alias("piece")), kept)
     keys = stored.select("piece", "row.length", F.xxhash64("row.doc_id", "row.start").alias("key"))
     histogram = dict(keys.groupBy("length").count().limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):
@@ -76,7 +79,9 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 4096) ->
     The ids are padded to the capacity, unless their number is a power of two as it is.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n"))
+    sequences = placed.groupBy("sequence_id").agg(
+        in_order.alias("pieces"), F.sum("length").alias("n")
+    )
     ids = F.expr("aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids))")
     size = F.expr(f"CAST(IF(bit_count(n) = 1, n, {capacity}) * {TOKEN.itemsize} AS INT)")
     padded = F.call_function("rpad", ids, size, F.lit(np.array(pad_id, TOKEN).tobytes()))

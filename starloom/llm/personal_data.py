@@ -41,7 +41,7 @@ _LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, place) -> total
     IF(place % 2 = 0, translate(substring(digits, -place, 1), '0123456789', '0246813579'),
         substring(digits, -place, 1)) AS INT))"""
 _IS_VALID = f"""CASE kind
-    WHEN 'ip' THEN forall(split(value, '[.]'), part -> coalesce(try_cast(part AS INT) <= 255, false))
+    WHEN 'ip' THEN forall(split(value, '[.]'), x -> coalesce(try_cast(x AS INT) <= 255, false))
     WHEN 'card' THEN IF(length(digits) BETWEEN 14 AND 19, {_LUHN_SUM} % 10 = 0, false)
     WHEN 'phone' THEN length(digits) BETWEEN 10 AND 15
     ELSE true END"""
@@ -82,7 +82,8 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
         )
         texts = settle(texts, scratch)
         entities = settle(_entities(texts), scratch)
-        terms = _disclosing_terms(rows.select(text.alias("text")), texts, entities, disclosure, scratch)
+        corpus = rows.select(text.alias("text"))
+        terms = _disclosing_terms(corpus, texts, entities, disclosure, scratch)
         findings = settle(_listed(entities.select(*terms.columns).union(terms)), Scratch(spark))
 
     found = salted_join(suspects, findings, ["fingerprint"], "left")
@@ -185,7 +186,8 @@ def _profiles(entities: DataFrame, disclosure: Disclosure) -> DataFrame:
         F.sum("copies").alias("n_entity"),
         F.count("*").alias("texts"),
     )
-    held = salted_join(mentions, counted.where(F.col("texts") >= disclosure.least_texts), ["entity"])
+    supported = counted.where(F.col("texts") >= disclosure.least_texts)
+    held = salted_join(mentions, supported, ["entity"])
     profiles = F.collect_set(F.struct("profile", "n_entity")).alias("profiles")
     return held.groupBy("fingerprint").agg(profiles)
 

@@ -117,7 +117,8 @@ def _render(
 
         # Headers and texts are encoded apart, so that no token lies across the edge of the mask.
         in_turns = np.arange(2 * len(texts)).reshape(2, -1).T.ravel()
-        data, offsets = flat_bytes(encoder.encode(pa.concat_arrays([headers, texts]).take(in_turns)))
+        segments = pa.concat_arrays([headers, texts]).take(in_turns)
+        data, offsets = flat_bytes(encoder.encode(segments))
         offsets = offsets // TOKEN.itemsize
         ids = np.insert(data.view(TOKEN), offsets[2::2], end_id)
         sizes = np.diff(offsets).reshape(-1, 2) + [0, 1]

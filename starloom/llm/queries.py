@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import unique_row_id
 from starloom.llm import datasets
 from starloom.llm.embeddings import ProjectionSearch, embedding_groups
 from starloom.llm.execution import text_or_empty
@@ -45,7 +46,7 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's target."""
     docs = datasets.documents(spark, data_dir).select(
-        "doc_id", "source", word_count().alias("size"), F.monotonically_increasing_id().alias("line")
+        "doc_id", "source", word_count().alias("size"), unique_row_id().alias("line")
     )
     docs = materialize(docs)
     plan = standard_mix(docs, F.col("size"))

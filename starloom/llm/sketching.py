@@ -46,7 +46,8 @@ class Similarity:
     @property
     def bands(self) -> int:
         """The fewest bands that keep the chance of a miss below `miss`."""
-        return math.ceil(math.log(self.miss) / math.log1p(-((self.percent / 100) ** self.band_bins)))
+        shares_band = (self.percent / 100) ** self.band_bins
+        return math.ceil(math.log(self.miss) / math.log1p(-shares_band))
 
     @property
     def bins(self) -> int:
@@ -84,7 +85,7 @@ def fast_sketches(
 
 
 def sketch_texts(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
-    """Each text's `n_shingles`, the keys of its `bands`, and the low `bits` of its bins by plane."""
+    """Each text's `n_shingles`, the keys of its `bands`, and its bins' low `bits` by plane."""
     words, starts, _ = _shingles(batch["text"], similarity.shingle_words)
     hashes, owner = words.window_hashes(similarity.shingle_words)[starts], words.owner[starts]
     sketches = fast_sketches(hashes, owner, len(batch), similarity.bins, similarity.seed)

@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import unique_row_id
 from starloom.llm.arrays import as_lists, cut_bytes, flat_bytes, mix, offsets_of
 from starloom.llm.execution import (
     Columns,
@@ -120,8 +121,8 @@ def _sample_splitters(
     def leads(batch: pa.RecordBatch) -> Columns:
         return {"lead": anchored_suffixes(*flat_bytes(batch["text"]), layout).leads.tolist()}
 
-    sample = settle(map_slices(windows, leads, "lead binary"), scratch)
-    ranked = number_rows(sample.orderBy("lead"), "rank", scratch, start=1)
+    sample = map_slices(windows, leads, "lead binary").withColumn("id", unique_row_id())
+    ranked = number_rows(settle(sample, scratch).orderBy("lead", "id"), "rank", scratch, start=1)
     chosen = ranked.where(F.col("rank") % _SAMPLES_PER_BUCKET == 0).select("lead").toArrow()
     return np.sort(np.array(chosen["lead"].to_pylist(), f"S{layout.lead}"))
 
@@ -169,11 +170,13 @@ def _search(layout: Layout, splitters: Broadcast, bucket: pa.Table) -> Columns:
 
     dealt = np.flatnonzero(_bucket_range(suffixes, splitters.value)[1] > 1)
     back = np.arange(layout.reach + 1)
-    undecided = (back <= left[dealt, None]) & (back >= window - right[dealt, None]) & ~repeated[dealt]
+    held = (back <= left[dealt, None]) & (back >= window - right[dealt, None])
+    undecided = held & ~repeated[dealt]
     dealt, undecided = dealt[undecided.any(axis=1)], undecided[undecided.any(axis=1)]
 
     decided, told = len(hit) + len(echoed), np.concatenate([hit, echoed, dealt])
-    starts = [anchor[hit] - furthest, (anchor + right)[echoed] - window + 1, anchor[dealt] - layout.before]
+    echo_start = (anchor + right)[echoed] - window + 1
+    starts = [anchor[hit] - furthest, echo_start, anchor[dealt] - layout.before]
     ends = [anchor[hit] - nearest + window, places["echo_end"][echoed], (anchor + right)[dealt]]
     open_counts = np.concatenate([np.zeros(decided, int), undecided.sum(axis=1)])
     return {
@@ -187,9 +190,12 @@ def _search(layout: Layout, splitters: Broadcast, bucket: pa.Table) -> Columns:
 
 
 def _across_boundaries(findings: DataFrame, window: int) -> DataFrame:
-    """Windows that come first in their bucket but not overall. A bucket offers each at most once."""
+    """Windows that come first in their bucket but not overall. A bucket offers each only once."""
     offered = findings.select("*", F.explode("undecided").alias("skip")).selectExpr(
-        "doc", "variant", "start + skip AS start", f"substring(context, skip + 1, {window}) AS bytes"
+        "doc",
+        "variant",
+        "start + skip AS start",
+        f"substring(context, skip + 1, {window}) AS bytes",
     )
     rank = F.row_number().over(Window.partitionBy("bytes").orderBy("doc", "variant", "start"))
     later = offered.withColumn("rank", rank).where("rank > 1")
@@ -212,7 +218,8 @@ def _cut(batch: pa.RecordBatch) -> Columns:
     kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     sizes = np.diff(offsets)
     lost = np.bincount(owner, ends - starts, len(batch)).astype(np.int64)
-    runs = pa.StructArray.from_arrays([starts - offsets[owner], ends - offsets[owner]], ["start", "end"])
+    bounds = [starts - offsets[owner], ends - offsets[owner]]
+    runs = pa.StructArray.from_arrays(bounds, ["start", "end"])
     return {
         "n_bytes": sizes,
         "removed": as_lists(runs, np.bincount(owner, minlength=len(batch))),

@@ -114,7 +114,8 @@ def repeated_windows(suffixes: Suffixes) -> np.ndarray:
     order = sort_order(suffixes.rows[:, layout.before :])
     shared = common_prefixes(suffixes.rows[order, layout.before :])
     # A suffix shares most with a neighbour. Unless that completes a window, it matches nothing.
-    chosen = order[np.maximum(shared, np.roll(shared, -1)) + suffixes.places["left"][order] >= window]
+    most_shared = np.maximum(shared, np.roll(shared, -1))
+    chosen = order[most_shared + suffixes.places["left"][order] >= window]
 
     places, rows = suffixes.places[chosen], suffixes.rows[chosen]
     forwards = common_prefixes(rows[:, layout.before :])

@@ -82,7 +82,8 @@ def train_toxicity(
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = settle(_examples(docs, labels, training), scratch)
-        counts = {(fold, toxic): n for fold, toxic, n in examples.groupBy("fold", "toxic").count().collect()}
+        classes = examples.groupBy("fold", "toxic").count().collect()
+        counts = {(fold, toxic): n for fold, toxic, n in classes}
         total = sum(counts.values())
         base_rate = sum(n for (_, toxic), n in counts.items() if toxic) / max(total, 1)
         if {toxic for fold, toxic in counts if fold} != {0, 1}:
@@ -124,13 +125,17 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, size: int) -> Lexicon:
     """The words and stems whose texts are most surely toxic, by log-likelihood ratio."""
     listed = with_measures(examples, {"text": F.col("text")}, distinct_terms, "terms array<string>")
     term_rate = max(_TOXIC_TERM_RATE, (1 + base_rate) / 2)
-    if_toxic, if_clean = math.log(term_rate / base_rate), math.log((1 - term_rate) / (1 - base_rate))
+    if_toxic = math.log(term_rate / base_rate)
+    if_clean = math.log((1 - term_rate) / (1 - base_rate))
     # In thousandths, sums do not depend on the order of adding.
     vote = F.when(F.col("toxic") == 1, round(1000 * if_toxic)).otherwise(round(1000 * if_clean))
     votes = listed.select("fold", vote.alias("vote"), F.explode_outer("terms").alias("term"))
 
     names = [f"without_{fold}" for fold in range(_FOLDS + 1)]
-    sums = (F.expr(f"sum(IF(fold = {fold}, 0, vote)) / 1000 AS {name}") for fold, name in enumerate(names))
+    sums = (
+        F.expr(f"sum(IF(fold = {fold}, 0, vote)) / 1000 AS {name}")
+        for fold, name in enumerate(names)
+    )
     weighed = votes.groupBy("term").agg(*sums).withColumn("best", F.greatest(*names))
     chosen = weighed.dropna().where(F.col("best") >= EVIDENCE_TIERS[0])
     table = chosen.orderBy(F.desc("best"), "term").limit(size).toArrow()

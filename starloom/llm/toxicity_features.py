@@ -22,7 +22,7 @@ SECOND_PERSON = (
     "tu toi ton ta tes vous votre tú usted ustedes vosotros"
 ).split()
 # Characters that are typed for the letters that they resemble.
-LOOKALIKES = {"0": "o", "1": "i", "!": "i", "3": "e", "4": "a", "@": "a", "5": "s", "$": "s", "7": "t"}
+LOOKALIKES = dict(zip("01!34@5$7", "oiieaasst"))
 # Log-likelihood ratios from which a learned term counts as weak, good and strong evidence.
 EVIDENCE_TIERS = (4.0, 8.0, 16.0)
 

@@ -19,7 +19,9 @@ from starloom.llm.arrays import offsets_of, places_in_runs, run_sums
 # What the split pattern tells apart. Four groups of letters form the contractions
 # 's 't 'm 'd 're 've 'll, and END stands between texts and for special tokens.
 Kind = IntEnum("Kind", "LETTER STMD RV E L DIGIT OTHER QUOTE BLANK SPACE END", start=0)
-State = IntEnum("State", "BETWEEN LETTERS DIGITS OTHERS QUOTE QUOTE_RV QUOTE_L BLANK SPACE", start=0)
+State = IntEnum(
+    "State", "BETWEEN LETTERS DIGITS OTHERS QUOTE QUOTE_RV QUOTE_L BLANK SPACE", start=0
+)
 CUT_HERE, CUT_BEFORE_LAST = 1, 2
 
 _SPLITTER_CHUNK = 64
@@ -46,7 +48,8 @@ def entry_states(maps: np.ndarray) -> np.ndarray:
 
 def piece_starts(kinds: np.ndarray) -> np.ndarray:
     """Whether a piece begins at each character, given the characters' kinds."""
-    padded = np.pad(kinds, (0, _SPLITTER_CHUNK - len(kinds) % _SPLITTER_CHUNK), constant_values=Kind.END)
+    spare = _SPLITTER_CHUNK - len(kinds) % _SPLITTER_CHUNK
+    padded = np.pad(kinds, (0, spare), constant_values=Kind.END)
     steps = np.ascontiguousarray(padded.reshape(-1, _SPLITTER_CHUNK).T) * np.uint8(len(State))
     maps = np.repeat(np.arange(len(State), dtype=np.uint8)[:, None], steps.shape[1], axis=1)
     for step in steps:
@@ -132,7 +135,7 @@ class Merger:
     def _run(
         self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, final: np.ndarray
     ) -> np.ndarray:
-        """Run stretches in step from the empty state: the bytes left pending, the tokens emitted."""
+        """Run stretches in step from the empty state; gives pending bytes and emitted tokens."""
         if len(self._table) > _MOST_TRANSITIONS:
             self._reset()
         states, emitted = np.zeros((2, len(starts)), np.int64)

@@ -23,7 +23,8 @@ def turned(rng, vectors, cosine):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     aside = rng.standard_normal(units.shape)
     aside -= (aside * units).sum(axis=1, keepdims=True) * units
-    return cosine * units + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + (1 - cosine**2) ** 0.5 * aside
 
 
 def test_groups_wider_than_the_window_get_exact_link_counts(spark):
@@ -40,7 +41,8 @@ def test_groups_wider_than_the_window_get_exact_link_counts(spark):
 def test_pairs_just_above_the_threshold_are_found_and_those_below_never(spark):
     rng = np.random.default_rng(1)
     first = rng.standard_normal((3000, 64))
-    matrix = np.vstack([first, turned(rng, first[:2000], 0.9501), turned(rng, first[2000:], 0.9499)])
+    above, below = turned(rng, first[:2000], 0.9501), turned(rng, first[2000:], 0.9499)
+    matrix = np.vstack([first, above, below])
     vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
     found = by_id(embedding_groups(vectors, count_links=False), "vec_id")
     assert np.mean([found[3000 + at].component_id == at for at in range(2000)]) >= 0.98

@@ -78,13 +78,16 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_report_accounts_for_every_document(spark, sample_dir):
-    sizes = {d.doc_id: len(WORD.findall(d.text)) for d in datasets.documents(spark, sample_dir).collect()}
+    docs = datasets.documents(spark, sample_dir).collect()
+    sizes = {doc.doc_id: len(WORD.findall(doc.text)) for doc in docs}
     report, by_source = queries.source_mix(spark, sample_dir).collect(), defaultdict(list)
     assert {row.doc_id: row.size for row in report} == sizes
     for row in report:
         assert row.taken in (0, row.size, 2 * row.size)
         by_source[row.source].append(row)
-    assert sum(rows[0].target for rows in by_source.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    targets = [rows[0].target for rows in by_source.values()]
+    assert sum(targets) == pytest.approx(1.5 * sum(sizes.values()))
     for rows in by_source.values():
         assert rows[0].source_size == sum(row.size for row in rows)
-        assert abs(sum(row.taken for row in rows) - rows[0].target) <= max(r.size for r in rows) / 2 + 1
+        missed = abs(sum(row.taken for row in rows) - rows[0].target)
+        assert missed <= max(row.size for row in rows) / 2 + 1

@@ -15,20 +15,24 @@ from tests.llm.corpus import WORD, components, edited, frame, numbered, prose
 def plain_groups(texts, width):
     def shingles(text):
         words = WORD.findall((text or "").encode().lower().decode())
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     pairs = combinations((doc_id for doc_id in sets if sets[doc_id]), 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    return [(at, len(sets[at]), least, at == least) for at, least in components(sets, links).items()]
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    least = components(sets, links)
+    return [(at, len(sets[at]), least[at], at == least[at]) for at in sets]
 
 
 @pytest.mark.parametrize("size", [1, 10, 500])
 def test_sketches_fill_and_agree_in_proportion_to_similarity(size):
     pairs, bins = 200, 128
-    elements = np.random.default_rng(size).integers(1 << 63, size=(pairs, 3 * size), dtype=np.uint64)
+    rng = np.random.default_rng(size)
+    elements = rng.integers(1 << 63, size=(pairs, 3 * size), dtype=np.uint64)
     sets = np.vstack([elements[:, : 2 * size], elements[:, size:]])
-    sketches = fast_sketches(sets.ravel(), np.repeat(np.arange(2 * pairs), 2 * size), 2 * pairs, bins, 0)
+    owner = np.repeat(np.arange(2 * pairs), 2 * size)
+    sketches = fast_sketches(sets.ravel(), owner, 2 * pairs, bins, 0)
     assert (sketches >> 32 < 2 * bins).all()
     agreement = (sketches[:pairs] == sketches[pairs:]).mean(axis=1)
     assert agreement.mean() == pytest.approx(1 / 3, abs=0.015)

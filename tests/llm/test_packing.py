@@ -27,6 +27,11 @@ def filled(pattern):
     return sum(length * copies for length, copies in pattern.items())
 
 
+def assembled(placed, pad_id, capacity):
+    sequences = assemble_sequences(placed, pad_id, capacity).collect()
+    return {row.sequence_id: np.frombuffer(row.ids, TOKEN).tolist() for row in sequences}
+
+
 def sequence_sizes(pieces):
     """The tokens of each sequence, after checking that ids and offsets have no gaps."""
     sizes = Counter()
@@ -41,7 +46,8 @@ def sequence_sizes(pieces):
 def test_the_subset_is_the_fullest_of_all(seed):
     rng = random.Random(seed)
     stock, room = {n: rng.randrange(6) for n in rng.sample(range(3, 40), 4)}, rng.randrange(100)
-    sums = (filled(dict(zip(stock, use))) for use in product(*(range(n + 1) for n in stock.values())))
+    uses = product(*(range(n + 1) for n in stock.values()))
+    sums = (filled(dict(zip(stock, use))) for use in uses)
     chosen = fullest_subset(stock, room)
     assert chosen <= Counter(stock)
     assert filled(chosen) == max(total for total in sums if total <= room)
@@ -59,13 +65,14 @@ def test_patterns_use_up_a_huge_histogram_with_little_slack():
 
 
 def test_sequences_give_back_every_document(spark, word_tokenizer):
-    rows = [(n, prose(n, n % 30)) for n in range(200)] + [(None, "no id"), (300, None), (301, prose(1, 9000))]
+    rows = [(n, prose(n, n % 30)) for n in range(200)]
+    rows += [(None, "no id"), (300, None), (301, prose(1, 9000))]
     placed = place_pieces(cut_pieces(frame(spark, rows), "word_bpe_49k.json", 2, 96), 96)
     pieces, rebuilt = placed.collect(), defaultdict(list)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN) for row in assemble_sequences(placed, 7, 96).collect()}
+    sequences = assembled(placed, 7, 96)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(rebuilt[piece.doc_id])
-        rebuilt[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        rebuilt[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
     assert rebuilt == {doc_id: [*word_tokenizer.encode(text or "").ids, 2] for doc_id, text in rows}
     sizes = sequence_sizes(pieces)
     assert max(sizes.values()) == 96 and sizes.total() > 0.99 * 96 * (len(sizes) - 1)
@@ -73,8 +80,8 @@ def test_sequences_give_back_every_document(spark, word_tokenizer):
 
 def test_only_a_power_of_two_goes_unpadded(spark):
     rows = [(n, 0, n, n, np.ones(n, TOKEN).tobytes()) for n in (3, 4)]
-    placed = frame(spark, rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
-    found = {row.sequence_id: np.frombuffer(row.ids, TOKEN).tolist() for row in assemble_sequences(placed, 300, 6).collect()}
+    ddl = "sequence_id long, offset long, doc_id long, length long, ids binary"
+    found = assembled(frame(spark, rows, ddl), 300, 6)
     assert found == {3: [1, 1, 1, 300, 300, 300], 4: [1, 1, 1, 1]}
 
 
@@ -97,7 +104,8 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_report_covers_the_librarys_ids(spark, sample_dir, word_tokenizer):
-    ids = {d.doc_id: [*word_tokenizer.encode(d.text).ids, 2] for d in datasets.documents(spark, sample_dir).collect()}
+    docs = datasets.documents(spark, sample_dir).collect()
+    ids = {doc.doc_id: [*word_tokenizer.encode(doc.text).ids, 2] for doc in docs}
     pieces = queries.packed_sequences(spark, sample_dir).collect()
     for piece in pieces:
         part = np.array(ids[piece.doc_id][piece.start :][: piece.length], TOKEN)

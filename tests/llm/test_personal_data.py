@@ -31,13 +31,19 @@ def is_valid(kind, value):
 
 
 def plain_entities(text):
-    found = [(k, *m.span()) for k, p in PATTERNS.items() for m in re.finditer(p, text or "") if is_valid(k, m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, pattern in PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(kind, match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
 def test_entities_match_the_plain_patterns(spark):
     rng = random.Random(0)
-    parts = [*"a_@@..-+( )😀\n1", "a@b.c", "255", "256", "0000000000007", "1.2.3", "+49 30", "4111 1111 1111 1111"]
+    parts = [*"a_@@..-+( )😀\n1", "a@b.c", "255", "256", "0000000000007", "1.2.3"]
+    parts += ["+49 30", "4111 1111 1111 1111"]
     texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000))]
     found = by_id(find_personal_data(numbered(spark, texts)))
     assert {span.kind for row in found.values() for span in row.spans} >= set(PATTERNS)
@@ -47,9 +53,11 @@ def test_entities_match_the_plain_patterns(spark):
 
 def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     expected = {
-        "😀 Quorvex wrote from Harbourton as q@example.org": "😀 [REMOVED] wrote from harb* as [EMAIL]",
+        "😀 Quorvex wrote from Harbourton as q@example.org": (
+            "😀 [REMOVED] wrote from harb* as [EMAIL]"
+        ),
         "q@example.org is quorvex of harbourton today": "[EMAIL] is [REMOVED] of harb* today",
-        "﻿a zebra seen once at 10.0.0.1﻿": "﻿a zebra seen once at [IP]﻿",
+        "\ufeffa zebra seen once at 10.0.0.1\ufeff": "\ufeffa zebra seen once at [IP]\ufeff",
         "+1 10.200.30.40 is today": "[PHONE] is today",
     }
     clean = [f"note {n} is from the harbour as of today wrote" for n in range(60)]
@@ -86,5 +94,5 @@ def test_the_report_matches_the_plain_patterns(spark, sample_dir):
         spans, row = plain_entities(doc.text), found[doc.doc_id]
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(s[0] == kind for s in spans) for kind in PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(s[0] == kind for s in spans) for kind in PATTERNS)
         assert set(listed) <= set(row.spans.split(","))

@@ -16,7 +16,8 @@ def test_stages_filter_mask_mix_and_pack(spark, word_tokenizer):
     clean = {n: prose(n, 200) for n in range(30)} | {None: prose(99, 200)}
     texts = clean | {40: None, 41: "spam " * 100, 42: clean[1], 43: edited(clean[2], 0, 2)}
     texts[44] = f"{prose(44, 200)} ann@example.org"
-    rows = [(n, text, None, ["a", "b", None][(n or 0) % 3], len(text or ""), 7) for n, text in texts.items()]
+    sources = ["a", "b", None]
+    rows = [(n, text, None, sources[(n or 0) % 3], len(text or ""), 7) for n, text in texts.items()]
     docs, seen = frame(spark, rows + rows[:1], f"{DDL}, shard int"), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
@@ -31,7 +32,8 @@ def test_stages_filter_mask_mix_and_pack(spark, word_tokenizer):
     assert all((row.n_chars, row.shard) == (len(row.text), 7) for row in seen["source_mix"])
     assert abs(len(seen["source_mix"]) - 1.5 * len(masked)) <= 2
     packed = Counter(tuple(np.frombuffer(row.ids, TOKEN)) for row in seen["packing"])
-    assert packed == Counter((*word_tokenizer.encode(row.text).ids, 2) for row in seen["source_mix"])
+    mixed = [row.text for row in seen["source_mix"]]
+    assert packed == Counter((*word_tokenizer.encode(text).ids, 2) for text in mixed)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -32,19 +32,24 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_learned(spark, byt
     assert decoded(row.prompt_ids) == row.prompt == rendered(chosen[:3])
     assert decoded(row.chosen_ids) == row.chosen == rendered(chosen[3:])
     assert decoded(row.rejected_ids) == row.rejected == rendered(rejected[3:])
-    for side, learned in (("chosen", f"It is 4.{END}De rien 😀{END}"), ("rejected", f"It is 5.{END}")):
+    answers = {"chosen": f"It is 4.{END}De rien 😀{END}", "rejected": f"It is 5.{END}"}
+    for side, learned in answers.items():
         pairs = zip(row[f"{side}_ids"], row[f"{side}_mask"], strict=True)
         assert decoded([token for token, mask in pairs if mask]) == learned
 
 
 def test_odd_conversations_have_defined_results(spark):
-    odd = [(None, None, None, None), (None, 0, "user", "b"), (None, 0, "user", "a"), (None, 0, "user", "a")]
+    odd = [(None, None, None, None), *((None, 0, "user", text) for text in "baa")]
     long = prose(1, 3000) * 120
-    chosen = chat(1, "q", "a") + chat(2, "q", "a") + chat(3, "q", "a") + chat(4, "q", f"a{END}b") + odd
+    chosen = chat(1, "q", "a") + chat(2, "q", "a") + chat(3, "q", "a")
+    chosen += chat(4, "q", f"a{END}b") + odd
     rejected = chat(1, "q", "a") + chat(3, "q") + chat(4, "q", long) + odd[:3]
     sides = ([(*turn, 1, 2) for turn in side] for side in (chosen, rejected))
     found = by_id(examples(spark, *sides, f"{TURNS}, page int, chosen int"), "conv_id")
-    shapes = {key: (row.prompt_turns, bool(row.chosen), bool(row.rejected), row.trainable) for key, row in found.items()}
+    shapes = {
+        key: (row.prompt_turns, bool(row.chosen), bool(row.rejected), row.trainable)
+        for key, row in found.items()
+    }
     assert shapes == {
         1: (2, False, False, False),
         2: (0, True, False, False),

@@ -20,7 +20,8 @@ def plain_measures(text):
     covered = {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * len(covered) > 30 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), symbols, repeated_lines, len(covered), failed
 
 
 def blob(seed, words):

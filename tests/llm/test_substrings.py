@@ -42,7 +42,8 @@ def test_multikey_quicksort_sorts(rows):
     ordered = strings[sort_order(strings)]
     assert list(map(bytes, ordered)) == sorted(map(bytes, strings))
     for row, before, shared in zip(ordered[1:], ordered, common_prefixes(ordered)[1:]):
-        assert (row[:shared] == before[:shared]).all() and (shared == 24 or row[shared] > before[shared])
+        assert (row[:shared] == before[:shared]).all()
+        assert shared == 24 or row[shared] > before[shared]
 
 
 @pytest.mark.parametrize("window", [8, 21])
@@ -72,7 +73,8 @@ def test_odd_ids_and_clashing_columns(spark):
     found = remove_repeats(frame(spark, [(*row, 1, 2, 3) for row in rows], ddl))
     kept = [(5, text), (5, text), (5, ""), (None, ""), (-3, other), (9, "")]
     assert_same_rows(
-        found.selectExpr("doc_id", "string(kept_bytes)", "doc", "spans"), [(*row, 1, 2) for row in kept]
+        found.selectExpr("doc_id", "string(kept_bytes)", "doc", "spans"),
+        [(*row, 1, 2) for row in kept],
     )
 
 

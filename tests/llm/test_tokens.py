@@ -7,14 +7,15 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
-from starloom.llm import datasets, queries, transducers
+from starloom.llm import datasets, queries, token_counts, transducers
 from starloom.llm.token_counts import TokenCounter, count_tokens
 from starloom.llm.tokenizing import TOKEN, Encoder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, prose
 
 PARTS = [
-    *"'''stmdrvelSAx019.,-=!   \n\t\r\0\x1c\x85\xa0　́̌JΣİé中²😀\U00011f04",
+    *"'''stmdrvelSAx019.,-=!   \n\t\r\0\x1c\x85\xa0\u3000\u0301\u030c",
+    *"JΣİé×÷ßДŉ中²😀\U00011f04",
     *["'re", "'ll", "the", "ing", "<|endoftext|>", "<|startoftext|>", "<|endof"],
 ]
 
@@ -30,7 +31,8 @@ def library_ids(tokenizer, texts):
 
 def assert_counts_match(tokenizer, texts):
     counts = TokenCounter(tokenizer.to_str()).count([text.encode() for text in texts])
-    wrong = [text for text, n, ids in zip(texts, counts, library_ids(tokenizer, texts)) if n != len(ids)]
+    expected = map(len, library_ids(tokenizer, texts))
+    wrong = [text for text, count, right in zip(texts, counts, expected) if count != right]
     assert not wrong, repr(min(wrong, key=len))
 
 
@@ -42,20 +44,24 @@ def test_the_prefix_scan_equals_a_walk_through_the_maps(chunks):
     assert transducers.entry_states(maps).tolist() == walked[:-1]
 
 
-def test_counts_of_contractions_gaps_scripts_and_special_tokens(byte_tokenizer):
+def test_counts_of_contractions_gaps_scripts_and_special_tokens(byte_tokenizer, monkeypatch):
+    monkeypatch.setattr(token_counts, "SLICE_BYTES", 5000)
     assert_counts_match(byte_tokenizer, tricky_texts(20_000))
 
 
 def test_counts_of_tokens_run_together(byte_tokenizer):
     rng = random.Random(0)
-    texts = [byte_tokenizer.decode(rng.sample(range(50_000), 4)).replace(" ", "") for _ in range(4000)]
+    samples = (rng.sample(range(50_000), 4) for _ in range(4000))
+    texts = [byte_tokenizer.decode(ids).replace(" ", "") for ids in samples]
     assert_counts_match(byte_tokenizer, texts)
 
 
 def test_counts_of_pieces_that_span_chunks_while_the_table_is_emptied(byte_tokenizer, monkeypatch):
     monkeypatch.setattr(transducers, "_MOST_TRANSITIONS", 20_000)
-    runs = [start + unit * n for start in ("", "x", " ") for unit in ("a", "-", "ab", "\n", "中") for n in (256, 1001)]
-    assert_counts_match(byte_tokenizer, [*runs, prose(1, 2000).replace(" ", ""), "x" + "a" * 200_000])
+    units = ("a", "-", "ab", "\n", "中")
+    runs = [start + unit * n for start in ("", "x", " ") for unit in units for n in (256, 1001)]
+    runs += [prose(1, 2000).replace(" ", ""), "x" + "a" * 200_000]
+    assert_counts_match(byte_tokenizer, runs)
 
 
 def test_odd_rows_are_counted_alone(spark, byte_tokenizer):
@@ -83,9 +89,11 @@ def test_the_report_matches_the_library(spark, sample_dir, byte_tokenizer):
 def test_cached_encoding_gives_the_librarys_ids(request, name):
     tokenizer = request.getfixturevalue(name)
     encoder, texts = Encoder(tokenizer.to_str()), tricky_texts(5000)
+    texts += [f"x{chr(point)}. {chr(point)}y\n{chr(point)}!" for point in range(0x600)]
     for part in ([], [""], ["a"], ["a "], texts, texts[::-1]):
         encoded = encoder.encode(pa.array(part, pa.string())).to_pylist()
-        assert [np.frombuffer(ids, TOKEN).tolist() for ids in encoded] == library_ids(tokenizer, part)
+        found = [np.frombuffer(ids, TOKEN).tolist() for ids in encoded]
+        assert found == library_ids(tokenizer, part)
 
 
 @pytest.fixture

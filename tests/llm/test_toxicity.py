@@ -1,4 +1,4 @@
-"""Features by hand, and the classifier by held-out accuracy. All insults are made up for the test."""
+"""Features by hand, and the classifier by held-out accuracy. The texts are made up for the test."""
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,10 @@ def test_features_see_through_disguises_and_stay_within_a_text():
 
 
 def test_unlisted_insults_are_learned_from_a_bounded_sample(spark):
-    texts = [f"{prose(n, 40)} zorbl{'aeiou'[n % 5]}" if n % 4 == 0 else prose(n, 40) for n in range(500)]
+    texts = [prose(n, 40) + f" zorbl{'aeiou'[n % 5]}" * (n % 4 == 0) for n in range(500)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 1), (1, None), (None, 1), (999, 1)]
-    model = train_toxicity(numbered(spark, texts), frame(spark, labels, LABELS), Training(300, trees=5))
+    training = Training(most_labels=300, trees=5)
+    model = train_toxicity(numbered(spark, texts), frame(spark, labels, LABELS), training)
     rows = [*enumerate(texts)][400:] + [(None, None), (1, ""), (1, ""), (2, prose(1, 3000) * 120)]
     ddl = "doc_id long, text string, features int, probability int, score int"
     scored = model.score(frame(spark, [(*row, 1, 2, 3) for row in rows], ddl)).collect()
@@ -48,7 +49,8 @@ def test_without_both_classes_the_score_is_the_base_rate(spark, labels, score):
 
 def test_held_out_scores_are_accurate_and_calibrated(spark, large_dir):
     found = by_id(queries.toxicity_scores(spark, large_dir))
-    held = [row for row in datasets.labels(spark, large_dir).collect() if found[row.doc_id].held_out]
+    labels = datasets.labels(spark, large_dir).collect()
+    held = [row for row in labels if found[row.doc_id].held_out]
     truth = np.array([row.toxic for row in held])
     score, predicted = np.array([found[row.doc_id][2:] for row in held]).T
     assert 2 * (truth * predicted).sum() / (truth.sum() + predicted.sum()) > 0.95
