@@ -1,23 +1,37 @@
 """Read the text under a key prefix: every file whose path starts with it, at any depth.
 
-As everywhere in Spark, files whose names start with `_` or `.` are passed over.
+Spark's scans pass over empty files and over names that start with `_` or `.`. Those are input like
+any other here. Only what writers leave behind, such as `_SUCCESS` and checksums, is skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.conform import SOURCE_PATH, SOURCE_TEXT
+from starloom.operators.literals import literal_rows
 from starloom.session import scoped_settings
 from starloom.storage import filesystem
 
 # Otherwise Spark looks for a stream's log at the literal wildcard path and prints a stack trace.
 WILDCARD_SETTINGS = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
+# Markers, checksums and unfinished output of Spark, Hadoop and file managers.
+_NO_INPUT = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.spark-staging-.*|\..*\.crc"
+    r"|.*\._COPYING_|\.DS_Store"
+)
+_HIDDEN_FILE = re.compile(r"\..*|_[^=]*", re.DOTALL)
+_HIDDEN_FOLDER = re.compile(r"\..*|_(?!(common_)?metadata)[^=]*", re.DOTALL)
+
 
 def read_lines(spark: SparkSession, prefix: str, header_lines: int = 0) -> DataFrame:
     """One row per line, as `SOURCE_PATH` and `SOURCE_TEXT`, without each file's header lines.
@@ -26,25 +40,23 @@ def read_lines(spark: SparkSession, prefix: str, header_lines: int = 0) -> DataF
     """
     if header_lines < 0:
         raise ValueError("header_lines cannot be negative")
-    lines = _scan(spark, prefix, "text", lineSep="\n").selectExpr(
-        f"_metadata.file_path AS {SOURCE_PATH}",
-        f"IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS {SOURCE_TEXT}",
-        "_metadata.file_block_start = 0 AS _opens_file",
-    )
+    hidden, _ = _overlooked(spark, prefix)
+    lines = _scan(spark, prefix, hidden, "text", lineSep="\n")
     if header_lines:
-        lines = lines.mapInArrow(_header_skipper(header_lines), lines.schema)
-    return lines.drop("_opens_file")
+        lines = lines.where(~_is_header(header_lines))
+    text = "IF(endswith(value, chr(13)), left(value, length(value) - 1), value)"
+    return lines.selectExpr(SOURCE_PATH, f"{text} AS {SOURCE_TEXT}")
 
 
 def read_whole_files(spark: SparkSession, prefix: str) -> DataFrame:
     """One row per uncompressed file, as `SOURCE_PATH` and `SOURCE_TEXT`, empty files included."""
-    scan = _scan(spark, prefix, "binaryFile")
-    texts = scan.selectExpr(f"{_plain_uri('_metadata.file_path')} AS {SOURCE_PATH}", "content")
-    # A scan yields nothing for an empty file, so start from the listing that Spark has made.
-    listing = filesystem.scanned_files(scan).selectExpr(f"{_plain_uri('path')} AS {SOURCE_PATH}")
-    return listing.join(texts, SOURCE_PATH, "left").selectExpr(
-        SOURCE_PATH, f"coalesce(CAST(content AS STRING), '') AS {SOURCE_TEXT}"
-    )
+    hidden, empty = _overlooked(spark, prefix)
+    scan = _scan(spark, prefix, hidden, "binaryFile")
+    texts = scan.selectExpr(SOURCE_PATH, f"CAST(content AS STRING) AS {SOURCE_TEXT}")
+    if not empty:
+        return texts
+    blanks = [(_as_uri(path), "") for path in empty]
+    return texts.union(literal_rows(spark, blanks, "path string, text string").coalesce(1))
 
 
 def has_files(spark: SparkSession, prefix: str) -> bool:
@@ -56,36 +68,69 @@ def _pattern(prefix: str) -> str:
     return filesystem.escape_glob(prefix) + ("" if prefix.endswith("/") else "*")
 
 
-def _scan(spark: SparkSession, prefix: str, file_format: str, **options: str) -> DataFrame:
+def _overlooked(spark: SparkSession, prefix: str) -> tuple[list[str], list[str]]:
+    """The input files that a scan of the prefix misses: hidden ones, and empty ones."""
+    hidden, empty = [], []
+    for path, size, depth in filesystem.walk(spark, _pattern(prefix)):
+        *folders, name = path.split("/")[-depth - 1 :]
+        if any(map(_NO_INPUT.fullmatch, [*folders, name])):
+            continue
+        if not size:
+            empty.append(path)
+        elif _HIDDEN_FILE.fullmatch(name) or any(map(_HIDDEN_FOLDER.fullmatch, folders)):
+            hidden.append(path)
+    return hidden, empty
+
+
+def _scan(
+    spark: SparkSession, prefix: str, hidden: Sequence[str], file_format: str, **options: str
+) -> DataFrame:
+    """The format's columns, `SOURCE_PATH`, and whether the row's split `_opens_file`."""
     if not has_files(spark, prefix):
         raise FileNotFoundError(f"Nothing starts with {prefix}")
-    with scoped_settings(spark, WILDCARD_SETTINGS):
-        return spark.read.load(_pattern(prefix), file_format, recursiveFileLookup=True, **options)
+
+    def load(paths: list[str], origin: Column, **more: str) -> DataFrame:
+        with scoped_settings(spark, WILDCARD_SETTINGS):
+            rows = spark.read.load(paths, file_format, recursiveFileLookup=True, **options, **more)
+        opens_file = F.expr("_metadata.file_block_start = 0 AS _opens_file")
+        return rows.select("*", origin.alias(SOURCE_PATH), opens_file)
+
+    visible = load([_pattern(prefix)], F.col("_metadata.file_path"))
+    if not hidden:
+        return visible
+    # A mount table of this one read shows each hidden file where it lies, under a visible name.
+    # The name spells out the true path and keeps the extension, which tells the compression.
+    mounts = f"hidden{uuid.uuid4().hex}"
+    uris = map(_as_uri, hidden)
+    names = {f"{uri.encode().hex()}.{re.split('[^a-z0-9]', uri)[-1]}": uri for uri in uris}
+    links = {f"fs.viewfs.mounttable.{mounts}.link./{name}": uri for name, uri in names.items()}
+    origin = F.expr("string(unhex(substring_index(_metadata.file_name, '.', 1)))")
+    return visible.union(load([f"viewfs://{mounts}/{name}" for name in names], origin, **links))
 
 
-def _plain_uri(path: str) -> str:
-    """Listings write file:///a where scans write file:/a."""
-    return f"regexp_replace({path}, '^([^/]+:)///', '$1/')"
+def _as_uri(path: str) -> str:
+    return quote(path, safe="/:@=")
 
 
-def _header_skipper(count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Drop the first lines of each file as the scan streams by, which needs no shuffle.
+def _is_header(count: int) -> Column:
+    """Tell the first lines of each file as the scan streams by, which needs no shuffle.
 
     Spark's CSV reader can skip only one line, and not a blank one. A task sees each file split's
     lines together and in order, so the header is at the start of the split that opens the file.
+    The lines stay in the JVM; only a number for their file is counted in Python.
     """
 
-    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         current, left = None, 0
-        for batch in batches:
-            opened = pc.if_else(batch["_opens_file"], batch[SOURCE_PATH], None)
-            runs, start = pc.run_end_encode(opened), 0
-            for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                if path != current:
-                    current, left = path, 0 if path is None else count
+        for files in batches:
+            runs, start, flags = pc.run_end_encode(files), 0, []
+            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if file != current:
+                    current, left = file, 0 if file is None else count
                 skipped = min(left, end - start)
-                left -= skipped
-                yield batch.slice(start + skipped, end - start - skipped)
-                start = end
+                flags += [pa.repeat(True, skipped), pa.repeat(False, end - start - skipped)]
+                left, start = left - skipped, end
+            yield pa.concat_arrays(flags)
 
-    return skip
+    opened = F.when(F.col("_opens_file"), F.xxhash64(SOURCE_PATH))
+    return F.arrow_udf(mark, "boolean").asNondeterministic()(opened)

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+_LISTING_THREADS = 16
+_FOLDERS_PER_CALL = 64
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -37,6 +43,45 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(files.globStatus(path))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that a wildcard path matches."""
+    files, path = locate(spark, pattern)
+    return _of_each(spark, files.globStatus(path), "getPath")
+
+
+def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and depth of every file at or under a match of a wildcard path.
+
+    Folders are listed a few at a time and side by side, and the files are not kept.
+    """
+    files, root = locate(spark, pattern)
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def described(entries: JavaObject) -> list[tuple[str, ...]]:
+        getters = ("getPath", "getLen", "isDirectory")
+        return list(zip(*(_of_each(spark, entries, getter) for getter in getters)))
+
+    def listed(folders: list[str]) -> list[tuple[str, ...]]:
+        paths = spark.sparkContext._gateway.new_array(as_path, len(folders))
+        paths[:] = [as_path(folder) for folder in folders]
+        return described(files.listStatus(paths))
+
+    listings, depth = [described(files.globStatus(root))], 0
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        while True:
+            folders = []
+            for path, size, is_folder in chain.from_iterable(listings):
+                if is_folder == "true":
+                    folders.append(path)
+                else:
+                    yield path, int(size), depth
+            if not folders:
+                return
+            starts = range(0, len(folders), _FOLDERS_PER_CALL)
+            listings = pool.map(listed, [folders[at : at + _FOLDERS_PER_CALL] for at in starts])
+            depth += 1
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it is there."""
     files, path = locate(spark, location)
@@ -46,22 +91,15 @@ def make_folder(spark: SparkSession, location: str) -> None:
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The names of a folder's entries; none if the folder is absent."""
     files, path = locate(spark, location)
-    if not files.exists(path):
-        return []
-    return [entry.getPath().getName() for entry in files.listStatus(path)]
+    entries = files.listStatus(path) if files.exists(path) else None
+    return [child.rpartition("/")[2] for child in _of_each(spark, entries, "getPath")]
 
 
-def any_data_file(spark: SparkSession, location: str) -> str | None:
-    """The path of one data file in a folder, found without listing all of them."""
-    files, path = locate(spark, location)
-    if not files.exists(path):
-        return None
-    entries = files.listStatusIterator(path)
-    while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return f"{location}/{name}"
-    return None
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    files, path = locate(spark, source)
+    if not files.rename(path, getattr(spark._jvm, "org.apache.hadoop.fs.Path")(target)):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def partition_folder(spark: SparkSession, column: str, value: str) -> str:
@@ -95,9 +133,12 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
-def scanned_files(scan: DataFrame) -> DataFrame:
-    """The files that Spark has listed for a scan, as the column `path`. They stay in the JVM."""
-    spark = scan.sparkSession
-    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+def _of_each(spark: SparkSession, entries: JavaObject | None, getter: str) -> list[str]:
+    """One attribute of all entries of a listing, as text, without a call to Java for each."""
+    if not entries:
+        return []
+    collections, jvm = "org.apache.commons.collections4", spark._jvm
+    attribute = getattr(jvm, f"{collections}.TransformerUtils").invokerTransformer(getter)
+    listing = getattr(jvm, f"{collections}.IteratorUtils").getIterator(entries)
+    values = getattr(jvm, f"{collections}.CollectionUtils").collect(listing, attribute)
+    return getattr(jvm, "org.apache.hadoop.util.StringUtils").join("\0", values).split("\0")
