@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,10 @@ class Database:
         """Create the tables that are absent. Stored rows stay.
 
         Raises:
-            ValueError: If a table already has loads that were declared with other columns.
+            ValueError: If a table already has loads that were declared with other columns, or
+                if SQL knows its name for another folder.
         """
+        self._refuse_foreign_names()
         for table in self:
             _record_columns(table)
         # DROP DATABASE removes the database's folder, so that must not be the one with the data.
@@ -64,12 +67,14 @@ class Database:
             # Recursive lookup shows SQL the declared columns alone, without the load folders.
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table.sql_name} ({table.spec.ddl}) USING parquet "
-                f"OPTIONS (recursiveFileLookup 'true') LOCATION {literal(table.data_location)}"
+                "OPTIONS (recursiveFileLookup 'true', __globPaths__ 'false') "
+                f"LOCATION {literal(table.data_location)}"
             )
         return self
 
     def drop(self) -> Database:
         """Drop the declared tables with their rows. Absent ones and all others are left alone."""
+        self._refuse_foreign_names()
         for table in self:
             self.spark.sql(f"DROP TABLE IF EXISTS {table.sql_name}")
             table.truncate()
@@ -83,12 +88,29 @@ class Database:
         """Run a SELECT in which bare table names mean this database's tables.
 
         The session's current database and temporary views are neither consulted for these names
-        nor changed.
+        nor changed. Unlike a plain scan of the folders, it sees only finished loads.
         """
+        tables = {f"table_{at}": table for at, table in enumerate(self)}
+        named = {key: x for key, x in tables.items() if x.spec.name.lower() in query.lower()}
+        select = query.strip().rstrip(";")
+        if not named:
+            return self.spark.sql(select)
         names = ", ".join(
-            f"{quoted(table.spec.name)} AS (SELECT * FROM {table.sql_name})" for table in self
+            f"{quoted(table.spec.name)} AS (SELECT * FROM {{{key}}})"
+            for key, table in named.items()
         )
-        return self.spark.sql(f"WITH {names}\n({query.strip().rstrip(';')}\n)")
+        statement = f"WITH {names}\n({select.replace('{', '{{').replace('}', '}}')}\n)"
+        return self.spark.sql(statement, **{key: table.read() for key, table in named.items()})
+
+    def _refuse_foreign_names(self) -> None:
+        if not self.spark.catalog.databaseExists(quoted(self.name)):
+            return
+        for table in self:
+            if self.spark.catalog.tableExists(table.sql_name):
+                described = self.spark.sql(f"DESCRIBE EXTENDED {table.sql_name} AS JSON").first()[0]
+                known = filesystem.absolute(self.spark, json.loads(described)["location"])
+                if known != table.data_location:
+                    raise ValueError(f"{table.sql_name} already stands for {known}")
 
 
 def _record_columns(table: Table) -> None:

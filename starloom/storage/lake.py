@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.schema import TEXT, TableSpec, quoted
+from starloom.schema import TEXT, TableSpec, literal, quoted
 from starloom.session import scoped_settings
 from starloom.storage import filesystem
-from starloom.storage.writing import write_parquet
+from starloom.storage.scratch import Scratch
+from starloom.storage.writing import FINISHED, write_nothing, write_parquet
 
-# File systems allow 255 bytes in a name, and escaping may triple a value's length.
-_LONGEST_FOLDER_VALUE = 72
+_LONGEST_FOLDER_NAME = 255
+# The characters that Spark writes as three in a folder's name.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 # The cost lies in the number of files, so few bytes are no reason to leave cores idle.
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -56,22 +58,30 @@ class Lake:
         return f"{self.root}/{name}_table.parquet"
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a whole table, stale partitions included. Columns are bound by position."""
-        table = self._tables[name]
-        rows = rows.toDF(*table.spec.columns)
-        if not table.text_partitions:
-            write_parquet(rows, self.location(name), table.partition_by, "static")
-            return
-        for column in table.text_partitions:
-            rows = _with_folder_safe_value(rows, column)
-        # Text makes many small folders, which every task would write to. Rebalancing gives each
-        # folder to one task and splits the folders that are too large for one.
-        by_folder = rows.hint("rebalance", *table.partition_by)
-        with scoped_settings(self.spark, _MANY_FOLDERS, unless_set=True):
-            write_parquet(by_folder, self.location(name), table.partition_by, "static")
+        """Replace a whole table, stale partitions included. Columns are bound by position.
+
+        The new table is built beside the old one, which a failed write leaves as it was.
+        """
+        target = self.location(name)
+        with Scratch(self.spark, f"{self.root}/_building") as aside:
+            built = aside.folder(name)
+            _write(self._tables[name], rows, built)
+            if filesystem.exists(self.spark, target):
+                write_nothing(self.spark, target)
+                for entry in filesystem.child_names(self.spark, built):
+                    filesystem.move(self.spark, f"{built}/{entry}", f"{target}/{entry}")
+            else:
+                filesystem.move(self.spark, built, target)
+            filesystem.write_text(self.spark, f"{target}/{FINISHED}", "")
 
     def read(self, name: str) -> DataFrame:
-        """A stored table, with its declared types and column order."""
+        """A stored table, with its declared types and column order.
+
+        Raises:
+            FileNotFoundError: If the table was never written, or its swap was cut short.
+        """
+        if not filesystem.exists(self.spark, f"{self.location(name)}/{FINISHED}"):
+            raise FileNotFoundError(f"{self.location(name)} is not complete; run its job again")
         table = self._tables[name]
         overflow = "".join(f", {quoted(_in_full(text))} string" for text in table.text_partitions)
         reader = self.spark.read.schema(table.spec.ddl + overflow)
@@ -86,14 +96,29 @@ class Lake:
             self.read(name).createOrReplaceTempView(name)
 
 
+def _write(table: LakeTable, rows: DataFrame, location: str) -> None:
+    rows = rows.toDF(*table.spec.columns)
+    if not table.text_partitions:
+        write_parquet(rows, location, table.partition_by)
+        return
+    for column in table.text_partitions:
+        rows = _with_folder_safe_value(rows, column)
+    # Text makes many small folders, which every task would write to. Rebalancing gives each
+    # folder to one task and splits the folders that are too large for one.
+    with scoped_settings(rows.sparkSession, _MANY_FOLDERS, unless_set=True):
+        write_parquet(rows.hint("rebalance", *table.partition_by), location, table.partition_by)
+
+
 def _in_full(column: str) -> str:
     return f"{column}_in_full"
 
 
 def _with_folder_safe_value(rows: DataFrame, column: str) -> DataFrame:
     value = quoted(column)
+    escaped_bytes = f"octet_length({value}) + 2 * regexp_count({value}, {literal(_ESCAPED)})"
     unsafe = (
-        f"octet_length({value}) > {_LONGEST_FOLDER_VALUE} OR contains({value}, chr(0)) "
+        f"{escaped_bytes} >= {_LONGEST_FOLDER_NAME - len(column.encode())} "
+        f"OR contains({value}, chr(0)) "
         f"OR {value} = '__HIVE_DEFAULT_PARTITION__' OR endswith({value}, '._COPYING_')"
     )
     return rows.withColumns(

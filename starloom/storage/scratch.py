@@ -26,16 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder of its own under the shared checkpoint folder.
+    """A new folder of its own under the shared checkpoint folder, or under another `parent`.
 
     In a `with` block the folder is removed on leaving. Otherwise it stays until the application
     ends, so that a DataFrame returned to the caller can still read from it.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self._spark = spark
-        self._location = f"{shared_folder(spark)}/starloom-{uuid.uuid4().hex}"
+        self._location = f"{parent or shared_folder(spark)}/starloom-{uuid.uuid4().hex}"
         self._files, self._path = filesystem.locate(spark, self._location)
+        self._written: dict[DataFrame, str] = {}
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
@@ -51,7 +52,14 @@ class Scratch:
         """
         location = self.folder(uuid.uuid4().hex)
         write_parquet(rows, location)
-        return self._spark.read.schema(rows.schema).parquet(filesystem.escape_glob(location))
+        stored = self._spark.read.schema(rows.schema).parquet(filesystem.escape_glob(location))
+        self._written[stored] = location
+        return stored
+
+    def release(self, *results: DataFrame) -> None:
+        """Remove results of `materialize` that are no longer needed, such as earlier passes."""
+        for stored in results:
+            self._files.delete(filesystem.locate(self._spark, self._written.pop(stored))[1], True)
 
     def close(self) -> None:
         """Remove the folder. DataFrames that read from it can no longer be used."""

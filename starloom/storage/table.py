@@ -12,16 +12,21 @@ them into place only when the whole job has succeeded, from which follows that
 * writing a load again under its name replaces it, so retries and replays add nothing;
 * good and bad rows are separated in the same single pass over the input.
 
+On an object store that move is a copy and can stop half way. A load therefore counts only once the
+file `_FINISHED` is in its folder, which is written last. A replacement goes to a folder of its own,
+and its marker names the loads that it supersedes until those have been emptied. Whenever a process
+dies, a reader sees either the old rows or the new ones.
+
 A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
@@ -35,7 +40,7 @@ from starloom.operators.numbering import number_rows
 from starloom.schema import TableSpec, quoted
 from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
-from starloom.storage.writing import write_parquet
+from starloom.storage.writing import FINISHED, write_nothing, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +50,8 @@ _OUTCOME = "rows"
 _ACCEPTED = "accepted"
 _REJECTED = "rejected"
 _OUTCOMES = (_ACCEPTED, _REJECTED)
-_WHOLE_TABLE = "all"
+# Replacements take these two names in turn.
+_WHOLE_TABLE = ("all", "all-again")
 _REFUSAL = "Strict load refused a record: "
 
 
@@ -85,12 +91,17 @@ class Table:
 
     def loads(self) -> list[str]:
         """The names of the finished loads, empty ones included."""
-        names, marker = filesystem.child_names(self.spark, self.data_location), f"{LOAD}="
-        return sorted(unquote(name[len(marker) :]) for name in names if name.startswith(marker))
+        pattern = f"{filesystem.escape_glob(self.data_location)}/{LOAD}=*/{FINISHED}"
+        markers = filesystem.matches(self.spark, pattern)
+        return sorted(_load_name(marker.split("/")[-2]) for marker in markers)
+
+    def begun_loads(self) -> list[str]:
+        """The names of all loads, finished or not. Only the table's own folder is listed."""
+        return self._load_names(_ACCEPTED)
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name has finished."""
-        return filesystem.exists(self.spark, self._load_folder(_ACCEPTED, load))
+        return filesystem.exists(self.spark, self._marker(load))
 
     def append(self, rows: DataFrame, load: str | None = None, strict: bool = False) -> None:
         """Add all of the rows or none. A load that has the same name is replaced."""
@@ -107,7 +118,7 @@ class Table:
         """Append into the named columns. The others are null, except for `identity`.
 
         That column numbers the accepted rows without gaps, from 0 in an empty table and otherwise
-        on from its greatest stored value.
+        on from its greatest value in any other load, so that a retry gives the same numbers.
         """
         unknown = set(columns) - (set(self.spec.columns) - {identity})
         if unknown:
@@ -115,20 +126,25 @@ class Table:
         placeholders = {name: "0L" if name == identity else "NULL" for name in self.spec.columns}
         values = placeholders | {name: quoted(name) for name in columns}
         checked = conform(rows.toDF(*columns).selectExpr(*values.values()), self.spec)
+        load = load or new_load_name()
         with Scratch(self.spark) as scratch:
             if identity is not None:
-                greatest = self.read().agg(F.max(identity)).first()[0]
+                others = self.read_with_loads().where(F.col(LOAD) != load)
+                greatest = others.agg(F.max(identity)).first()[0]
                 start = 0 if greatest is None else greatest + 1
                 checked = number_rows(checked, identity, scratch, start, f"{REJECTION} IS NULL")
-            self._write_load(checked, load or new_load_name(), strict)
+            self._write_load(checked, load, strict)
 
     def replace(self, rows: DataFrame, strict: bool = False) -> None:
         """Make these the table's only rows. They may be computed from the table itself.
 
-        Loads that were appended earlier are emptied only once the new rows are in place.
+        Earlier loads are emptied only once the new rows are in place.
         """
-        whole = conform(rows, self.spec).withColumn(LOAD, F.lit(_WHOLE_TABLE))
-        self._write(whole, {_WHOLE_TABLE, *self.loads()}, strict)
+        self._empty_superseded()
+        earlier = self.begun_loads()
+        load = _WHOLE_TABLE[1] if self.has_load(_WHOLE_TABLE[0]) else _WHOLE_TABLE[0]
+        whole = conform(rows, self.spec).withColumn(LOAD, F.lit(load))
+        self._write(whole, [load], strict, supersedes=[name for name in earlier if name != load])
 
     def replace_loads(self, rows: DataFrame, loads: Collection[str], strict: bool = False) -> None:
         """Write several loads in one job, leaving all others untouched.
@@ -141,32 +157,66 @@ class Table:
         """Leave the table and its quarantine without rows or loads."""
         for outcome in _OUTCOMES:
             if filesystem.child_names(self.spark, self._folder(outcome)):
-                self._write_nothing(self._folder(outcome))
+                write_nothing(self.spark, self._folder(outcome))
         self._refresh_catalog()
 
     def _write_load(self, checked: DataFrame, load: str, strict: bool) -> None:
         self._write(checked.withColumn(LOAD, F.lit(load)), [load], strict)
 
-    def _write(self, checked: DataFrame, loads: Collection[str], strict: bool) -> None:
-        folders = [self._load_folder(*part) for part in product(_OUTCOMES, loads)]
-        earlier_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in folders}
+    def _write(
+        self,
+        checked: DataFrame,
+        loads: Collection[str],
+        strict: bool,
+        supersedes: Sequence[str] = (),
+    ) -> None:
+        self._empty_superseded()
+        earlier_files = [file for outcome in _OUTCOMES for file in self._some_files(outcome, loads)]
         logger.info("Loading %s into %s", self.spec.name, self.location)
         self._save_by_outcome(checked, strict)
         # A dynamic overwrite neither clears nor creates a partition for which it has no rows.
-        for folder, file in earlier_files.items():
-            if file is not None and filesystem.exists(self.spark, file):
-                self._write_nothing(folder)
-        self._mark_finished(loads)
-        self._refresh_catalog()
-
-    def _mark_finished(self, loads: Collection[str]) -> None:
-        folders = [self._load_folder(_ACCEPTED, load) for load in sorted(loads)]
-        for folder in folders:
-            filesystem.make_folder(self.spark, folder)
-        if folders and not any(filesystem.any_data_file(self.spark, folder) for folder in folders):
+        for file in earlier_files:
+            if filesystem.exists(self.spark, file):
+                write_nothing(self.spark, file.rpartition("/")[0])
+        if loads and not any(self._some_files(_ACCEPTED, loads)):
             # A file without rows still tells other tools the table's columns.
             no_rows = literal_rows(self.spark, [], self.spec.ddl)
-            write_parquet(no_rows, folders[0], overwrite="static")
+            write_parquet(no_rows, self._load_folder(_ACCEPTED, min(loads)), overwrite="static")
+        for load in loads:
+            self._mark_finished(load, supersedes)
+        if supersedes:
+            self._empty_superseded()
+        self._refresh_catalog()
+
+    def _mark_finished(self, load: str, supersedes: Sequence[str] = ()) -> None:
+        filesystem.write_text(self.spark, self._marker(load), json.dumps(list(supersedes)))
+
+    def _superseded(self) -> dict[str, str]:
+        """The loads that a replacement has yet to empty, each with the name of that replacement."""
+        return {
+            load: whole
+            for whole in filter(self.has_load, _WHOLE_TABLE)
+            for load in json.loads(filesystem.read_text(self.spark, self._marker(whole)) or "[]")
+        }
+
+    def _empty_superseded(self) -> None:
+        """Finish a replacement. Appended loads stay finished, so that no run repeats them."""
+        superseded = self._superseded()
+        for load in superseded:
+            stays_finished = load not in _WHOLE_TABLE and self.has_load(load)
+            for folder in (self._load_folder(outcome, load) for outcome in _OUTCOMES):
+                if set(filesystem.child_names(self.spark, folder)) - {FINISHED}:
+                    write_nothing(self.spark, folder)
+            if stays_finished:
+                self._mark_finished(load)
+        for whole in set(superseded.values()):
+            self._mark_finished(whole)
+
+    def _some_files(self, outcome: str, loads: Collection[str]) -> Iterator[str]:
+        """One data file of each of the loads that has any."""
+        for load in set(loads) & set(self._load_names(outcome)):
+            folder = filesystem.escape_glob(self._load_folder(outcome, load))
+            yield from filesystem.matches(self.spark, f"{folder}/*.parquet")[:1]
 
     def _save_by_outcome(self, checked: DataFrame, strict: bool) -> None:
         refuse = f"raise_error(concat('{_REFUSAL}', to_json({REJECTION})))"
@@ -181,11 +231,6 @@ class Table:
                 raise LoadRejected(f"{self.spec.name}: {message}") from None
             raise
 
-    def _write_nothing(self, folder: str) -> None:
-        """A partitioned write of no rows leaves a folder without a single data file."""
-        nothing = literal_rows(self.spark, [], f"{self.spec.ddl}, {LOAD} string")
-        write_parquet(nothing, folder, [LOAD], "static")
-
     def _refresh_catalog(self) -> None:
         if self.sql_name is not None and self.spark.catalog.tableExists(self.sql_name):
             self.spark.catalog.refreshTable(self.sql_name)
@@ -193,13 +238,23 @@ class Table:
     def _scan(self, outcome: str, loads: Collection[str] | None = None) -> DataFrame:
         ddl = self.spec.ddl if outcome == _ACCEPTED else f"{REJECTION} {REJECTION_TYPE}"
         schema, root = f"{ddl}, {LOAD} string", self._folder(outcome)
-        wanted = [root] if loads is None else [self._load_folder(outcome, load) for load in loads]
-        folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+        stored = set(self._load_names(outcome))
+        finished = self.loads() if loads is None else filter(self.has_load, stored & set(loads))
+        valid = stored.intersection(finished) - self._superseded().keys()
+        is_whole = valid and valid == stored
+        folders = [root] if is_whole else [self._load_folder(outcome, load) for load in valid]
         if not folders:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*map(filesystem.escape_glob, folders))
 
+    def _load_names(self, outcome: str) -> list[str]:
+        names = filesystem.child_names(self.spark, self._folder(outcome))
+        return [_load_name(name) for name in names if name.startswith(f"{LOAD}=")]
+
+    def _marker(self, load: str) -> str:
+        return f"{self._load_folder(_ACCEPTED, load)}/{FINISHED}"
+
     def _folder(self, outcome: str) -> str:
         return f"{self.location}/{_OUTCOME}={outcome}"
 
@@ -215,3 +270,7 @@ def new_load_name() -> str:
 def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:
     """A new, empty table in scratch space, kept until the application ends."""
     return Table(spark, scratch_location(spark), spec)
+
+
+def _load_name(folder: str) -> str:
+    return unquote(folder.removeprefix(f"{LOAD}="))

@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.literals import literal_rows
 from starloom.session import scoped_settings
 
+# The file that is put into a folder last, to say that all the others are there.
+FINISHED = "_FINISHED"
 WRITE_SETTINGS = {
     # Fused code that checks a wide record outgrows what the JVM will compile, and runs slowly.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -29,3 +32,10 @@ def write_parquet(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
     with scoped_settings(rows.sparkSession, WRITE_SETTINGS, unless_set=True):
         writer.parquet(location)
+
+
+def write_nothing(spark: SparkSession, location: str) -> None:
+    """Overwrite a folder with no rows. As a partitioned write, this leaves not a single file."""
+    writer = literal_rows(spark, [], "value int, part int").write.partitionBy("part")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)

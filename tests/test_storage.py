@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starloom.errors import LoadRejected
+from starloom.jobs.loads import load_table
 from starloom.operators.literals import literal_rows
 from starloom.schema import BIGINT, Field, TableSpec
 from starloom.session import run_together, scoped_settings
+from starloom.storage import table as tables_module
 from starloom.storage.database import Database
 from starloom.storage.filesystem import escape_glob
 from starloom.storage.lake import Lake, LakeTable
@@ -172,6 +174,69 @@ def test_lake_folders_keep_any_partition_text_and_drop_stale_partitions(spark, t
     assert (tmp_path / "things_table.parquet" / "name=007").is_dir()
 
 
+def test_a_load_that_was_moved_only_in_part_is_not_read_and_is_redone(table, things):
+    table.append(things(9), "earlier")
+    things(1).toDF("id", "name").write.parquet(f"{table.data_location}/load=run")
+    assert (ids(table), table.loads(), table.has_load("run")) == ([9], ["earlier"], False)
+    load_table(table, things(1, 2, 3), load="run")
+    assert ids(table) == [1, 2, 3, 9]
+
+
+@pytest.mark.parametrize("first_write", [Table.append, Table.replace])
+@pytest.mark.parametrize(
+    ("owner", "step", "left"), [(Table, "_mark_finished", 1), (tables_module, "write_nothing", 2)]
+)
+def test_a_crash_in_a_replacement_leaves_only_old_or_only_new_rows(
+    spark, tmp_path, things, monkeypatch, first_write, owner, step, left
+):
+    def crash(*arguments):
+        raise OSError("power cut")
+
+    database = Database(spark, str(tmp_path), [THINGS]).create()
+    table = database["things"]
+    first_write(table, things(1))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(owner, step, crash)
+        table.replace(things(2))
+    assert ids(table) == [left]
+    assert_same_rows(database.sql("SELECT id, '{x}' FROM things"), [(left, "{x}")])
+    table.replace(things(3))
+    assert_same_rows(spark.table(table.sql_name).select("id"), [(3,)])
+
+
+def test_a_retried_insert_gives_the_same_keys(table, things):
+    for _ in range(2):
+        table.insert(things(7, 8, 9).select("b"), ["name"], identity="id", load="run")
+    assert ids(table) == [0, 1, 2]
+
+
+def test_a_name_that_stands_for_another_folder_is_refused(spark, tmp_path):
+    Database(spark, f"{tmp_path}/one [é]", [THINGS], "taken").create().create()
+    for step in (Database.create, Database.drop):
+        with pytest.raises(ValueError, match="already stands for"):
+            step(Database(spark, f"{tmp_path}/two", [THINGS], "taken"))
+
+
+def test_a_failed_lake_write_keeps_the_old_table(spark, tmp_path, things):
+    lake = Lake(spark, str(tmp_path), [LakeTable(THINGS)])
+    lake.replace("things", things(1))
+    with pytest.raises(PySparkException):
+        failing = spark.range(9).selectExpr("id", "IF(id = 8, raise_error('lost'), '')")
+        lake.replace("things", failing)
+    lake.replace("things", lake.read("things").union(things(2)))
+    assert_same_rows(lake.read("things"), [(1, "#1"), (2, "#2")])
+    assert not list(tmp_path.glob("_building/*"))
+
+
+def test_lake_folders_have_the_true_text_whenever_it_fits_a_name(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), [LakeTable(THINGS, ("name",))])
+    names = ["x" * 250, "%" * 83, "x" * 251, "%" * 84]
+    lake.replace("things", literal_rows(spark, enumerate(names), THINGS.ddl))
+    assert_same_rows(lake.read("things"), list(enumerate(names)))
+    as_others_see_it = spark.read.parquet(lake.location("things")).orderBy("id").collect()
+    assert [row.name in names for row in as_others_see_it] == [True, True, False, False]
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     kept = Scratch(spark).materialize(spark.range(3))
     with Scratch(spark) as scratch:
