@@ -27,7 +27,9 @@ SONGS = TableSpec(
         Field("modified_at", TIMESTAMP),
     ),
 )
-SONG_DELIVERIES = TableSpec("song_deliveries", SONGS.fields, LoadRules(unfit_numbers_as_null=True))
+SONG_DELIVERIES = TableSpec(
+    "song_deliveries", SONGS.fields, LoadRules(unfit_numbers_as_null=True, non_numbers_as_null=True)
+)
 ARTISTS = TableSpec(
     "artists",
     (

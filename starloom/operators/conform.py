@@ -189,12 +189,15 @@ class _Binding:
         """The tests that reject a row, in order, each with its reason."""
         field, faults = self.field, []
         if field.type == TEXT and self._is_json:
-            faults.append((f"{self._kind} NOT IN ('STRING', 'VOID')", "wrong_type"))
+            unless = f" AND NOT {self._is_number}" if self.rules.as_written else ""
+            faults.append((f"{self._kind} NOT IN ('STRING', 'VOID'){unless}", "wrong_type"))
         if field.width is not None and not self.rules.truncate:
             faults.append((f"octet_length({self._cleansed_text()}) > {field.width}", "too_long"))
         converted = field.type not in (TEXT, self.source.simpleString())
         if converted and not self.rules.unfit_numbers_as_null:
             faults += self._conversion_faults()
+        elif converted and self._is_textual:
+            faults += self._non_number_faults()
         if field.required:
             faults.append((f"{self.value} IS NULL", "missing"))
         return faults
@@ -205,6 +208,14 @@ class _Binding:
         lost = f"{self.value} IS NULL AND {self._text} <> ''"
         return [(f"{lost} AND {self._is_number}", "bad_number"), (lost, "wrong_type")]
 
+    def _non_number_faults(self) -> list[tuple[str, str]]:
+        if self.field.digits_only or self.rules.non_numbers_as_null:
+            return []
+        lost = f"{self.value} IS NULL AND {self._text} <> ''"
+        is_blank = is_white_space_sql(self._text)
+        is_word = f"try_cast({self._text} AS DOUBLE) IS NULL AND NOT {is_blank}"
+        return [(f"{lost} AND {is_word}", "wrong_type")]
+
     def _cleansed_text(self) -> str:
         text, absent = self._text, []
         if self.rules.empty_as_null:
@@ -228,6 +239,8 @@ class _Binding:
         if target == TIMESTAMP:
             reading = _clock_reading(self._whole_number(BIGINT))
             return f"IF({self._is_number}, {reading}, try_cast({text} AS {target}))"
+        if target == DOUBLE and self.rules.as_written:
+            return f"try_cast({text} AS {target})"
         if target == DOUBLE or target.startswith("decimal"):
             return f"IF({self._is_number}, try_cast({text} AS {target}), NULL)"
         return f"try_cast({text} AS {target})"

@@ -50,13 +50,19 @@ class LoadRules:
         empty_as_null: Empty text becomes null.
         blanks_as_null: Text of only white space becomes null. Other text is never trimmed.
         truncate: Text is cut to its column's width.
-        unfit_numbers_as_null: A value that a number or time column cannot hold becomes null.
+        unfit_numbers_as_null: A number that its column cannot hold becomes null, and so does an id
+            that is not plain digits. Words, booleans and objects still reject their row.
+        non_numbers_as_null: With the rule before, those become null too.
+        as_written: A JSON number in a text column is its digits, and a double may be NaN or
+            infinite.
     """
 
     empty_as_null: bool = False
     blanks_as_null: bool = False
     truncate: bool = False
     unfit_numbers_as_null: bool = False
+    non_numbers_as_null: bool = False
+    as_written: bool = False
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from starloom.schema import quoted
+from starloom.errors import LoadRejected
+from starloom.schema import BIGINT, INT, TEXT, quoted
 from starloom.session import scoped_settings
 from starloom.sources.files import WILDCARD_SETTINGS
 from starloom.sources.records import JSON_OBJECT, with_json_object
@@ -23,20 +24,35 @@ def read_json_fields(
 ) -> DataFrame:
     """Read with an inferred schema and return the keys of the DDL `wanted`, cast to its types.
 
-    Inference alone is brittle: a key that no record has yields no column, one quoted number turns
-    its column into text, and keys that differ only in case make the read fail. Here such a key is
-    null, such a column is cast back, and only the spelling in `wanted` is read. A record that is
-    no JSON gives a row of nulls.
+    Inference alone is brittle: a key that no record has yields no column, one quoted or fractional
+    number changes the type of its whole column, and keys that differ only in case make the read
+    fail. Here such a key is null, such a column is read as text so that no digit is lost, and only
+    the spelling in `wanted` is read.
+
+    Raises:
+        LoadRejected: If a record is no JSON object, as when it spans lines without `multi_line`.
     """
     with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        inferred = read_json_inferred(spark, pattern, multi_line).schema
-    found = {field.name: field for field in inferred}
-    fields = StructType.fromDDL(wanted)
-    schema = StructType([found.get(key, StructField(key, StringType())) for key in fields.names])
-    types = {quoted(field.name): field.dataType.simpleString() for field in fields}
-    casts = (f"try_cast({key} AS {kind}) AS {key}" for key, kind in types.items())
+        inferred = dict(read_json_inferred(spark, pattern, multi_line).dtypes)
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(wanted)}
+    read_as = {key: kind if inferred.get(key) == kind else TEXT for key, kind in types.items()}
+    corrupt = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+    ddl = ", ".join(f"{quoted(key)} {kind}" for key, kind in (read_as | {corrupt: TEXT}).items())
     with scoped_settings(spark, WILDCARD_SETTINGS):
-        return spark.read.json(pattern, schema, multiLine=multi_line).selectExpr(*casts)
+        records = spark.read.json(pattern, ddl, multiLine=multi_line)
+    if corrupt in inferred:
+        broken = records.select("*", "_metadata.file_path").dropna(subset=corrupt).first()
+        if broken:
+            *_, text, path = broken
+            raise LoadRejected(f"{path} has a record that is no JSON object: {text:.200}")
+    return records.selectExpr(*(_cast(quoted(key), read_as[key], types[key]) for key in types))
+
+
+def _cast(column: str, source: str, target: str) -> str:
+    """Text reaches a whole number through a decimal, which reads `7.0` and keeps all digits."""
+    is_parsed = source == TEXT and target in (INT, BIGINT)
+    value = f"try_cast({column} AS DECIMAL(38, 18))" if is_parsed else column
+    return f"try_cast({value} AS {target}) AS {column}"
 
 
 def infer_fields(rows: DataFrame, text: str) -> DataFrame:

@@ -85,3 +85,13 @@ def test_columns_bind_by_position_and_the_first_unfit_one_is_named(spark):
 def test_a_wrong_number_of_columns_is_refused(spark):
     with pytest.raises(ValueError, match="has 2 columns, but the load supplies 1"):
         conform(spark.range(1), TableSpec("t", (Field("a"), Field("b"))))
+
+
+def test_lenient_numbers_still_reject_what_is_no_number(spark):
+    lenient = LoadRules(unfit_numbers_as_null=True)
+    values = ["1e30", '"NaN"', '"-Infinity"', '" "', '"abc"', "true", '{"a": 1}']
+    for kind in (BIGINT, DECIMAL, TIMESTAMP):
+        expected = [None] * 4 + ["<wrong_type>"] * 3
+        assert outcomes(spark, values, "json", Field("n", kind), lenient) == expected
+    user_id = Field("n", BIGINT, digits_only=True)
+    assert outcomes(spark, values, "json", user_id, lenient) == [None] * 7

@@ -10,13 +10,13 @@ from starloom.errors import LoadRejected
 from starloom.operators.literals import literal_rows
 from starloom.schema import INT, Field, TableSpec
 from starloom.session import scoped_settings
-from starloom.sources.files import read_lines
+from starloom.sources.files import read_lines, read_whole_files
 from starloom.sources.inference import read_json_fields
 from starloom.sources.inventory import rendered_key, select_files
 from starloom.sources.staging import DelimitedSource, JsonSource, stage
 from starloom.storage.table import Table
 from tests.compare import assert_same_rows
-from tests.samples import write_file
+from tests.samples import executed_plan, write_file
 
 PEOPLE = TableSpec("people", (Field("firstName"), Field("age", INT)))
 
@@ -148,3 +148,45 @@ def test_inferred_reads_survive_missing_keys_quoted_numbers_and_case_twins(spark
     write_file(tmp_path / "a.json", {"userId": 7, "ts": "12"}, {"userid": "x", "ts": 13})
     rows = read_json_fields(spark, f"{tmp_path}/*.json", "userId string, ts bigint, never double")
     assert_same_rows(rows, [("7", 12, None), (None, 13, None)])
+
+
+def test_one_fraction_does_not_damage_the_other_ids_of_an_inferred_read(spark, tmp_path):
+    records = [{"user": 7, "session": 2**53 + 1}, {"user": 1.5, "session": 2.0}]
+    write_file(tmp_path / "a.json", *records)
+    rows = read_json_fields(spark, f"{tmp_path}/*.json", "user string, session bigint")
+    assert_same_rows(rows, [("7", 2**53 + 1), ("1.5", 2)])
+
+
+def test_an_inferred_read_refuses_a_record_that_is_no_json_object(spark, tmp_path):
+    write_file(tmp_path / "pretty.json", json.dumps({"title": "A"}, indent=2))
+    with pytest.raises(LoadRejected, match="pretty.json"):
+        read_json_fields(spark, f"{tmp_path}/*.json", "title string")
+    assert_same_rows(read_json_fields(spark, f"{tmp_path}/*.json", "title string", True), [("A",)])
+
+
+@pytest.mark.parametrize("one_per_file", [False, True])
+@pytest.mark.parametrize("prefix", ["in", "in/"])
+def test_names_that_spark_hides_are_loaded_but_markers_are_not(
+    tmp_path, people, prefix, one_per_file
+):
+    names = ["x.json", "_y.json", ".z.json", "_redo/w.json", "a/.b/é %20[1]", "_k=v/c", "_metadata"]
+    for name in [*names, "_SUCCESS", "_temporary/0/part", ".gone.json.crc"]:
+        write_file(tmp_path / "in" / name, {"firstname": name})
+    write_file(tmp_path / "in/_bad", "a made-up line that is no JSON")
+    stage(people, JsonSource(f"{tmp_path}/{prefix}", one_per_file=one_per_file))
+    assert_same_rows(people.read(), [(name, None) for name in names])
+    assert [row.path for row in people.rejects().collect()] == [f"file:{tmp_path}/in/_bad"]
+
+
+def test_a_hidden_file_may_be_compressed_and_have_a_header(spark, tmp_path):
+    write_file(tmp_path / "in/plain", "header", "a")
+    (tmp_path / "in/_packed.gz").write_bytes(gzip.compress(b"header\nb\n"))
+    assert texts(read_lines(spark, f"{tmp_path}/in", header_lines=1)) == ["a", "b"]
+
+
+def test_whole_files_are_read_without_a_shuffle_or_a_list_of_their_paths(spark, tmp_path):
+    for name in "abc":
+        write_file(tmp_path / "in" / name, name)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(read_whole_files(spark, f"{tmp_path}/in"))
+    assert "Exchange" not in plan and "LocalTableScan" not in plan
