@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import epoch_ms_to_timestamp
-from starloom.operators.narrowing import near_delivery
 from starloom.operators.ranking import first_per_group
 from starloom.plans.events import plays
 from starloom.plans.matching import in_whole_seconds, with_first_match
 from starloom.schema import BIGINT, TIMESTAMP, Field, TableSpec
+from starloom.storage.days import day_load, days_of, loads_of_days
 from starloom.storage.scratch import Scratch
 from starloom.storage.table import LOAD, Table, new_load_name
 
-# ts repeats start_time as a number, whose Parquet statistics let a merge skip unrelated files.
+# ts repeats start_time as the number that the key and the day of a load are taken from.
 MERGED_PLAYS = TableSpec(
     "merged_plays",
     (
@@ -55,28 +55,31 @@ _OPEN = "-open"
 def merge_plays(table: Table, log: DataFrame) -> None:
     """Merge a delivery's plays into a `MERGED_PLAYS` table, which holds one row per natural key.
 
-    New keys become a new load. A stored row gives way only to one of higher precedence, and only
-    then is its load rewritten. The outcome does not depend on how plays are split into deliveries
-    or how often they come. Plays without a full key go to the quarantine.
+    Only the stored days on which the delivery has plays are read. New keys become a new load for
+    each day. A stored row gives way only to one of higher precedence, and only then is its load
+    rewritten. Plays without a full key go to the quarantine, unless they are there already. The
+    outcome does not depend on how plays are split into deliveries or how often they come.
     """
-    delivered = plays(log).withColumns(
-        {"start_time": epoch_ms_to_timestamp("ts"), "first_file": F.col("log_file")}
-    )
+    start_time = {"start_time": epoch_ms_to_timestamp("ts")}
+    delivered = plays(log).withColumns({**start_time, "first_file": F.col("log_file")})
     delivered = delivered.select(*MERGED_PLAYS.columns)
-    contenders = first_per_group(delivered.where(_HAS_KEY), _KEY, [F.expr(_PRECEDENCE)])
-    stored = table.read_with_loads()
-    holders = near_delivery(stored, delivered, _KEY)
-    holders = holders.selectExpr(*_KEY, f"{_PRECEDENCE} AS held", LOAD)
+    keyed, delivery = delivered.where(_HAS_KEY), new_load_name()
+    contenders = first_per_group(keyed, _KEY, [F.expr(_PRECEDENCE)])
+    stored = table.read_with_loads(loads_of_days(table, days_of(keyed)))
+    holders = stored.selectExpr(*_KEY, f"{_PRECEDENCE} AS held", LOAD)
     winners = contenders.join(holders, _KEY, "left").where(f"held IS NULL OR {_PRECEDENCE} < held")
+    winners = winners.withColumn(LOAD, F.coalesce(LOAD, day_load(delivery))).select(*stored.columns)
+
+    set_aside = table.rejects().select(F.inline(F.array(F.from_json("text", MERGED_PLAYS.ddl))))
+    keyless = delivered.where(f"NOT ({_HAS_KEY})").exceptAll(set_aside.withColumns(start_time))
+    keyless = keyless.withColumn(LOAD, F.lit(f"keyless.{delivery}"))
 
     with Scratch(table.spark) as scratch:
-        changes = scratch.materialize(winners.select(*stored.columns))
-        touched = [load for (load,) in changes.select(LOAD).dropna().distinct().collect()]
-        unchanged = table.read_with_loads(touched).join(changes, _KEY, "left_anti")
-        keyless = delivered.where(f"NOT ({_HAS_KEY})")
-        rows = changes.unionByName(unchanged).unionByName(keyless, allowMissingColumns=True)
-        new_load = new_load_name()
-        table.replace_loads(rows.fillna({LOAD: new_load}), [*touched, new_load])
+        changes = scratch.materialize(winners.union(keyless))
+        touched = [load for (load,) in changes.select(LOAD).distinct().collect()]
+        if touched:
+            unchanged = table.read_with_loads(touched).join(changes, _KEY, "left_anti")
+            table.replace_loads(changes.unionByName(unchanged).hint("rebalance", LOAD), touched)
 
 
 def append_matched_plays(

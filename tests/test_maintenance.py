@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starloom.functions.times import DAY_MS
 from starloom.maintenance import catalog, plays, queries, users
 from starloom.maintenance.upsert import upsert
 from starloom.sources.datasets import activity_log, prior_users, song_catalog, song_files
@@ -76,6 +77,21 @@ def test_a_merge_rewrites_only_the_load_that_loses_a_row(spark):
     assert [row.field for row in table.rejects().collect()] == ["iteminsession"]
 
 
+def test_a_repeated_merge_changes_nothing_and_a_displaced_row_rewrites_one_day(spark):
+    table = scratch_table(spark, plays.MERGED_PLAYS)
+    rows = [play(log_file="b", iteminsession=0, ts=day * DAY_MS) for day in range(5)]
+    rows += [play(ts=None), play(ts=None), play(ts=1234, artist='"é')]
+
+    def merge(delivery):
+        plays.merge_plays(table, log_of(spark, delivery))
+        return set(table.read().inputFiles()), table.rejects().count(), table.loads()
+
+    files, rejects, loads = merge(rows)
+    assert rejects == 3 and merge(rows) == (files, rejects, loads)
+    after, _, _ = merge([play(log_file="a", iteminsession=0, ts=2 * DAY_MS)])
+    assert (len(files - after), len(after - files), table.read().count()) == (1, 1, 5)
+
+
 def test_rematching_again_changes_nothing_and_leaves_matched_files_alone(spark, awkward_dir):
     table = scratch_table(spark, plays.MATCHED_PLAYS)
     log, records = activity_log(spark, awkward_dir), song_catalog(spark, awkward_dir)
