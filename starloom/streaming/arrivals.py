@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.conform import SOURCE_PATH, SOURCE_TEXT, accepted_records
+from starloom.operators.conform import SOURCE_PATH, SOURCE_TEXT, accepted_records, rejected_records
 from starloom.schema import Field, LoadRules, TableSpec
 from starloom.sources.datasets import EVENT_DDL
 from starloom.sources.records import json_records
@@ -13,7 +13,7 @@ from starloom.sources.staging import JsonSource
 PARSED_EVENTS = TableSpec(
     "events",
     tuple(Field(*column.split()) for column in EVENT_DDL.split(",")),
-    LoadRules(unfit_numbers_as_null=True),
+    LoadRules(unfit_numbers_as_null=True, as_written=True),
 )
 
 
@@ -27,7 +27,8 @@ def arriving_files(
 ) -> DataFrame:
     """A stream of the files that appear under a folder, at any depth, with a declared schema.
 
-    Files must appear whole, for instance by being moved in. They are read however old they are.
+    Files must appear whole, for instance by being moved in. Until then their names may start
+    with `_` or `.`. They are read however old they are, for which Spark remembers every name.
     """
     reader = spark.readStream.schema(ddl).format(file_format)
     reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d", **options)
@@ -49,8 +50,21 @@ def arriving_events(
 ) -> DataFrame:
     """The parsed, uncleansed events of the JSON log files that arrive in the folder `log.prefix`.
 
-    An unfit number becomes null. A line that is no record yields no event: the file checks count
-    such lines, and the incremental load keeps them in its quarantine.
+    An id may be quoted or not, and a number that does not fit becomes null. Every line is either
+    an event here or one of the `arriving_rejects`.
     """
+    return accepted_records(_arriving_records(spark, log, files_per_batch), PARSED_EVENTS)
+
+
+def arriving_rejects(
+    spark: SparkSession, log: JsonSource, files_per_batch: int | None = None
+) -> DataFrame:
+    """The path, text, reason and field of each arriving line that yields no event."""
+    return rejected_records(_arriving_records(spark, log, files_per_batch), PARSED_EVENTS)
+
+
+def _arriving_records(
+    spark: SparkSession, log: JsonSource, files_per_batch: int | None
+) -> DataFrame:
     lines = arriving_lines(spark, log.prefix, files_per_batch).toDF(SOURCE_PATH, SOURCE_TEXT)
-    return accepted_records(json_records(lines, log.paths(spark, PARSED_EVENTS)), PARSED_EVENTS)
+    return json_records(lines, log.paths(spark, PARSED_EVENTS))

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.times import MINUTE_MS, epoch_ms_to_timestamp
 from starloom.operators.joins import interval_join, rows_not_in
-from starloom.operators.narrowing import near_delivery
 from starloom.plans.events import EVENT_IDENTITY, IS_PLAY, distinct_events, in_sessions, plays
 from starloom.schema import BIGINT, TIMESTAMP, Field, TableSpec
-from starloom.storage.table import Table
+from starloom.storage.days import append_by_day, days_of, loads_of_days
+from starloom.storage.scratch import Scratch
+from starloom.storage.table import LOAD, Table
 from starloom.streaming.arrivals import PARSED_EVENTS
-from starloom.streaming.runner import StreamRun, batch_load, rows_before_batch, rows_of_batch
+from starloom.streaming.runner import StreamRun, batch_load
 
 UNIQUE_EVENTS = TableSpec("unique_events", PARSED_EVENTS.fields)
 PLAYS_AND_ERRORS = TableSpec(
@@ -54,9 +55,11 @@ def append_new_events(table: Table, batch: DataFrame, batch_id: int) -> None:
 
     A repeat has the same ts as its original, so only stored events of the batch's days are read.
     """
-    known = near_delivery(rows_before_batch(table, batch_id), batch, ["ts", "sessionid"])
-    new = rows_not_in(distinct_events(batch), known.select(*EVENT_IDENTITY))
-    table.append(new.select(*table.spec.columns), batch_load(batch_id))
+    with Scratch(batch.sparkSession) as scratch:
+        arrived, name = scratch.materialize(distinct_events(batch)), batch_load(batch_id)
+        days = days_of(arrived)
+        known = table.read_with_loads(loads_of_days(table, days, before=name))
+        append_by_day(table, rows_not_in(arrived, known.select(*EVENT_IDENTITY)), days, name)
 
 
 def start_errors_after_plays(
@@ -72,16 +75,21 @@ def start_errors_after_plays(
 
 def append_new_pairs(pairs: Table, seen: Table, batch: DataFrame, batch_id: int) -> None:
     """Remember a batch, and store the pairs in which the play, the error or both are new."""
-    seen.append(batch, batch_load(batch_id))
-    new = rows_of_batch(seen, batch_id)
-    nearby = near_delivery(rows_before_batch(seen, batch_id), new, ["sessionid"], _ERROR_WITHIN_MS)
+    with Scratch(batch.sparkSession) as scratch:
+        new, name = scratch.materialize(batch), batch_load(batch_id)
+        append_by_day(seen, new, days_of(new), name)
+        nearby = loads_of_days(seen, days_of(new, _ERROR_WITHIN_MS), before=name)
+        pairs.append(_new_pairs(new, seen.read_with_loads(nearby).drop(LOAD)), name)
+
+
+def _new_pairs(new: DataFrame, nearby: DataFrame) -> DataFrame:
     events = new.selectExpr("*", "true AS is_new").union(nearby.selectExpr("*", "false"))
     played = plays(events).selectExpr("sessionid", "ts AS play_ts", "artist", "song", "is_new")
     failed = events.where(_IS_ERROR).selectExpr(
         "sessionid", "ts AS error_ts", "status", "is_new AS error_is_new"
     )
     linked = interval_join(played, failed, ["sessionid"], "play_ts", "error_ts", _ERROR_WITHIN_MS)
-    found = linked.where("is_new OR error_is_new").select(
+    return linked.where("is_new OR error_is_new").select(
         "sessionid",
         epoch_ms_to_timestamp("play_ts").alias("play_time"),
         epoch_ms_to_timestamp("error_ts").alias("error_time"),
@@ -89,4 +97,3 @@ def append_new_pairs(pairs: Table, seen: Table, batch: DataFrame, batch_id: int)
         "song",
         "status",
     )
-    pairs.append(found, batch_load(batch_id))

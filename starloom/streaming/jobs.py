@@ -1,13 +1,18 @@
 """Start any of the log's streams by name, from raw JSON files to a table under a folder."""
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.schema import Field, TableSpec
 from starloom.sources.staging import JsonSource
 from starloom.storage.table import Table
 from starloom.streaming import events, listeners, totals
-from starloom.streaming.arrivals import arriving_events, arriving_lines
-from starloom.streaming.runner import StreamRun
+from starloom.streaming.arrivals import arriving_events, arriving_lines, arriving_rejects
+from starloom.streaming.runner import StreamRun, batch_load
+
+REJECTED_LINES = TableSpec("rejected_lines", tuple(map(Field, ("path", "text", "reason", "field"))))
 
 # Each stream's start function and tables. It is named for the first of them.
 _STREAMS = {
@@ -25,11 +30,53 @@ _STREAMS = {
 STREAM_NAMES = tuple(_STREAMS)
 
 
+@dataclass(frozen=True)
+class LogStream:
+    """The running queries of a stream: one for its table, and one for the lines it cannot use."""
+
+    queries: tuple[StreamingQuery, ...]
+
+    def wait(self) -> None:
+        """Wait until all have ended. If one fails, the others are stopped and its error raised."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all queries. The next start goes on where each of them was."""
+        for query in self.queries:
+            query.stop()
+
+
+def stream_table(spark: SparkSession, name: str, output: str) -> Table:
+    """The table that a stream keeps under `output`."""
+    return Table(spark, f"{output}/{name}", _STREAMS[name][1][0])
+
+
+def rejected_lines(spark: SparkSession, name: str, output: str) -> Table:
+    """The quarantine of a stream: the lines that yielded no event, and why."""
+    return Table(spark, f"{output}/{name}_{REJECTED_LINES.name}", REJECTED_LINES)
+
+
 def start_log_stream(
-    spark: SparkSession, name: str, log: JsonSource, output: str, run: StreamRun
-) -> StreamingQuery:
-    """Keep the table `<output>/<name>` current with the files that arrive in `log.prefix`."""
+    spark: SparkSession,
+    name: str,
+    log: JsonSource,
+    output: str,
+    run: StreamRun,
+    files_per_batch: int | None = None,
+) -> LogStream:
+    """Keep a stream's table and quarantine current with the files that arrive in `log.prefix`."""
     start, specs = _STREAMS[name]
-    reads_lines = name == totals.FILE_CHECKS.name
-    rows = arriving_lines(spark, log.prefix) if reads_lines else arriving_events(spark, log)
-    return start(rows, *(Table(spark, f"{output}/{spec.name}", spec) for spec in specs), run)
+    tables = [Table(spark, f"{output}/{spec.name}", spec) for spec in specs]
+    if name == totals.FILE_CHECKS.name:
+        return LogStream((start(arriving_lines(spark, log.prefix, files_per_batch), *tables, run),))
+
+    def set_aside(lines: DataFrame, batch_id: int) -> None:
+        rejected_lines(spark, name, output).append(lines, batch_load(batch_id))
+
+    main = start(arriving_events(spark, log, files_per_batch), *tables, run)
+    beside = StreamRun(f"{run.checkpoint}/{REJECTED_LINES.name}", run.every)
+    return LogStream((main, beside.start(arriving_rejects(spark, log, files_per_batch), set_aside)))

@@ -13,7 +13,8 @@ from starloom.maintenance.users import USERS, latest_states, user_states
 from starloom.operators.narrowing import near_delivery
 from starloom.plans.events import timed_listener_plays
 from starloom.schema import BIGINT, INT, TIMESTAMP, Field, TableSpec
-from starloom.storage.table import Table
+from starloom.storage.scratch import Scratch
+from starloom.storage.table import LOAD, Table
 from starloom.streaming.runner import StreamRun, batch_load, rows_before_batch
 
 CURRENT_USERS = TableSpec(
@@ -35,19 +36,35 @@ _SESSION = ["user_id", "first_ts", "last_ts", "plays"]
 _IDLE_MS = 30 * MINUTE_MS
 
 
-def start_current_users(log: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Keep one row per listener in a `CURRENT_USERS` table, whatever order events arrive in."""
+def start_current_users(
+    log: DataFrame, table: Table, run: StreamRun, buckets: int = 32
+) -> StreamingQuery:
+    """Keep one row per listener in a `CURRENT_USERS` table, whatever order events arrive in.
+
+    The table has `buckets` loads by hash of the id, a number that must stay the same for its life.
+    """
     needed = log.select("userid", "ts", "firstname", "lastname", "gender", "level")
-    return run.start(needed, partial(upsert_current_users, table))
+    return run.start(needed, partial(upsert_current_users, table, buckets))
 
 
-def upsert_current_users(table: Table, batch: DataFrame, batch_id: int) -> None:
-    """Let a batch's events compete with the stored rows, so that an old event never wins."""
+def upsert_current_users(table: Table, buckets: int, batch: DataFrame, batch_id: int) -> None:
+    """Let a batch's events compete with the stored rows, so that an old event never wins.
+
+    Only the buckets of the batch's listeners are read and rewritten.
+    """
+    bucket = F.expr(f"concat('bucket', pmod(xxhash64(user_id), {buckets})) AS {LOAD}")
     arrived = user_states(batch).select(
-        *USERS.columns, epoch_ms_to_timestamp("first_ts"), epoch_ms_to_timestamp("last_ts")
+        *USERS.columns,
+        epoch_ms_to_timestamp("first_ts").alias("first_seen"),
+        epoch_ms_to_timestamp("last_ts").alias("last_seen"),
     )
     seen = F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
-    table.replace(latest_states(table.read().union(arrived), "last_seen", *seen))
+    with Scratch(batch.sparkSession) as scratch:
+        arrived = scratch.materialize(arrived)
+        touched = [load for (load,) in arrived.select(bucket).distinct().collect()]
+        rivals = table.read_with_loads(touched).drop(LOAD).union(arrived)
+        current = latest_states(rivals, "last_seen", *seen).select("*", bucket)
+        table.replace_loads(current.hint("rebalance", LOAD), touched)
 
 
 def start_listening_sessions(log: DataFrame, changes: Table, run: StreamRun) -> StreamingQuery:

@@ -24,8 +24,8 @@ class StreamRun:
     Attributes:
         checkpoint: A shared folder. A stream started with it again goes on where it stopped.
         every: An interval such as `HOURLY`, or None to process what has arrived and then stop.
-        state_partitions: Into how many parts running totals are split, by default at most one per
-            core. Each part writes files in every batch. The first start fixes the number.
+        state_partitions: Into how many parts running totals are split, by default the session's
+            shuffle partitions. Each writes files in every batch. The first start fixes the number.
     """
 
     checkpoint: str
@@ -41,9 +41,8 @@ class StreamRun:
     def start_totals(self, totals: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Start passing the rows of an aggregation that each batch has changed to `handle`."""
         spark = totals.sparkSession
-        per_core = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        parts = {"spark.sql.shuffle.partitions": str(self.state_partitions or per_core)}
-        with scoped_settings(spark, parts):
+        parts = self.state_partitions or shuffle_partitions(spark)
+        with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(parts)}):
             return self.start(totals, handle, "update")
 
 

@@ -1,20 +1,25 @@
 """Streams across late files, restarts and batches that are handed over twice."""
 
 import json
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from starloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from starloom.jobs.gated import gated_database
+from starloom.plans.gated import SONGPLAYS
+from starloom.session import scoped_settings
 from starloom.sources.datasets import EVENT_DDL, LINE_DDL
 from starloom.sources.staging import JsonSource
-from starloom.storage.table import scratch_table
+from starloom.storage.table import Table, scratch_table
 from starloom.streaming import events, listeners, totals
 from starloom.streaming.arrivals import arriving_files
+from starloom.streaming.jobs import rejected_lines, start_log_stream, stream_table
 from starloom.streaming.runner import HOURLY, StreamRun
 from starloom.streaming.songplays import incremental_database, start_incremental_songplays
 from tests.compare import assert_same_rows
-from tests.samples import EVENTS, MAPPING, VISITOR_PLAY, play, write_file, write_inputs
+from tests.samples import EVENTS, MAPPING, VISITOR_PLAY, log_of, play, write_file, write_inputs
 
 
 def at(ms):
@@ -161,3 +166,55 @@ def test_a_late_play_joins_two_sessions_into_one(stream):
     )
     alone = [(1, at(3 * idle + 1), at(3 * idle + 1), 1), (2, at(idle), at(idle), 1)]
     assert_same_rows(listeners.listening_sessions(changes), [(1, at(0), at(2 * idle), 4), *alone])
+
+
+def test_every_raw_line_is_either_used_or_quarantined(spark, tmp_path):
+    # The last three are made-up damage.
+    lines = [EVENTS[0], {**EVENTS[0], "userId": 8}, {**EVENTS[0], "ts": "yesterday"}, '{"ts', " "]
+    write_file(tmp_path / "in/a.json", *lines)
+    log, output = JsonSource(f"{tmp_path}/in", MAPPING), f"{tmp_path}/out"
+    for _ in range(2):
+        start_log_stream(spark, "unique_events", log, output, StreamRun(f"{tmp_path}/p")).wait()
+    used, aside = (find(spark, "unique_events", output) for find in (stream_table, rejected_lines))
+    assert_same_rows(used.read().select("userid"), [("1",), ("8",)])
+    reasons = [("wrong_type", "ts"), ("malformed", None), ("blank", None)]
+    assert_same_rows(aside.read().select("reason", "field"), reasons)
+
+
+def test_state_has_as_many_partitions_as_the_session_asks_for(spark, stream, tmp_path):
+    wanted = spark.sparkContext.defaultParallelism + 3
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(wanted)}):
+        stream(totals.start_hourly_plays, [totals.HOURLY_PLAYS], [play()])
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == wanted
+
+
+def test_a_batch_reads_only_the_stored_days_that_it_touches(spark, tmp_path):
+    table = Table(spark, str(tmp_path), events.UNIQUE_EVENTS)
+    history = [play(ts=day * DAY_MS) for day in range(20)]
+    events.append_new_events(table, log_of(spark, [*history, play(ts=None)]), 0)
+    # The other days' files are deliberately corrupted, so that reading one would fail.
+    others = [file for file in tmp_path.rglob("*.parquet") if re.search(r"=day(?!7\.)", str(file))]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    batch = [history[7], play(ts=7 * DAY_MS + 1), play(ts=None)]
+    events.append_new_events(table, log_of(spark, batch), 1)
+    added = [load for load in table.loads() if load.endswith("1")]
+    assert_same_rows(table.read_with_loads(added).select("ts"), [(7 * DAY_MS + 1,)])
+    assert [file.read_bytes() for file in others] == [b"unreadable"] * 19
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_listeners(spark):
+    table = scratch_table(spark, listeners.CURRENT_USERS)
+    everyone = [play(userid=str(number)) for number in range(100)]
+    listeners.upsert_current_users(table, 8, log_of(spark, everyone), 0)
+    before = set(table.read().inputFiles())
+    listeners.upsert_current_users(table, 8, log_of(spark, [play(ts=5, level="paid")]), 1)
+    assert (len(before - set(table.read().inputFiles())), table.read().count()) == (1, 100)
+
+
+def test_a_batch_that_fails_its_check_stops_the_load(spark, tmp_path):
+    write_file(tmp_path / "in/a.json", VISITOR_PLAY)
+    database = gated_database(spark, f"{tmp_path}/out", [SONGPLAYS.accepting_nulls()])
+    log, run = JsonSource(f"{tmp_path}/in", MAPPING), StreamRun(f"{tmp_path}/progress")
+    with pytest.raises(Exception, match="Check null_userid failed"):
+        start_incremental_songplays(database, log, None, run).awaitTermination()
