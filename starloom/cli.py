@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import DataError
 from starloom.jobs.backfill import backfill_songplays
-from starloom.jobs.gated import run_gated_etl
+from starloom.jobs.gated import DIMENSIONS, run_gated_etl
 from starloom.jobs.lake import LakeEnvironment, run_lake_etl
 from starloom.jobs.loads import load_from_sql
 from starloom.jobs.retry import RetryPolicy
 from starloom.jobs.warehouse import run_warehouse_etl
 from starloom.plans import gated, warehouse
+from starloom.quality.checks import Check, enforce
 from starloom.quality.queries import check_suites
 from starloom.quality.suites import enforce_suite
 from starloom.session import build_session
-from starloom.sources.staging import JsonSource
+from starloom.sources.staging import DelimitedSource, FileSource, JsonSource
 from starloom.storage.database import Database
 from starloom.streaming.jobs import STREAM_NAMES, start_log_stream
 from starloom.streaming.runner import HOURLY, StreamRun
@@ -88,13 +89,15 @@ def _warehouse(spark: SparkSession, options: Namespace) -> None:
 
 def _gated(spark: SparkSession, options: Namespace) -> None:
     """Run, or resume, the scheduled job for one date."""
+    replaced = DIMENSIONS if options.replace_dimensions == [] else options.replace_dimensions or ()
     run_gated_etl(
         spark,
         *_sources(options),
         options.output,
         options.execution_date,
         run_id=options.run_id,
-        append_dimensions=not options.replace_dimensions,
+        append_dimensions=set(DIMENSIONS) - set(replaced),
+        checks=_read_checks(options.checks) if options.checks else (),
         retry=RetryPolicy(options.retries, timedelta(minutes=options.retry_minutes)),
         **_load_options(options),
     )
@@ -109,14 +112,14 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 def _incremental(spark: SparkSession, options: Namespace) -> None:
     """Load the log files that have arrived since the last time."""
     database = incremental_database(spark, options.output, options.database)
-    stream = start_incremental_songplays(database, *_sources(options), _stream_run(options))
-    stream.awaitTermination()
+    log, songs = JsonSource(options.log, options.log_json_paths), _song_source(options)
+    start_incremental_songplays(database, log, songs, _stream_run(options)).awaitTermination()
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Bring a stream's table up to date with the log files that have arrived."""
     log, run = JsonSource(options.log, options.log_json_paths), _stream_run(options)
-    start_log_stream(spark, options.name, log, options.output, run).awaitTermination()
+    start_log_stream(spark, options.name, log, options.output, run).wait()
 
 
 def _lake(spark: SparkSession, options: Namespace) -> None:
@@ -141,13 +144,31 @@ def _check(spark: SparkSession, options: Namespace) -> None:
     enforce_suite(check_suites(spark, options.data_dir), options.suite)
 
 
+def _check_tables(spark: SparkSession, options: Namespace) -> None:
+    """Enforce SQL checks on the stored staging and star tables."""
+    enforce(_read_checks(options.checks), _database(spark, options).create().sql)
+
+
+def _read_checks(file: Path) -> list[Check]:
+    return [Check(name, **section) for name, section in tomllib.loads(file.read_text()).items()]
+
+
 def _database(spark: SparkSession, options: Namespace) -> Database:
     return Database(spark, options.output, _VARIANTS[options.variant], options.database)
 
 
-def _sources(options: Namespace) -> tuple[JsonSource, JsonSource]:
-    songs = JsonSource(options.songs, one_per_file=not options.song_lines)
-    return JsonSource(options.log, options.log_json_paths), songs
+def _sources(options: Namespace) -> tuple[FileSource, FileSource]:
+    if options.log_delimiter:
+        log = DelimitedSource(options.log, options.log_delimiter, options.log_header_lines)
+    else:
+        log = JsonSource(options.log, options.log_json_paths)
+    return log, _song_source(options)
+
+
+def _song_source(options: Namespace) -> FileSource:
+    if options.song_delimiter:
+        return DelimitedSource(options.songs, options.song_delimiter, options.song_header_lines)
+    return JsonSource(options.songs, one_per_file=not options.song_lines)
 
 
 def _load_options(options: Namespace) -> dict[str, object]:
@@ -165,9 +186,17 @@ def _shared_options() -> dict[str, ArgumentParser]:
     groups["database"].add_argument("--database", help="the tables' database name in SQL")
     groups["variant"].add_argument("--variant", choices=_VARIANTS, default="warehouse")
     groups["log"].add_argument("--log", required=True, help="key prefix of the log files")
-    groups["log"].add_argument("--log-json-paths", required=True, help="the log's mapping file")
+    groups["mapping"].add_argument("--log-json-paths", required=True, help="the log's mapping file")
+    log_layout = groups["layout"].add_mutually_exclusive_group(required=True)
+    log_layout.add_argument("--log-json-paths", help="the mapping file of a JSON log")
+    log_layout.add_argument("--log-json-keys", action="store_true", help="JSON by lower-case key")
+    log_layout.add_argument("--log-delimiter", help="the field separator of a delimited log")
+    groups["layout"].add_argument("--log-header-lines", type=int, default=1)
     groups["songs"].add_argument("--songs", required=True, help="key prefix of the song files")
-    groups["songs"].add_argument("--song-lines", action="store_true", help="a song on each line")
+    song_layout = groups["songs"].add_mutually_exclusive_group()
+    song_layout.add_argument("--song-lines", action="store_true", help="a JSON song on each line")
+    song_layout.add_argument("--song-delimiter", help="the field separator of delimited songs")
+    groups["songs"].add_argument("--song-header-lines", type=int, default=1)
     groups["strict"].add_argument("--strict", action="store_true", help="fail at a bad record")
     groups["stream"].add_argument("--checkpoint", required=True, help="where progress is saved")
     groups["stream"].add_argument("--hourly", action="store_true", help="run on, once an hour")
@@ -197,21 +226,24 @@ def _parser() -> ArgumentParser:
     load.add_argument("select")
     load.add_argument("--replace", action="store_true", help="instead of appending")
 
-    command("warehouse", _warehouse, *job, "strict")
+    command("warehouse", _warehouse, *job, "layout", "strict")
 
-    scheduled = command("gated", _gated, *job, "strict")
+    scheduled = command("gated", _gated, *job, "layout", "strict")
     scheduled.add_argument("--execution-date", required=True, type=datetime.fromisoformat)
     scheduled.add_argument("--run-id", help="a name of its own, to load the same date again")
-    scheduled.add_argument("--replace-dimensions", action="store_true")
+    scheduled.add_argument(
+        "--replace-dimensions", nargs="*", choices=DIMENSIONS, help="all, unless some are named"
+    )
+    scheduled.add_argument("--checks", type=Path, help="a TOML file of further checks of the gate")
     scheduled.add_argument("--retries", type=int, default=RetryPolicy.retries)
     scheduled.add_argument("--retry-minutes", type=float, default=RetryPolicy.delay.seconds / 60)
 
-    backfill = command("backfill", _backfill, *job, "strict")
+    backfill = command("backfill", _backfill, *job, "layout", "strict")
     backfill.add_argument("--start", required=True, type=date.fromisoformat)
     backfill.add_argument("--end", required=True, type=date.fromisoformat)
 
-    command("incremental", _incremental, *job, "stream")
-    stream = command("stream", _stream, "log", "output", "stream")
+    command("incremental", _incremental, *job, "mapping", "stream")
+    stream = command("stream", _stream, "log", "mapping", "output", "stream")
     stream.add_argument("name", choices=STREAM_NAMES)
 
     lake = command("lake", _lake)
@@ -219,6 +251,7 @@ def _parser() -> ArgumentParser:
     lake.add_argument("--config", required=True, type=Path, help="a TOML file of environments")
 
     command("check", _check, "data").add_argument("suite")
+    command("check-tables", _check_tables, *tables).add_argument("checks", type=Path)
 
     query = command("query", _query, "data")
     names = sorted(ready_made_queries())

@@ -7,7 +7,7 @@ come. Starting a stopped run again, in any process, repeats no finished append.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -26,6 +26,8 @@ from starloom.storage.database import Database
 
 logger = logging.getLogger(__name__)
 
+DIMENSIONS = ("users", "songs", "artists", "time")
+
 
 class GateFailed(CheckFailed):
     """The fact failed a check. Its new rows stay, and no dimension has been touched."""
@@ -42,7 +44,9 @@ class GatedRun:
         execution_date: The date that the run stands for.
         run_id: The name of the run's loads, by default its date. To append the same date again on
             purpose, give the run another name.
-        append_dimensions: Whether dimensions are appended to, or else replaced.
+        append_dimensions: Whether dimensions are appended to, or else replaced; or the names of
+            those that are appended to.
+        checks: Further checks of the gate, whose SQL may read all tables of the database.
         strict: Whether a bad row fails its load instead of going to the quarantine.
         retry: What to do when a load or the gate's query breaks down.
     """
@@ -52,9 +56,14 @@ class GatedRun:
     songs: Source
     execution_date: datetime
     run_id: str | None = None
-    append_dimensions: bool = True
+    append_dimensions: bool | Collection[str] = True
     strict: bool = False
     retry: RetryPolicy = RetryPolicy()
+    checks: Sequence[Check] = ()
+
+    def __post_init__(self) -> None:
+        if unknown := self._appended - set(DIMENSIONS):
+            raise ValueError(f"{sorted(unknown)} are not among {', '.join(DIMENSIONS)}")
 
     @property
     def name(self) -> str:
@@ -64,7 +73,8 @@ class GatedRun:
     def gate(self) -> list[Check]:
         """What the stored fact must satisfy before dimensions are loaded."""
         fact = self._stored("songplays")
-        return [has_rows(fact), no_nulls(fact, "start_time"), no_nulls(fact, "userid")]
+        built_in = [has_rows(fact), no_nulls(fact, "start_time"), no_nulls(fact, "userid")]
+        return [*built_in, *self.checks]
 
     def execute(self) -> list[CheckResult]:
         """Run all steps and return the gate's results. Raises `GateFailed` at a closed gate."""
@@ -90,7 +100,7 @@ class GatedRun:
     def check_fact(self) -> list[CheckResult]:
         """Run the gate over the whole stored fact."""
         try:
-            return self.retry.run("gate", lambda: enforce(self.gate()))
+            return self.retry.run("gate", lambda: enforce(self.gate(), self.database.sql))
         except CheckFailed as failure:
             raise GateFailed(failure.results) from None
 
@@ -120,6 +130,10 @@ class GatedRun:
             "step_no int, step string, status string, observed bigint",
         )
 
+    @property
+    def _appended(self) -> set[str]:
+        return set(DIMENSIONS if self.append_dimensions is True else self.append_dimensions or ())
+
     def _stored(self, name: str) -> DataFrame:
         return self.database[name].read()
 
@@ -130,7 +144,7 @@ class GatedRun:
             fact.append(facts, self.name, self.strict)
 
     def _load_dimension(self, name: str, rows: DataFrame) -> None:
-        table, append = self.database[name], self.append_dimensions
+        table, append = self.database[name], name in self._appended
         load = partial(load_dimension_checked, table, rows, append, self.name, self.strict)
         self.retry.run(name, load)
 

@@ -47,4 +47,4 @@ def load_dimension_checked(
 ) -> None:
     """`load_table`, then raise `CheckFailed` if the stored table has no rows."""
     load_table(table, rows, append, load, strict)
-    enforce([has_rows(table.read(), f"{table.spec.name}_has_rows")])
+    enforce([has_rows(table.read().limit(1), f"{table.spec.name}_has_rows")])

@@ -16,6 +16,7 @@ from starloom.jobs.retry import PROMPT_RETRIES
 from starloom.jobs.warehouse import run_warehouse_etl
 from starloom.operators.literals import literal_rows
 from starloom.plans import events, gated, lake, warehouse
+from starloom.quality.checks import CheckFailed
 from starloom.quality.outcomes import load_outcomes
 from starloom.schema import BIGINT, DATE, DECIMAL, Field, TableSpec, literal, varchar
 from starloom.session import run_together
@@ -130,6 +131,9 @@ def gated_etl_failed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.step_report(run.execute())
     except GateFailed as failure:
         return run.step_report(failure.results)
+    except CheckFailed:
+        # The gate was open and the dimensions were loaded, but one of them has no rows.
+        return run.step_report(run.check_fact())
 
 
 def load_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,14 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from starloom.cli import main
-from tests.samples import MAPPING, write_file, write_inputs
+from starloom.jobs.gated import gated_database
+from starloom.plans.events import LOG_KEYS
+from starloom.plans.gated import STAGING_SONGS
+from tests.samples import EVENTS, MAPPING, SONGS, write_file, write_inputs
 
 
 @pytest.fixture
@@ -44,6 +49,43 @@ def test_a_strict_gated_run_exits_with_one_and_can_be_resumed(spark, run, tmp_pa
     assert stored_facts(spark, tmp_path) == 6
 
 
+@pytest.mark.parametrize("job", [["warehouse"], ["gated", "--execution-date", "2019-01-12"]])
+def test_words_for_numbers_fail_a_strict_run_and_are_otherwise_set_aside(spark, run, tmp_path, job):
+    # A made-up record of the wrong types.
+    write_file(tmp_path / "log_data/bad.json", {"ts": "yesterday", "length": {"a": 1}})
+    staging = tmp_path / "output/staging_events"
+    assert run(*job, "--strict") == 1
+    assert not list(staging.rglob("*.parquet"))
+    assert run(*job) == 0
+    assert spark.read.parquet(f"{staging}/rows=rejected").count() == 1
+
+
+def test_a_users_check_closes_the_gate_of_a_run_on_delimited_files(spark, tmp_path):
+    def lines(records, keys, delimiter):
+        cells = ([record.get(key) for key in keys] for record in records)
+        return (delimiter.join("" if x is None else str(x) for x in row) for row in cells)
+
+    def stored(name):
+        return gated_database(spark, f"{tmp_path}/output")[name].read().count()
+
+    write_file(tmp_path / "log.csv", "header", *lines(EVENTS, LOG_KEYS, ","))
+    write_file(tmp_path / "songs.txt", *lines(SONGS, STAGING_SONGS.columns, "|"))
+    unmatched = 'sql = "SELECT count(*) FROM songplays WHERE songid IS NULL"'
+    write_file(tmp_path / "checks.toml", "[matched]", unmatched, 'comparison = "eq"', "value = 0")
+    job = ["gated", *output(tmp_path), "--execution-date", "2019-01-12"]
+    job += ["--log", f"{tmp_path}/log", "--log-delimiter", ","]
+    job += ["--songs", f"{tmp_path}/songs", "--song-delimiter", "|", "--song-header-lines", "0"]
+
+    assert main([*job, "--checks", f"{tmp_path}/checks.toml"]) == 1
+    assert (stored("songplays"), stored("users")) == (6, 0)
+    assert main([*job, "--checks", str(Path(MAPPING).with_name("checks.example.toml"))]) == 0
+    users, songs = stored("users"), stored("songs")
+    assert main([*job, "--run-id", "again", "--replace-dimensions", "songs"]) == 0
+    assert users and (stored("users"), stored("songs")) == (2 * users, songs)
+    tables = [*output(tmp_path), "--variant", "gated"]
+    assert main(["check-tables", *tables, f"{tmp_path}/checks.toml"]) == 1
+
+
 def test_backfill(spark, run, tmp_path):
     span = ["--start", "2018-12-01", "--end", "2018-12-31"]
     assert run("backfill", *span, log="log_data/{execution_date:%Y/%m}") == 0

@@ -18,13 +18,15 @@ from starloom.jobs.gated import (
 )
 from starloom.jobs.lake import LakeEnvironment, open_lake, run_lake_etl, run_log_job, run_song_job
 from starloom.jobs.loads import load_from_sql
+from starloom.jobs.queries import gated_etl_failed_gate
 from starloom.jobs.warehouse import run_warehouse_etl
 from starloom.plans import gated
 from starloom.quality.checks import CheckFailed
 from starloom.reports import star
 from starloom.sources.staging import JsonSource
+from tests.awkward import write_folder
 from tests.compare import assert_same_rows
-from tests.samples import EVENTS, MAPPING, SONGS, VISITOR_PLAY, write_file, write_inputs
+from tests.samples import EVENTS, MAPPING, SONGS, VISITOR_PLAY, play, write_file, write_inputs
 
 STAR = ("songplays", "users", "songs", "artists", "time")
 NOVEMBER, DECEMBER = datetime(2018, 11, 12), datetime(2018, 12, 31)
@@ -143,6 +145,11 @@ def test_a_closed_gate_keeps_the_facts_and_spares_the_dimensions(spark, root, lo
     assert statuses == ["ok", "ok", "ok", "failed", "skipped"]
 
 
+def test_the_step_report_has_five_rows_even_without_a_catalog(spark, tmp_path):
+    data_dir = write_folder(tmp_path, {"activity_log": [play()], "song_catalog": []})
+    assert [step.status for step in gated_etl_failed_gate(spark, data_dir).collect()] == ["ok"] * 5
+
+
 def test_an_empty_dimension_fails_the_gated_job(spark, root, log, output):
     only_nameless = JsonSource(f"{root}/song_data/A/B/C/T4", one_per_file=True)
     with pytest.raises(CheckFailed, match="songs_has_rows"):
