@@ -36,6 +36,9 @@ _FOLDS = 5
 # Evidence compares two readings of a term: its texts are toxic this often, or as often as any.
 _TOXIC_TERM_RATE = 0.95
 _EXAMPLES_PER_TASK = 20_000
+# Densities are zero in most texts, so it takes many quantiles to resolve the others.
+_BINS = 256
+_LEAST_IN_LEAF = 3
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,12 @@ def train_toxicity(
         tasks = total // _EXAMPLES_PER_TASK + 1
         dealt = rows.repartitionById(tasks, F.pmod(F.hash("fingerprint"), F.lit(tasks)))
         booster = GBTClassifier(
-            labelCol="toxic", maxIter=training.trees, maxDepth=training.depth, seed=training.seed
+            labelCol="toxic",
+            maxIter=training.trees,
+            maxDepth=training.depth,
+            maxBins=_BINS,
+            minInstancesPerNode=_LEAST_IN_LEAF,
+            seed=training.seed,
         )
         trees = booster.fit(dealt.where("fold > 0").sortWithinPartitions("fingerprint"))
         return ToxicityModel(base_rate, lexicon, trees, _calibrate(rows.where("fold = 0"), trees))

@@ -26,7 +26,7 @@ LOOKALIKES = dict(zip("01!34@5$7", "oiieaasst"))
 # Log-likelihood ratios from which a learned term counts as weak, good and strong evidence.
 EVIDENCE_TIERS = (4.0, 8.0, 16.0)
 
-_STEM_LENGTH = 4
+_STEM_LENGTHS = (4, 5, 6)
 _NEAR_WORDS = 5
 _DISGUISE = rf"\pL[{re.escape(''.join(LOOKALIKES))}*_.]+\pL"
 
@@ -52,10 +52,10 @@ class Lexicon:
 def distinct_terms(batch: pa.RecordBatch) -> Columns:
     """The `terms` of each text that a lexicon could hold: plain words and their stems."""
     words = Words.of(batch["text"])
-    plain = _plain(words.vocabulary)
-    encoded = pa.concat_arrays([plain, _stems(plain)]).dictionary_encode()
-    terms = encoded.indices.to_numpy().reshape(2, -1).T[words.ids].ravel()
-    owner = np.repeat(words.owner, 2)
+    forms = _forms(_plain(words.vocabulary))
+    encoded = pa.concat_arrays(list(forms.values())).dictionary_encode()
+    terms = encoded.indices.fill_null(-1).to_numpy().reshape(len(forms), -1).T[words.ids].ravel()
+    owner, terms = np.repeat(words.owner, len(forms))[terms >= 0], terms[terms >= 0]
     first = ~repeated_pairs(owner, terms)
     sizes = np.bincount(owner[first], minlength=len(batch))
     return {"terms": as_lists(encoded.dictionary.take(terms[first]), sizes)}
@@ -73,22 +73,18 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> dict
         return words.total(per_word) / np.maximum(words.counts, 1)
 
     insults = spread(pc.is_in(plain, pa.array(INSULTS, plain.type)))
-    features = {"log_words": np.log1p(words.counts), "insult_density": rate(insults)}
+    features = {"insult_density": rate(insults)}
     strongest = insults * EVIDENCE_TIERS[-1]
-    for name, terms in (("word", plain), ("stem", _stems(plain))):
+    for name, terms in _forms(plain).items():
         weights = lexicon.weigh(terms, words, folds)
-        features |= {f"{name}_density_{tier:g}": rate(weights >= tier) for tier in EVIDENCE_TIERS}
+        # Each density takes in the more exact forms, so that one split serves all languages.
         strongest = np.maximum(strongest, weights)
-    peak = np.zeros(len(texts))
-    np.maximum.at(peak, words.owner, strongest)
+        features |= {f"{name}_density_{tier:g}": rate(strongest >= tier) for tier in EVIDENCE_TIERS}
 
     hits = strongest >= EVIDENCE_TIERS[1]
     addressed = spread(pc.is_in(plain, pa.array(SECOND_PERSON, plain.type)))
     disguised = spread(pc.match_substring_regex(raw, _DISGUISE))
     return features | {
-        "hit_density": rate(hits),
-        # Among n words, chance alone gives one with a likelihood ratio of about n.
-        "peak_evidence": np.maximum(peak - features["log_words"], 0),
         "second_person_density": rate(addressed),
         "addressed_hit_density": rate(hits & _near(words, addressed)),
         "capitals_rate": rate(spread(pc.utf8_is_upper(raw)) & (spread(pc.utf8_length(raw)) > 1)),
@@ -111,8 +107,13 @@ def _plain(words: pa.Array) -> pa.Array:
     return pc.replace_with_mask(lowered, mixed, cleaned)
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_replace_slice(words, _STEM_LENGTH, np.iinfo(np.int32).max, "*")
+def _forms(words: pa.Array) -> dict[str, pa.Array]:
+    """The words, and then ever shorter stems. A word has no stem that is longer than itself."""
+    forms, lengths = {"word": words}, pc.utf8_length(words)
+    for length in sorted(_STEM_LENGTHS, reverse=True):
+        stems = pc.utf8_replace_slice(words, length, np.iinfo(np.int32).max, "*")
+        forms[f"stem{length}"] = pc.if_else(pc.greater_equal(lengths, length), stems, None)
+    return forms
 
 
 def _near(words: Words, marked: np.ndarray) -> np.ndarray:

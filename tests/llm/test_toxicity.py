@@ -21,8 +21,8 @@ def test_features_see_through_disguises_and_stay_within_a_text():
     assert features["obfuscated_hit_density"].tolist() == [0.25, 0, 0, 0, 0]
     assert features["capitals_rate"].tolist() == [0.25, 0, 0, 0, 0]
     assert features["exclamation_rate"].tolist() == [0.75, 0, 0, 0, 0]
-    assert features["stem_density_8"].tolist() == [0, 0, 0, 0, 0.5]
-    assert not dense_features(pa.array(texts), lexicon, np.zeros(5, int))["stem_density_8"].any()
+    assert features["stem4_density_8"].tolist() == [0, 0, 0, 0, 0.5]
+    assert not dense_features(pa.array(texts), lexicon, np.zeros(5, int))["stem4_density_8"].any()
 
 
 def test_unlisted_insults_are_learned_from_a_bounded_sample(spark):
