@@ -43,8 +43,7 @@ def artist_communities(log: DataFrame) -> DataFrame:
     scenes = artists.groupBy("community").agg(
         F.expr("min(struct(-degree, artist)).artist AS scene"), F.expr("count(*) AS scene_size")
     )
-    # The search allows only a fixed number of communities.
-    named = artists.join(F.broadcast(scenes), "community")
+    named = salted_join(artists, scenes, ["community"])
     return named.selectExpr("artist", "degree AS listeners", "scene", "scene_size")
 
 

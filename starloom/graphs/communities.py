@@ -1,21 +1,21 @@
 """Communities in a two-sided graph, such as listeners and artists (Barber, Phys. Rev. E 76, 2007).
 
-The two sides take turns. Each node joins the community in which it has the most links beyond what
-chance would give it, which raises the graph's modularity and keeps the largest community from
-swallowing the rest. A pass is linear in the edges; no two nodes of one side are ever paired.
+Every item starts as a community of its own. In a pass the two sides take turns, and each node
+joins the community in which it has the most links beyond what chance would give it. Moving single
+nodes cannot unite two halves of one community, so communities are merged between passes. Both
+steps raise the modularity, and both are linear in the edges: no two nodes of one side are ever
+paired, and nothing is collected or broadcast.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.graphs.components import component_roots
+from starloom.operators.joins import lookup, salted_join
 from starloom.storage.scratch import Scratch
 
 
@@ -29,18 +29,12 @@ class Communities:
 
 
 def two_sided_communities(
-    edges: DataFrame,
-    member: str,
-    item: str,
-    scratch: Scratch,
-    most_communities: int = 256,
-    least_gain: float = 0.005,
+    edges: DataFrame, member: str, item: str, scratch: Scratch
 ) -> Communities:
     """Group the values of the columns `member` and `item`, given their distinct non-null pairs.
 
-    Items start in `most_communities` groups by hash, and those that the data does not support die
-    out. When a pass adds less than `least_gain` to the modularity, communities that are better off
-    together are merged and one last pass follows. The same edges always give the same result.
+    There may be any number of communities, each with a number that is not negative. The search
+    ends when no merger raises the modularity. The same edges always give the same result.
     """
     links = edges.select(member, item)
     for side in (member, item):
@@ -52,63 +46,68 @@ def two_sided_communities(
     def one_pass(items: DataFrame) -> Communities:
         members = scratch.materialize(_best_communities(links, member, items, item, total))
         items = scratch.materialize(_best_communities(links, item, members, member, total))
-        modularity = (items.selectExpr("sum(excess)").first()[0] or 0) / total
-        return Communities(members.drop("excess"), items.drop("excess"), modularity)
-
-    start = F.expr(f"int(pmod(xxhash64({item}), {most_communities})) AS community")
-    found = one_pass(edges.groupBy(item).agg(F.expr("count(*) AS degree"), start))
-    for passes in itertools.count(2):
-        before, found = found, one_pass(found.items)
-        # The larger the graph, the more evenly it starts, and the longer early gains stay low.
-        if passes >= int(math.log10(total)) and found.modularity - before.modularity < least_gain:
-            break
-    mergers = _mergers(_link_shares(links, found, member, item, total))
-    return one_pass(found.items.replace(mergers, subset="community")) if mergers else found
+        (excess,) = items.selectExpr("sum(excess)").first()
+        return Communities(members, items, (excess or 0) / total)
+
+    def after_mergers(found: Communities) -> Communities | None:
+        """Grant all wishes at once or, if that overshoots, the mutual ones, which cannot."""
+        with Scratch(edges.sparkSession) as step:
+            wishes = step.materialize(_best_partners(links, found, member, item, total))
+            if wishes.isEmpty():
+                return None
+            for granted in (wishes, wishes.intersect(wishes.select("partner", "community"))):
+                homes = component_roots(granted, step).toDF("community", "home")
+                moved = salted_join(found.items, homes, ["community"], "left")
+                merged = one_pass(moved.withColumn("community", F.coalesce("home", "community")))
+                if merged.modularity > found.modularity:
+                    return merged
+                scratch.release(merged.members, merged.items)
+        return None
+
+    own = F.expr(f"shiftrightunsigned(xxhash64({item}), 1) AS community")
+    found = one_pass(edges.groupBy(item).agg(F.expr("count(*) AS degree"), own))
+    while better := after_mergers(found):
+        scratch.release(found.members, found.items)
+        found = better
+    scratch.release(links)
+    return found
+
+
+def _shares(nodes: DataFrame, total: int) -> DataFrame:
+    """The share of all links that end at one side's nodes in each community."""
+    return nodes.groupBy("community").agg(F.expr(f"sum(degree) / {total} AS share"))
 
 
 def _best_communities(
     links: DataFrame, side: str, neighbours: DataFrame, other_side: str, total: int
 ) -> DataFrame:
-    shares = neighbours.groupBy("community").agg(F.expr(f"sum(degree) / {total} AS share"))
+    shares = _shares(neighbours, total)
+    offers = lookup(neighbours.select(other_side, "community"), shares, ["community"])
     votes = (
-        lookup(links, neighbours.select(other_side, "community"), [other_side])
-        .groupBy(side, F.expr(f"{side}_degree AS degree"), "community")
+        lookup(links, offers, [other_side])
+        .groupBy(side, F.expr(f"{side}_degree AS degree"), "community", "share")
         .count()
     )
-    # There is one share per community, and a tie goes to the community with the lower number.
-    return (
-        votes.join(F.broadcast(shares), "community")
-        .groupBy(side, "degree")
-        .agg(
-            F.expr("max_by(community, count - degree * share - community * 1e-9) AS community"),
-            F.expr("max(count - degree * share) AS excess"),
-        )
-    )
+    best = F.expr("max(struct(count - degree * share AS excess, community)) AS best")
+    return votes.groupBy(side, "degree").agg(best).select(side, "degree", "best.*")
 
 
-def _link_shares(
+def _best_partners(
     links: DataFrame, found: Communities, member: str, item: str, total: int
-) -> np.ndarray:
-    """The share of all links that run from each community's members to each community's items."""
-    placed = lookup(links, found.members.selectExpr(member, "community AS source"), [member])
-    placed = lookup(placed, found.items.selectExpr(item, "community AS target"), [item])
-    # At most one row for each pair of communities, however large the graph is.
-    cells = placed.groupBy("source", "target").count().collect()
-    size = 1 + max((max(source, target) for source, target, _ in cells), default=0)
-    shares = np.zeros((size, size))
-    for source, target, count in cells:
-        shares[source, target] = count / total
-    return shares
-
-
-def _mergers(shares: np.ndarray) -> dict[int, int]:
-    """Which communities join which. Moving single nodes cannot unite two halves of one."""
-    excess = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
-    gains, homes = excess + excess.T, np.arange(len(shares))
-    while np.triu(gains, 1).max() > 1e-12:
-        kept, gone = np.unravel_index(np.triu(gains, 1).argmax(), gains.shape)
-        gains[kept, :] += gains[gone, :]
-        gains[:, kept] += gains[:, gone]
-        gains[gone, :] = gains[:, gone] = 0
-        homes[homes == gone] = kept
-    return {community: int(home) for community, home in enumerate(homes) if home != community}
+) -> DataFrame:
+    """For each community that would gain from a merger, the `partner` that it gains most from."""
+    placed = lookup(links, found.members.selectExpr(member, "community AS a"), [member])
+    placed = lookup(placed, found.items.selectExpr(item, "community AS b"), [item])
+    between = placed.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (community, partner)")
+    between = between.groupBy("community", "partner").count()
+
+    sides = (_shares(nodes, total) for nodes in (found.members, found.items))
+    sizes = next(sides).toDF("id", "members").join(next(sides).toDF("id", "items"), "id", "full")
+    for role in ("community", "partner"):
+        named = sizes.fillna(0).toDF(role, f"{role}_members", f"{role}_items")
+        between = lookup(between, named, [role])
+    chance = "community_members * partner_items + partner_members * community_items"
+    gains = between.withColumn("gain", F.expr(f"count / {total} - ({chance})")).where("gain > 0")
+    # A large partner gains much by chance alone, so gains are measured against their noise.
+    best = "max(struct(gain / sqrt(partner_members + partner_items), partner)).partner AS partner"
+    return gains.groupBy("community").agg(F.expr(best))

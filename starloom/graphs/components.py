@@ -18,7 +18,8 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = scratch.materialize(ordered.where("node <> root").distinct())
     while not _is_forest_of_stars(links):
-        links = scratch.materialize(_small_star(_large_star(links)))
+        before, links = links, scratch.materialize(_small_star(_large_star(links)))
+        scratch.release(before)
     return links
 
 

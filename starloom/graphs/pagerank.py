@@ -46,7 +46,7 @@ def pagerank(
     moves = scratch.materialize(_moves(numbered, edges, size, damping))
 
     hub = literal_rows(nodes.sparkSession, [(_HUB, (1 - damping) / (1 - _HUB_REST))], _SCORE_DDL)
-    scores = numbered.select("id", F.lit(1 / size).alias("score")).union(hub)
+    scores = even = numbered.select("id", F.lit(1 / size).alias("score")).union(hub)
     while True:
         stepped = scores
         for _ in range(_STEPS_PER_PASS):
@@ -54,6 +54,8 @@ def pagerank(
         previous, scores = scores, scratch.materialize(stepped)
         compared = scores.join(previous.toDF("id", "before"), "id").where(f"id <> {_HUB}")
         change, total = compared.selectExpr("sum(abs(score - before))", "sum(score)").first()
+        if previous is not even:
+            scratch.release(previous)
         if change < tolerance * total:
             ranked = numbered.join(scores, "id").drop("id")
             return ranked.withColumn("score", F.col("score") / total)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.analytics.artists import audiences
 from starloom.functions.times import start_of_day_ms
 from starloom.graphs.communities import Communities, two_sided_communities
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, salted_join
 from starloom.operators.numbering import number_rows
 from starloom.operators.ranking import top_per_group
 from starloom.storage.scratch import Scratch
@@ -38,14 +38,14 @@ def recommend_artists(log: DataFrame, before: date, places: int = 10) -> DataFra
     ordered = _charts(heard, scenes).orderBy("chart", F.desc("support"), "artist")
     charts = number_rows(ordered, "position", scratch)
 
-    unheard = _candidates(scenes.members, charts, places).join(heard, heard.columns, "left_anti")
-    supported = unheard.groupBy("user_id", "artist", "community").agg(
+    sizes = scenes.members.groupBy("community").agg(F.expr("count(*) AS scene_size"))
+    listeners = salted_join(scenes.members, sizes, ["community"])
+    unheard = _candidates(listeners, charts, places).join(heard, heard.columns, "left_anti")
+    supported = unheard.groupBy("user_id", "artist", "scene_size").agg(
         F.expr("max(support) AS support")
     )
     best = top_per_group(supported, ["user_id"], [F.desc("support"), "artist"], places)
-    # There is one row per scene, and the number of scenes is fixed.
-    sized = best.join(F.broadcast(scenes.members.groupBy("community").count()), "community")
-    return sized.selectExpr("user_id", "place", "artist", "support / (count + 1) AS score")
+    return best.selectExpr("user_id", "place", "artist", "support / (scene_size + 1) AS score")
 
 
 def _charts(heard: DataFrame, scenes: Communities) -> DataFrame:
@@ -63,21 +63,21 @@ def _charts(heard: DataFrame, scenes: Communities) -> DataFrame:
 
 def _candidates(listeners: DataFrame, charts: DataFrame, places: int) -> DataFrame:
     """Someone who has heard n artists finds their best new ones in a chart's first n + places."""
-    # One row per chart, and so a fixed number of rows to broadcast.
     extents = charts.groupBy("chart").agg(
         F.expr("min(position) AS head"), F.expr("max(position) AS tail")
     )
-    wanting = listeners.selectExpr("user_id", "community", f"degree + {places} AS depth")
+    wanting = listeners.selectExpr(
+        "user_id", "scene_size", "community AS chart", f"degree + {places} AS depth"
+    )
     too_short = "head + depth - 1 > tail"
     consulted = f"explode(IF({too_short}, array(chart, {_OVERALL}), array(chart))) AS chart"
     last = "least(head + depth - 1, tail)"
     pages = f"explode(sequence(head DIV {_ENTRIES_PER_PAGE}, {last} DIV {_ENTRIES_PER_PAGE}))"
-    readings = (
-        wanting.withColumn("chart", F.col("community"))
-        .join(F.broadcast(extents), "chart")
-        .selectExpr(*wanting.columns, consulted)
-        .join(F.broadcast(extents), "chart")
-        .selectExpr("user_id", "community", "chart", f"{pages} AS page")
+    consulting = salted_join(wanting, extents, ["chart"]).selectExpr(
+        "user_id", "scene_size", "depth", consulted
+    )
+    readings = salted_join(consulting, extents, ["chart"]).selectExpr(
+        "user_id", "scene_size", "chart", f"{pages} AS page"
     )
     paged = charts.withColumn("page", F.expr(f"position DIV {_ENTRIES_PER_PAGE}"))
-    return lookup(readings, paged, ["chart", "page"])
+    return salted_join(readings, paged, ["chart", "page"])

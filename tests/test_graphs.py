@@ -66,6 +66,19 @@ def test_planted_scenes_are_found_despite_noise_and_a_shared_account(spark):
     assert all(row.scene[0] == row.artist[0] and row.scene_size == 25 for row in found)
 
 
+def test_any_number_of_unconnected_scenes_stay_apart(spark):
+    dice = random.Random(6)
+    plays = [
+        play(userid=str(100 * scene + listener), artist=f"{scene}/{artist}")
+        for scene in range(600)
+        for listener in range(8)
+        for artist in dice.sample(range(6), 4)
+    ]
+    found = artists.artist_communities(log_of(spark, plays)).collect()
+    assert len({row.scene for row in found}) == 600
+    assert all(row.scene.split("/")[0] == row.artist.split("/")[0] for row in found)
+
+
 @pytest.mark.parametrize("query", [queries.artist_flow_rank, queries.artist_communities])
 def test_no_plays_give_no_artists(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
