@@ -11,7 +11,6 @@ from starloom.functions.times import HOUR_MS, epoch_ms_to_timestamp, start_of_da
 from starloom.plans.events import plays
 
 _WEEK_HOURS = 7 * 24
-_HISTORY_WEEKS = 12
 _HALF_LIFE_WEEKS = 3
 # How much an hour's own past counts, against its day's total spread by the usual daily curve.
 _OWN_WEIGHT = 0.25
@@ -20,21 +19,21 @@ _OWN_WEIGHT = 0.25
 def forecast_hourly_plays(log: DataFrame, cut: date, hours: int = 2 * _WEEK_HOURS) -> DataFrame:
     """For each of the `hours` from `cut` on: hour_start, the actual plays and their forecast.
 
-    The forecast draws on plays before the cut only. It is the average of the same hour in earlier
-    weeks, with recent weeks counting more, smoothed towards the usual curve of a day.
+    The forecast draws on all plays before the cut, and no others. It is the average of the same
+    hour in earlier weeks, with recent weeks counting more, smoothed towards a day's usual curve.
     """
     spark, start = log.sparkSession, start_of_day_ms(cut) // HOUR_MS
     timed = plays(log).where("ts IS NOT NULL")
     hourly = timed.groupBy(F.expr(f"ts DIV {HOUR_MS} AS hour")).agg(F.expr("count(*) AS plays"))
-    calendar = spark.range(start - _HISTORY_WEEKS * _WEEK_HOURS, start + hours, numPartitions=1)
+    # Silent hours count as zero, but not those before the log begins.
+    (first,) = hourly.selectExpr(f"least(min(hour), {start})").first()
+    calendar = spark.range(first, start + hours)
     series = (
         calendar.selectExpr("id AS hour", f"pmod(id, {_WEEK_HOURS}) AS slot")
         .join(hourly, "hour", "left")
         .fillna(0, ["plays"])
     )
-    # Silent hours count as zero, but not those before the log begins.
-    begun = F.col("hour") >= hourly.selectExpr("min(hour)").scalar()
-    rates = _weekly_rates(series.where(f"hour < {start}").where(begun), start)
+    rates = _weekly_rates(series.where(f"hour < {start}"), start)
     return (
         series.where(f"hour >= {start}")
         .join(rates, "slot", "left")

@@ -141,6 +141,13 @@ def test_the_forecast_beats_a_constant_and_ignores_later_plays(spark, large_dir)
     assert [row.forecast for row in blind] == pytest.approx([row.forecast for row in rows])
 
 
+def test_plays_of_any_age_count_in_the_forecast(spark):
+    cut = date(2019, 6, 1)
+    log = log_of(spark, [play(ts=start_of_day_ms(cut) - 13 * 7 * DAY_MS)])
+    first_hour = forecast.forecast_hourly_plays(log, cut, hours=1).first()
+    assert first_hour.forecast > 0
+
+
 def test_no_plays_give_no_listeners_and_a_forecast_of_zero(spark, empty_dir):
     assert queries.recommend_artists(spark, empty_dir).collect() == []
     assert queries.predict_lapsed_listeners(spark, empty_dir).collect() == []
