@@ -42,23 +42,18 @@ def overlapping_sets(
     entries = lookup(edges, sets, ["name"]).selectExpr(
         "member",
         "id",
+        "held_back",
         "array_contains(held_back, member) AS is_held_back",
         f"spread DIV {_SETS_PER_TILE} + 1 AS tiles",
     )
-    others = sets.toDF(*(f"other_{column}" for column in sets.columns))
-    pairs = lookup(_count_open_members(entries), sets, ["id"])
-    pairs = lookup(pairs, others, ["other_id"])
-    # Written out, because array_intersect would build a hash set for every candidate pair.
-    both_hold = (f"int(array_contains(held_back, other_held_back[{at}]))" for at in range(held))
-    shared = F.expr(" + ".join(["count", *both_hold]))
-    return (
-        pairs.withColumn("shared", shared)
-        .where(f"shared >= {min_shared}")
-        .selectExpr(
-            "stack(2, name, other_name, other_name, name) AS (name, other_name)",
-            "shared",
-            "shared / (size + other_size - shared) AS similarity",
-        )
+    pairs = _count_shared(entries, held).where(f"shared >= {min_shared}")
+    for side in ("", "other_"):
+        named = sets.selectExpr(*(f"{name} AS {side}{name}" for name in ("id", "name", "size")))
+        pairs = lookup(pairs, named, [f"{side}id"])
+    return pairs.selectExpr(
+        "stack(2, name, other_name, other_name, name) AS (name, other_name)",
+        "shared",
+        "shared / (size + other_size - shared) AS similarity",
     )
 
 
@@ -70,21 +65,31 @@ def _describe_sets(edges: DataFrame, held: int) -> DataFrame:
     return sizes.join(held_back, "name").withColumn("id", unique_row_id())
 
 
-def _count_open_members(entries: DataFrame) -> DataFrame:
-    """Per pair of set ids, the shared members that at least one of the two does not hold back."""
+def _count_shared(entries: DataFrame, held: int) -> DataFrame:
+    """The members `shared` by each two set ids that meet through a member not held back by both."""
     # The join's output dwarfs its input, so its parallelism must not follow the input's size.
     tasks = shuffle_partitions(entries.sparkSession)
     probes = entries.where("NOT is_held_back").selectExpr(
-        "member", "id", "explode(sequence(0L, tiles - 1)) AS tile"
+        "member", "id", "held_back", "explode(sequence(0L, tiles - 1)) AS tile"
     )
     partners = entries.selectExpr(
-        "member", "id AS other_id", "is_held_back", "pmod(xxhash64(id), tiles) AS tile"
+        "member",
+        "id AS other_id",
+        "held_back AS other_held_back",
+        "is_held_back",
+        "pmod(xxhash64(id), tiles) AS tile",
     )
+    # Written out, because array_intersect would build a hash set for every candidate pair.
+    both_hold = (f"int(array_contains(held_back, other_held_back[{at}]))" for at in range(held))
     return (
         probes.repartition(tasks, "member", "tile")
         .join(partners.repartition(tasks, "member", "tile"), ["member", "tile"])
         .where("is_held_back OR id < other_id")
-        .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
+        .selectExpr(
+            "least(id, other_id) AS id",
+            "greatest(id, other_id) AS other_id",
+            f"{' + '.join(both_hold)} AS both_hold",
+        )
         .groupBy("id", "other_id")
-        .count()
+        .agg(F.expr("count(*) + max(both_hold) AS shared"))
     )

@@ -52,6 +52,15 @@ def test_salting_does_not_change_what_a_join_returns(spark, monkeypatch, how, sk
         assert_same_rows(joined, left.join(right, ["k", "t"], how))
 
 
+def test_a_hot_key_that_one_task_reads_is_still_spread(spark):
+    rows = spark.range(0, 90_000, numPartitions=3).selectExpr("IF(id < 30000, -1, id) AS k", "id")
+    table = spark.range(-1, 90_000).toDF("k")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with scoped_settings(spark, plain):
+        tasks = salted_join(rows, table, ["k"]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < 24_000
+
+
 def test_rows_not_in_takes_nulls_as_equal(spark):
     rows = literal_rows(spark, [(None, 1), ("", 2), ("a", 3)], "k string, v int")
     assert_same_rows(rows_not_in(rows, rows.where("v <> 2").select("k")), [("", 2)])
