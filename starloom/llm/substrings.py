@@ -7,6 +7,7 @@ first within those buckets are compared across the boundaries in a second, small
 `starloom.llm.suffixes` explains why a fraction of the suffixes gives the exact answer.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -39,9 +40,11 @@ from starloom.storage.scratch import Scratch
 MOST_BUCKETS = 1 << 21
 _SAMPLES_PER_BUCKET = 32
 _BUCKETS_PER_TASK = 8
-_PARCEL_TEXT_BYTES = 8 << 20
+_PARCEL_INPUT_BYTES = 8 << 20
+_MOST_DIRECT_BUCKETS = 1 << 14
 _LAST_ID = (1 << 63) - 1
 
+_PARCELS = "bucket int, places binary, rows binary"
 _FINDINGS = "doc long, variant long, start int, end int, context binary, undecided array<int>"
 _RESULT = "n_bytes long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 
@@ -88,14 +91,7 @@ def _repeated_spans(texts: DataFrame, layout: Layout, total_bytes: int, buckets:
     with Scratch(spark) as scratch:
         chosen = _sample_splitters(texts, layout, total_bytes, buckets, scratch)
         splitters = spark.sparkContext.broadcast(chosen)
-        parcels = map_slices(
-            texts,
-            partial(_parcels, layout, splitters),
-            "bucket int, places binary, rows binary",
-            _PARCEL_TEXT_BYTES,
-        )
-        tasks = max(shuffle_partitions(spark), buckets // _BUCKETS_PER_TASK)
-        dealt = parcels.repartitionById(tasks, "bucket")
+        dealt = _deal_out(texts, layout, splitters, buckets)
         findings = map_groups(dealt, ["bucket"], partial(_search, layout, splitters), _FINDINGS)
         findings = settle(findings, scratch)
 
@@ -106,6 +102,24 @@ def _repeated_spans(texts: DataFrame, layout: Layout, total_bytes: int, buckets:
         return settle(by_document, Scratch(spark))
 
 
+def _deal_out(texts: DataFrame, layout: Layout, splitters: Broadcast, buckets: int) -> DataFrame:
+    """Bring the suffixes to their buckets, in compressed parcels.
+
+    With very many buckets, a parcel would hold too few suffixes to compress. They then go to runs
+    of neighbouring buckets first, and are packed again there.
+    """
+    tasks = max(shuffle_partitions(texts.sparkSession), buckets // _BUCKETS_PER_TASK)
+    run = math.isqrt(buckets) if buckets > _MOST_DIRECT_BUCKETS else 1
+    pack = partial(_pack_texts, layout, splitters, run)
+    parcels = map_slices(texts, pack, _PARCELS, _PARCEL_INPUT_BYTES)
+    if run > 1:
+        share = F.pmod(F.hash("places"), F.lit(run))
+        nearer = parcels.repartition(tasks, "bucket", share).sortWithinPartitions("bucket")
+        repack = partial(_pack_again, layout, splitters)
+        parcels = map_slices(nearer, repack, _PARCELS, _PARCEL_INPUT_BYTES)
+    return parcels.repartitionById(tasks, "bucket")
+
+
 def _sample_splitters(
     texts: DataFrame, layout: Layout, total_bytes: int, buckets: int, scratch: Scratch
 ) -> np.ndarray:
@@ -134,16 +148,29 @@ def _bucket_range(suffixes: Suffixes, splitters: np.ndarray) -> tuple[np.ndarray
     return last, np.maximum(last - np.searchsorted(splitters, leads, "left"), 1)
 
 
-def _parcels(layout: Layout, splitters: Broadcast, batch: pa.RecordBatch) -> Columns:
-    """The suffixes of some texts, as one compressed row for each bucket."""
+def _pack_texts(layout: Layout, splitters: Broadcast, run: int, batch: pa.RecordBatch) -> Columns:
     suffixes = anchored_suffixes(*flat_bytes(batch["text"]), layout)
     places = suffixes.places
     places["variant"] = batch["variant"].to_numpy()[places["doc"]]
     places["doc"] = batch["doc"].to_numpy()[places["doc"]]
+    return _pack(suffixes, splitters.value, run)
+
 
-    last, choices = _bucket_range(suffixes, splitters.value)
+def _pack_again(layout: Layout, splitters: Broadcast, parcels: pa.RecordBatch) -> Columns:
+    return _pack(_unpack(layout, parcels), splitters.value, 1)
+
+
+def _unpack(layout: Layout, parcels: pa.RecordBatch | pa.Table) -> Suffixes:
+    pairs = zip(parcels["places"], parcels["rows"])
+    return Suffixes.unpack(layout, ((places.as_py(), rows.as_py()) for places, rows in pairs))
+
+
+def _pack(suffixes: Suffixes, splitters: np.ndarray, run: int) -> Columns:
+    """One parcel for each `run` of buckets that gets any of the suffixes."""
+    places = suffixes.places
+    last, choices = _bucket_range(suffixes, splitters)
     salt = mix(mix(places["doc"].astype(np.uint64)) + places["anchor"].astype(np.uint64)) >> 1
-    bucket = last - salt.astype(np.int64) % choices
+    bucket = (last - salt.astype(np.int64) % choices) // run
     order = np.argsort(bucket, kind="stable")
     buckets, starts = np.unique(bucket[order], return_index=True)
     compressor = zstandard.ZstdCompressor()
@@ -157,8 +184,7 @@ def _parcels(layout: Layout, splitters: Broadcast, batch: pa.RecordBatch) -> Col
 
 def _search(layout: Layout, splitters: Broadcast, bucket: pa.Table) -> Columns:
     """The repeated spans of one bucket, then its suffixes that other buckets may still match."""
-    parcels = zip(bucket["places"], bucket["rows"])
-    suffixes = Suffixes.unpack(layout, ((places.as_py(), rows.as_py()) for places, rows in parcels))
+    suffixes = _unpack(layout, bucket)
     repeated, places, window = repeated_windows(suffixes), suffixes.places, layout.window
     anchor, left, right = places["anchor"], places["left"], places["right"]
 

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from starloom.llm import datasets, queries
+from starloom.llm import datasets, queries, substrings
 from starloom.llm.multikey import common_prefixes, sort_order
 from starloom.llm.substrings import remove_repeats
 from tests.compare import assert_same_rows
@@ -60,7 +60,9 @@ def test_copies_runs_and_texts_longer_than_a_segment(spark):
     assert_matches_plain_removal(spark, texts, 100)
 
 
-def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark):
+@pytest.mark.parametrize("most_direct", [1000, 10])
+def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark, monkeypatch, most_direct):
+    monkeypatch.setattr(substrings, "_MOST_DIRECT_BUCKETS", most_direct)
     passage = prose(7, 30)[:104]
     texts = [f"{prose(n, n % 3)}{passage}{prose(-n, n % 4)}" for n in range(600)]
     assert_matches_plain_removal(spark, texts, 100, bucket_bytes=1500)
