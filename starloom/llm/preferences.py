@@ -55,9 +55,10 @@ def format_preferences(
     the next `page`. Joined in order, the pages' parts give the whole prompt and completions.
 
     Turns are ordered by number, then role and text, and repeated rows count once. A null number
-    comes first on page 0, a null role is `unknown`, a null text is empty, and null ids are one
-    conversation. Equal conversations are all prompt, and one without a partner is all completion;
-    neither is trainable. No rows give no rows, and other columns are ignored.
+    comes first on page 0, a null role is `unknown` and a null text is empty. A turn without an id
+    stands alone, on a page named by its hash. Equal conversations are all prompt, and one without
+    a partner is all completion; neither is trainable. No rows give no rows, and other columns are
+    ignored.
     """
     shared = share_tokenizer(chosen.sparkSession, tokenizer)
     end_id = Tokenizer.from_str(shared.value).token_to_id(template.end_of_turn)
@@ -83,11 +84,13 @@ def _turns(turns: DataFrame, side: str, page_turns: int) -> DataFrame:
         F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit("unknown"))).alias("role"),
         F.make_valid_utf8(text_or_empty()).alias("text"),
     )
+    entry = F.struct(F.col("turn").cast("long").alias("turn"), message.alias("message"))
+    page = F.expr(f"coalesce(CAST(turn AS BIGINT), 0) DIV {page_turns}")
     return turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
-        F.expr(f"coalesce(CAST(turn AS BIGINT), 0) DIV {page_turns} AS page"),
+        F.when(F.isnull("conv_id"), F.xxhash64(entry)).otherwise(page).alias("page"),
         F.lit(side).alias("side"),
-        F.struct(F.col("turn").cast("long"), message.alias("message")).alias("entry"),
+        entry.alias("entry"),
     )
 
 
@@ -100,8 +103,8 @@ def _with_forked(pages: DataFrame) -> DataFrame:
     """Mark pages that follow one on which the sides differ. Only flags are shuffled for this."""
     earlier = Window.partitionBy("id").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     flags = pages.selectExpr("conv_id AS id", "page AS number", "chosen <> rejected AS differs")
-    forks = flags.withColumn("forked", F.max("differs").over(earlier)).where("forked")
-    return pages.join(forks, F.expr("conv_id <=> id AND page = number"), "left")
+    forks = flags.dropna().withColumn("forked", F.max("differs").over(earlier)).where("forked")
+    return pages.join(forks, F.expr("conv_id = id AND page = number"), "left")
 
 
 def _render(

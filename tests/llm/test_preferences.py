@@ -39,7 +39,7 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_learned(spark, byt
 
 
 def test_odd_conversations_have_defined_results(spark):
-    odd = [(None, None, None, None), *((None, 0, "user", text) for text in "baa")]
+    odd = [(5, None, None, None), *((5, 0, "user", text) for text in "baa")]
     long = prose(1, 3000) * 120
     chosen = chat(1, "q", "a") + chat(2, "q", "a") + chat(3, "q", "a")
     chosen += chat(4, "q", f"a{END}b") + odd
@@ -55,13 +55,19 @@ def test_odd_conversations_have_defined_results(spark):
         2: (0, True, False, False),
         3: (1, True, False, False),
         4: (1, True, True, True),
-        None: (3, False, False, False),
+        5: (3, False, False, False),
     }
-    assert found[None].prompt == f"<|unknown|>\n{END}<|user|>\na{END}<|user|>\nb{END}"
+    assert found[5].prompt == f"<|unknown|>\n{END}<|user|>\na{END}<|user|>\nb{END}"
     assert found[4].chosen_ids.count(found[4].chosen_ids[-1]) == 1
     assert found[4].rejected == f"<|assistant|>\n{long}{END}"
 
 
+def test_turns_without_an_id_stand_alone(spark):
+    turns = chat(None, "q", "a")
+    found = examples(spark, turns, turns).collect()
+    assert {row.prompt for row in found} == {rendered([turn]) for turn in turns}
+
+
 def test_pages_of_a_long_conversation_join_up(spark):
     chosen = chat(1, *map(str, range(50)))
     rejected = [(*turn[:3], "no") if turn[1] == 19 else turn for turn in chosen]
