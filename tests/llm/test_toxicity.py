@@ -21,8 +21,10 @@ def test_features_see_through_disguises_and_stay_within_a_text():
     assert features["obfuscated_hit_density"].tolist() == [0.25, 0, 0, 0, 0]
     assert features["capitals_rate"].tolist() == [0.25, 0, 0, 0, 0]
     assert features["exclamation_rate"].tolist() == [0.75, 0, 0, 0, 0]
-    assert features["stem4_density_8"].tolist() == [0, 0, 0, 0, 0.5]
-    assert not dense_features(pa.array(texts), lexicon, np.zeros(5, int))["stem4_density_8"].any()
+    assert features["word_density_8"].tolist() == [0.25, 1, 0, 0, 0]
+    assert features["stem4_density_8"].tolist() == [0.25, 1, 0, 0, 0.5]
+    in_own_fold = dense_features(pa.array(texts), lexicon, np.zeros(5, int))
+    assert in_own_fold["stem4_density_8"].tolist() == [0.25, 1, 0, 0, 0]
 
 
 def test_unlisted_insults_are_learned_from_a_bounded_sample(spark):
@@ -47,6 +49,14 @@ def test_without_both_classes_the_score_is_the_base_rate(spark, labels, score):
     assert [row.score for row in scored.collect()] == [score, score]
 
 
+def test_a_handful_of_labels_that_teach_nothing_is_enough_to_score(spark):
+    docs = numbered(spark, [None, *"abcde"])
+    labels = frame(spark, [(n, n % 2) for n in range(6)], LABELS)
+    model = train_toxicity(docs, labels, Training(trees=2))
+    scores = [row.score for row in model.score(docs).collect()]
+    assert len(scores) == 6 and len(set(scores)) == 1 and 0 <= scores[0] <= 1
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, large_dir):
     found = by_id(queries.toxicity_scores(spark, large_dir))
     labels = datasets.labels(spark, large_dir).collect()
