@@ -55,16 +55,15 @@ def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
     Folders are listed a few at a time and side by side, and the files are not kept.
     """
     files, root = locate(spark, pattern)
-    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    split = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split
+    as_paths = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").stringToPath
 
     def described(entries: JavaObject) -> list[tuple[str, ...]]:
         getters = ("getPath", "getLen", "isDirectory")
         return list(zip(*(_of_each(spark, entries, getter) for getter in getters)))
 
     def listed(folders: list[str]) -> list[tuple[str, ...]]:
-        paths = spark.sparkContext._gateway.new_array(as_path, len(folders))
-        paths[:] = [as_path(folder) for folder in folders]
-        return described(files.listStatus(paths))
+        return described(files.listStatus(as_paths(split("\0".join(folders)))))
 
     listings, depth = [described(files.globStatus(root))], 0
     with ThreadPoolExecutor(_LISTING_THREADS) as pool:

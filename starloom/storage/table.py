@@ -12,10 +12,11 @@ them into place only when the whole job has succeeded, from which follows that
 * writing a load again under its name replaces it, so retries and replays add nothing;
 * good and bad rows are separated in the same single pass over the input.
 
-On an object store that move is a copy and can stop half way. A load therefore counts only once the
-file `_FINISHED` is in its folder, which is written last. A replacement goes to a folder of its own,
-and its marker names the loads that it supersedes until those have been emptied. Whenever a process
-dies, a reader sees either the old rows or the new ones.
+On an object store that move is a copy and can stop half way. A folder therefore counts only once
+the marker `_FINISHED` is in it, and a finished load is never overwritten: its next version goes to
+the twin folder `load=<name>~`, or back from there. While that lasts, the file `_swap` names the
+old folders and the new ones. The old ones hold until all new ones are finished, and are emptied
+afterwards. Whenever a process dies, a reader sees either all old rows or all new ones.
 
 A table has one writer at a time.
 """
@@ -27,6 +28,8 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
@@ -38,6 +41,7 @@ from starloom.operators.conform import REJECTION, REJECTION_TYPE, conform
 from starloom.operators.literals import literal_rows
 from starloom.operators.numbering import number_rows
 from starloom.schema import TableSpec, quoted
+from starloom.session import run_together
 from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
 from starloom.storage.writing import FINISHED, write_nothing, write_parquet
@@ -50,8 +54,9 @@ _OUTCOME = "rows"
 _ACCEPTED = "accepted"
 _REJECTED = "rejected"
 _OUTCOMES = (_ACCEPTED, _REJECTED)
-# Replacements take these two names in turn.
-_WHOLE_TABLE = ("all", "all-again")
+_WHOLE_TABLE = "all"
+_TWIN = "~"
+_FOLDERS_AT_ONCE = 8
 _REFUSAL = "Strict load refused a record: "
 
 
@@ -91,17 +96,15 @@ class Table:
 
     def loads(self) -> list[str]:
         """The names of the finished loads, empty ones included."""
-        pattern = f"{filesystem.escape_glob(self.data_location)}/{LOAD}=*/{FINISHED}"
-        markers = filesystem.matches(self.spark, pattern)
-        return sorted(_load_name(marker.split("/")[-2]) for marker in markers)
+        return sorted(name.removesuffix(_TWIN) for name in self._marked() - self._void())
 
-    def begun_loads(self) -> list[str]:
+    def begun_loads(self) -> set[str]:
         """The names of all loads, finished or not. Only the table's own folder is listed."""
-        return self._load_names(_ACCEPTED)
+        return {name.removesuffix(_TWIN) for name in self._folder_names(_ACCEPTED)}
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name has finished."""
-        return filesystem.exists(self.spark, self._marker(load))
+        return bool(self._marked([load]) - self._void())
 
     def append(self, rows: DataFrame, load: str | None = None, strict: bool = False) -> None:
         """Add all of the rows or none. A load that has the same name is replaced."""
@@ -138,13 +141,11 @@ class Table:
     def replace(self, rows: DataFrame, strict: bool = False) -> None:
         """Make these the table's only rows. They may be computed from the table itself.
 
-        Earlier loads are emptied only once the new rows are in place.
+        Earlier loads are emptied but stay finished, so that no resumed run repeats them.
         """
-        self._empty_superseded()
-        earlier = self.begun_loads()
-        load = _WHOLE_TABLE[1] if self.has_load(_WHOLE_TABLE[0]) else _WHOLE_TABLE[0]
-        whole = conform(rows, self.spec).withColumn(LOAD, F.lit(load))
-        self._write(whole, [load], strict, supersedes=[name for name in earlier if name != load])
+        filled = {name.removesuffix(_TWIN) for name, _ in self._some_files(self._marked())}
+        whole = conform(rows, self.spec).withColumn(LOAD, F.lit(_WHOLE_TABLE))
+        self._write(whole, {_WHOLE_TABLE, *filled}, strict)
 
     def replace_loads(self, rows: DataFrame, loads: Collection[str], strict: bool = False) -> None:
         """Write several loads in one job, leaving all others untouched.
@@ -155,6 +156,7 @@ class Table:
 
     def truncate(self) -> None:
         """Leave the table and its quarantine without rows or loads."""
+        self._end_swap()
         for outcome in _OUTCOMES:
             if filesystem.child_names(self.spark, self._folder(outcome)):
                 write_nothing(self.spark, self._folder(outcome))
@@ -163,60 +165,80 @@ class Table:
     def _write_load(self, checked: DataFrame, load: str, strict: bool) -> None:
         self._write(checked.withColumn(LOAD, F.lit(load)), [load], strict)
 
-    def _write(
-        self,
-        checked: DataFrame,
-        loads: Collection[str],
-        strict: bool,
-        supersedes: Sequence[str] = (),
-    ) -> None:
-        self._empty_superseded()
-        earlier_files = [file for outcome in _OUTCOMES for file in self._some_files(outcome, loads)]
+    def _write(self, checked: DataFrame, loads: Collection[str], strict: bool) -> None:
+        if any(load.endswith(_TWIN) for load in loads):
+            raise ValueError(f"The name of a load cannot end in {_TWIN}")
+        self._end_swap()
+        old = self._marked(loads)
+        new = [load + _TWIN if load in old else load for load in sorted(loads)]
+        if old:
+            swap = {"old": sorted(old), "new": new}
+            filesystem.write_text(self.spark, self._swap_file, json.dumps(swap))
+        if moving := sorted(old & set(loads)):
+            suffix = F.when(F.col(LOAD).isin(moving), _TWIN).otherwise("")
+            checked = checked.withColumn(LOAD, F.concat(LOAD, suffix))
+
+        leftovers = [file for _, file in self._some_files(new)]
         logger.info("Loading %s into %s", self.spec.name, self.location)
         self._save_by_outcome(checked, strict)
         # A dynamic overwrite neither clears nor creates a partition for which it has no rows.
-        for file in earlier_files:
+        for file in leftovers:
             if filesystem.exists(self.spark, file):
                 write_nothing(self.spark, file.rpartition("/")[0])
-        if loads and not any(self._some_files(_ACCEPTED, loads)):
+        if new and not any(self._some_files(new, [_ACCEPTED])):
             # A file without rows still tells other tools the table's columns.
             no_rows = literal_rows(self.spark, [], self.spec.ddl)
-            write_parquet(no_rows, self._load_folder(_ACCEPTED, min(loads)), overwrite="static")
-        for load in loads:
-            self._mark_finished(load, supersedes)
-        if supersedes:
-            self._empty_superseded()
+            write_parquet(no_rows, self._load_folder(_ACCEPTED, new[0]), overwrite="static")
+        for name in new:
+            self._mark_finished(name)
+        if old:
+            self._end_swap()
         self._refresh_catalog()
 
-    def _mark_finished(self, load: str, supersedes: Sequence[str] = ()) -> None:
-        filesystem.write_text(self.spark, self._marker(load), json.dumps(list(supersedes)))
-
-    def _superseded(self) -> dict[str, str]:
-        """The loads that a replacement has yet to empty, each with the name of that replacement."""
-        return {
-            load: whole
-            for whole in filter(self.has_load, _WHOLE_TABLE)
-            for load in json.loads(filesystem.read_text(self.spark, self._marker(whole)) or "[]")
-        }
-
-    def _empty_superseded(self) -> None:
-        """Finish a replacement. Appended loads stay finished, so that no run repeats them."""
-        superseded = self._superseded()
-        for load in superseded:
-            stays_finished = load not in _WHOLE_TABLE and self.has_load(load)
-            for folder in (self._load_folder(outcome, load) for outcome in _OUTCOMES):
-                if set(filesystem.child_names(self.spark, folder)) - {FINISHED}:
-                    write_nothing(self.spark, folder)
-            if stays_finished:
-                self._mark_finished(load)
-        for whole in set(superseded.values()):
-            self._mark_finished(whole)
-
-    def _some_files(self, outcome: str, loads: Collection[str]) -> Iterator[str]:
-        """One data file of each of the loads that has any."""
-        for load in set(loads) & set(self._load_names(outcome)):
-            folder = filesystem.escape_glob(self._load_folder(outcome, load))
-            yield from filesystem.matches(self.spark, f"{folder}/*.parquet")[:1]
+    def _mark_finished(self, name: str) -> None:
+        filesystem.write_text(self.spark, self._marker(name), "")
+
+    def _marked(self, loads: Collection[str] | None = None) -> set[str]:
+        """The names of the finished folders of some loads, or of all."""
+        if loads is None:
+            pattern = f"{filesystem.escape_glob(self.data_location)}/{LOAD}=*/{FINISHED}"
+            markers = filesystem.matches(self.spark, pattern)
+            return {_folder_name(marker.split("/")[-2]) for marker in markers}
+        twins = {load + suffix for load in loads for suffix in ("", _TWIN)}
+        begun = twins & self._folder_names(_ACCEPTED)
+        return {name for name in begun if filesystem.exists(self.spark, self._marker(name))}
+
+    def _void(self) -> set[str]:
+        """The folders of an open swap that do not count."""
+        is_known = filesystem.exists(self.spark, self._swap_file)
+        if not (text := is_known and filesystem.read_text(self.spark, self._swap_file)):
+            return set()
+        swap = json.loads(text)
+        is_made = all(filesystem.exists(self.spark, self._marker(name)) for name in swap["new"])
+        return set(swap["old" if is_made else "new"])
+
+    def _end_swap(self) -> None:
+        void = self._void()
+        stored = {outcome: self._folder_names(outcome) for outcome in _OUTCOMES if void}
+        steps = [
+            partial(write_nothing, self.spark, self._load_folder(outcome, name))
+            for outcome, name in product(stored, void)
+            if name in stored[outcome]
+        ]
+        for first in range(0, len(steps), _FOLDERS_AT_ONCE):
+            run_together(self.spark, *steps[first : first + _FOLDERS_AT_ONCE])
+        if void:
+            filesystem.write_text(self.spark, self._swap_file, "")
+
+    def _some_files(
+        self, names: Collection[str], outcomes: Sequence[str] = _OUTCOMES
+    ) -> Iterator[tuple[str, str]]:
+        """The name and one data file of each of these folders that has any."""
+        for outcome in outcomes:
+            for name in self._folder_names(outcome).intersection(names):
+                folder = filesystem.escape_glob(self._load_folder(outcome, name))
+                for file in filesystem.matches(self.spark, f"{folder}/*.parquet")[:1]:
+                    yield name, file
 
     def _save_by_outcome(self, checked: DataFrame, strict: bool) -> None:
         refuse = f"raise_error(concat('{_REFUSAL}', to_json({REJECTION})))"
@@ -238,22 +260,25 @@ class Table:
     def _scan(self, outcome: str, loads: Collection[str] | None = None) -> DataFrame:
         ddl = self.spec.ddl if outcome == _ACCEPTED else f"{REJECTION} {REJECTION_TYPE}"
         schema, root = f"{ddl}, {LOAD} string", self._folder(outcome)
-        stored = set(self._load_names(outcome))
-        finished = self.loads() if loads is None else filter(self.has_load, stored & set(loads))
-        valid = stored.intersection(finished) - self._superseded().keys()
-        is_whole = valid and valid == stored
-        folders = [root] if is_whole else [self._load_folder(outcome, load) for load in valid]
-        if not folders:
+        stored = self._folder_names(outcome)
+        valid = stored & self._marked(loads) - self._void()
+        if not valid:
             return literal_rows(self.spark, [], schema)
+        folders = [root] if valid == stored else [self._load_folder(outcome, x) for x in valid]
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*map(filesystem.escape_glob, folders))
+        rows = reader.parquet(*map(filesystem.escape_glob, folders))
+        return rows.withColumn(LOAD, F.rtrim(LOAD, F.lit(_TWIN)))
 
-    def _load_names(self, outcome: str) -> list[str]:
+    def _folder_names(self, outcome: str) -> set[str]:
         names = filesystem.child_names(self.spark, self._folder(outcome))
-        return [_load_name(name) for name in names if name.startswith(f"{LOAD}=")]
+        return {_folder_name(name) for name in names if name.startswith(f"{LOAD}=")}
+
+    @property
+    def _swap_file(self) -> str:
+        return f"{self.location}/_swap"
 
-    def _marker(self, load: str) -> str:
-        return f"{self._load_folder(_ACCEPTED, load)}/{FINISHED}"
+    def _marker(self, name: str) -> str:
+        return f"{self._load_folder(_ACCEPTED, name)}/{FINISHED}"
 
     def _folder(self, outcome: str) -> str:
         return f"{self.location}/{_OUTCOME}={outcome}"
@@ -272,5 +297,5 @@ def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:
     return Table(spark, scratch_location(spark), spec)
 
 
-def _load_name(folder: str) -> str:
+def _folder_name(folder: str) -> str:
     return unquote(folder.removeprefix(f"{LOAD}="))

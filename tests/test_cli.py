@@ -102,16 +102,17 @@ def test_incremental(spark, run, tmp_path):
     [
         ("hourly_plays", 4),
         ("trending_artists", 8),
-        ("unique_events", 5),
-        ("current_users", 3),
+        ("unique_events", 6),
+        ("current_users", 4),
         ("session_changes", 3),
-        ("errors_after_plays", 0),
+        ("errors_after_plays", 2),
         ("file_checks", 3),
     ],
 )
 def test_streams_read_the_raw_log(spark, tmp_path, name, rows):
     write_inputs(tmp_path)
-    write_file(tmp_path / "log_data/broken.json", "a made-up line that is no JSON")
+    error = {**EVENTS[0], "page": "Error", "userId": 8}
+    write_file(tmp_path / "log_data/more.json", "a made-up line that is no JSON", error)
     log = ["--log", f"{tmp_path}/log_data", "--log-json-paths", MAPPING]
     assert main(["stream", name, *log, *output(tmp_path), "--checkpoint", f"{tmp_path}/p"]) == 0
     assert spark.read.parquet(f"{tmp_path}/output/{name}").count() == rows

@@ -204,6 +204,30 @@ def test_a_crash_in_a_replacement_leaves_only_old_or_only_new_rows(
     assert_same_rows(spark.table(table.sql_name).select("id"), [(3,)])
 
 
+def test_loads_that_are_rewritten_from_themselves_change_together_or_not_at_all(
+    table, things, monkeypatch
+):
+    mark_finished = Table._mark_finished
+
+    def crash_at_the_second(self, name):
+        if name.startswith("b"):
+            raise OSError("power cut")
+        mark_finished(self, name)
+
+    def multiply():
+        table.replace_loads(table.read_with_loads().selectExpr("id * 10", "name", "load"), "ab")
+
+    table.append(things(1), "a")
+    table.append(things(2), "b")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(Table, "_mark_finished", crash_at_the_second)
+        multiply()
+    assert (ids(table), table.loads()) == ([1, 2], ["a", "b"])
+    for _ in range(2):
+        multiply()
+    assert_same_rows(table.read_with_loads().drop("name"), [(100, "a"), (200, "b")])
+
+
 def test_a_retried_insert_gives_the_same_keys(table, things):
     for _ in range(2):
         table.insert(things(7, 8, 9).select("b"), ["name"], identity="id", load="run")
