@@ -35,7 +35,7 @@ def pagerank(
 
     `nodes` has distinct values in its column `node`. `edges` has source, target and a positive
     weight. A node without outgoing edges passes its score evenly to all. Iteration ends when a
-    whole pass of steps has moved the scores by less than `tolerance` in total.
+    whole pass of steps has moved every score by less than `tolerance` of itself.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The walk settles only for a damping below 1 and a tolerance above 0")
@@ -53,10 +53,10 @@ def pagerank(
             stepped = _step(moves, stepped, size)
         previous, scores = scores, scratch.materialize(stepped)
         compared = scores.join(previous.toDF("id", "before"), "id").where(f"id <> {_HUB}")
-        change, total = compared.selectExpr("sum(abs(score - before))", "sum(score)").first()
+        change, total = compared.selectExpr("max(abs(before / score - 1))", "sum(score)").first()
         if previous is not even:
             scratch.release(previous)
-        if change < tolerance * total:
+        if change < tolerance:
             ranked = numbered.join(scores, "id").drop("id")
             return ranked.withColumn("score", F.col("score") / total)
 
