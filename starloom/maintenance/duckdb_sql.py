@@ -2,6 +2,8 @@
 
 from starloom.plans.duckdb_sql import (
     FULL_MATCH,
+    LAKE_FACTS,
+    LAKE_USER_ROWS,
     LISTENER_ROWS,
     PLAYS,
     blank,
@@ -119,3 +121,15 @@ SELECT sessionid, ts, artist, song, c.song_id, c.artist_id,
 FROM stored e LEFT JOIN {first_recordings(_DELIVERED, "file_path")} c ON {FULL_MATCH}
 WHERE song_file IS NULL
 """
+
+ERASE_LISTENERS = f"""
+SELECT table_name, user_id, count(*) AS rows_before,
+    CASE WHEN {listener("stored.user_id")} IN (
+        SELECT user_id FROM {LISTENER_ROWS} WHERE page = 'Cancel'
+    ) THEN 0 ELSE count(*) END AS rows_after
+FROM (
+    SELECT 'songplays' AS table_name, user_id FROM {LAKE_FACTS}
+    UNION ALL SELECT 'users', user_id FROM {LAKE_USER_ROWS}
+) stored
+GROUP BY table_name, user_id
+"""

@@ -1,11 +1,16 @@
 """Ready-made merges over the data sets of a data folder, run on scratch tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.maintenance import catalog, plays, users
+from starloom.jobs.lake import open_lake
+from starloom.maintenance import catalog, files, plays, users
 from starloom.maintenance.fuzzy import near_matches
+from starloom.plans import lake as lake_plans
 from starloom.sources.datasets import activity_log, prior_users, song_catalog, song_files
+from starloom.storage.scratch import materialize, scratch_location
 from starloom.storage.table import scratch_table
 
 
@@ -59,3 +64,24 @@ def rematch_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog row that each nearly matching played song most likely means."""
     return near_matches(activity_log(spark, data_dir), song_catalog(spark, data_dir))
+
+
+def erase_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored id's rows in the lake, before and after closed accounts are erased."""
+    log, lake = activity_log(spark, data_dir), open_lake(spark, scratch_location(spark))
+    lake.replace("users", lake_plans.users(log))
+    lake.replace("songplays", lake_plans.songplays(log, song_catalog(spark, data_dir)))
+
+    def counted(name: str) -> DataFrame:
+        ids = (
+            lake.read(table).select(F.lit(table).alias("table_name"), "user_id")
+            for table in files.TABLES_WITH_LISTENERS
+        )
+        groups = reduce(DataFrame.union, ids).groupBy("table_name", "user_id")
+        return groups.agg(F.count("*").alias(name))
+
+    before = materialize(counted("rows_before"))
+    files.erase_listeners(lake, files.closed_accounts(log))
+    both = before.unionByName(counted("rows_after"), allowMissingColumns=True).fillna(0)
+    sums = (F.sum(name).alias(name) for name in ("rows_before", "rows_after"))
+    return both.groupBy("table_name", "user_id").agg(*sums)

@@ -27,6 +27,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MOST_THREADS = 16
+
 _scope_lock = threading.Lock()
 _scope_holders: Counter[tuple] = Counter()
 _values_before: dict[tuple, dict[str, str | None]] = {}
@@ -88,7 +90,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action is waited for. If some fail, the error of the first in argument order is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

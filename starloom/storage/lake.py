@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.schema import TEXT, TableSpec, literal, quoted
 from starloom.session import scoped_settings
 from starloom.storage import filesystem
+from starloom.storage.rewriting import PartitionRewriter
 from starloom.storage.scratch import Scratch
 from starloom.storage.writing import FINISHED, write_nothing, write_parquet
 
@@ -63,6 +64,7 @@ class Lake:
         The new table is built beside the old one, which a failed write leaves as it was.
         """
         target = self.location(name)
+        PartitionRewriter(self.spark, target).finish()
         with Scratch(self.spark, f"{self.root}/_building") as aside:
             built = aside.folder(name)
             _write(self._tables[name], rows, built)
@@ -78,14 +80,16 @@ class Lake:
         """A stored table, with its declared types and column order.
 
         Raises:
-            FileNotFoundError: If the table was never written, or its swap was cut short.
+            FileNotFoundError: If the table was never written, or a job on it was cut short.
         """
-        if not filesystem.exists(self.spark, f"{self.location(name)}/{FINISHED}"):
-            raise FileNotFoundError(f"{self.location(name)} is not complete; run its job again")
+        location = self.location(name)
+        is_written = filesystem.exists(self.spark, f"{location}/{FINISHED}")
+        if not is_written or PartitionRewriter(self.spark, location).is_pending():
+            raise FileNotFoundError(f"{location} is not complete; run its last job again")
         table = self._tables[name]
         overflow = "".join(f", {quoted(_in_full(text))} string" for text in table.text_partitions)
         reader = self.spark.read.schema(table.spec.ddl + overflow)
-        rows = reader.parquet(filesystem.escape_glob(self.location(name)))
+        rows = reader.parquet(filesystem.escape_glob(location))
         for column in table.text_partitions:
             rows = rows.withColumn(column, F.coalesce(_in_full(column), column))
         return rows.select(*table.spec.columns)

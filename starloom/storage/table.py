@@ -56,7 +56,6 @@ _REJECTED = "rejected"
 _OUTCOMES = (_ACCEPTED, _REJECTED)
 _WHOLE_TABLE = "all"
 _TWIN = "~"
-_FOLDERS_AT_ONCE = 8
 _REFUSAL = "Strict load refused a record: "
 
 
@@ -225,8 +224,7 @@ class Table:
             for outcome, name in product(stored, void)
             if name in stored[outcome]
         ]
-        for first in range(0, len(steps), _FOLDERS_AT_ONCE):
-            run_together(self.spark, *steps[first : first + _FOLDERS_AT_ONCE])
+        run_together(self.spark, *steps)
         if void:
             filesystem.write_text(self.spark, self._swap_file, "")
 

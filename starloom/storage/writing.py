@@ -25,9 +25,12 @@ def write_parquet(
     location: str,
     partition_by: Sequence[str] = (),
     overwrite: Literal["static", "dynamic"] | None = None,
+    rows_per_file: int = 0,
 ) -> None:
     """Write a new folder, or overwrite all of one (static) or the partitions that get rows."""
     writer = rows.write.partitionBy(*partition_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     if overwrite is not None:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
     with scoped_settings(rows.sparkSession, WRITE_SETTINGS, unless_set=True):
