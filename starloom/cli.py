@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import DataError
 from starloom.jobs.backfill import backfill_songplays
 from starloom.jobs.gated import DIMENSIONS, run_gated_etl
-from starloom.jobs.lake import LakeEnvironment, run_lake_etl
+from starloom.jobs.lake import LakeEnvironment, open_lake, run_lake_etl
 from starloom.jobs.loads import load_from_sql
 from starloom.jobs.retry import RetryPolicy
 from starloom.jobs.warehouse import run_warehouse_etl
+from starloom.maintenance.files import compact, erase_listeners
 from starloom.plans import gated, warehouse
 from starloom.quality.checks import Check, enforce
 from starloom.quality.queries import check_suites
@@ -97,7 +98,8 @@ def _gated(spark: SparkSession, options: Namespace) -> None:
         options.execution_date,
         run_id=options.run_id,
         append_dimensions=set(DIMENSIONS) - set(replaced),
-        checks=_read_checks(options.checks) if options.checks else (),
+        checks=_read_checks(options.checks) if options.checks else None,
+        exact=options.exact,
         retry=RetryPolicy(options.retries, timedelta(minutes=options.retry_minutes)),
         **_load_options(options),
     )
@@ -130,6 +132,16 @@ def _lake(spark: SparkSession, options: Namespace) -> None:
         print(name, *(row.asDict() for row in rows), sep="\n  ")
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of any stored Parquet table."""
+    compact(spark, options.table, options.rows_per_file)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase listeners from the lake's songplays and users."""
+    erase_listeners(open_lake(spark, options.output), spark.read.parquet(options.listeners))
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     result = ready_made_queries()[options.name](spark, options.data_dir)
@@ -234,7 +246,8 @@ def _parser() -> ArgumentParser:
     scheduled.add_argument(
         "--replace-dimensions", nargs="*", choices=DIMENSIONS, help="all, unless some are named"
     )
-    scheduled.add_argument("--checks", type=Path, help="a TOML file of further checks of the gate")
+    scheduled.add_argument("--checks", type=Path, help="a TOML file of the gate's own checks")
+    scheduled.add_argument("--exact", action="store_true", help="reject records with unfit numbers")
     scheduled.add_argument("--retries", type=int, default=RetryPolicy.retries)
     scheduled.add_argument("--retry-minutes", type=float, default=RetryPolicy.delay.seconds / 60)
 
@@ -250,6 +263,11 @@ def _parser() -> ArgumentParser:
     lake.add_argument("environment")
     lake.add_argument("--config", required=True, type=Path, help="a TOML file of environments")
 
+    merge = command("compact", _compact)
+    merge.add_argument("table", help="the table's folder")
+    merge.add_argument("--rows-per-file", type=int, required=True)
+    command("erase", _erase, "output").add_argument("listeners", help="Parquet with their user_id")
+
     command("check", _check, "data").add_argument("suite")
     command("check-tables", _check_tables, *tables).add_argument("checks", type=Path)
 

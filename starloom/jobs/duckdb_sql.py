@@ -162,3 +162,48 @@ SELECT sessionid, ts, {moment("ts")} AS start_time, {moment("ts // 1000 * 1000")
     replace(strftime(start_time, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS iso_text
 FROM {PLAYS}
 """
+
+STAR_GATE_USER_CHECKS = f"""
+WITH facts AS (SELECT * FROM {GATED_FACTS}),
+measured AS (
+    SELECT run_no, size, [
+        listeners, 100 * matched // nullif(size, 0), 100 * plays // nullif(run_no * size, 0),
+        run_no * longest
+    ] AS seen,
+    CASE WHEN seen[1] = 0 THEN 1 WHEN seen[2] < 25 THEN 2 WHEN seen[3] <= 60 THEN 3
+        WHEN seen[4] >= 100000 THEN 4 ELSE 5 END AS stop
+    FROM (VALUES (1), (2)) runs(run_no), (
+        SELECT count(*) AS size, count(DISTINCT userid) AS listeners, count(songid) AS matched,
+            count(DISTINCT (sessionid, start_time)) AS plays
+        FROM facts
+    ), (SELECT max(n) AS longest FROM (SELECT count(*) AS n FROM facts GROUP BY sessionid))
+),
+timed AS (
+    SELECT *, sum(IF(stop = 5, run_no * size, 0)) OVER (ORDER BY run_no) AS time_rows FROM measured
+)
+SELECT run_no, check_no, CASE WHEN check_no <= stop THEN seen[check_no] END AS observed,
+    CASE WHEN check_no < stop THEN 'ok' WHEN check_no = stop THEN 'failed' ELSE 'skipped' END
+        AS status,
+    CAST(time_rows AS BIGINT) AS time_rows
+FROM timed, (VALUES (1), (2), (3), (4)) checks(check_no)
+"""
+
+_RUN = "IF(starts_with(log_file, 'log_data/2018/'), 1, 2)"
+STAR_LOAD_MODES = f"""
+WITH users AS (
+    SELECT DISTINCT {_RUN} AS run, userid, firstname, lastname, gender, level
+    FROM {GATED_EVENTS} WHERE page = 'NextSong' AND userid IS NOT NULL
+),
+artists AS (
+    SELECT DISTINCT artist_id, artist_name, artist_location,
+        {rounded("artist_latitude")}, {rounded("artist_longitude")}
+    FROM {GATED_CATALOG} WHERE artist_id IS NOT NULL
+)
+SELECT run_no, unnest(['users', 'songs', 'artists', 'time']) AS table_name, unnest([
+    (SELECT count(*) FROM users WHERE run <= run_no),
+    (SELECT count(*) FROM ({REPLACE_SONGS_LOAD})),
+    (SELECT count(*) FROM artists) * run_no,
+    (SELECT count(*) FROM {GATED_FACTS} WHERE {_RUN} <= run_no)
+]) AS row_count
+FROM (VALUES (1), (2)) runs(run_no)
+"""

@@ -46,9 +46,10 @@ class GatedRun:
             purpose, give the run another name.
         append_dimensions: Whether dimensions are appended to, or else replaced; or the names of
             those that are appended to.
-        checks: Further checks of the gate, whose SQL may read all tables of the database.
         strict: Whether a bad row fails its load instead of going to the quarantine.
         retry: What to do when a load or the gate's query breaks down.
+        checks: The gate's checks in order, whose SQL may read all tables of the database. By
+            default the fact must have rows, and no null start_time or userid.
     """
 
     database: Database
@@ -59,7 +60,7 @@ class GatedRun:
     append_dimensions: bool | Collection[str] = True
     strict: bool = False
     retry: RetryPolicy = RetryPolicy()
-    checks: Sequence[Check] = ()
+    checks: Sequence[Check] | None = None
 
     def __post_init__(self) -> None:
         if unknown := self._appended - set(DIMENSIONS):
@@ -72,9 +73,10 @@ class GatedRun:
 
     def gate(self) -> list[Check]:
         """What the stored fact must satisfy before dimensions are loaded."""
+        if self.checks is not None:
+            return list(self.checks)
         fact = self._stored("songplays")
-        built_in = [has_rows(fact), no_nulls(fact, "start_time"), no_nulls(fact, "userid")]
-        return [*built_in, *self.checks]
+        return [has_rows(fact), no_nulls(fact, "start_time"), no_nulls(fact, "userid")]
 
     def execute(self) -> list[CheckResult]:
         """Run all steps and return the gate's results. Raises `GateFailed` at a closed gate."""
@@ -118,12 +120,13 @@ class GatedRun:
 
     def step_report(self, gate_results: Sequence[CheckResult]) -> DataFrame:
         """What ran, given the gate's results: step_no, step, status and observed."""
-        steps = [("load_fact", "ok", gate_results[0].observed)]
+        steps = [("load_fact", "ok", self._stored("songplays").count())]
         steps += [
             (ran.name, "ok" if ran.passed else "failed", ran.observed) for ran in gate_results
         ]
         steps += [(check.name, "skipped", None) for check in self.gate()[len(gate_results) :]]
-        steps += [("load_dimensions", "ok" if gate_results[-1].passed else "skipped", None)]
+        is_open = all(ran.passed for ran in gate_results)
+        steps += [("load_dimensions", "ok" if is_open else "skipped", None)]
         return literal_rows(
             self.database.spark,
             ((number, *step) for number, step in enumerate(steps, start=1)),
@@ -165,10 +168,15 @@ def run_gated_etl(
     execution_date: datetime,
     *,
     database_name: str | None = None,
+    exact: bool = False,
     **options: object,
 ) -> Database:
-    """Run the whole job into the tables under `output`. The `options` are those of `GatedRun`."""
-    database = gated_database(spark, output, name=database_name)
+    """Run the whole job into the tables under `output`. The `options` are those of `GatedRun`.
+
+    With `exact`, a number that does not fit rejects its record instead of becoming null.
+    """
+    staging = (gated.EXACT_STAGING_EVENTS, gated.EXACT_STAGING_SONGS) if exact else ()
+    database = gated_database(spark, output, staging, database_name)
     GatedRun(database, log, songs, execution_date, **options).execute()
     return database
 

@@ -3,20 +3,21 @@
 They show what a load would store without touching any lasting table.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.gated import GatedRun, GateFailed, gated_database
+from starloom.jobs.gated import DIMENSIONS, GatedRun, GateFailed, gated_database
 from starloom.jobs.lake import open_lake
 from starloom.jobs.loads import load_dimension_checked, load_from_sql, load_table
 from starloom.jobs.retry import PROMPT_RETRIES
 from starloom.jobs.warehouse import run_warehouse_etl
 from starloom.operators.literals import literal_rows
 from starloom.plans import events, gated, lake, warehouse
-from starloom.quality.checks import CheckFailed
+from starloom.quality.checks import Check, CheckFailed, CheckResult
 from starloom.quality.outcomes import load_outcomes
 from starloom.schema import BIGINT, DATE, DECIMAL, Field, TableSpec, literal, varchar
 from starloom.session import run_together
@@ -26,6 +27,23 @@ from starloom.storage.database import Database
 from starloom.storage.scratch import scratch_location
 from starloom.storage.table import LOAD, scratch_table
 
+# Loading the same log twice halves the share of distinct plays, which closes this gate.
+RERUN_CHECKS = (
+    Check("listeners", "SELECT count(DISTINCT userid) FROM songplays", "gt", 0),
+    Check("percent_matched", "SELECT 100 * count(songid) DIV count(*) FROM songplays", "gte", 25),
+    Check(
+        "percent_distinct",
+        "SELECT 100 * count(DISTINCT sessionid, start_time) DIV count(*) FROM songplays",
+        "gt",
+        60,
+    ),
+    Check(
+        "longest_session",
+        "SELECT max(plays) FROM (SELECT count(*) AS plays FROM songplays GROUP BY sessionid)",
+        "lt",
+        100_000,
+    ),
+)
 DAILY_ARTIST_PLAYS = TableSpec(
     "daily_artist_plays",
     (
@@ -127,13 +145,40 @@ def gated_etl_failed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     database = gated_database(spark, scratch_location(spark), [gated.SONGPLAYS.accepting_nulls()])
     log, songs = _log_source(spark, data_dir), _catalog_source(spark, data_dir)
     run = GatedRun(database, log, songs, datetime.now(UTC), retry=PROMPT_RETRIES)
-    try:
-        return run.step_report(run.execute())
-    except GateFailed as failure:
-        return run.step_report(failure.results)
-    except CheckFailed:
-        # The gate was open and the dimensions were loaded, but one of them has no rows.
-        return run.step_report(run.check_fact())
+    return run.step_report(_attempt(run))
+
+
+def star_gate_user_checks(
+    spark: SparkSession, data_dir: str, checks: Sequence[Check] = RERUN_CHECKS
+) -> DataFrame:
+    """What a gate of SQL checks says to a run and to an accidental second one over the same log."""
+    database, reports = gated_database(spark, scratch_location(spark)), []
+    log, songs = _log_source(spark, data_dir), _catalog_source(spark, data_dir)
+    for number in (1, 2):
+        options = {"run_id": str(number), "checks": checks, "retry": PROMPT_RETRIES}
+        results = _attempt(GatedRun(database, log, songs, datetime.now(UTC), **options))
+        outcomes = [(ran.observed, "ok" if ran.passed else "failed") for ran in results]
+        outcomes += [(None, "skipped")] * (len(checks) - len(results))
+        time_rows = database["time"].read().count()
+        reports += [(number, at, *outcome, time_rows) for at, outcome in enumerate(outcomes, 1)]
+    ddl = "run_no int, check_no int, observed bigint, status string, time_rows bigint"
+    return literal_rows(spark, reports, ddl)
+
+
+def star_load_modes(
+    spark: SparkSession, data_dir: str, first_prefix: str = "log_data/2018/"
+) -> DataFrame:
+    """The dimensions' sizes after two runs that append users and artists but replace the others."""
+    database, sizes = gated_database(spark, scratch_location(spark)), []
+    log, songs = datasets.activity_log(spark, data_dir), _catalog_source(spark, data_dir)
+    is_first = F.col("log_file").startswith(first_prefix)
+    options = {"append_dimensions": {"users", "artists"}, "retry": PROMPT_RETRIES}
+    for number, part in enumerate((is_first, ~is_first), start=1):
+        source = ParsedSource(log.where(part), "log_file")
+        _attempt(GatedRun(database, source, songs, datetime.now(UTC), str(number), **options))
+        counts = run_together(spark, *(database[name].read().count for name in DIMENSIONS))
+        sizes += [(number, *size) for size in zip(DIMENSIONS, counts)]
+    return literal_rows(spark, sizes, "run_no int, table_name string, row_count bigint")
 
 
 def load_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +250,17 @@ def play_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.play_times(datasets.activity_log(spark, data_dir))
 
 
+def _attempt(run: GatedRun) -> list[CheckResult]:
+    """Execute a run as far as its checks allow, and return the gate's results."""
+    try:
+        return run.execute()
+    except GateFailed as failure:
+        return failure.results
+    except CheckFailed:
+        # The gate was open and the dimensions were loaded, but one of them has no rows.
+        return run.check_fact()
+
+
 def _log_source(spark: SparkSession, data_dir: str) -> ParsedSource:
     return ParsedSource(datasets.activity_log(spark, data_dir), "log_file")
 

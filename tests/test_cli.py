@@ -118,7 +118,7 @@ def test_streams_read_the_raw_log(spark, tmp_path, name, rows):
     assert spark.read.parquet(f"{tmp_path}/output/{name}").count() == rows
 
 
-def test_lake(run, tmp_path, capsys):
+def test_lake(spark, run, tmp_path, capsys):
     write_file(
         tmp_path / "lake.toml",
         "[local]",
@@ -132,6 +132,12 @@ def test_lake(run, tmp_path, capsys):
     assert "{'hour': 2, 'gender': 'F', 'count': 24}" in capsys.readouterr().out
     assert list(tmp_path.glob("lake/songs_table.parquet/year=2001/*.parquet"))
 
+    users = tmp_path / "lake/users_table.parquet"
+    spark.range(1, 2).toDF("user_id").write.parquet(f"{tmp_path}/closed")
+    assert main(["erase", "--output", f"{tmp_path}/lake", f"{tmp_path}/closed"]) == 0
+    assert main(["compact", str(users), "--rows-per-file", "100"]) == 0
+    assert [row.user_id for row in spark.read.parquet(str(users)).collect()] == ["2"]
+
 
 def test_check(spark, sample_dir):
     assert main(["check", "arrival", "--data-dir", sample_dir]) == 0

@@ -31,6 +31,8 @@ STATEMENTS = {
     analytics.artist_identity_groups: analytics_sql.ARTIST_IDENTITY_GROUPS,
     jobs.reset_star_tables: jobs_sql.RESET_STAR_TABLES,
     jobs.gated_etl_failed_gate: jobs_sql.GATED_ETL_FAILED_GATE,
+    jobs.star_gate_user_checks: jobs_sql.STAR_GATE_USER_CHECKS,
+    jobs.star_load_modes: jobs_sql.STAR_LOAD_MODES,
     jobs.warehouse_users: jobs_sql.WAREHOUSE_USERS,
     jobs.warehouse_songs: jobs_sql.WAREHOUSE_SONGS,
     jobs.warehouse_artists: jobs_sql.WAREHOUSE_ARTISTS,
@@ -45,6 +47,7 @@ STATEMENTS = {
     jobs.time_from_stored_fact: jobs_sql.TIME_FROM_STORED_FACT,
     jobs.play_timestamps: jobs_sql.PLAY_TIMESTAMPS,
     jobs.load_table_from_user_sql: jobs_sql.DAILY_ARTIST_PLAYS,
+    maintenance.erase_listeners: maintenance_sql.ERASE_LISTENERS,
     maintenance.users_upsert: maintenance_sql.USERS_UPSERT,
     maintenance.user_level_history: maintenance_sql.USER_LEVEL_HISTORY,
     maintenance.catalog_upsert: maintenance_sql.CATALOG_UPSERT,
