@@ -6,9 +6,11 @@ corpus. The pieces then take the planned slots by their rank, so the packing is
 task sees more than its share.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from starloom.operators.literals import literal_rows
 from starloom.operators.numbering import number_rows
 from starloom.storage.scratch import Scratch
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 _SLOTS = (
     "length long, first long, pieces long, first_sequence long, repeats long, first_offset long"
 )
@@ -35,9 +37,12 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 409
     """Tokenize each text, append `end_id`, and cut the ids after every `capacity`.
 
     A piece has `doc_id`, its `start` and `length` among the document's `doc_tokens`, and its `ids`
-    as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone, and a long
-    one gives as many pieces as it needs. Repeated rows each give their own pieces, a null id stays
-    null, no rows give no pieces, and other columns are ignored.
+    as little-endian unsigned numbers of 16 bits, or of 32 if the vocabulary needs them. The
+    checksum `ids_crc32` is always that of the 32-bit form.
+
+    A null or empty text is the end id alone, and a long one gives as many pieces as it needs.
+    Repeated rows each give their own pieces, a null id stays null, no rows give no pieces, and
+    other columns are ignored.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     text = F.make_valid_utf8(text_or_empty()).alias("text")
@@ -83,8 +88,10 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 4096) ->
         in_order.alias("pieces"), F.sum("length").alias("n")
     )
     ids = F.expr("aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids))")
-    size = F.expr(f"CAST(IF(bit_count(n) = 1, n, {capacity}) * {TOKEN.itemsize} AS INT)")
-    padded = F.call_function("rpad", ids, size, F.lit(np.array(pad_id, TOKEN).tobytes()))
+    width = F.expr("CAST(length(pieces[0].ids) DIV pieces[0].length AS INT)")
+    size = F.expr(f"CAST(IF(bit_count(n) = 1, n, {capacity}) AS INT)") * width
+    pad = F.lit(np.array(pad_id, TOKEN).tobytes()).substr(F.lit(1), width)
+    padded = F.call_function("rpad", ids, size, pad)
     return sequences.select(
         "sequence_id",
         padded.alias("ids"),
@@ -156,17 +163,21 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
 
 
 def _cut(tokenizer: Broadcast, end_id: int, capacity: int, batch: pa.RecordBatch) -> Columns:
-    data, offsets = flat_bytes(worker_encoder(tokenizer.value).encode(batch["text"]))
+    encoder = worker_encoder(tokenizer.value)
+    data, offsets = flat_bytes(encoder.encode(batch["text"]))
     offsets = offsets // TOKEN.itemsize
     ids, totals = np.insert(data.view(TOKEN), offsets[1:], end_id), np.diff(offsets) + 1
     pieces = -(-totals // capacity)
     owner = np.repeat(np.arange(len(batch)), pieces)
     start = places_in_runs(pieces) * capacity
     length = np.minimum(totals[owner] - start, capacity)
+    bounds = offsets_of(length)
+    stored = ids if max(encoder.greatest_id, end_id) >> 16 else ids.astype("<u2")
     return {
         "doc_id": batch["doc_id"].take(owner),
         "start": start,
         "length": length,
+        "ids_crc32": [zlib.crc32(ids[begin:end]) for begin, end in pairwise(bounds)],
         "doc_tokens": totals[owner],
-        "ids": cut_bytes(ids.view(np.uint8), offsets_of(length) * TOKEN.itemsize),
+        "ids": cut_bytes(stored.view(np.uint8), bounds * stored.itemsize),
     }

@@ -31,11 +31,8 @@ def standard_mix(docs: DataFrame, size: Column | None = None) -> MixPlan:
 
 
 def standard_pieces(docs: DataFrame) -> DataFrame:
-    """The documents as pieces of training sequences, with a checksum of each piece's ids."""
-    pieces = cut_pieces(docs, PACKING_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
-    )
+    """The documents as pieces of training sequences."""
+    return cut_pieces(docs, PACKING_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:

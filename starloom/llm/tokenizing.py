@@ -43,6 +43,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
+        self.greatest_id = max(self.tokenizer.get_vocab().values())
         self._known: dict[bytes, bytes] = {}
         probe = pa.array([_PROBE.encode()], pa.large_binary())
         self._may_cut = self._by_words(probe).equals(self._whole(probe.to_pylist()))

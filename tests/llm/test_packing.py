@@ -27,9 +27,9 @@ def filled(pattern):
     return sum(length * copies for length, copies in pattern.items())
 
 
-def assembled(placed, pad_id, capacity):
+def assembled(placed, pad_id, capacity, dtype="<u2"):
     sequences = assemble_sequences(placed, pad_id, capacity).collect()
-    return {row.sequence_id: np.frombuffer(row.ids, TOKEN).tolist() for row in sequences}
+    return {row.sequence_id: np.frombuffer(row.ids, dtype).tolist() for row in sequences}
 
 
 def sequence_sizes(pieces):
@@ -81,7 +81,7 @@ def test_sequences_give_back_every_document(spark, word_tokenizer):
 def test_only_a_power_of_two_goes_unpadded(spark):
     rows = [(n, 0, n, n, np.ones(n, TOKEN).tobytes()) for n in (3, 4)]
     ddl = "sequence_id long, offset long, doc_id long, length long, ids binary"
-    found = assembled(frame(spark, rows, ddl), 300, 6)
+    found = assembled(frame(spark, rows, ddl), 300, 6, TOKEN)
     assert found == {3: [1, 1, 1, 300, 300, 300], 4: [1, 1, 1, 1]}
 
 
@@ -94,6 +94,11 @@ def test_repeated_pieces_each_get_a_slot_and_keep_their_columns(spark):
     assert_same_rows(place_pieces(frame(spark, rows[::-1], ddl, 5), 10), placed)
 
 
+def test_ids_take_32_bits_if_one_may_need_them(spark):
+    (piece,) = cut_pieces(frame(spark, [(1, "")]), "word_bpe_49k.json", 70_000).collect()
+    assert np.frombuffer(piece.ids, TOKEN).tolist() == [70_000]
+
+
 def test_an_overlong_piece_is_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 10"):
         place_pieces(frame(spark, [(1, 0, 11)], PIECES), 10)

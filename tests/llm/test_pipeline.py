@@ -5,7 +5,6 @@ from collections import Counter
 import numpy as np
 
 import corpus_pipeline
-from starloom.llm.tokenizing import TOKEN
 from starloom.storage.scratch import materialize
 from tests.llm.corpus import edited, frame, prose
 
@@ -31,7 +30,7 @@ def test_stages_filter_mask_mix_and_pack(spark, word_tokenizer):
     assert {row.doc_id: row.text for row in seen["personal_data"]} == masked
     assert all((row.n_chars, row.shard) == (len(row.text), 7) for row in seen["source_mix"])
     assert abs(len(seen["source_mix"]) - 1.5 * len(masked)) <= 2
-    packed = Counter(tuple(np.frombuffer(row.ids, TOKEN)) for row in seen["packing"])
+    packed = Counter(tuple(np.frombuffer(row.ids, "<u2")) for row in seen["packing"])
     mixed = [row.text for row in seen["source_mix"]]
     assert packed == Counter((*word_tokenizer.encode(text).ids, 2) for text in mixed)
 
