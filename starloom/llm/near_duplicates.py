@@ -7,7 +7,8 @@ capped or expanded into all of its pairs:
    size with one comparison for each member and pivot.
 2. Buckets that still span several components are finished exactly. A member with too many
    shingles that no other member has cannot be linked and leaves, which clears away texts that
-   merely share boilerplate. The rest are compared across components only.
+   merely share boilerplate. The rest are paired across components only, and only where a bitmap
+   of their shingles, which never overstates a difference, leaves room for a link.
 """
 
 from functools import partial
@@ -24,7 +25,14 @@ from starloom.llm.execution import (
     with_measures,
 )
 from starloom.llm.grouping import linked_roots, with_component_id, with_root
-from starloom.llm.sketching import PLANES, Similarity, shared_shingles, shingle_hashes, sketch_texts
+from starloom.llm.sketching import (
+    PLANES,
+    Similarity,
+    shared_shingles,
+    shingle_hashes,
+    shingle_parities,
+    sketch_texts,
+)
 from starloom.operators.joins import lookup, salted_join
 from starloom.storage.scratch import Scratch
 
@@ -159,8 +167,10 @@ def _linkable(members: DataFrame, candidates: DataFrame, similarity: Similarity)
     shingles = hashed.select("node", F.explode_outer("hashes").alias("hash"))
     holders = shingles.groupBy("hash").agg(F.min("node").alias("node"), F.count("*").alias("n"))
     own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    counted = candidates.drop("text").join(own, "node", "left").selectExpr(
-        "node", "n_shingles", "bits", "n_shingles - coalesce(own, 0) AS shareable"
+    parities = partial(shingle_parities, similarity.shingle_words)
+    mapped = with_measures(texts, {"text": F.col("text")}, parities, "parity array<long>")
+    counted = mapped.join(own, "node", "left").selectExpr(
+        "node", "n_shingles", "bits", "parity", "n_shingles - coalesce(own, 0) AS shareable"
     )
     return counted.where(f"100 * shareable >= {similarity.percent} * n_shingles")
 
@@ -174,6 +184,7 @@ def _pairs_across_components(members: DataFrame, similarity: Similarity) -> Data
         F.expr("root_b = largest_b OR root_a < root_b")
         & _enough("least(shareable_a, shareable_b)", similarity)
         & _sketches_allow(similarity)
+        & _parities_allow(similarity)
     )
     return pairs.select("node_a", "node_b").distinct()
 
@@ -199,3 +210,18 @@ def _sketches_allow(similarity: Similarity) -> Column:
     bins = " + ".join(f"bit_count({differing(word)})" for word in range(words))
     sizes_fit = _enough("least(n_shingles_a, n_shingles_b)", similarity)
     return sizes_fit & F.expr(f"{bins} <= {similarity.most_differing_bins}")
+
+
+def _parities_allow(similarity: Similarity) -> Column:
+    """Whether the bitmaps of a and b differ in few enough bits for a link."""
+    size = "least(size(parity_a), size(parity_b))"
+
+    def folded(bitmap: str) -> str:
+        words = f"sequence(at, size({bitmap}) - 1, {size})"
+        fold = f"at -> aggregate({words}, 0L, (word, place) -> word ^ {bitmap}[place])"
+        return f"IF(size({bitmap}) = {size}, {bitmap}, transform(sequence(0, {size} - 1), {fold}))"
+
+    bits = f"zip_with({folded('parity_a')}, {folded('parity_b')}, (a, b) -> bit_count(a ^ b))"
+    differing = F.expr(f"aggregate({bits}, 0L, (total, n) -> total + n)")
+    both = F.col("n_shingles_a") + F.col("n_shingles_b")
+    return differing * (100 + similarity.percent) <= both * (100 - similarity.percent)

@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.llm.arrays import Words, as_lists, matrix_rows, mix, repeated_pairs
+from starloom.llm.arrays import Words, as_lists, matrix_rows, mix, offsets_of, repeated_pairs
 from starloom.llm.execution import Columns
 
 # Bits of each bin that are stored for estimating similarity.
 PLANES = 4
+_PARITY_BITS_PER_SHINGLE = 8
 _EMPTY = np.iinfo(np.uint64).max
 _DRAWS_PER_STEP = 1 << 16
 
@@ -109,6 +110,23 @@ def shingle_hashes(width: int, batch: pa.RecordBatch) -> Columns:
     return {"hashes": as_lists(words.window_hashes(width)[starts].view(np.int64), sizes)}
 
 
+def shingle_parities(width: int, batch: pa.RecordBatch) -> Columns:
+    """Each text's `parity` bitmap, in which every distinct shingle flips one bit.
+
+    Shared shingles cancel out, so two bitmaps never differ in more bits than the sets do in
+    shingles (Sandes, Teodoro and Melo, 2020). Sizes are powers of two, so that the longer of two
+    can be folded onto the shorter.
+    """
+    words, starts, _ = _shingles(batch["text"], width)
+    hashes, owner = mix(words.window_hashes(width)[starts]), words.owner[starts]
+    needed = np.bincount(owner, minlength=len(batch)) * _PARITY_BITS_PER_SHINGLE // 64 + 1
+    sizes = 1 << np.ceil(np.log2(needed)).astype(np.int64)
+    cells = offsets_of(sizes)[owner] + (hashes >> 6).astype(np.int64) % sizes[owner]
+    bitmaps = np.zeros(sizes.sum(), np.uint64)
+    np.bitwise_xor.at(bitmaps, cells, np.uint64(1) << (hashes & 63))
+    return {"parity": as_lists(bitmaps.view(np.int64), sizes)}
+
+
 def shared_shingles(width: int, batch: pa.RecordBatch) -> Columns:
     """How many shingles the texts `first` and `second` have in common, by words and not hashes."""
     words, starts, ids = _shingles(pa.concat_arrays([batch["first"], batch["second"]]), width)
