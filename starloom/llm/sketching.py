@@ -71,7 +71,7 @@ def fast_sketches(
     hashes: np.ndarray, owner: np.ndarray, sets: int, bins: int, seed: int
 ) -> np.ndarray:
     """One row of `bins` values for each set, from the hashes of the elements and their owners."""
-    sketches, done = np.full((sets, bins), _EMPTY), 0
+    sketches, done = np.full((sets, bins), _EMPTY, np.uint64), 0
     while len(hashes):
         # Rounds after a sketch is full change nothing, so small sets take many in one step.
         step = min(max(_DRAWS_PER_STEP // len(hashes), 1), 2 * bins - done)
