@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_bytes: int = 6 <<
     spark, layout = docs.sparkSession, Layout(window)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     text = text_or_empty().cast("binary")
-    total_bytes, ids_repeat = _survey(docs, doc, text)
+    total_bytes, ids_repeat = _measure(docs, doc, text)
     variant = F.crc32(text) if ids_repeat else F.lit(0).cast("long")
     keys = [doc.alias("doc"), variant.alias("variant")]
     texts = docs.select(*keys, text.alias("text"))
@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_bytes: int = 6 <<
     return unwrap(with_measures(marked, inputs, _cut, _RESULT), "n_bytes", "removed", "kept_bytes")
 
 
-def _survey(docs: DataFrame, doc: Column, text: Column) -> tuple[int, bool]:
+def _measure(docs: DataFrame, doc: Column, text: Column) -> tuple[int, bool]:
     """The bytes of all texts, and whether ids alone fail to tell the texts apart."""
     by_id = docs.groupBy(doc).agg(F.sum(F.length(text)).alias("size"), F.count("*").alias("rows"))
     size, most_rows = by_id.agg(F.sum("size"), F.max("rows")).first()
