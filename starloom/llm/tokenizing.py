@@ -1,9 +1,12 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded only once by a worker."""
 
 import os
+import re
+import struct
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +14,19 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starloom.llm.arrays import cut_bytes, flat_bytes, offsets_of
+from starloom.llm.arrays import cut_bytes, flat_bytes
 from starloom.storage import filesystem
 
 TOKEN = np.dtype("<u4")
-_MOST_CACHED_WORDS = 800_000
+_MOST_CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 64
-_WORDS_PER_CALL = 8192
-_PROBE = "It's a test, isn't it?  Yes...\n\n Two  gaps\t, 3.14 and 12 345 Äpfel. 'tis ΟΔΟΣ x."
+_PROBE = "It's a test, isn't it?  Yes...\n\n Two  gaps\t, 3.14 and 12 345\nÄpfel: 'tis ΟΔΟΣ Да! x."
+# The letters of the Latin and Cyrillic alphabets.
+_LETTERS = list(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x480)])))
+_LETTER_LEADS = bytes([*range(0xC3, 0xCA), 0xD0, 0xD1])
+# Two signs lie among the letters, and the lower case of the third ends in a mark.
+_NOT_LETTER_ENDS = "×÷İ".encode()[1::2]
+_CLOSING_MARKS = b".,;:!?)#$%&*"
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -27,32 +35,40 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError(f"Give the full path of {path}, or set TOKENIZER_DIR to its folder")
         path = f"{os.environ['TOKENIZER_DIR']}/{path}"
-    definition = filesystem.read_text(spark, path) if ":/" in path else Path(path).read_text("utf-8")
-    return spark.sparkContext.broadcast(definition)
+    text = filesystem.read_text(spark, path) if ":/" in path else Path(path).read_text("utf-8")
+    return spark.sparkContext.broadcast(text)
 
 
 class Encoder:
     """Gives the library's ids, without begin or end tokens, several times faster.
 
     Texts are cut where the usual split patterns would cut them anyway, and the parts are looked
-    up. A tokenizer for which that changes the ids of a probe text gets its texts whole.
+    up. A new part that is a plain word goes straight to the tokenizer's model, spelled as the
+    tokenizer spells its letters. If all this changes the ids of a probe text, as it may with an
+    unusual tokenizer, texts are encoded whole instead.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.encode_special_tokens = special_as_text
-        self.greatest_id = max(self.tokenizer.get_vocab().values())
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = special_as_text
+        self.greatest_id = max(tokenizer.get_vocab().values())
         self._known: dict[bytes, bytes] = {}
-        probe = pa.array([_PROBE.encode()], pa.large_binary())
-        self._may_cut = self._by_words(probe).equals(self._whole(probe.to_pylist()))
+        self._spelling = _spelling(tokenizer)
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
+
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, *added])
+        self._may_cut = self._by_words(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each valid UTF-8 text, as little-endian unsigned 32-bit numbers."""
-        if self._may_cut:
-            return self._by_words(texts)
-        return self._whole(texts.cast(pa.large_binary()).to_pylist())
+        """The ids of each text, as little-endian unsigned 32-bit numbers."""
+        return self._by_words(texts) if self._may_cut else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([_packed(self._ids(text)) for text in texts.to_pylist()], pa.large_binary())
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
@@ -62,43 +78,65 @@ class Encoder:
         return cut_bytes(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if len(self._known) > _MOST_CACHED_WORDS:
+            # The words that were met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), _MOST_CACHED_WORDS // 2))
         words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._whole([words[place] for place in missing]).to_numpy(zero_copy_only=False)
-        for place, ids in zip(missing, encoded):
-            found[place] = ids
-        if len(self._known) + len(missing) > _MOST_CACHED_WORDS:
-            self._known.clear()
-            missing = range(len(words))
-        short = (place for place in missing if len(words[place]) <= _LONGEST_CACHED_WORD)
-        self._known.update((words[place], found[place]) for place in short)
+        found, tokenize = list(map(self._known.get, words)), self._tokenizer.model.tokenize
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place].decode()
+            if self._plain_word.fullmatch(word):
+                ids = [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                ids = self._ids(word)
+            found[place] = _packed(ids)
+            if len(word) <= _LONGEST_CACHED_WORD:
+                self._known[words[place]] = found[place]
         return pa.array(found, pa.large_binary())
 
-    def _whole(self, texts: list[bytes]) -> pa.Array:
-        lists = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            part = [text.decode() for text in texts[start : start + _WORDS_PER_CALL]]
-            lists += [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists)) * TOKEN.itemsize
-        ids = np.fromiter(chain.from_iterable(lists), TOKEN)
-        return cut_bytes(ids.view(np.uint8), offsets_of(sizes))
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str, special_as_text: bool = False) -> Encoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition, special_as_text)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a leading blank, and each letter that never ends a word, reaches the model."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if tokenizer.pre_tokenizer is None:
+        return {}
+    inside = {ord(letter): pieces(f"a{letter}a") for letter in _LETTERS}
+    spelling = {point: found[0][1:-1] for point, found in inside.items() if len(found) == 1}
+    return spelling | {ord(" "): pieces(" a")[-1][:-1]}
+
+
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut before a blank that touches a visible ASCII character, and at `a,` and `a. `."""
-    visible, blank = data - np.uint8(0x21) < 0x5E, data == 0x20
-    letter = (data | np.uint8(0x20)) - np.uint8(0x61) < 26
-    cuts = np.zeros(len(data) + 1, bool)
-    ends_clause = ((data[1:-1] == 0x2C) | (data[1:-1] == 0x2E)) & letter[:-2] & (data[2:] <= 0x20)
-    cuts[1:-2] = blank[1:-1] & (visible[:-2] | visible[2:]) | ends_clause
-    cuts[offsets] = True
-    return np.flatnonzero(cuts)
+    """Cut between a word and a blank, a single line end or a closing mark."""
+    padded = np.pad(data, 3)
+
+    def among(values: bytes) -> np.ndarray:
+        return np.isin(np.arange(256), list(values)).take(padded)
+
+    # Bytes that surely begin or end a character that is no white space, or end a letter.
+    visible, lead = among(bytes(range(0x21, 0x7F))), among(_LETTER_LEADS)
+    letter_end = among(ascii_letters.encode()) | np.roll(lead, 1) & ~among(_NOT_LETTER_ENDS)
+    follows_solid, starts_solid = np.roll(visible | letter_end, 1), visible | lead
+
+    line_end = (padded == ord("\n")) & follows_solid
+    cuts = (padded == ord(" ")) & (follows_solid | np.roll(starts_solid, -1))
+    cuts |= line_end | np.roll(line_end, 1) & starts_solid
+    cuts |= among(_CLOSING_MARKS) & np.roll(letter_end, 1)
+    cuts[offsets + 3] = True
+    return np.flatnonzero(cuts[3:])
