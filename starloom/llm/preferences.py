@@ -56,9 +56,8 @@ def format_preferences(
 
     Turns are ordered by number, then role and text, and repeated rows count once. A null number
     comes first on page 0, a null role is `unknown` and a null text is empty. A turn without an id
-    stands alone, on a page named by its hash. Equal conversations are all prompt, and one without
-    a partner is all completion; neither is trainable. No rows give no rows, and other columns are
-    ignored.
+    stands alone. Equal conversations are all prompt, and one without a partner is all completion;
+    neither is trainable. No rows give no rows, and other columns are ignored.
     """
     shared = share_tokenizer(chosen.sparkSession, tokenizer)
     end_id = Tokenizer.from_str(shared.value).token_to_id(template.end_of_turn)
@@ -66,11 +65,11 @@ def format_preferences(
         raise ValueError(f"The tokenizer has no token {template.end_of_turn}")
 
     turns = _turns(chosen, "chosen", page_turns).union(_turns(rejected, "rejected", page_turns))
-    pages = turns.groupBy("conv_id", "page").agg(_messages("chosen"), _messages("rejected"))
+    pages = turns.groupBy("key", "page").agg(_messages("chosen"), _messages("rejected"))
     agreement = "concat(zip_with(chosen, rejected, (a, b) -> a <=> b), array(false))"
     common = f"CAST(IF(forked, 0, array_position({agreement}, false) - 1) AS INT)"
     split = _with_forked(pages).withColumn("common", F.expr(common)).selectExpr(
-        "conv_id",
+        "try_cast(key AS BIGINT) AS conv_id",
         "page",
         "slice(chosen, 1, common) AS prompt",
         "slice(chosen, common + 1, size(chosen)) AS chosen",
@@ -85,10 +84,10 @@ def _turns(turns: DataFrame, side: str, page_turns: int) -> DataFrame:
         F.make_valid_utf8(text_or_empty()).alias("text"),
     )
     entry = F.struct(F.col("turn").cast("long").alias("turn"), message.alias("message"))
-    page = F.expr(f"coalesce(CAST(turn AS BIGINT), 0) DIV {page_turns}")
+    alone = F.concat(F.lit("?"), F.hex(F.xxhash64(entry)))
     return turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.when(F.isnull("conv_id"), F.xxhash64(entry)).otherwise(page).alias("page"),
+        F.coalesce(F.col("conv_id").cast("long").cast("string"), alone).alias("key"),
+        F.expr(f"coalesce(CAST(turn AS BIGINT) DIV {page_turns}, 0) AS page"),
         F.lit(side).alias("side"),
         entry.alias("entry"),
     )
@@ -100,11 +99,14 @@ def _messages(side: str) -> Column:
 
 
 def _with_forked(pages: DataFrame) -> DataFrame:
-    """Mark pages that follow one on which the sides differ. Only flags are shuffled for this."""
-    earlier = Window.partitionBy("id").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    flags = pages.selectExpr("conv_id AS id", "page AS number", "chosen <> rejected AS differs")
-    forks = flags.dropna().withColumn("forked", F.max("differs").over(earlier)).where("forked")
-    return pages.join(forks, F.expr("conv_id = id AND page = number"), "left")
+    """Mark pages that follow one on which the sides differ. Only flags are shuffled for this.
+
+    The keys cannot be null, so both uses of the pages and the join share one shuffle of the turns.
+    """
+    flags = pages.selectExpr("key", "page", "chosen <> rejected AS differs")
+    earlier = Window.partitionBy("key").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    forks = flags.withColumn("forked", F.max("differs").over(earlier)).where("forked")
+    return pages.join(forks, ["key", "page"], "left")
 
 
 def _render(
