@@ -79,7 +79,7 @@ def merge_plays(table: Table, log: DataFrame) -> None:
         touched = [load for (load,) in changes.select(LOAD).distinct().collect()]
         if touched:
             unchanged = table.read_with_loads(touched).join(changes, _KEY, "left_anti")
-            table.replace_loads(changes.unionByName(unchanged).hint("rebalance", LOAD), touched)
+            table.replace_scattered_loads(changes.unionByName(unchanged), touched)
 
 
 def append_matched_plays(

@@ -40,7 +40,7 @@ def loads_of_days(table: Table, days: Collection[str], before: str | None = None
 def append_by_day(table: Table, rows: DataFrame, days: Collection[str], delivery: str) -> None:
     """Write a delivery, whose rows all lie on `days`. Writing it again replaces it."""
     routed = rows.select(*table.spec.columns, day_load(delivery).alias(LOAD))
-    table.replace_loads(routed.hint("rebalance", LOAD), [f"{day}.{delivery}" for day in days])
+    table.replace_scattered_loads(routed, [f"{day}.{delivery}" for day in days])
 
 
 def _day(shift: int = 0) -> Column:

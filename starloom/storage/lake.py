@@ -13,13 +13,11 @@ from starloom.session import scoped_settings
 from starloom.storage import filesystem
 from starloom.storage.rewriting import PartitionRewriter
 from starloom.storage.scratch import Scratch
-from starloom.storage.writing import FINISHED, write_nothing, write_parquet
+from starloom.storage.writing import FINISHED, MANY_FOLDERS, write_nothing, write_parquet
 
 _LONGEST_FOLDER_NAME = 255
 # The characters that Spark writes as three in a folder's name.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-# The cost lies in the number of files, so few bytes are no reason to leave cores idle.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -109,7 +107,7 @@ def _write(table: LakeTable, rows: DataFrame, location: str) -> None:
         rows = _with_folder_safe_value(rows, column)
     # Text makes many small folders, which every task would write to. Rebalancing gives each
     # folder to one task and splits the folders that are too large for one.
-    with scoped_settings(rows.sparkSession, _MANY_FOLDERS, unless_set=True):
+    with scoped_settings(rows.sparkSession, MANY_FOLDERS, unless_set=True):
         write_parquet(rows.hint("rebalance", *table.partition_by), location, table.partition_by)
 
 

@@ -41,10 +41,10 @@ from starloom.operators.conform import REJECTION, REJECTION_TYPE, conform
 from starloom.operators.literals import literal_rows
 from starloom.operators.numbering import number_rows
 from starloom.schema import TableSpec, quoted
-from starloom.session import run_together
+from starloom.session import run_together, scoped_settings
 from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
-from starloom.storage.writing import FINISHED, write_nothing, write_parquet
+from starloom.storage.writing import FINISHED, MANY_FOLDERS, write_nothing, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -153,6 +153,14 @@ class Table:
         """
         self._write(conform(rows, self.spec, keep=[LOAD]), loads, strict)
 
+    def replace_scattered_loads(self, rows: DataFrame, loads: Collection[str]) -> None:
+        """`replace_loads` for rows that every task has of many loads, such as days or buckets.
+
+        Rebalancing gives each load to one task, and splits those that are too large for one.
+        """
+        with scoped_settings(rows.sparkSession, MANY_FOLDERS, unless_set=True):
+            self.replace_loads(rows.hint("rebalance", LOAD), loads)
+
     def truncate(self) -> None:
         """Leave the table and its quarantine without rows or loads."""
         self._end_swap()
@@ -188,8 +196,7 @@ class Table:
             # A file without rows still tells other tools the table's columns.
             no_rows = literal_rows(self.spark, [], self.spec.ddl)
             write_parquet(no_rows, self._load_folder(_ACCEPTED, new[0]), overwrite="static")
-        for name in new:
-            self._mark_finished(name)
+        run_together(self.spark, *(partial(self._mark_finished, name) for name in new))
         if old:
             self._end_swap()
         self._refresh_catalog()

@@ -64,7 +64,7 @@ def upsert_current_users(table: Table, buckets: int, batch: DataFrame, batch_id:
         touched = [load for (load,) in arrived.select(bucket).distinct().collect()]
         rivals = table.read_with_loads(touched).drop(LOAD).union(arrived)
         current = latest_states(rivals, "last_seen", *seen).select("*", bucket)
-        table.replace_loads(current.hint("rebalance", LOAD), touched)
+        table.replace_scattered_loads(current, touched)
 
 
 def start_listening_sessions(log: DataFrame, changes: Table, run: StreamRun) -> StreamingQuery:
