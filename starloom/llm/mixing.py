@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import count, cycle
+from itertools import count, cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ Weights = Mapping[Source, float]
 # A plan has one entry for each source and goes to every task.
 MOST_SOURCES = 1_000_000
 _KEY_BITS = 62
-_STRETCH_BITS = 16
+_STRETCH_BITS = 8
 # NumPy draws from urns of fewer than a billion items, so blocks grow before there are that many.
 _MOST_BLOCKS = 500_000_000
 
@@ -189,13 +189,14 @@ def _source_sizes(sized: DataFrame) -> dict[Source, int]:
 def _cuts(sized: DataFrame, wanted: Mapping[Source, int]) -> dict[Source, int]:
     """For each source, the key below which its documents come closest to the wanted size.
 
-    The stretch of keys is found first and then the key in it, so no task sorts a whole source.
+    The stretch of keys is narrowed step by step until few are left, so no task sorts a source.
     """
     cuts = {source: 1 << _KEY_BITS if size else 0 for source, size in wanted.items()}
-    search = [(source, 0, size) for source, size in wanted.items() if size]
-    stretches = _crossings(sized, search, _KEY_BITS, _KEY_BITS - _STRETCH_BITS)
-    keys = _crossings(sized, [row[:3] for row in stretches], _KEY_BITS - _STRETCH_BITS, 0)
-    return cuts | {source: key + (2 * lacking >= size) for source, key, lacking, size in keys}
+    found = [(source, 0, size, 0) for source, size in wanted.items() if size]
+    steps = range(0, max(sized.count().bit_length(), 1), _STRETCH_BITS)
+    for outer, inner in pairwise([*(_KEY_BITS - step for step in steps), 0]):
+        found = _crossings(sized, [row[:3] for row in found], outer, inner)
+    return cuts | {source: key + (2 * lacking >= size) for source, key, lacking, size in found}
 
 
 def _crossings(sized: DataFrame, search: Sequence[tuple], outer: int, inner: int) -> list[Row]:
