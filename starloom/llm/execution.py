@@ -103,6 +103,8 @@ def map_slices(
         for batch in batches:
             for part in _slices(batch, slice_bytes):
                 yield _batch(work(part), schema)
+        # The worker stays alive for later tasks, and should not sit on this one's buffers.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(map_batches, result)
 

@@ -127,7 +127,9 @@ def draw_mix(docs: DataFrame, plan: MixPlan, shards: int | None = None) -> DataF
     keyed = docs.select(whole_row(), _source(), _key(plan.seed))
     inputs = {name: F.col(name) for name in ("source", "key")}
     routed = with_measures(keyed, inputs, partial(_route, plan, shards), "shards array<int>")
-    drawn = routed.select("row", "key", F.posexplode("shards").alias("epoch", "shard"))
+    # A plain explode would make Spark filter on the shards first, and so compute them twice.
+    drawn = routed.select("row", "key", F.posexplode_outer("shards").alias("epoch", "shard"))
+    drawn = drawn.dropna(subset="shard")
     dealt = drawn.repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64("key", "epoch"))
     return unwrap(dealt, "epoch", "shard")
 
