@@ -170,5 +170,7 @@ def _calibrate(rows: DataFrame, trees: GBTClassificationModel) -> IsotonicRegres
     """The two end points keep the curve rising even if the fold has only one class, or no rows."""
     ends = literal_rows(rows.sparkSession, [(0.0, 0), (1.0, 1)], "output double, toxic int")
     observed = _with_tree_output(rows, trees).select("output", "toxic").union(ends)
-    curve = IsotonicRegression(featuresCol="output", labelCol="toxic", predictionCol="score")
-    return curve.fit(observed)
+    # Most clean texts fall into the same leaves, so their one output is pooled before the sort.
+    pooled = observed.groupBy("output").agg(F.avg("toxic").alias("label"), F.count("*").alias("n"))
+    curve = IsotonicRegression(featuresCol="output", weightCol="n", predictionCol="score")
+    return curve.fit(pooled)
