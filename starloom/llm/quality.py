@@ -3,9 +3,12 @@
 Prose of a given length compresses within a narrow range. Boilerplate loops and keyword stuffing
 fall below it; encoded blobs and random characters lie above it. Longer texts compress better, so
 the limits depend on the length, and fixed chunks are judged too, so that a bad part cannot hide
-behind a good average. One pass over the texts does it all, without a shuffle.
+behind a good average. The bands are wide enough for many languages, so a text padded with
+separators or ornaments can stay within them; it gives itself away by compressing clearly better
+than its own bare words. One pass over the texts does it all, without a shuffle.
 """
 
+import string
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,16 +39,22 @@ PROSE_BANDS = (
 )
 SYMBOLS = b"#*$%&|<>"
 
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, reason string, compression_ratio double, n_chunks long, "
-    "n_repetitive_chunks long, n_incompressible_chunks long"
+    "base_failed boolean, kept boolean, reason string, compression_ratio double, "
+    "bare_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. Between the lengths of `bands` they are interpolated on a logarithmic scale."""
+    """The limits. Between the lengths of `bands` they are interpolated on a logarithmic scale.
+
+    A text's ratio must also reach `least_percent_of_bare` of the ratio that it has without
+    punctuation and repeated white space. 0 turns that rule off, as code and tables need.
+    """
 
     least_words: int = 20
     repeat_window: int = 8
@@ -54,6 +63,7 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 1024
     most_bad_chunk_percent: int = 30
+    least_percent_of_bare: int = 92
 
     def band(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest ratio allowed to texts of these sizes."""
@@ -66,11 +76,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """Add each text's measures, `kept`, and the `reason` if it is rejected.
 
     `base_failed` marks texts with too few words or too many words in repeated windows. The others
-    are kept if the whole text, and enough of its chunks, compress within their bands.
+    are kept if the whole text, and enough of its chunks, compress within their bands, and the
+    text not much better than its bare words.
 
     Every row is judged alone, so repeated rows and null ids stay as they are, and no rows give no
-    rows. A null text is empty: its counts are 0, its ratio is null and it fails for too few words.
-    Long texts are measured whole. Columns that have the name of a measure are replaced.
+    rows. A null text is empty: its counts are 0, its ratios are null and it fails for too few
+    words. Long texts are measured whole. Columns that have the name of a measure are replaced.
     """
     return with_measures(docs, {"text": text_or_empty()}, partial(_judge, rules), _MEASURES)
 
@@ -86,6 +97,8 @@ def _judge(rules: QualityRules, batch: pa.RecordBatch) -> Columns:
     repeat_words = _words_in_repeated_windows(words, rules.repeat_window)
     sizes = np.diff(offsets)
     ratio = _ratios(data, offsets[:-1], sizes, rules.level)
+    bare, bare_offsets = _bare_words(data, offsets)
+    bare_ratio = _ratios(bare, bare_offsets[:-1], np.diff(bare_offsets), rules.level)
     least, greatest = rules.band(sizes)
     chunks, repetitive, incompressible = _judge_chunks(data, offsets, rules)
 
@@ -95,6 +108,7 @@ def _judge(rules: QualityRules, batch: pa.RecordBatch) -> Columns:
         "repetitive": ratio < least,
         "incompressible": ratio > greatest,
         "bad_chunks": 100 * (repetitive + incompressible) > rules.most_bad_chunk_percent * chunks,
+        "padded": 100 * ratio < rules.least_percent_of_bare * bare_ratio,
     }
     reason = np.select(list(failures.values()), list(failures), "")
     symbols = np.flatnonzero(np.isin(data, np.frombuffer(SYMBOLS, np.uint8)))
@@ -108,6 +122,7 @@ def _judge(rules: QualityRules, batch: pa.RecordBatch) -> Columns:
         "kept": reason == "",
         "reason": pa.array(reason, mask=reason == ""),
         "compression_ratio": pa.array(ratio, mask=sizes == 0),
+        "bare_ratio": pa.array(bare_ratio, mask=np.diff(bare_offsets) == 0),
         "n_chunks": chunks,
         "n_repetitive_chunks": repetitive,
         "n_incompressible_chunks": incompressible,
@@ -131,6 +146,21 @@ def _judge_chunks(
     return chunks, run_sums(ratios < least, runs), run_sums(ratios > greatest, runs)
 
 
+def _bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts without ASCII punctuation, and with white space only directly after a word."""
+    data, offsets = _without(data, offsets, _IS_PUNCTUATION[data])
+    is_space = _IS_SPACE[data]
+    follows_no_word = np.insert(is_space, 0, True)
+    follows_no_word[offsets] = True
+    return _without(data, offsets, is_space & follows_no_word[:-1])
+
+
+def _without(
+    data: np.ndarray, offsets: np.ndarray, dropped: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    return data[~dropped], offsets - np.searchsorted(np.flatnonzero(dropped), offsets)
+
+
 def _ratios(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, level: int) -> np.ndarray:
     compress, view = zstandard.ZstdCompressor(level, write_content_size=False).compress, data.data
     parts = zip(starts.tolist(), sizes.tolist())

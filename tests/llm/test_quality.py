@@ -2,8 +2,12 @@
 
 import base64
 import random
+import re
+import string
 from collections import Counter
 
+import zstandard
+
 from starloom.llm import datasets, queries
 from starloom.llm.quality import QualityRules, drop_low_quality, judge_quality
 from tests.compare import assert_same_rows
@@ -64,6 +68,29 @@ def test_each_band_rejects_its_kind_of_text(spark):
     assert all(row.kept == (row.reason is None) for row in judged)
 
 
+def test_padding_inside_the_bands_is_rejected_and_plain_punctuation_is_not(spark):
+    words = prose(1, 300).split()
+    sentences = " ".join(word + ",.   "[at % 5].strip() for at, word in enumerate(words))
+    # A menu and ornamented words, made up for the test.
+    expected = {sentences: None, " | ".join(words): "padded", "~~~ ".join(words): "padded"}
+    docs = numbered(spark, list(expected))
+    assert {row.text: row.reason for row in judge_quality(docs).collect()} == expected
+    assert drop_low_quality(docs, QualityRules(least_percent_of_bare=0)).count() == 3
+
+
+def test_the_bare_ratio_matches_a_plain_one_whatever_the_neighbouring_rows(spark):
+    rng, compress = random.Random(2), zstandard.ZstdCompressor(3, write_content_size=False).compress
+
+    def plain_ratio(text):
+        unpunctuated = text.encode().translate(None, string.punctuation.encode())
+        bare = b"".join(re.findall(rb"\S+\s?", unpunctuated))
+        return len(compress(bare)) / len(bare) if bare else None
+
+    texts = ["".join(rng.choices("aé|. \n", k=rng.randrange(12))) for _ in range(200)]
+    found = judge_quality(numbered(spark, texts)).collect()
+    assert {row.doc_id: row.bare_ratio for row in found} == dict(enumerate(map(plain_ratio, texts)))
+
+
 def test_limits_depend_on_the_length():
     (short_least, long_least), (short_most, long_most) = QualityRules().band([100, 50_000])
     assert long_least < short_least and long_most < short_most
