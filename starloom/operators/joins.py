@@ -8,8 +8,8 @@ a mass of identical rows, which compress to almost nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -65,14 +65,25 @@ def salted_join(
 
     With `skewed_table`, for inner and left joins, the table's hot keys get the same treatment.
     """
+    return salted_joiner(table, keys, how, skewed_table)(rows)
+
+
+def salted_joiner(
+    table: DataFrame, keys: Sequence[str], how: str = "inner", skewed_table: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """`salted_join` for many batches of rows. The table's size and hot keys are found once."""
     if skewed_table and how not in ("inner", "left"):
         raise ValueError(f"The table of a {how} join should be made distinct instead")
     if is_broadcast_sized(table):
-        return lookup(rows, table, keys, how)
-
+        return partial(lookup, table=table, keys=keys, how=how)
     table = table.dropna(subset=list(keys))
+    return partial(_join_salted, table, keys, how, _is_hot(table, keys) if skewed_table else None)
+
+
+def _join_salted(
+    table: DataFrame, keys: Sequence[str], how: str, hot_in_table: Column | None, rows: DataFrame
+) -> DataFrame:
     hot_in_rows = _is_hot(rows, keys)
-    hot_in_table = _is_hot(table, keys) if skewed_table else None
     if hot_in_rows is not None:
         rows, table = _salt(rows, table, hot_in_rows, "_salt")
         keys = [*keys, "_salt"]

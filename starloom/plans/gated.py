@@ -1,5 +1,7 @@
 """The gated star of the scheduled job: nothing is repaired, keys are required, every play stays."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from starloom.functions.keys import hash_key
@@ -7,7 +9,7 @@ from starloom.functions.times import epoch_ms_to_second
 from starloom.operators.conform import as_stored
 from starloom.plans import dimensions, warehouse
 from starloom.plans.events import plays
-from starloom.plans.matching import BY_NAME_AND_LENGTH, match_catalog
+from starloom.plans.matching import BY_NAME_AND_LENGTH, catalog_matcher
 from starloom.schema import (
     BIGINT,
     DECIMAL,
@@ -124,18 +126,15 @@ def songplays(events: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame
 
     The `carried` columns of the events follow those of the fact.
     """
+    return songplays_against(catalog, *carried)(events)
+
+
+def songplays_against(catalog: DataFrame, *carried: str) -> Callable[[DataFrame], DataFrame]:
+    """`songplays` for many batches of events, which examines the catalog only once."""
     ids = ["song_id", "artist_id"]
-    return match_catalog(keyed_plays(events), catalog, BY_NAME_AND_LENGTH, ids, "left").select(
-        "playid",
-        "start_time",
-        "userid",
-        "level",
-        *ids,
-        "sessionid",
-        "location",
-        "useragent",
-        *carried,
-    )
+    match = catalog_matcher(catalog, BY_NAME_AND_LENGTH, ids, "left")
+    fact = ["playid", "start_time", "userid", "level", *ids, "sessionid", "location", "useragent"]
+    return lambda events: match(keyed_plays(events)).select(*fact, *carried)
 
 
 def users(events: DataFrame) -> DataFrame:

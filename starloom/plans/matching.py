@@ -6,12 +6,12 @@ broadcast only while it is small. Beyond that, hit songs are hot join keys and g
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import nearest_whole
-from starloom.operators.joins import salted_join
+from starloom.operators.joins import salted_join, salted_joiner
 from starloom.operators.ranking import first_per_group
 
 BY_NAME = ("song", "artist")
@@ -38,7 +38,14 @@ def match_catalog(
     how: str = "inner",
 ) -> DataFrame:
     """Add the `columns` of every matching catalog row. Repeats on either side multiply."""
-    return salted_join(events, keyed_catalog(catalog, keys, *columns), keys, how, skewed_table=True)
+    return catalog_matcher(catalog, keys, columns, how)(events)
+
+
+def catalog_matcher(
+    catalog: DataFrame, keys: Sequence[str], columns: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """`match_catalog` for many batches of events, which examines the catalog only once."""
+    return salted_joiner(keyed_catalog(catalog, keys, *columns), keys, how, skewed_table=True)
 
 
 def match_counts(catalog: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from starloom.sources.records import json_records
 from starloom.sources.staging import JsonSource, Source, stage
 from starloom.storage.database import Database
 from starloom.streaming.arrivals import arriving_lines
-from starloom.streaming.runner import StreamRun, batch_load, rows_of_batch
+from starloom.streaming.runner import BatchHandler, StreamRun, batch_load, rows_of_batch
 
 
 def incremental_database(spark: SparkSession, location: str, name: str | None = None) -> Database:
@@ -38,17 +39,27 @@ def start_incremental_songplays(
     if songs is not None:
         stage(database["staging_songs"], songs)
     lines = arriving_lines(spark, log.prefix, files_per_batch).toDF(SOURCE_PATH, SOURCE_TEXT)
-    return run.start(lines, partial(load_batch, database, paths))
+    return run.start(lines, batch_loader(database, paths))
 
 
-def load_batch(database: Database, paths: list[str], lines: DataFrame, batch_id: int) -> None:
-    """Stage a batch of JSON lines, add its plays to the fact and check them as stored.
+def batch_loader(database: Database, paths: list[str]) -> BatchHandler:
+    """Stage each batch of JSON lines, add its plays to the fact and check them as stored.
 
     Bad records and plays without a key go to the two tables' quarantines. An empty batch passes.
+    The catalog's hot keys are found once, and again only after it has been staged anew.
     """
     events, fact = database["staging_events"], database["songplays"]
-    events.append(json_records(lines, paths), batch_load(batch_id))
-    facts = gated.songplays(rows_of_batch(events, batch_id), database["staging_songs"].read())
-    fact.append(facts, batch_load(batch_id))
-    stored = rows_of_batch(fact, batch_id)
-    enforce([no_nulls(stored, "start_time"), no_nulls(stored, "userid")])
+    catalog = database["staging_songs"]
+
+    @lru_cache(maxsize=1)
+    def plan_for(catalog_files: frozenset[str]) -> Callable[[DataFrame], DataFrame]:
+        return gated.songplays_against(catalog.read())
+
+    def load_batch(lines: DataFrame, batch_id: int) -> None:
+        events.append(json_records(lines, paths), batch_load(batch_id))
+        songplays = plan_for(frozenset(catalog.read().inputFiles()))
+        fact.append(songplays(rows_of_batch(events, batch_id)), batch_load(batch_id))
+        stored = rows_of_batch(fact, batch_id)
+        enforce([no_nulls(stored, "start_time"), no_nulls(stored, "userid")])
+
+    return load_batch
