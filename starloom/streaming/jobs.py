@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.schema import Field, TableSpec
 from starloom.sources.staging import JsonSource
 from starloom.storage.table import Table
-from starloom.streaming import events, listeners, totals
+from starloom.streaming import events, listeners, totals, trending
 from starloom.streaming.arrivals import arriving_events, arriving_lines, arriving_rejects
 from starloom.streaming.runner import StreamRun, batch_load
 
@@ -19,7 +19,7 @@ _STREAMS = {
     specs[0].name: (start, specs)
     for start, *specs in (
         (totals.start_hourly_plays, totals.HOURLY_PLAYS),
-        (totals.start_trending_artists, totals.TRENDING_ARTISTS),
+        (trending.start_trending_artists, trending.TRENDING_ARTISTS, trending.SLOT_PLAYS),
         (totals.start_file_checks, totals.FILE_CHECKS),
         (events.start_unique_events, events.UNIQUE_EVENTS),
         (events.start_errors_after_plays, events.ERRORS_AFTER_PLAYS, events.PLAYS_AND_ERRORS),

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.times import HOUR_MS, epoch_ms_to_timestamp, floor_to_sql
 from starloom.operators.conform import SOURCE_FAULT
-from starloom.operators.ranking import top_per_group
-from starloom.plans.events import IS_PLAY, plays
-from starloom.schema import BIGINT, BOOLEAN, INT, TIMESTAMP, Field, TableSpec
+from starloom.plans.events import IS_PLAY
+from starloom.schema import BIGINT, BOOLEAN, TIMESTAMP, Field, TableSpec
 from starloom.sources.records import json_string, json_value, with_json_object
 from starloom.storage.table import Table
 from starloom.streaming.runner import StreamRun
@@ -28,15 +27,6 @@ HOURLY_PLAYS = TableSpec(
         Field("errors", BIGINT),
     ),
 )
-TRENDING_ARTISTS = TableSpec(
-    "trending_artists",
-    (
-        Field("window_start", TIMESTAMP),
-        Field("place", INT),
-        Field("artist"),
-        Field("plays", BIGINT),
-    ),
-)
 FILE_CHECKS = TableSpec(
     "file_checks",
     (
@@ -50,9 +40,6 @@ FILE_CHECKS = TableSpec(
     ),
 )
 
-_TREND_WINDOW_MS = 24 * HOUR_MS
-_TREND_SLIDE_MS = 6 * HOUR_MS
-
 
 def start_hourly_plays(log: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep a `HOURLY_PLAYS` table of events, plays and errors per event hour and plan."""
@@ -66,20 +53,6 @@ def start_hourly_plays(log: DataFrame, table: Table, run: StreamRun) -> Streamin
     return run.start_totals(totals, partial(_store_hours, table))
 
 
-def start_trending_artists(
-    log: DataFrame, table: Table, run: StreamRun, places: int = 5
-) -> StreamingQuery:
-    """Keep a `TRENDING_ARTISTS` table of the leaders in 24-hour windows, one every 6 hours."""
-    latest = floor_to_sql("ts", _TREND_SLIDE_MS)
-    earliest = f"{latest} - {_TREND_WINDOW_MS - _TREND_SLIDE_MS}"
-    heard = plays(log).dropna(subset=["ts", "artist"])
-    windows = heard.selectExpr(
-        "artist", f"explode(sequence({earliest}, {latest}, {_TREND_SLIDE_MS})) AS start"
-    ).groupBy(epoch_ms_to_timestamp("start").alias("window_start"), "artist")
-    totals = windows.agg(F.expr("count(*) AS plays"))
-    return run.start_totals(totals, partial(_store_leaders, table, places))
-
-
 def start_file_checks(lines: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep a `FILE_CHECKS` table with a verdict on each raw log file, as its lines arrive.
 
@@ -102,23 +75,16 @@ def start_file_checks(lines: DataFrame, table: Table, run: StreamRun) -> Streami
     return run.start_totals(totals, partial(_store_verdicts, table))
 
 
-def _newest_totals(table: Table, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def newest_totals(table: Table, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals only grow, so the greatest is the newest, also when a batch is replayed."""
     counts = (F.expr(f"max({name}) AS {name}") for name in updates.columns if name not in keys)
     return table.read().select(*updates.columns).union(updates).groupBy(*keys).agg(*counts)
 
 
 def _store_hours(table: Table, updates: DataFrame, batch_id: int) -> None:
-    table.replace(_newest_totals(table, updates, ["hour_start", "level"]))
-
-
-def _store_leaders(table: Table, places: int, updates: DataFrame, batch_id: int) -> None:
-    """An artist can only become a leader by gaining plays, so old leaders and updates suffice."""
-    contenders = _newest_totals(table, updates, ["window_start", "artist"])
-    leaders = top_per_group(contenders, ["window_start"], [F.desc("plays"), "artist"], places)
-    table.replace(leaders.select(*TRENDING_ARTISTS.columns))
+    table.replace(newest_totals(table, updates, ["hour_start", "level"]))
 
 
 def _store_verdicts(table: Table, updates: DataFrame, batch_id: int) -> None:
     passed = F.expr("plays > 0 AND malformed + missing_ts + missing_user = 0")
-    table.replace(_newest_totals(table, updates, ["file_path"]).withColumn("passed", passed))
+    table.replace(newest_totals(table, updates, ["file_path"]).withColumn("passed", passed))

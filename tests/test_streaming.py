@@ -8,18 +8,28 @@ import pytest
 
 from starloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from starloom.jobs.gated import gated_database
+from starloom.operators import joins
 from starloom.plans.gated import SONGPLAYS
 from starloom.session import scoped_settings
 from starloom.sources.datasets import EVENT_DDL, LINE_DDL
-from starloom.sources.staging import JsonSource
+from starloom.sources.staging import JsonSource, stage
 from starloom.storage.table import Table, scratch_table
-from starloom.streaming import events, listeners, totals
+from starloom.streaming import events, listeners, totals, trending
 from starloom.streaming.arrivals import arriving_files
 from starloom.streaming.jobs import rejected_lines, start_log_stream, stream_table
 from starloom.streaming.runner import HOURLY, StreamRun
 from starloom.streaming.songplays import incremental_database, start_incremental_songplays
 from tests.compare import assert_same_rows
-from tests.samples import EVENTS, MAPPING, VISITOR_PLAY, log_of, play, write_file, write_inputs
+from tests.samples import (
+    EVENTS,
+    MAPPING,
+    SONGS,
+    VISITOR_PLAY,
+    log_of,
+    play,
+    write_file,
+    write_inputs,
+)
 
 
 def at(ms):
@@ -87,6 +97,31 @@ def test_each_log_file_reaches_the_fact_once(spark, tmp_path):
     hourly.stop()
 
 
+def test_a_large_catalog_is_examined_again_only_when_staged_anew(spark, tmp_path, monkeypatch):
+    for number in range(3):
+        write_file(tmp_path / f"in/{number}.json", EVENTS[2])
+    write_file(tmp_path / "old/song.json", SONGS[3])
+    write_file(tmp_path / "new/song.json", {**SONGS[3], "song_id": "S4"})
+    database, sampled = incremental_database(spark, f"{tmp_path}/out"), []
+    monkeypatch.setattr(joins, "is_broadcast_sized", lambda rows: False)
+    monkeypatch.setattr(joins, "_is_hot", lambda rows, keys: sampled.append(rows.columns))
+
+    class RestagingRun(StreamRun):
+        def start(self, rows, handle, mode="append"):
+            def restage_before_last(batch, batch_id):
+                if batch_id == 2:
+                    stage(database["staging_songs"], JsonSource(f"{tmp_path}/new"))
+                handle(batch, batch_id)
+
+            return super().start(rows, restage_before_last, mode)
+
+    log, songs = JsonSource(f"{tmp_path}/in", MAPPING), JsonSource(f"{tmp_path}/old")
+    run = RestagingRun(f"{tmp_path}/progress")
+    start_incremental_songplays(database, log, songs, run, files_per_batch=1).awaitTermination()
+    assert_same_rows(database["songplays"].read().select("songid"), [("S3",), ("S3",), ("S4",)])
+    assert sum("song_id" in columns for columns in sampled) == 2
+
+
 def test_late_rows_count_in_their_own_hour(stream):
     table = stream(
         totals.start_hourly_plays,
@@ -99,7 +134,9 @@ def test_late_rows_count_in_their_own_hour(stream):
 
 def test_an_artist_outside_the_leaders_can_overtake_them(stream):
     first = [play(ts=DAY_MS, artist=artist) for artist in "aabbccddeez"]
-    table = stream(totals.start_trending_artists, [totals.TRENDING_ARTISTS], first, first[-1:] * 2)
+    specs = [trending.TRENDING_ARTISTS, trending.SLOT_PLAYS]
+    second = [first[-1], first[-1], play(ts=None, artist="e"), play(ts=DAY_MS)]
+    table = stream(trending.start_trending_artists, specs, first, second)
     leaders = [(1, "z", 3), (2, "a", 2), (3, "b", 2), (4, "c", 2), (5, "d", 2)]
     windows = [at(hours * HOUR_MS) for hours in (6, 12, 18, 24)]
     assert_same_rows(table.read(), [(start, *leader) for start in windows for leader in leaders])
@@ -203,6 +240,23 @@ def test_a_batch_reads_only_the_stored_days_that_it_touches(spark, tmp_path):
     assert [file.read_bytes() for file in others] == [b"unreadable"] * 19
 
 
+def test_trends_add_up_only_the_stored_days_next_to_a_batch(spark, tmp_path):
+    leaders = scratch_table(spark, trending.TRENDING_ARTISTS)
+    counts = Table(spark, str(tmp_path), trending.SLOT_PLAYS)
+    history = [play(ts=hour * HOUR_MS, artist="a") for hour in range(0, 20 * 24, 6)]
+    trending.update_leaders(leaders, counts, 5, log_of(spark, history), 0)
+    expected = dict(leaders.read().select("window_start", "plays").collect())
+    # The other days' files are deliberately corrupted, so that reading one would fail.
+    others = [x for x in tmp_path.rglob("*.parquet") if re.search(r"=day(?![678]\.)", str(x))]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    noon = 7 * DAY_MS + 12 * HOUR_MS
+    trending.update_leaders(leaders, counts, 5, log_of(spark, [play(ts=noon, artist="a")]), 1)
+    expected |= {at(noon - hours * HOUR_MS): 5 for hours in (0, 6, 12, 18)}
+    assert_same_rows(leaders.read().select("window_start", "plays"), list(expected.items()))
+    assert [file.read_bytes() for file in others] == [b"unreadable"] * 17
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_listeners(spark):
     table = scratch_table(spark, listeners.CURRENT_USERS)
     everyone = [play(userid=str(number)) for number in range(100)]
