@@ -5,6 +5,10 @@ it. Similar vectors share a long prefix, so each is compared with a bounded wind
 follow. Verified pairs of all passes are united into components. A task reduces its pairs to
 spanning stars at once, so a dense group never becomes a list of all its pairs.
 
+The passes are planned for a prefix of a certain length. Where vectors crowd, a run of one such
+prefix is longer than the window, and is finished in bounded tiles. So two vectors that share the
+prefix in any pass are compared or already connected, however unevenly the vectors are spread.
+
 A window cannot see all partners of a vector in a dense group, so links are counted afterwards,
 exactly, within each component. Vectors within half the limiting angle of the component's centre
 are all linked with each other and need only be counted. The others are multiplied with the
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import matrix_rows
 from starloom.llm.execution import Columns, fingerprint, map_groups, settle, with_measures
-from starloom.llm.grouping import LINKS, linked_roots, spanning_stars, with_component_id
+from starloom.llm.grouping import LINKS, linked_roots, spanning_stars, with_component_id, with_root
 from starloom.operators.joins import lookup, salted_join
 from starloom.operators.numbering import number_rows
 from starloom.storage.scratch import Scratch
@@ -34,8 +38,9 @@ _USABLE = (
     "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     " AND exists(embedding, x -> x <> 0)"
 )
-# Real vectors fill the signatures unevenly, so a pair needs a longer prefix than in theory.
+# Real vectors fill the signatures unevenly; a longer prefix keeps most runs within the window.
 _SPARE_BITS = 2
+_RUN = ["pass", "width", "prefix"]
 
 
 @dataclass(frozen=True)
@@ -59,10 +64,13 @@ class ProjectionSearch:
         if not 0 < self.window <= self.block_rows:
             raise ValueError("The window must be positive and no longer than a block")
 
+    def prefix_bits(self, vectors: int) -> float:
+        """The length of a prefix that leaves an average run well within the window."""
+        return math.log2(max(vectors / self.window, 1)) + _SPARE_BITS
+
     def passes(self, vectors: int) -> int:
-        """A pass finds a pair whose shared prefix leaves less than a window between them."""
-        prefix = math.log2(max(vectors / self.window, 1)) + _SPARE_BITS
-        found = (1 - math.acos(self.threshold) / math.pi) ** prefix
+        """A pass finds every pair that shares the whole bits of the prefix."""
+        found = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found))
 
 
@@ -73,8 +81,9 @@ def embedding_groups(
 
     Vectors are linked if their cosine, in double precision, reaches the threshold. `n_links`
     counts the other rows linked directly. `component_id` is the least id that links lead to, and
-    that row is `kept`. Counting is the only step whose work can grow with the square of a
-    component, if that is both large and loose; `count_links=False` leaves it and its column out.
+    that row is `kept`. The search's work grows with the square of a crowd of vectors that are
+    close but not connected. That of counting grows with the square of a component that is both
+    large and loose; `count_links=False` leaves it and its column out.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing, and neither are vectors of different lengths. Repeated rows are linked with each
@@ -91,7 +100,7 @@ def embedding_groups(
             F.first("embedding").alias("embedding"),
         )
         nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), scratch)
-        roots = linked_roots(_window_links(nodes, search, scratch), scratch)
+        roots = _search_roots(nodes, search, scratch)
         labels = settle(with_component_id(nodes.drop("embedding"), roots, scratch), scratch)
         counts = []
         if count_links:
@@ -109,14 +118,21 @@ def embedding_groups(
         return settle(labelled, Scratch(spark))
 
 
-def _window_links(nodes: DataFrame, search: ProjectionSearch, scratch: Scratch) -> DataFrame:
-    """Links that span what the windows of all passes find.
+def _search_roots(nodes: DataFrame, search: ProjectionSearch, scratch: Scratch) -> DataFrame:
+    """The components that the windows find, united by the links in longer runs."""
+    vectors = nodes.count()
+    ranked = _ranked(nodes, vectors, search, scratch)
+    roots = linked_roots(_window_links(nodes, vectors, ranked, search, scratch), scratch)
+    shares = _long_run_shares(ranked, roots, search, scratch)
+    further = _run_links(nodes, vectors, shares, search, scratch)
+    return linked_roots(reduce(DataFrame.union, further, roots), scratch) if further else roots
 
-    Only signatures are sorted. Vectors then go to blocks of the order, which overlap by a window,
-    so the result does not depend on how the sort was partitioned.
-    """
-    passes = search.passes(nodes.count())
-    sign = partial(_signatures, passes, search.seed)
+
+def _ranked(
+    nodes: DataFrame, vectors: int, search: ProjectionSearch, scratch: Scratch
+) -> DataFrame:
+    """Each node's `prefix` and `place` in the order of each pass. Only signatures are sorted."""
+    sign = partial(_signatures, search.passes(vectors), search.seed)
     signed = with_measures(nodes, {"embedding": F.col("embedding")}, sign, "signatures array<long>")
     entries = signed.select(
         "node",
@@ -125,12 +141,23 @@ def _window_links(nodes: DataFrame, search: ProjectionSearch, scratch: Scratch)
         F.posexplode_outer("signatures").alias("pass", "signature"),
     )
     ordered = settle(entries, scratch).orderBy("pass", "width", "signature", "tie")
-    ranked = number_rows(ordered.select("node", "pass", "width"), "place", scratch)
+    prefix = F.shiftright("signature", 64 - int(search.prefix_bits(vectors))).alias("prefix")
+    return number_rows(ordered.select("node", "pass", "width", prefix), "place", scratch)
+
+
+def _window_links(
+    nodes: DataFrame, vectors: int, ranked: DataFrame, search: ProjectionSearch, scratch: Scratch
+) -> DataFrame:
+    """Links that span what the windows of all passes find.
+
+    Vectors go to blocks of the order, which overlap by a window, so the result does not depend on
+    how the sort was partitioned.
+    """
     earliest = f"greatest(place - {search.window}, 0)"
     blocks = f"sequence({earliest} DIV {search.block_rows}, place DIV {search.block_rows})"
 
     found = []
-    for first in range(0, passes, search.passes_at_once):
+    for first in range(0, search.passes(vectors), search.passes_at_once):
         chosen = ranked.where(F.col("pass").between(first, first + search.passes_at_once - 1))
         placed = lookup(chosen, nodes.select("node", "embedding"), ["node"])
         blocked = placed.withColumn("block", F.explode(F.expr(blocks)))
@@ -139,6 +166,57 @@ def _window_links(nodes: DataFrame, search: ProjectionSearch, scratch: Scratch)
     return reduce(DataFrame.union, found)
 
 
+def _long_run_shares(
+    ranked: DataFrame, roots: DataFrame, search: ProjectionSearch, scratch: Scratch
+) -> DataFrame:
+    """Deal the nodes of each run that is longer than the window into shares of about a block.
+
+    A `share` must meet the run's first `partners` shares. Those of the run's largest component
+    come last and need not meet each other, so a run that is already connected costs nothing.
+    """
+    long_runs = ranked.groupBy(*_RUN).count().where(F.col("count") > search.window)
+    members = salted_join(ranked.drop("place"), settle(long_runs.select(*_RUN), scratch), _RUN)
+    members = settle(with_root(members, roots), scratch)
+    parts = members.groupBy(*_RUN, "root").agg(F.count("*").alias("nodes"))
+    shapes = parts.groupBy(*_RUN).agg(
+        F.expr("max(struct(nodes, root)).root AS largest"),
+        F.expr(f"ceil(max(nodes) / {search.block_rows}) AS inside"),
+        F.expr(f"ceil((sum(nodes) - max(nodes)) / {search.block_rows}) AS outside"),
+    )
+    shares = salted_join(members, settle(shapes.where("outside > 0"), scratch), _RUN).selectExpr(
+        *_RUN,
+        "node",
+        "root",
+        "IF(root = largest, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
+        " AS share",
+        "IF(root = largest, outside, outside + inside) AS partners",
+    )
+    return settle(shares, scratch)
+
+
+def _run_links(
+    nodes: DataFrame, vectors: int, shares: DataFrame, search: ProjectionSearch, scratch: Scratch
+) -> list[DataFrame]:
+    """Links between components, from a tile for every two shares that must meet.
+
+    The tiles are taken in as many waves as keep each shuffle to about that of the windows.
+    """
+    copies = shares.agg(F.sum("partners")).first()[0] or 0
+    waves = math.ceil(copies / max(vectors * search.passes_at_once, 1))
+    tile = {"low": F.least("share", "partner"), "high": F.greatest("share", "partner")}
+
+    found = []
+    for wave in range(waves):
+        # A tile's wave follows from the sum of its two shares, so both arrive in the same one.
+        first = F.pmod(wave - F.col("share") - F.hash(*_RUN), F.lit(waves))
+        partner = F.explode(F.sequence(first, F.col("partners") - 1, F.lit(waves)))
+        tiled = shares.where(first < F.col("partners")).withColumn("partner", partner)
+        placed = lookup(tiled, nodes.select("node", "embedding"), ["node"]).withColumns(tile)
+        links = map_groups(placed, [*_RUN, *tile], partial(_link_tile, search), LINKS)
+        found.append(settle(links, scratch))
+    return [links for links in found if not links.isEmpty()]
+
+
 def _linked_rows(members: DataFrame, search: ProjectionSearch, scratch: Scratch) -> DataFrame:
     """For each node, the rows of its component that are linked with it, its own included."""
     mean = Summarizer.mean(array_to_vector(F.col("embedding").cast("array<double>")))
@@ -213,6 +291,15 @@ def _compare(search: ProjectionSearch, block: pa.Table) -> Columns:
     return spanning_stars(*nodes[np.concatenate(pairs).T])
 
 
+def _link_tile(search: ProjectionSearch, tile: pa.Table) -> Columns:
+    """Links between the roots of two shares, or within one share that meets itself."""
+    units, roots = _unit_rows(tile["embedding"]), tile["root"].to_numpy()
+    low, high = (tile["share"].to_numpy() == tile[side].to_numpy() for side in ("low", "high"))
+    close = units[low] @ units[high].T >= search.threshold
+    rows, columns = np.nonzero(close & (roots[low, None] != roots[high]))
+    return spanning_stars(roots[low][rows], roots[high][columns])
+
+
 def _in_core(search: ProjectionSearch, batch: pa.RecordBatch) -> Columns:
     cosines = np.zeros(len(batch))
     for rows in _by_width(batch["embedding"]):

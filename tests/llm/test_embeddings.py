@@ -49,6 +49,16 @@ def test_pairs_just_above_the_threshold_are_found_and_those_below_never(spark):
     assert all(found[at].kept for at in [*range(3000), *range(5000, 6000)])
 
 
+def test_pairs_are_found_in_a_crowd_far_larger_than_the_window(spark):
+    rng = np.random.default_rng(2)
+    crowd = turned(rng, np.tile(rng.standard_normal(128), (2000, 1)), 0.95)
+    tight = turned(rng, np.tile(crowd[-1], (300, 1)), 0.999)
+    matrix = np.vstack([crowd, turned(rng, crowd[:500], 0.955), tight])
+    search = ProjectionSearch(window=4, block_rows=256, recall=0.9999, passes_at_once=20)
+    found = embedding_groups(frame(spark, list(enumerate(matrix.tolist())), VECTORS), search)
+    assert_same_rows(found, plain_groups(matrix))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = list(enumerate(odd + odd))
