@@ -20,9 +20,11 @@ from starloom.llm.arrays import as_lists, flat_bytes, offsets_of, run_sums
 from starloom.llm.execution import Columns, map_slices, text_or_empty
 from starloom.llm.tokenizing import TOKEN, share_tokenizer, worker_encoder
 
-_PARTS = ("prompt", "chosen", "rejected")
+_SIDES = ("chosen", "rejected")
+_PARTS = ("prompt", *_SIDES)
 _EXAMPLES = (
-    "conv_id long, page long, prompt_turns int, prompt string, chosen string, rejected string, "
+    "conv_id long, page long, pages long, prompt_turns int, "
+    "prompt string, chosen string, rejected string, "
     "prompt_ids array<int>, chosen_ids array<int>, rejected_ids array<int>, "
     "chosen_mask array<tinyint>, rejected_mask array<tinyint>, trainable boolean"
 )
@@ -51,8 +53,10 @@ def format_preferences(
     completion, and the number of `prompt_turns`. It is `trainable` if both completions have
     something to learn from. A special token's string in a text stays text and cannot end a turn.
 
-    No task gathers an endless conversation: every `page_turns` turn numbers start a new row with
-    the next `page`. Joined in order, the pages' parts give the whole prompt and completions.
+    No task gathers an endless conversation: every `page_turns` turns of a side, however they are
+    numbered, start a new row with the next `page`. Joined in order, the pages' parts give the whole
+    prompt and completions. `pages`, `prompt_turns` and `trainable` describe the whole conversation
+    on each of its rows, so a row is a whole example only if `pages` is 1.
 
     Turns are ordered by number, then role and text, and repeated rows count once. A null number
     comes first on page 0, a null role is `unknown` and a null text is empty. A turn without an id
@@ -65,12 +69,21 @@ def format_preferences(
         raise ValueError(f"The tokenizer has no token {template.end_of_turn}")
 
     turns = _turns(chosen, "chosen", page_turns).union(_turns(rejected, "rejected", page_turns))
-    pages = turns.groupBy("key", "page").agg(_messages("chosen"), _messages("rejected"))
-    agreement = "concat(zip_with(chosen, rejected, (a, b) -> a <=> b), array(false))"
-    common = f"CAST(IF(forked, 0, array_position({agreement}, false) - 1) AS INT)"
-    split = _with_forked(pages).withColumn("common", F.expr(common)).selectExpr(
+    stretches = turns.groupBy("key", "stretch").agg(*map(_messages, _SIDES))
+    placed = stretches.join(_offsets(stretches, page_turns), ["key", "stretch"], "left")
+    whole = placed.where("chosen_before IS NULL").selectExpr("key", "0L AS page", *_SIDES)
+    paged = _paged(placed.where("chosen_before IS NOT NULL"), page_turns)
+    facts = _page_facts(template, page_turns)
+    pages = whole.withColumns(facts).unionByName(_with_conversation_facts(paged, facts))
+
+    pages = pages.withColumn("prompt_turns", F.coalesce("fork", "turns").cast("int"))
+    common = f"CAST(least(greatest(prompt_turns - page * {page_turns}, 0), {page_turns}) AS INT)"
+    split = pages.withColumn("common", F.expr(common)).selectExpr(
         "try_cast(key AS BIGINT) AS conv_id",
         "page",
+        "pages",
+        "prompt_turns",
+        "least(chosen_learned, rejected_learned) > prompt_turns AS trainable",
         "slice(chosen, 1, common) AS prompt",
         "slice(chosen, common + 1, size(chosen)) AS chosen",
         "slice(rejected, common + 1, size(rejected)) AS rejected",
@@ -87,7 +100,7 @@ def _turns(turns: DataFrame, side: str, page_turns: int) -> DataFrame:
     alone = F.concat(F.lit("?"), F.hex(F.xxhash64(entry)))
     return turns.select(
         F.coalesce(F.col("conv_id").cast("long").cast("string"), alone).alias("key"),
-        F.expr(f"coalesce(CAST(turn AS BIGINT) DIV {page_turns}, 0) AS page"),
+        F.expr(f"coalesce(CAST(turn AS BIGINT) DIV {page_turns}, 0) AS stretch"),
         F.lit(side).alias("side"),
         entry.alias("entry"),
     )
@@ -98,22 +111,70 @@ def _messages(side: str) -> Column:
     return F.sort_array(entries)["message"].alias(side)
 
 
-def _with_forked(pages: DataFrame) -> DataFrame:
-    """Mark pages that follow one on which the sides differ. Only flags are shuffled for this.
+def _offsets(stretches: DataFrame, page_turns: int) -> DataFrame:
+    """Each side's turns before a stretch of turn numbers. Only counts are shuffled for this.
 
-    The keys cannot be null, so both uses of the pages and the join share one shuffle of the turns.
+    Conversations that are one stretch and fit a page are left out; their turns need not move again.
+    The keys cannot be null, so all uses of the stretches share one shuffle of the turns.
     """
-    flags = pages.selectExpr("key", "page", "chosen <> rejected AS differs")
-    earlier = Window.partitionBy("key").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    forks = flags.withColumn("forked", F.max("differs").over(earlier)).where("forked")
-    return pages.join(forks, ["key", "page"], "left")
+    sizes = stretches.select("key", "stretch", *(F.size(side).alias(side) for side in _SIDES))
+    conversation = Window.partitionBy("key")
+    so_far = conversation.orderBy("stretch")
+    before = [(F.sum(side).over(so_far) - F.col(side)).alias(f"{side}_before") for side in _SIDES]
+    fits = (F.count("*").over(conversation) == 1) & (F.greatest(*_SIDES) <= page_turns)
+    offsets = sizes.select("key", "stretch", *before, fits.alias("fits"))
+    return offsets.where("NOT fits").drop("fits")
+
+
+def _paged(stretches: DataFrame, page_turns: int) -> DataFrame:
+    """Regroup stretches with their offsets into pages, by each turn's rank on its side."""
+
+    def ranked(side: str) -> str:
+        turn = f"struct('{side}' AS side, struct({side}_before + i AS rank, m AS message) AS entry)"
+        return f"transform({side}, (m, i) -> {turn})"
+
+    turns = stretches.selectExpr("key", f"inline(concat({', '.join(map(ranked, _SIDES))}))")
+    page = F.expr(f"coalesce(entry.rank DIV {page_turns}, 0) AS page")
+    return turns.groupBy("key", page).agg(*map(_messages, _SIDES))
+
+
+def _page_facts(template: ChatTemplate, page_turns: int) -> dict[str, Column]:
+    """What a page tells of its conversation, with turns counted from the conversation's start.
+
+    `fork` counts the turns before the page's first difference, if it has one. A side's `_learned`
+    counts those up to and including the page's last turn to learn from, or is 0.
+    """
+    start = F.col("page") * page_turns
+    agreement = F.zip_with(*_SIDES, lambda a, b: a.eqNullSafe(b))
+    agreed = F.array_position(agreement, False) - 1
+
+    def learned(side: str) -> Column:
+        from_end = F.array_position(F.reverse(F.col(side)["role"]), template.learned_role)
+        return F.when(from_end > 0, start + F.size(side) - from_end + 1).otherwise(0)
+
+    return {
+        "pages": F.col("page") + 1,
+        "turns": start + F.size("chosen"),
+        "fork": F.when(agreed >= 0, start + agreed),
+        **{f"{side}_learned": learned(side) for side in _SIDES},
+    }
+
+
+def _with_conversation_facts(pages: DataFrame, facts: dict[str, Column]) -> DataFrame:
+    """Give all pages of a conversation its earliest fork and the greatest of its other facts."""
+    conversation = Window.partitionBy("key")
+    merged = [
+        (F.min if name == "fork" else F.max)(name).over(conversation).alias(name) for name in facts
+    ]
+    known = pages.withColumns(facts).drop(*_SIDES).select("key", "page", *merged)
+    return pages.join(known, ["key", "page"], "left")
 
 
 def _render(
     tokenizer: Broadcast, template: ChatTemplate, end_id: int, batch: pa.RecordBatch
 ) -> Columns:
     encoder = worker_encoder(tokenizer.value, special_as_text=True)
-    columns = {"conv_id": batch["conv_id"], "page": batch["page"], "trainable": True}
+    columns = {name: batch[name] for name in batch.schema.names if name not in _PARTS}
     for part in _PARTS:
         turns = pc.list_value_length(batch[part]).to_numpy()
         roles, texts = (field.cast(pa.string()) for field in batch[part].flatten().flatten())
@@ -133,9 +194,6 @@ def _render(
         tokens = run_sums(sizes.sum(axis=1), offsets_of(turns))
         columns[part] = pc.binary_join(as_lists(rendered, turns), "")
         columns[f"{part}_ids"] = as_lists(ids, tokens)
-        if part == "prompt":
-            columns["prompt_turns"] = turns
-        else:
+        if part != "prompt":
             columns[f"{part}_mask"] = as_lists(mask, tokens)
-            columns["trainable"] &= run_sums(learned, offsets_of(turns)) > 0
     return columns

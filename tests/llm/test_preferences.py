@@ -77,5 +77,29 @@ def test_pages_of_a_long_conversation_join_up(spark):
     assert joined == [rendered(chosen[:19]), rendered(chosen[19:]), rendered(rejected[19:])]
 
 
+def test_every_page_describes_the_whole_conversation(spark):
+    chosen = [turn for conv_id in (1, 2, 3) for turn in chat(conv_id, *map(str, range(30)))]
+    rejected = [(*turn[:3], "no") if turn[:2] == (1, 19) else turn for turn in chosen[:-14]]
+    rows = examples(spark, chosen, rejected, page_turns=8).orderBy("page").collect()
+    assert "".join(row.prompt for row in rows if row.trainable) == rendered(chosen[:19])
+    described = [(row.conv_id, row.pages, row.prompt_turns, row.trainable) for row in rows]
+    expected = [(1, 4, 19, True), (2, 4, 30, False), (3, 4, 16, False)]
+    assert sorted(described) == sorted(expected * 4)
+
+
+def test_pages_go_by_rank_whatever_the_turn_numbers(spark):
+    def renumbered(turns, step):
+        return [(conv_id, at * step, role, text) for conv_id, at, role, text in turns]
+
+    good, bad = chat(1, "q", "a", "r", "yes"), chat(1, "q", "a", "r", "no")
+    tied = [(2, 0, "user", str(at)) for at in range(10)]
+    sides = renumbered(good, 5000) + tied, renumbered(bad, 3) + tied
+    sparse, *rest = examples(spark, *sides, page_turns=8).orderBy("conv_id", "page").collect()
+    parts = sparse.prompt, sparse.chosen, sparse.rejected
+    assert parts == (rendered(good[:3]), rendered(good[3:]), rendered(bad[3:]))
+    assert (sparse.pages, sparse.prompt_turns, sparse.trainable) == (1, 3, True)
+    assert [row.prompt for row in rest] == [rendered(tied[:8]), rendered(tied[8:])]
+
+
 def test_no_rows_give_no_rows(spark):
     assert examples(spark, [], []).collect() == []
