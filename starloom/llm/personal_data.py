@@ -37,6 +37,7 @@ REMOVED = "[REMOVED]"
 
 # Every valid entity contains one of these, so most texts are passed over after a quick search.
 _TRACE = r"@[A-Za-z0-9-]|[0-9]\.[0-9]++\.[0-9]|[0-9](?:[\x20-]?[0-9]){13}|\+[0-9]"
+_CAPITALISED = r"(?<![\p{L}\p{M}\p{N}])[\p{Lu}\p{Lt}][\p{L}\p{M}\p{N}]*+"
 _LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, place) -> total + CAST(
     IF(place % 2 = 0, translate(substring(digits, -place, 1), '0123456789', '0246813579'),
         substring(digits, -place, 1)) AS INT))"""
@@ -52,9 +53,11 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string,
 class Disclosure:
     """When a term gives an entity away.
 
-    It must tell at least `share` of the entity's information, and be seen with it in `least_texts`
-    different texts, since one text and its copies are no evidence. A term is generalised to its
-    first `stem_length` characters.
+    It must tell at least `share` of the entity's information. For a name, one text is evidence
+    enough: that is a term which the text capitalises, or which is spelled within one of its
+    entities. Any other term must be seen with the entity in `least_texts` different texts, since
+    each rare word of one text and its copies would qualify. A term is generalised to its first
+    `stem_length` characters.
     """
 
     share: float = 0.9
@@ -134,6 +137,7 @@ def _entities(texts: DataFrame) -> DataFrame:
         "kind",
         "start",
         "end",
+        "value",
         "concat('[', upper(kind), ']') AS replacement",
         "concat(kind, ':', IF(kind IN ('card', 'phone'), digits, lower(value))) AS entity",
     )
@@ -147,15 +151,15 @@ def _disclosing_terms(
     scratch: Scratch,
 ) -> DataFrame:
     """The spans of terms that disclose an entity of their text."""
-    holders = settle(lookup(texts, _profiles(entities, disclosure), ["fingerprint"]), scratch)
-    units = F.explode(_terms_and_stems(disclosure)).alias("unit")
-    together = holders.select("fingerprint", "copies", "profiles", units)
-    together = together.select("fingerprint", "copies", "unit", F.inline("profiles"))
+    holders = settle(lookup(texts, _profiles(entities), ["fingerprint"]), scratch)
+    together = _together(holders, disclosure)
     joint = together.groupBy("profile", "n_entity", "unit").agg(
-        F.sum("copies").alias("n_both"), F.count("*").alias("texts")
+        F.sum("copies").alias("n_both"),
+        (F.bool_or("is_name") | (F.count("*") >= disclosure.least_texts)).alias("supported"),
     )
+    units = F.explode(_terms_and_stems(F.col("text"), disclosure)).alias("unit")
     frequencies = corpus.select(units).groupBy("unit").agg(F.count("*").alias("n_unit"))
-    counted = lookup(joint.where(F.col("texts") >= disclosure.least_texts), frequencies, ["unit"])
+    counted = lookup(joint.where("supported"), frequencies, ["unit"])
 
     content = F.log(F.lit(corpus.count()) / F.col("n_entity"))
     mutual = content + F.log(F.col("n_both") / F.col("n_unit"))
@@ -174,22 +178,43 @@ def _disclosing_terms(
     return judged.select("fingerprint", "kind", "start", "end", replacement)
 
 
-def _profiles(entities: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For each text, its entities that enough texts hold.
+def _profiles(entities: DataFrame) -> DataFrame:
+    """For each text, the `profiles` of its entities and their `spelling` in it.
 
     Entities that the same texts hold have the same statistics and count as one profile. A long
     list of addresses is therefore paired with its text's terms once, not once for each address.
     """
-    mentions = entities.select("fingerprint", "copies", "entity").distinct()
+    mentions = entities.groupBy("fingerprint", "copies", "entity").agg(
+        F.concat_ws(" ", F.collect_set("value")).alias("spelling")
+    )
     counted = mentions.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("fingerprint")).alias("profile"),
         F.sum("copies").alias("n_entity"),
         F.count("*").alias("texts"),
     )
-    supported = counted.where(F.col("texts") >= disclosure.least_texts)
-    held = salted_join(mentions, supported, ["entity"])
-    profiles = F.collect_set(F.struct("profile", "n_entity")).alias("profiles")
-    return held.groupBy("fingerprint").agg(profiles)
+    held = salted_join(mentions, counted, ["entity"])
+    return held.groupBy("fingerprint").agg(
+        F.collect_set(F.struct("profile", "n_entity", "texts")).alias("profiles"),
+        F.concat_ws(" ", F.collect_list("spelling")).alias("spelling"),
+    )
+
+
+def _together(holders: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Each text's terms and stems with its profiles, except pairs that cannot find support."""
+    capitalised = F.regexp_extract_all("text", F.lit(_CAPITALISED), 0)
+    names = F.concat_ws(" ", capitalised, "spelling", F.regexp_replace("spelling", "[0-9]+", " "))
+    listed = holders.withColumns(
+        {
+            "units": _terms_and_stems(F.col("text"), disclosure),
+            "names": _terms_and_stems(names, disclosure),
+        }
+    )
+    marked = """inline(concat(
+        transform(array_intersect(units, names), x -> struct(x AS unit, true AS is_name)),
+        transform(array_except(units, names), x -> struct(x AS unit, false AS is_name))))"""
+    units = listed.selectExpr("fingerprint", "copies", "profiles", marked)
+    pairs = units.select("fingerprint", "copies", "unit", "is_name", F.inline("profiles"))
+    return pairs.where(F.col("is_name") | (F.col("texts") >= disclosure.least_texts))
 
 
 def _fold(text: Column) -> Column:
@@ -201,12 +226,12 @@ def _stem(term: Column, disclosure: Disclosure) -> Column:
     return F.concat(F.substring(term, 1, disclosure.stem_length), F.lit("*"))
 
 
-def _terms_and_stems(disclosure: Disclosure) -> Column:
+def _terms_and_stems(text: Column, disclosure: Disclosure) -> Column:
     def with_stems(terms: Column) -> Column:
         stems = F.transform(terms, lambda term: _stem(term, disclosure))
         return F.concat(terms, F.array_distinct(stems))
 
-    terms = F.array_distinct(F.regexp_extract_all(_fold(F.col("text")), F.lit(TERM_PATTERN), 0))
+    terms = F.array_distinct(F.regexp_extract_all(_fold(text), F.lit(TERM_PATTERN), 0))
     # As the argument of a lambda, the terms are extracted once although they are used twice.
     return F.transform(F.array(terms), with_stems)[0]
 

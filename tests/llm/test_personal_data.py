@@ -68,6 +68,20 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian", executed_plan(cleaned))
 
 
+def test_names_disclose_an_entity_that_only_one_text_holds(spark):
+    expected = {
+        "Today Quorvex wrote from Harbourton as q@example.org": (
+            "Today [REMOVED] wrote from harb* as [EMAIL]"
+        ),
+        "ask velmorin about zebras: j.velmorin7@example.org": "ask [REMOVED] about zebras: [EMAIL]",
+        "Today Ölbrandt is at 10.0.0.1": "Today [REMOVED] is at [IP]",
+    }
+    clean = [f"Today note {n} is from the harbour" for n in range(60)]
+    texts = [*expected, *clean, "Xanthrop has no address", *[list(expected)[2]] * 3]
+    wanted = [expected.get(text, text) for text in texts]
+    assert_same_rows(sanitise(numbered(spark, texts)), list(enumerate(wanted)))
+
+
 def test_very_long_runs_and_lists_are_searched_whole(spark):
     listed = " ".join(f"u{n}@example.org" for n in range(20_000))
     runs = f"{'a' * 400_000} {'1' * 400_000} x {'1 ' * 100_000}x +1{'.' * 200_000} "
