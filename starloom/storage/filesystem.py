@@ -26,6 +26,13 @@ def absolute(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toString()
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The operating system's path of a location, or None if only Hadoop can reach it."""
+    files, path = locate(spark, location)
+    uri = files.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def escape_glob(location: str) -> str:
     """Protect the characters of a literal path that a reader would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

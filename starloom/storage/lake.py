@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from starloom.schema import TEXT, TableSpec, literal, quoted
 from starloom.session import scoped_settings
 from starloom.storage import filesystem
+from starloom.storage.folders import ESCAPED, NO_VALUE, write_small_folders
 from starloom.storage.rewriting import PartitionRewriter
 from starloom.storage.scratch import Scratch
 from starloom.storage.writing import FINISHED, MANY_FOLDERS, write_nothing, write_parquet
 
 _LONGEST_FOLDER_NAME = 255
-# The characters that Spark writes as three in a folder's name.
-_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 @dataclass(frozen=True)
@@ -108,7 +107,10 @@ def _write(table: LakeTable, rows: DataFrame, location: str) -> None:
     # Text makes many small folders, which every task would write to. Rebalancing gives each
     # folder to one task and splits the folders that are too large for one.
     with scoped_settings(rows.sparkSession, MANY_FOLDERS, unless_set=True):
-        write_parquet(rows.hint("rebalance", *table.partition_by), location, table.partition_by)
+        if mounted := filesystem.mounted_path(rows.sparkSession, location):
+            write_small_folders(rows, mounted, table.partition_by)
+        else:
+            write_parquet(rows.hint("rebalance", *table.partition_by), location, table.partition_by)
 
 
 def _in_full(column: str) -> str:
@@ -117,11 +119,11 @@ def _in_full(column: str) -> str:
 
 def _with_folder_safe_value(rows: DataFrame, column: str) -> DataFrame:
     value = quoted(column)
-    escaped_bytes = f"octet_length({value}) + 2 * regexp_count({value}, {literal(_ESCAPED)})"
+    escaped_bytes = f"octet_length({value}) + 2 * regexp_count({value}, {literal(ESCAPED)})"
     unsafe = (
         f"{escaped_bytes} >= {_LONGEST_FOLDER_NAME - len(column.encode())} "
         f"OR contains({value}, chr(0)) "
-        f"OR {value} = '__HIVE_DEFAULT_PARTITION__' OR endswith({value}, '._COPYING_')"
+        f"OR {value} = '{NO_VALUE}' OR endswith({value}, '._COPYING_')"
     )
     return rows.withColumns(
         {

@@ -284,3 +284,19 @@ def test_writes_side_by_side_leave_the_session_settings_as_they_were(spark, tmp_
     tables = [Table(spark, str(tmp_path / str(number)), THINGS) for number in range(4)]
     run_together(spark, *(lambda table=table: table.append(things(1)) for table in tables))
     assert spark.conf.getAll == before
+
+
+def test_small_lake_folders_have_sparks_names_and_one_file_each(spark, tmp_path):
+    spec = TableSpec("things", (*THINGS.fields, Field("size", BIGINT)))
+    names = [None, "", "..", "é イ", *(f"a{chr(code)}" for code in range(1, 128))]
+    values = [(at % 3 or None, name, at) for at, name in enumerate(names)] + [(-1, "big", 0)] * 25
+    rows = literal_rows(spark, values, spec.ddl)
+    lake = Lake(spark, str(tmp_path / "odd [name] 100%"), [LakeTable(spec, ("id", "name"))])
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        lake.replace("things", rows)
+    assert_same_rows(lake.read("things"), [(key, name or None, size) for key, name, size in values])
+
+    ours, sparks = Path(lake.location("things")), tmp_path / "plain"
+    rows.write.partitionBy("id", "name").parquet(str(sparks))
+    expected = sorted(folder.relative_to(sparks) for folder in sparks.glob("*/*"))
+    assert sorted(file.parent.relative_to(ours) for file in ours.glob("*/*/*")) == expected
