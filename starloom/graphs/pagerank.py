@@ -7,6 +7,10 @@ walk's long-run shares of the real nodes are exactly their PageRank.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +24,9 @@ _HUB = -1
 _HUB_REST = 0.5
 _SCORE_DDL = "id bigint, score double"
 _STEPS_PER_PASS = 8
-# Up to this many scores, at 16 bytes each, are broadcast so that the edges need not move.
+# Every broadcast passes through the driver, so this bounds the scores of all steps together.
 _MOST_BROADCAST_SCORES = 1_000_000
+_MOVES_PER_TASK = 4_000_000
 
 
 def pagerank(
@@ -47,18 +52,22 @@ def pagerank(
 
     hub = literal_rows(nodes.sparkSession, [(_HUB, (1 - damping) / (1 - _HUB_REST))], _SCORE_DDL)
     scores = even = numbered.select("id", F.lit(1 / size).alias("score")).union(hub)
-    while True:
-        stepped = scores
-        for _ in range(_STEPS_PER_PASS):
-            stepped = _step(moves, stepped, size)
-        previous, scores = scores, scratch.materialize(stepped)
-        compared = scores.join(previous.toDF("id", "before"), "id").where(f"id <> {_HUB}")
-        change, total = compared.selectExpr("max(abs(before / score - 1))", "sum(score)").first()
-        if previous is not even:
-            scratch.release(previous)
-        if change < tolerance:
-            ranked = numbered.join(scores, "id").drop("id")
-            return ranked.withColumn("score", F.col("score") / total)
+    steps = math.log(tolerance, damping) if damping else 0
+    is_small = size * max(steps, _STEPS_PER_PASS) <= _MOST_BROADCAST_SCORES
+    with _score_joiner(moves, is_small) as moves_with:
+        while True:
+            stepped = scores
+            for _ in range(_STEPS_PER_PASS):
+                stepped = _step(moves_with(stepped))
+            previous, scores = scores, scratch.materialize(stepped)
+            before = previous.toDF("id", "before").hint("broadcast" if is_small else "merge")
+            both = scores.join(before, "id").where(f"id <> {_HUB}")
+            change, total = both.selectExpr("max(abs(before / score - 1))", "sum(score)").first()
+            if previous is not even:
+                scratch.release(previous)
+            if change < tolerance:
+                ranked = numbered.join(scores, "id").drop("id")
+                return ranked.withColumn("score", F.col("score") / total)
 
 
 def _moves(numbered: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
@@ -76,9 +85,35 @@ def _moves(numbered: DataFrame, edges: DataFrame, size: int, damping: float) ->
     )
 
 
-def _step(moves: DataFrame, scores: DataFrame, size: int) -> DataFrame:
-    if size <= _MOST_BROADCAST_SCORES:
-        flowing = moves.join(F.broadcast(scores), "id")
-    else:
-        flowing = lookup(moves, scores, ["id"])
+@contextmanager
+def _score_joiner(moves: DataFrame, broadcast: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that gives each move the score of its `id`, without shuffling the moves again.
+
+    Unless scores are broadcast, the moves are partitioned once and cached, and the scores go to
+    them. The moves of an id that would fill a quarter of a task, as the hub's may, are dealt out.
+    """
+    if broadcast:
+        yield lambda scores: moves.join(F.broadcast(scores), "id")
+        return
+    count = moves.count()
+    tasks = max(moves.sparkSession.sparkContext.defaultParallelism, count // _MOVES_PER_TASK)
+    # These are fewer than four ids per task.
+    crowded = moves.groupBy("id").count().where(F.col("count") > count / (4 * tasks)).collect()
+    shares = F.when(F.col("id").isin([row.id for row in crowded]), tasks).otherwise(1)
+    dealt = moves.withColumn("share", F.pmod(F.hash("next_id"), shares))
+    placed = dealt.repartition(tasks, "id", "share").persist()
+
+    def moves_with(scores: DataFrame) -> DataFrame:
+        copies = scores.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        sent = copies.repartition(tasks, "id", "share").hint("shuffle_hash")
+        return placed.join(sent, ["id", "share"])
+
+    try:
+        placed.count()
+        yield moves_with
+    finally:
+        placed.unpersist()
+
+
+def _step(flowing: DataFrame) -> DataFrame:
     return flowing.groupBy(F.expr("next_id AS id")).agg(F.expr("sum(score * chance) AS score"))

@@ -82,3 +82,16 @@ def test_any_number_of_unconnected_scenes_stay_apart(spark):
 @pytest.mark.parametrize("query", [queries.artist_flow_rank, queries.artist_communities])
 def test_no_plays_give_no_artists(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_all_steps_together_broadcast_a_bounded_number_of_scores(spark, monkeypatch):
+    names, broadcasts = [f"n{number}" for number in range(40)], []
+    edges = [("n0", name, at) for at, name in enumerate(names) if at] + [("n1", "n0", 1)]
+    monkeypatch.setattr(pagerank, "_MOST_BROADCAST_SCORES", 100)
+    monkeypatch.setattr(pagerank.F, "broadcast", lambda rows: broadcasts.append(rows) or rows)
+    nodes = literal_rows(spark, zip(names), "node string")
+    links = literal_rows(spark, edges, "source string, target string, weight bigint")
+    with Scratch(spark) as scratch:
+        scores = dict(pagerank.pagerank(nodes, links, scratch).collect())
+    assert scores == pytest.approx(exact_pagerank(names, edges), rel=1e-6)
+    assert len(broadcasts) * len(names) <= 100
