@@ -102,6 +102,26 @@ def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
     return rows.alias("new").join(known.alias("known"), F.expr(same), "left_anti")
 
 
+def distinct_rows_not_in(rows: DataFrame, known: DataFrame, along: str) -> DataFrame:
+    """`rows_not_in(rows.distinct(), known)` in one shuffle, which cuts `along` into ranges.
+
+    Many rows with one value of `along` are divided by their hash. A mass of identical rows cannot
+    be divided, so it is merged beforehand.
+    """
+    columns = [quoted(name) for name in rows.columns]
+    digest = F.xxhash64(*columns).alias("_hash")
+
+    def merged(copies: DataFrame) -> DataFrame:
+        return copies.groupBy("_hash", *columns).agg(F.expr("any(_known) AS _known"))
+
+    new = rows.select(digest, *columns, F.expr("false AS _known"))
+    is_hot = _is_hot(new, ["_hash"])
+    if is_hot is not None:
+        new = new.where(~is_hot).union(merged(new.where(is_hot)))
+    both = new.union(known.select(digest, *columns, F.lit(True)))
+    return merged(both.repartitionByRange(along, "_hash")).where("NOT _known").select(*columns)
+
+
 def interval_join(
     earlier: DataFrame,
     later: DataFrame,

@@ -37,10 +37,16 @@ def loads_of_days(table: Table, days: Collection[str], before: str | None = None
     ]
 
 
-def append_by_day(table: Table, rows: DataFrame, days: Collection[str], delivery: str) -> None:
-    """Write a delivery, whose rows all lie on `days`. Writing it again replaces it."""
+def append_by_day(
+    table: Table, rows: DataFrame, days: Collection[str], delivery: str, scattered: bool = True
+) -> None:
+    """Write a delivery, whose rows all lie on `days`. Writing it again replaces it.
+
+    Rows that are already partitioned by ranges of time are not `scattered`, and need no shuffle.
+    """
     routed = rows.select(*table.spec.columns, day_load(delivery).alias(LOAD))
-    table.replace_scattered_loads(routed, [f"{day}.{delivery}" for day in days])
+    write = table.replace_scattered_loads if scattered else table.replace_loads
+    write(routed, [f"{day}.{delivery}" for day in days])
 
 
 def _day(shift: int = 0) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.times import MINUTE_MS, epoch_ms_to_timestamp
-from starloom.operators.joins import interval_join, rows_not_in
-from starloom.plans.events import EVENT_IDENTITY, IS_PLAY, distinct_events, in_sessions, plays
+from starloom.operators.joins import distinct_rows_not_in, interval_join
+from starloom.plans.events import EVENT_IDENTITY, IS_PLAY, in_sessions, plays
 from starloom.schema import BIGINT, TIMESTAMP, Field, TableSpec
 from starloom.storage.days import append_by_day, days_of, loads_of_days
 from starloom.storage.scratch import Scratch
@@ -56,10 +56,11 @@ def append_new_events(table: Table, batch: DataFrame, batch_id: int) -> None:
     A repeat has the same ts as its original, so only stored events of the batch's days are read.
     """
     with Scratch(batch.sparkSession) as scratch:
-        arrived, name = scratch.materialize(distinct_events(batch)), batch_load(batch_id)
+        arrived, name = scratch.materialize(batch.select(*EVENT_IDENTITY)), batch_load(batch_id)
         days = days_of(arrived)
         known = table.read_with_loads(loads_of_days(table, days, before=name))
-        append_by_day(table, rows_not_in(arrived, known.select(*EVENT_IDENTITY)), days, name)
+        new = distinct_rows_not_in(arrived, known, along="ts")
+        append_by_day(table, new, days, name, scattered=False)
 
 
 def start_errors_after_plays(

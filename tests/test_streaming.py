@@ -25,6 +25,7 @@ from tests.samples import (
     MAPPING,
     SONGS,
     VISITOR_PLAY,
+    executed_plan,
     log_of,
     play,
     write_file,
@@ -272,3 +273,27 @@ def test_a_batch_that_fails_its_check_stops_the_load(spark, tmp_path):
     log, run = JsonSource(f"{tmp_path}/in", MAPPING), StreamRun(f"{tmp_path}/progress")
     with pytest.raises(Exception, match="Check null_userid failed"):
         start_incremental_songplays(database, log, None, run).awaitTermination()
+
+
+def test_new_events_are_shuffled_once_on_their_way_to_the_table(spark, monkeypatch):
+    table, plans = scratch_table(spark, events.UNIQUE_EVENTS), []
+    events.append_new_events(table, log_of(spark, [play(ts=1), play(ts=2)]), 0)
+    write = Table.replace_loads
+
+    def record(self, rows, loads):
+        plans.append(executed_plan(rows))
+        write(self, rows, loads)
+
+    monkeypatch.setattr(Table, "replace_loads", record)
+    events.append_new_events(table, log_of(spark, [play(ts=2), play(ts=3), play(ts=3)]), 1)
+    assert_same_rows(table.read().select("ts"), [(1,), (2,), (3,)])
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_masses_of_copies_are_stored_once(spark):
+    table = scratch_table(spark, events.UNIQUE_EVENTS)
+    old, new = play(ts=None, length=0.0), play(ts=None, length=float("nan"))
+    events.append_new_events(table, log_of(spark, [old]), 0)
+    copies = log_of(spark, [{**old, "length": -0.0}, new]).crossJoin(spark.range(5000)).drop("id")
+    events.append_new_events(table, copies.union(log_of(spark, [play(ts=None)])), 1)
+    assert_same_rows(table.read().selectExpr("string(length)"), [("0.0",), ("NaN",), (None,)])
