@@ -117,8 +117,7 @@ def staged_songs(catalog: DataFrame) -> DataFrame:
 
 def keyed_plays(events: DataFrame) -> DataFrame:
     """The plays with `start_time` in whole seconds and `playid`, which several plays may share."""
-    timed = plays(events).withColumn("start_time", epoch_ms_to_second("ts"))
-    return timed.withColumn("playid", hash_key("sessionid", "start_time"))
+    return _with_keys(plays(events))
 
 
 def songplays(events: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
@@ -134,7 +133,8 @@ def songplays_against(catalog: DataFrame, *carried: str) -> Callable[[DataFrame]
     ids = ["song_id", "artist_id"]
     match = catalog_matcher(catalog, BY_NAME_AND_LENGTH, ids, "left")
     fact = ["playid", "start_time", "userid", "level", *ids, "sessionid", "location", "useragent"]
-    return lambda events: match(keyed_plays(events)).select(*fact, *carried)
+    # A digest does not compress, so it is made only after the join has shuffled the plays.
+    return lambda events: _with_keys(match(plays(events))).select(*fact, *carried)
 
 
 def users(events: DataFrame) -> DataFrame:
@@ -155,3 +155,8 @@ def artists(catalog: DataFrame) -> DataFrame:
 def time(stored_songplays: DataFrame) -> DataFrame:
     """The calendar parts of every row of the fact, equal times included."""
     return dimensions.time_rows(stored_songplays, sunday=0)
+
+
+def _with_keys(played: DataFrame) -> DataFrame:
+    timed = played.withColumn("start_time", epoch_ms_to_second("ts"))
+    return timed.withColumn("playid", hash_key("sessionid", "start_time"))

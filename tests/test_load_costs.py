@@ -3,8 +3,11 @@
 from pathlib import Path
 
 from starloom.jobs import lake
+from starloom.operators.literals import literal_rows
+from starloom.plans import gated
+from starloom.session import scoped_settings
 from tests.compare import assert_same_rows
-from tests.samples import SONGS, write_file
+from tests.samples import SONGS, executed_plan, log_of, play, write_file
 
 
 def test_a_second_catalog_run_leaves_one_file_per_year_and_artist(spark, tmp_path):
@@ -17,3 +20,15 @@ def test_a_second_catalog_run_leaves_one_file_per_year_and_artist(spark, tmp_pat
     root = Path(folders.location("songs"))
     holders = sorted(str(file.parent.relative_to(root)) for file in root.glob("*/*/*"))
     assert holders == ["year=0/artist_id=A1", "year=2001/artist_id=A1"]
+
+
+def test_play_ids_are_not_carried_through_the_catalog_join(spark):
+    ddl = "title string, artist_name string, duration double, song_id string, artist_id string"
+    catalog = literal_rows(spark, [("Alpha", "Ann", 200.0, "S1", "A1")], ddl)
+    log = log_of(spark, [play(song="Alpha", artist="Ann", length=200.0), play()])
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        facts = gated.songplays(log, catalog)
+        after_shuffle, before_shuffle = executed_plan(facts).split("Exchange", 1)
+    assert "playid" in after_shuffle and "playid" not in before_shuffle
+    keyed = facts.selectExpr("song_id", "playid = md5('11970-01-01 00:00:00')")
+    assert_same_rows(keyed, [("S1", True), (None, True)])
