@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.conform import SOURCE_PATH, SOURCE_TEXT, accepted_records, rejected_records
+from starloom.operators.conform import (
+    SOURCE_PATH,
+    SOURCE_TEXT,
+    accepted_records,
+    conform,
+    rejected_records,
+)
 from starloom.schema import Field, LoadRules, TableSpec
 from starloom.sources.datasets import EVENT_DDL
 from starloom.sources.records import json_records
@@ -63,6 +69,13 @@ def arriving_rejects(
     return rejected_records(_arriving_records(spark, log, files_per_batch), PARSED_EVENTS)
 
 
+def arriving_events_and_rejects(
+    spark: SparkSession, log: JsonSource, files_per_batch: int | None = None
+) -> DataFrame:
+    """One row per arriving line: an event if its `REJECTION` is null, and otherwise a reject."""
+    return conform(_arriving_records(spark, log, files_per_batch), PARSED_EVENTS)
+
+
 def _arriving_records(
     spark: SparkSession, log: JsonSource, files_per_batch: int | None
 ) -> DataFrame:

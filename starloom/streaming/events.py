@@ -47,7 +47,7 @@ _ERROR_WITHIN_MS = 5 * MINUTE_MS
 
 def start_unique_events(log: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append each event to a `UNIQUE_EVENTS` table once, however much later it comes again."""
-    return run.start(log, partial(append_new_events, table))
+    return run.start_events(log, EVENT_IDENTITY, partial(append_new_events, table))
 
 
 def append_new_events(table: Table, batch: DataFrame, batch_id: int) -> None:
@@ -55,12 +55,10 @@ def append_new_events(table: Table, batch: DataFrame, batch_id: int) -> None:
 
     A repeat has the same ts as its original, so only stored events of the batch's days are read.
     """
-    with Scratch(batch.sparkSession) as scratch:
-        arrived, name = scratch.materialize(batch.select(*EVENT_IDENTITY)), batch_load(batch_id)
-        days = days_of(arrived)
-        known = table.read_with_loads(loads_of_days(table, days, before=name))
-        new = distinct_rows_not_in(arrived, known, along="ts")
-        append_by_day(table, new, days, name, scattered=False)
+    days, name = days_of(batch), batch_load(batch_id)
+    known = table.read_with_loads(loads_of_days(table, days, before=name))
+    new = distinct_rows_not_in(batch.select(*EVENT_IDENTITY), known, along="ts")
+    append_by_day(table, new, days, name, scattered=False)
 
 
 def start_errors_after_plays(
@@ -70,8 +68,12 @@ def start_errors_after_plays(
 
     `pairs` is an `ERRORS_AFTER_PLAYS` table. `seen`, a `PLAYS_AND_ERRORS` table, is the memory.
     """
-    relevant = in_sessions(log).where(f"{IS_PLAY} OR {_IS_ERROR}").select(*seen.spec.columns)
-    return run.start(relevant, partial(append_new_pairs, pairs, seen))
+
+    def link(events: DataFrame, batch_id: int) -> None:
+        relevant = in_sessions(events).where(f"{IS_PLAY} OR {_IS_ERROR}")
+        append_new_pairs(pairs, seen, relevant, batch_id)
+
+    return run.start_events(log, seen.spec.columns, link)
 
 
 def append_new_pairs(pairs: Table, seen: Table, batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,6 @@
 """Start any of the log's streams by name, from raw JSON files to a table under a folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +9,12 @@ from starloom.schema import Field, TableSpec
 from starloom.sources.staging import JsonSource
 from starloom.storage.table import Table
 from starloom.streaming import events, listeners, totals, trending
-from starloom.streaming.arrivals import arriving_events, arriving_lines, arriving_rejects
+from starloom.streaming.arrivals import (
+    arriving_events,
+    arriving_events_and_rejects,
+    arriving_lines,
+    arriving_rejects,
+)
 from starloom.streaming.runner import StreamRun, batch_load
 
 REJECTED_LINES = TableSpec("rejected_lines", tuple(map(Field, ("path", "text", "reason", "field"))))
@@ -32,7 +37,7 @@ STREAM_NAMES = tuple(_STREAMS)
 
 @dataclass(frozen=True)
 class LogStream:
-    """The running queries of a stream: one for its table, and one for the lines it cannot use."""
+    """The running queries of a stream. Running totals have a second one for unusable lines."""
 
     queries: tuple[StreamingQuery, ...]
 
@@ -73,7 +78,12 @@ def start_log_stream(
     tables = [Table(spark, f"{output}/{spec.name}", spec) for spec in specs]
     if name == totals.FILE_CHECKS.name:
         return LogStream((start(arriving_lines(spark, log.prefix, files_per_batch), *tables, run),))
+    if name != totals.HOURLY_PLAYS.name:
+        checked = arriving_events_and_rejects(spark, log, files_per_batch)
+        guarded = replace(run, quarantine=rejected_lines(spark, name, output))
+        return LogStream((start(checked, *tables, guarded),))
 
+    # The batches of an aggregation hold totals, so its rejects need a query of their own.
     def set_aside(lines: DataFrame, batch_id: int) -> None:
         rejected_lines(spark, name, output).append(lines, batch_load(batch_id))
 

@@ -43,8 +43,8 @@ def start_current_users(
 
     The table has `buckets` loads by hash of the id, a number that must stay the same for its life.
     """
-    needed = log.select("userid", "ts", "firstname", "lastname", "gender", "level")
-    return run.start(needed, partial(upsert_current_users, table, buckets))
+    needed = ("userid", "ts", "firstname", "lastname", "gender", "level")
+    return run.start_events(log, needed, partial(upsert_current_users, table, buckets))
 
 
 def upsert_current_users(table: Table, buckets: int, batch: DataFrame, batch_id: int) -> None:
@@ -73,8 +73,12 @@ def start_listening_sessions(log: DataFrame, changes: Table, run: StreamRun) ->
     A late play may extend an old session or join two. So that a batch need not rewrite the past,
     it appends only what it changes to a `SESSION_CHANGES` table; `listening_sessions` reads that.
     """
-    heard = timed_listener_plays(log).select("user_id", "ts")
-    return run.start(heard, partial(append_session_changes, changes))
+
+    def merge(events: DataFrame, batch_id: int) -> None:
+        heard = timed_listener_plays(events).select("user_id", "ts")
+        append_session_changes(changes, heard, batch_id)
+
+    return run.start_events(log, ("page", "userid", "ts"), merge)
 
 
 def append_session_changes(changes: Table, batch: DataFrame, batch_id: int) -> None:

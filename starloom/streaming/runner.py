@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.conform import REJECTION
 from starloom.schema import literal
 from starloom.session import scoped_settings, shuffle_partitions
+from starloom.storage.scratch import Scratch
 from starloom.storage.table import LOAD, Table
+from starloom.storage.writing import WRITE_SETTINGS
 
 HOURLY = "1 hour"
 
@@ -26,17 +29,42 @@ class StreamRun:
         every: An interval such as `HOURLY`, or None to process what has arrived and then stop.
         state_partitions: Into how many parts running totals are split, by default the session's
             shuffle partitions. Each writes files in every batch. The first start fixes the number.
+        quarantine: Where `start_events` puts the `REJECTION` of each row that has one.
     """
 
     checkpoint: str
     every: str | None = None
     state_partitions: int | None = None
+    quarantine: Table | None = None
 
     def start(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Start passing each batch of `rows` and its number to `handle`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        # A stream plans its batches with the settings of its start, not with those of a write.
+        with scoped_settings(rows.sparkSession, WRITE_SETTINGS, unless_set=True):
+            return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def start_events(
+        self, log: DataFrame, columns: Sequence[str], handle: BatchHandler
+    ) -> StreamingQuery:
+        """Start passing some `columns` of each batch's events to `handle`, which may reread them.
+
+        Every action on a batch would parse its files again, so it is first written to Parquet.
+        """
+
+        def parse_once(batch: DataFrame, batch_id: int) -> None:
+            with Scratch(batch.sparkSession) as scratch:
+                parsed = scratch.materialize(batch)
+                if self.quarantine:
+                    rejects = parsed.where(f"{REJECTION} IS NOT NULL").select(f"{REJECTION}.*")
+                    # The suffix spares the loads of a query that has numbered its own batches.
+                    self.quarantine.append(rejects, f"{batch_load(batch_id)}-events")
+                    parsed = parsed.where(f"{REJECTION} IS NULL").drop(REJECTION)
+                handle(parsed, batch_id)
+
+        needed = [*columns, REJECTION] if self.quarantine else columns
+        return self.start(log.select(*needed), parse_once)
 
     def start_totals(self, totals: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Start passing the rows of an aggregation that each batch has changed to `handle`."""

@@ -6,8 +6,6 @@ four slots, so a batch adds up only the stored counts of the days next to its ow
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,8 +47,12 @@ def start_trending_artists(
 
     `counts`, a `SLOT_PLAYS` table, is the memory, so a play counts however late it comes.
     """
-    heard = plays(log).select("ts", "artist").dropna()
-    return run.start(heard, partial(update_leaders, leaders, counts, places))
+
+    def rank(events: DataFrame, batch_id: int) -> None:
+        heard = plays(events).select("ts", "artist").dropna()
+        update_leaders(leaders, counts, places, heard, batch_id)
+
+    return run.start_events(log, ("page", "ts", "artist"), rank)
 
 
 def update_leaders(

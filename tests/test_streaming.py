@@ -297,3 +297,18 @@ def test_masses_of_copies_are_stored_once(spark):
     copies = log_of(spark, [{**old, "length": -0.0}, new]).crossJoin(spark.range(5000)).drop("id")
     events.append_new_events(table, copies.union(log_of(spark, [play(ts=None)])), 1)
     assert_same_rows(table.read().selectExpr("string(length)"), [("0.0",), ("NaN",), (None,)])
+
+
+@pytest.mark.parametrize("name", ["session_changes", "errors_after_plays", "trending_artists"])
+def test_a_stream_reads_each_raw_line_once(spark, tmp_path, name):
+    # The last line is made-up damage.
+    lines = [EVENTS[0], {**EVENTS[0], "page": "Error"}, {**EVENTS[0], "auth": True}]
+    write_file(tmp_path / "in/a.json", *lines)
+    log, output = JsonSource(f"{tmp_path}/in", MAPPING), f"{tmp_path}/out"
+    running = start_log_stream(spark, name, log, output, StreamRun(f"{tmp_path}/p"))
+    running.wait()
+    batches = [batch for query in running.queries for batch in query.recentProgress]
+    assert sum(batch.numInputRows for batch in batches) == len(lines)
+    stored, aside = (find(spark, name, output).read() for find in (stream_table, rejected_lines))
+    assert stored.count() == (4 if name == "trending_artists" else 1)
+    assert_same_rows(aside.select("reason", "field"), [("wrong_type", "auth")])
