@@ -21,7 +21,7 @@ from starloom.plans import gated
 from starloom.quality.checks import Check, CheckFailed, CheckResult, enforce, has_rows, no_nulls
 from starloom.schema import TableSpec
 from starloom.session import run_together
-from starloom.sources.staging import Source, stage
+from starloom.sources.staging import Source, stage, stage_once
 from starloom.storage.database import Database
 
 logger = logging.getLogger(__name__)
@@ -87,11 +87,17 @@ class GatedRun:
         return results
 
     def stage(self) -> None:
-        """Replace both staging tables with the run's slice of the inputs."""
+        """Replace both staging tables with the run's slice of the inputs.
+
+        A restarted run keeps the log that it has staged, if neither it nor its files have changed.
+        """
         loads = []
-        for name, source in (("staging_events", self.log), ("staging_songs", self.songs)):
+        for name, source, replace in (
+            ("staging_events", self.log, partial(stage_once, run=self.name)),
+            ("staging_songs", self.songs, stage),
+        ):
             own_slice = source.for_run(execution_date=self.execution_date, run_id=self.name)
-            load = partial(stage, self.database[name], own_slice, self.strict)
+            load = partial(replace, self.database[name], own_slice, self.strict)
             loads.append(partial(self.retry.run, name, load))
         run_together(self.database.spark, *loads)
 

@@ -6,6 +6,7 @@ any other here. Only what writers leave behind, such as `_SUCCESS` and checksums
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -64,6 +65,15 @@ def has_files(spark: SparkSession, prefix: str) -> bool:
     return filesystem.matches_anything(spark, _pattern(prefix))
 
 
+def files_version(spark: SparkSession, prefix: str) -> int:
+    """A number that changes when a file under the prefix is added, removed or written again."""
+    return sum(
+        int.from_bytes(hashlib.sha256(repr(file).encode()).digest())
+        for times in (False, True)
+        for file in filesystem.walk(spark, _pattern(prefix), times)
+    )
+
+
 def _pattern(prefix: str) -> str:
     return filesystem.escape_glob(prefix) + ("" if prefix.endswith("/") else "*")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.conform import SOURCE_PATH
 from starloom.schema import TableSpec, quoted
-from starloom.sources.files import has_files, read_lines, read_whole_files
+from starloom.sources.files import files_version, has_files, read_lines, read_whole_files
 from starloom.sources.records import delimited_records, json_records, key_path
 from starloom.storage import filesystem
 from starloom.storage.table import Table
@@ -119,3 +120,24 @@ def stage(table: Table, source: Source, strict: bool = False) -> None:
     table keeps its earlier rows.
     """
     table.replace(source.records(table.spark, table.spec), strict)
+
+
+def stage_once(table: Table, source: Source, strict: bool = False, *, run: str) -> None:
+    """`stage`, unless the table still holds what this `run` has staged from the very same files.
+
+    A run that is started again then need not parse its input a second time.
+    """
+    if not isinstance(source, FileSource):
+        stage(table, source, strict)
+        return
+    spark, record = table.spark, f"{table.location}/_staged"
+    paths = source.paths(spark, table.spec) if isinstance(source, JsonSource) else None
+    request = (run, source, paths, table.spec, strict, files_version(spark, source.prefix))
+
+    def state() -> str:
+        stored = sorted(table.read().inputFiles())
+        return hashlib.sha256(repr((request, stored)).encode()).hexdigest()
+
+    if not filesystem.exists(spark, record) or filesystem.read_text(spark, record) != state():
+        stage(table, source, strict)
+        filesystem.write_text(spark, record, state())

@@ -56,17 +56,18 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return _of_each(spark, files.globStatus(path), "getPath")
 
 
-def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
+def walk(spark: SparkSession, pattern: str, times: bool = False) -> Iterator[tuple[str, int, int]]:
     """The path, size and depth of every file at or under a match of a wildcard path.
 
-    Folders are listed a few at a time and side by side, and the files are not kept.
+    Folders are listed a few at a time and side by side, and the files are not kept. With `times`,
+    the millisecond of the last change takes the place of the size.
     """
     files, root = locate(spark, pattern)
     split = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split
     as_paths = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").stringToPath
 
     def described(entries: JavaObject) -> list[tuple[str, ...]]:
-        getters = ("getPath", "getLen", "isDirectory")
+        getters = ("getPath", "getModificationTime" if times else "getLen", "isDirectory")
         return list(zip(*(_of_each(spark, entries, getter) for getter in getters)))
 
     def listed(folders: list[str]) -> list[tuple[str, ...]]:

@@ -1,13 +1,17 @@
 """What the jobs shuffle, store and read again, which decides how large their input may be."""
 
+from datetime import datetime
 from pathlib import Path
 
 from starloom.jobs import lake
+from starloom.jobs.gated import GatedRun, gated_database
+from starloom.jobs.retry import PROMPT_RETRIES
 from starloom.operators.literals import literal_rows
 from starloom.plans import gated
 from starloom.session import scoped_settings
+from starloom.sources.staging import JsonSource
 from tests.compare import assert_same_rows
-from tests.samples import SONGS, executed_plan, log_of, play, write_file
+from tests.samples import EVENTS, MAPPING, SONGS, executed_plan, log_of, play, write_file
 
 
 def test_a_second_catalog_run_leaves_one_file_per_year_and_artist(spark, tmp_path):
@@ -32,3 +36,22 @@ def test_play_ids_are_not_carried_through_the_catalog_join(spark):
     assert "playid" in after_shuffle and "playid" not in before_shuffle
     keyed = facts.selectExpr("song_id", "playid = md5('11970-01-01 00:00:00')")
     assert_same_rows(keyed, [("S1", True), (None, True)])
+
+
+def test_a_restarted_run_parses_its_log_again_only_after_a_change(spark, tmp_path):
+    write_file(tmp_path / "log/a.json", EVENTS[0])
+    write_file(tmp_path / "songs/a.json", SONGS[0])
+    log, songs = JsonSource(f"{tmp_path}/log", MAPPING), JsonSource(f"{tmp_path}/songs")
+    database = gated_database(spark, f"{tmp_path}/out")
+
+    def staged(run_id):
+        GatedRun(database, log, songs, datetime(2018, 11, 1), run_id, retry=PROMPT_RETRIES).stage()
+        return database["staging_events"].read()
+
+    files = staged("first").inputFiles()
+    assert staged("first").inputFiles() == files
+    assert staged("second").inputFiles() != files
+    write_file(tmp_path / "log/a.json", {**EVENTS[0], "userId": "2"})
+    assert_same_rows(staged("second").select("userid"), [(2,)])
+    database["staging_events"].truncate()
+    assert_same_rows(staged("second").select("userid"), [(2,)])
