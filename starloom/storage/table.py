@@ -44,7 +44,13 @@ from starloom.schema import TableSpec, quoted
 from starloom.session import run_together, scoped_settings
 from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
-from starloom.storage.writing import FINISHED, MANY_FOLDERS, write_nothing, write_parquet
+from starloom.storage.writing import (
+    FINISHED,
+    MANY_FOLDERS,
+    TABLE_SETTINGS,
+    write_nothing,
+    write_parquet,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -251,7 +257,8 @@ class Table:
         outcome = F.expr(f"IF({REJECTION} IS NULL, '{_ACCEPTED}', {unfit})")
         routed = checked.withColumn(_OUTCOME, outcome)
         try:
-            write_parquet(routed, self.location, [_OUTCOME, LOAD], "dynamic")
+            with scoped_settings(routed.sparkSession, TABLE_SETTINGS, unless_set=True):
+                write_parquet(routed, self.location, [_OUTCOME, LOAD], "dynamic")
         except PySparkException as error:
             message = (error.getMessageParameters() or {}).get("errorMessage", "")
             if message.startswith(_REFUSAL):

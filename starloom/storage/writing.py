@@ -18,6 +18,8 @@ WRITE_SETTINGS = {
     # Song files are tiny. At Spark's default cost per file, a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
 }
+# Facts are mostly hex digests and ids, which Snappy cannot shorten and Zstandard halves.
+TABLE_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 # The cost lies in the number of files, so few bytes are no reason to leave cores idle.
 MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 

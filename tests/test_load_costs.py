@@ -8,8 +8,10 @@ from starloom.jobs.gated import GatedRun, gated_database
 from starloom.jobs.retry import PROMPT_RETRIES
 from starloom.operators.literals import literal_rows
 from starloom.plans import gated
+from starloom.schema import Field, TableSpec
 from starloom.session import scoped_settings
 from starloom.sources.staging import JsonSource
+from starloom.storage.table import Table
 from tests.compare import assert_same_rows
 from tests.samples import EVENTS, MAPPING, SONGS, executed_plan, log_of, play, write_file
 
@@ -55,3 +57,15 @@ def test_a_restarted_run_parses_its_log_again_only_after_a_change(spark, tmp_pat
     assert_same_rows(staged("second").select("userid"), [(2,)])
     database["staging_events"].truncate()
     assert_same_rows(staged("second").select("userid"), [(2,)])
+
+
+def test_stored_digests_are_compressed_unless_the_session_names_a_codec(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TableSpec("keys", (Field("playid"),)))
+
+    def bytes_per_row(load):
+        table.append(spark.range(50_000).selectExpr("md5(string(id))").coalesce(1), load)
+        return sum(file.stat().st_size for file in tmp_path.glob(f"*/*={load}/*.parquet")) / 50_000
+
+    assert bytes_per_row("usual") < 20
+    with scoped_settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        assert bytes_per_row("plain") > 32
