@@ -34,6 +34,7 @@ SLOT_PLAYS = TableSpec(
     "artist_slot_plays", (Field("ts", BIGINT), Field("artist"), Field("plays", BIGINT))
 )
 
+_TOTAL_KEYS = ("window_start", "artist")
 _WINDOW_MS = 24 * HOUR_MS
 _SLOT_MS = 6 * HOUR_MS
 # Slots that share a window start at most this far apart.
@@ -60,7 +61,8 @@ def update_leaders(
 ) -> None:
     """Remember a batch of plays and rank anew. Handing it over again changes nothing.
 
-    An artist can only become a leader by gaining plays, so old leaders and changed totals suffice.
+    An artist can only become a leader by gaining plays, so it suffices to compare the old leaders
+    with the leaders among the changed totals.
     """
     slots = batch.groupBy(floor_to("ts", _SLOT_MS).alias("ts"), "artist")
     with Scratch(batch.sparkSession) as scratch:
@@ -69,9 +71,12 @@ def update_leaders(
         append_by_day(counts, new, days_of(new), name)
         nearby = loads_of_days(counts, days_of(new, _REACH_MS), before=name)
         changed = _changed_totals(new, counts.read_with_loads(nearby).drop(LOAD))
-        contenders = newest_totals(leaders, changed, ["window_start", "artist"])
-        ranked = top_per_group(contenders, ["window_start"], [F.desc("plays"), "artist"], places)
-        leaders.replace(ranked.select(*TRENDING_ARTISTS.columns))
+        contenders = newest_totals(leaders, _leading(changed, places).drop("place"), _TOTAL_KEYS)
+        leaders.replace(_leading(contenders, places).select(*TRENDING_ARTISTS.columns))
+
+
+def _leading(totals: DataFrame, places: int) -> DataFrame:
+    return top_per_group(totals, ["window_start"], [F.desc("plays"), "artist"], places)
 
 
 def _changed_totals(new: DataFrame, nearby: DataFrame) -> DataFrame:

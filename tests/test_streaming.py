@@ -312,3 +312,19 @@ def test_a_stream_reads_each_raw_line_once(spark, tmp_path, name):
     stored, aside = (find(spark, name, output).read() for find in (stream_table, rejected_lines))
     assert stored.count() == (4 if name == "trending_artists" else 1)
     assert_same_rows(aside.select("reason", "field"), [("wrong_type", "auth")])
+
+
+def test_only_the_best_changed_totals_are_merged_with_the_leaders(spark, monkeypatch):
+    leaders = scratch_table(spark, trending.TRENDING_ARTISTS)
+    counts, merged = scratch_table(spark, trending.SLOT_PLAYS), []
+
+    def count_updates(table, updates, keys):
+        merged.append(updates.count())
+        return totals.newest_totals(table, updates, keys)
+
+    monkeypatch.setattr(trending, "newest_totals", count_updates)
+    for number, artists in enumerate(["aaaaabbcdefg", "bcccdddefg"]):
+        batch = log_of(spark, [play(artist=artist) for artist in artists])
+        trending.update_leaders(leaders, counts, 2, batch, number)
+    assert merged == [4 * 2, 4 * 2]
+    assert_same_rows(leaders.read().drop("window_start"), [(1, "a", 5), (2, "c", 4)] * 4)
