@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.times import MINUTE_MS, epoch_ms_to_timestamp
 from starloom.operators.joins import distinct_rows_not_in, interval_join
+from starloom.operators.narrowing import near_delivery
 from starloom.plans.events import EVENT_IDENTITY, IS_PLAY, in_sessions, plays
 from starloom.schema import BIGINT, TIMESTAMP, Field, TableSpec
 from starloom.storage.days import append_by_day, days_of, loads_of_days
-from starloom.storage.scratch import Scratch
 from starloom.storage.table import LOAD, Table
 from starloom.streaming.arrivals import PARSED_EVENTS
 from starloom.streaming.runner import StreamRun, batch_load
@@ -78,11 +78,13 @@ def start_errors_after_plays(
 
 def append_new_pairs(pairs: Table, seen: Table, batch: DataFrame, batch_id: int) -> None:
     """Remember a batch, and store the pairs in which the play, the error or both are new."""
-    with Scratch(batch.sparkSession) as scratch:
-        new, name = scratch.materialize(batch), batch_load(batch_id)
-        append_by_day(seen, new, days_of(new), name)
-        nearby = loads_of_days(seen, days_of(new, _ERROR_WITHIN_MS), before=name)
-        pairs.append(_new_pairs(new, seen.read_with_loads(nearby).drop(LOAD)), name)
+    name = batch_load(batch_id)
+    append_by_day(seen, batch, days_of(batch), name)
+    nearby = loads_of_days(seen, days_of(batch, _ERROR_WITHIN_MS), before=name)
+    earlier = seen.read_with_loads(nearby).drop(LOAD)
+    # An earlier play can only gain a pair from a new error, and errors are rare.
+    heard = near_delivery(plays(earlier), batch.where(_IS_ERROR), ["sessionid"], _ERROR_WITHIN_MS)
+    pairs.append(_new_pairs(batch, heard.union(earlier.where(_IS_ERROR))), name)
 
 
 def _new_pairs(new: DataFrame, nearby: DataFrame) -> DataFrame:

@@ -328,3 +328,19 @@ def test_only_the_best_changed_totals_are_merged_with_the_leaders(spark, monkeyp
         trending.update_leaders(leaders, counts, 2, batch, number)
     assert merged == [4 * 2, 4 * 2]
     assert_same_rows(leaders.read().drop("window_start"), [(1, "a", 5), (2, "c", 4)] * 4)
+
+
+def test_earlier_plays_are_joined_only_if_their_session_has_a_new_error(spark, monkeypatch):
+    pairs = scratch_table(spark, events.ERRORS_AFTER_PLAYS)
+    seen, joined = scratch_table(spark, events.PLAYS_AND_ERRORS), []
+
+    def count_plays(played, *others):
+        joined.append(played.count())
+        return joins.interval_join(played, *others)
+
+    monkeypatch.setattr(events, "interval_join", count_plays)
+    history = [play(sessionid=session) for session in range(50)]
+    for number, rows in enumerate([history, [play(sessionid=7, ts=1, page="Error")]]):
+        events.append_new_pairs(pairs, seen, log_of(spark, rows).select(*seen.spec.columns), number)
+    assert joined == [50, 1]
+    assert_same_rows(pairs.read().select("sessionid"), [(7,)])
