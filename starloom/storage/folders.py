@@ -1,8 +1,11 @@
-"""Write a table of very many small partition folders to a mounted file system.
+"""Write and read a table of very many small partition folders on a mounted file system.
 
 Spark's writer spends tens of milliseconds on each such folder, mostly on starting a process to set
 every file's permissions, and then moves the folders into place one by one. Here Spark deals the
 folders out and sorts them, and each task writes its own with Arrow, under the same names.
+
+Spark's reader lists one folder's subfolders in a single task, gathers all paths in one process and
+makes a task of every few files. Here the paths are rows, which Spark deals out level by level.
 """
 
 from __future__ import annotations
@@ -11,22 +14,35 @@ import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from starloom.schema import quoted
+from starloom.session import shuffle_partitions
+from starloom.storage.writing import FINISHED
 
 # The characters that Spark writes as three in a folder's name.
 ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 # What stands in a folder's name for null and for empty text.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Markers, checksums and unfinished files.
+_NO_DATA = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+# A larger file is dealt out by row group.
+_SMALL_FILE_BYTES = 1 << 14
+_BATCH_BYTES = 1 << 22
+_BATCH_FILES = 500
+
 
 def write_small_folders(rows: DataFrame, root: str, partition_by: Sequence[str]) -> None:
     """Write a new folder at the path `root`, which every executor must have mounted.
@@ -71,3 +87,90 @@ def write_small_folders(rows: DataFrame, root: str, partition_by: Sequence[str])
     arranged = keyed.hint("rebalance", "_folder").sortWithinPartitions("_folder")
     os.makedirs(root)
     arranged.mapInArrow(write, "nothing int").write.format("noop").mode("overwrite").save()
+
+
+def has_more_folders(root: str, partition_by: Sequence[str], count: int) -> bool:
+    """Whether a table has more than `count` partitions. The listing stops once that is known."""
+    found = Path(root).glob("/".join("*=*" for _ in partition_by))
+    return any(islice(found, count, None))
+
+
+def read_small_folders(
+    spark: SparkSession, root: str, ddl: str, partition_by: Sequence[str]
+) -> DataFrame:
+    """Read the folder at the path `root`, which every executor must have mounted.
+
+    Every action lists the folders anew, and fails unless the table is marked as `FINISHED`.
+    A filter on partition columns spares the files of all other partitions.
+    """
+
+    def subfolders(paths: pa.Array) -> pa.Array:
+        def listed(path: str) -> Iterator[tuple[str, str | None]]:
+            for name in os.listdir(path):
+                if "=" in name and not _NO_DATA.fullmatch(name):
+                    value = name.partition("=")[2]
+                    yield f"{path}/{name}", None if value == NO_VALUE else unquote(value)
+
+        if not os.path.exists(f"{root}/{FINISHED}"):
+            raise FileNotFoundError(f"{root} is not complete; run its last job again")
+        entry = pa.struct({"_path": pa.string(), "_value": pa.string()})
+        return pa.array([list(listed(path)) for path in paths.to_pylist()], pa.list_(entry))
+
+    def pieces(paths: pa.Array) -> pa.Array:
+        def listed(path: str) -> Iterator[tuple[str, int | None]]:
+            for file in os.scandir(path):
+                if _NO_DATA.fullmatch(file.name):
+                    continue
+                if file.stat().st_size > _SMALL_FILE_BYTES:
+                    groups = range(pq.read_metadata(file.path).num_row_groups)
+                    yield from ((file.path, group) for group in groups)
+                elif file.stat().st_size:
+                    yield file.path, None
+
+        entry = pa.struct({"_path": pa.string(), "_group": pa.int32()})
+        return pa.array([list(listed(path)) for path in paths.to_pylist()], pa.list_(entry))
+
+    list_subfolders = F.arrow_udf(subfolders, "array<struct<_path: string, _value: string>>")
+    list_pieces = F.arrow_udf(pieces, "array<struct<_path: string, _group: int>>")
+    schema, named = StructType.fromDDL(ddl), []
+    # The cost lies in the number of files, so the tasks must not be merged by their few bytes.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    found = spark.range(1, numPartitions=1).select(F.lit(root).alias("_path"))
+    for column in partition_by:
+        value = F.col("_value").cast(schema[column].dataType).alias(column)
+        found = found.select(*named, F.inline(list_subfolders("_path")))
+        found = found.select(*named, value, "_path").repartition(tasks, "_path")
+        named.append(quoted(column))
+    found = found.select(*named, F.inline(list_pieces("_path")))
+    stored = StructType([field for field in schema if field.name not in partition_by])
+    rows = found.repartition(tasks, "_path", "_group").select(*named, F.inline(_rows_of(stored)))
+    return rows.select(*map(quoted, schema.names))
+
+
+def _rows_of(stored: StructType) -> Column:
+    """The rows of the file `_path`, or of its row group `_group`. A column it lacks is null."""
+    no_rows = to_arrow_schema(stored).empty_table()
+
+    def as_lists(tables: Sequence[pa.Table]) -> pa.Array:
+        whole = pa.concat_tables([no_rows, *tables], promote_options="permissive")
+        rows = whole.select(no_rows.column_names).cast(no_rows.schema).combine_chunks()
+        columns = [column.combine_chunks() for column in rows.columns]
+        ends = pc.cumulative_sum(pa.array([0, *map(len, tables)], pa.int32()))
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, stored.names))
+
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for paths, groups in batches:
+            tables, size = [], 0
+            for path, group in zip(paths.to_pylist(), groups.to_pylist()):
+                with pa.OSFile(path) as source:
+                    file = pq.ParquetFile(source, pre_buffer=False)
+                    wanted = range(file.num_row_groups) if group is None else [group]
+                    tables.append(file.read_row_groups(wanted, use_threads=False))
+                size += tables[-1].get_total_buffer_size()
+                if size > _BATCH_BYTES or len(tables) == _BATCH_FILES:
+                    yield as_lists(tables)
+                    tables, size = [], 0
+            if tables:
+                yield as_lists(tables)
+
+    return F.arrow_udf(read, ArrayType(stored))("_path", "_group")

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from starloom.schema import TEXT, TableSpec, literal, quoted
 from starloom.session import scoped_settings
 from starloom.storage import filesystem
-from starloom.storage.folders import ESCAPED, NO_VALUE, write_small_folders
+from starloom.storage.folders import (
+    ESCAPED,
+    NO_VALUE,
+    has_more_folders,
+    read_small_folders,
+    write_small_folders,
+)
 from starloom.storage.rewriting import PartitionRewriter
 from starloom.storage.scratch import Scratch
 from starloom.storage.writing import FINISHED, MANY_FOLDERS, write_nothing, write_parquet
 
 _LONGEST_FOLDER_NAME = 255
+# Up to this many folders, Spark's own reader is about as fast as listing and reading in tasks.
+_FEW_FOLDERS = 1000
 
 
 @dataclass(frozen=True)
@@ -85,8 +93,12 @@ class Lake:
             raise FileNotFoundError(f"{location} is not complete; run its last job again")
         table = self._tables[name]
         overflow = "".join(f", {quoted(_in_full(text))} string" for text in table.text_partitions)
-        reader = self.spark.read.schema(table.spec.ddl + overflow)
-        rows = reader.parquet(filesystem.escape_glob(location))
+        ddl = table.spec.ddl + overflow
+        mounted = table.text_partitions and filesystem.mounted_path(self.spark, location)
+        if mounted and has_more_folders(mounted, table.partition_by, _FEW_FOLDERS):
+            rows = read_small_folders(self.spark, mounted, ddl, table.partition_by)
+        else:
+            rows = self.spark.read.schema(ddl).parquet(filesystem.escape_glob(location))
         for column in table.text_partitions:
             rows = rows.withColumn(column, F.coalesce(_in_full(column), column))
         return rows.select(*table.spec.columns)
