@@ -10,6 +10,7 @@ from starloom.plans import warehouse
 from starloom.session import run_together
 from starloom.sources.staging import Source
 from starloom.storage.database import Database
+from starloom.storage.scratch import Scratch
 from starloom.storage.table import Table
 
 
@@ -61,8 +62,9 @@ def insert_songplays(
     fact: Table, events: DataFrame, catalog: DataFrame, run: str | None = None, strict: bool = False
 ) -> None:
     """Append the facts of staged rows, numbering them on from the greatest stored key."""
-    facts = warehouse.songplays(events, catalog)
-    fact.insert(facts, facts.columns, identity="songplay_id", load=run, strict=strict)
+    with Scratch(fact.spark) as scratch:
+        facts = warehouse.songplays(events, catalog, scratch)
+        fact.insert(facts, facts.columns, identity="songplay_id", load=run, strict=strict)
 
 
 def _last_run(database: Database) -> int:

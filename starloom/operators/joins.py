@@ -8,16 +8,20 @@ a mass of identical rows, which compress to almost nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
+from math import ceil
 from operator import and_, or_
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import floor_to, floor_to_sql
 from starloom.schema import quoted
-from starloom.session import is_broadcast_sized, shuffle_partitions
+from starloom.session import estimated_bytes, is_broadcast_sized, run_together, shuffle_partitions
+from starloom.storage.buckets import MOST_BUCKETS, bucketed
+from starloom.storage.scratch import Scratch
 
 # A key is hot if it has more than one in this many rows, so fewer than this many keys can be.
 _MOST_HOT_KEYS = 100
@@ -25,6 +29,15 @@ _MOST_SALTS = 1000
 # The sample only tells which keys to spread. The join's result does not depend on it.
 _SAMPLE_FRACTION = 0.02
 _LEAST_SAMPLED_ROWS = 8
+# As stored. A task holds its bucket of the table in memory, where it is several times as large.
+_BUCKET_BYTES = 32 << 20
+
+
+class Joiner(Protocol):
+    """A join whose table is fixed."""
+
+    def __call__(self, rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        """Join one batch of rows. See `salted_join` for `scratch`."""
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,12 +63,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.where("_found <=> _hash").drop("_hash", "_found")
 
 
+def bucketed_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, scratch: Scratch
+) -> DataFrame:
+    """`lookup` through buckets in `scratch`, which neither shuffles nor sorts the rows.
+
+    A bucket cannot be split, so hot keys must have been salted. If the cluster's cores or the
+    table's size call for more than `MOST_BUCKETS`, both sides are shuffled after all.
+    """
+    spark, table_bytes = rows.sparkSession, estimated_bytes(table)
+    cores = spark.sparkContext.defaultParallelism
+    if cores > MOST_BUCKETS or table_bytes > MOST_BUCKETS * _BUCKET_BYTES:
+        return lookup(rows, table, keys, how)
+    if how == "inner":
+        rows = rows.dropna(subset=list(keys))
+    size = min(estimated_bytes(rows) + table_bytes, MOST_BUCKETS * _BUCKET_BYTES)
+    buckets = min(cores * max(ceil(size / _BUCKET_BYTES / cores), 1), MOST_BUCKETS)
+    left, right = run_together(
+        spark, *(partial(bucketed, side, keys, buckets, scratch) for side in (rows, table))
+    )
+    return left.join(right.hint("shuffle_hash"), list(keys), how)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     skewed_table: bool = False,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """`rows.join(table, keys, how)` for rows of which one key, or one row, may be a third.
 
@@ -64,34 +100,43 @@ def salted_join(
     these keys are copied to each.
 
     With `skewed_table`, for inner and left joins, the table's hot keys get the same treatment.
+
+    With `scratch`, sides that would be shuffled are at once written there in buckets, which takes
+    far less disk where rows repeat their texts. The result is valid while `scratch` is open.
     """
-    return salted_joiner(table, keys, how, skewed_table)(rows)
+    return salted_joiner(table, keys, how, skewed_table)(rows, scratch)
 
 
 def salted_joiner(
     table: DataFrame, keys: Sequence[str], how: str = "inner", skewed_table: bool = False
-) -> Callable[[DataFrame], DataFrame]:
+) -> Joiner:
     """`salted_join` for many batches of rows. The table's size and hot keys are found once."""
     if skewed_table and how not in ("inner", "left"):
         raise ValueError(f"The table of a {how} join should be made distinct instead")
     if is_broadcast_sized(table):
-        return partial(lookup, table=table, keys=keys, how=how)
+        return lambda rows, scratch=None: lookup(rows, table, keys, how)
     table = table.dropna(subset=list(keys))
     return partial(_join_salted, table, keys, how, _is_hot(table, keys) if skewed_table else None)
 
 
 def _join_salted(
-    table: DataFrame, keys: Sequence[str], how: str, hot_in_table: Column | None, rows: DataFrame
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_in_table: Column | None,
+    rows: DataFrame,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
+    join = lookup if scratch is None else partial(bucketed_lookup, scratch=scratch)
     hot_in_rows = _is_hot(rows, keys)
     if hot_in_rows is not None:
         rows, table = _salt(rows, table, hot_in_rows, "_salt")
         keys = [*keys, "_salt"]
     if hot_in_table is None:
-        return lookup(rows, table, keys, how).drop("_salt")
+        return join(rows, table, keys, how).drop("_salt")
 
     table, rows = _salt(table.selectExpr("*", "true AS _matched"), rows, hot_in_table, "_share")
-    joined = lookup(rows, table, [*keys, "_share"], how)
+    joined = join(rows, table, [*keys, "_share"], how)
     # A copied row has matches somewhere, so a copy that met an empty share is not an unmatched row.
     return joined.where(F.col("_matched") | ~hot_in_table).drop("_salt", "_share", "_matched")
 

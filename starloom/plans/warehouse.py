@@ -17,6 +17,7 @@ from starloom.schema import (
     TableSpec,
     varchar,
 )
+from starloom.storage.scratch import Scratch
 
 CLEANSING = LoadRules(
     empty_as_null=True, blanks_as_null=True, truncate=True, unfit_numbers_as_null=True
@@ -122,13 +123,15 @@ def staged_songs(catalog: DataFrame) -> DataFrame:
     return as_stored(catalog, STAGING_SONGS)
 
 
-def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def songplays(events: DataFrame, catalog: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The distinct matched events of any page, without their key. `location` is the artist's.
 
     The catalog loses its repeats before the join, since staging gains a copy of it with each run.
+    With `scratch`, a large catalog is joined through buckets there instead of a shuffle.
     """
     records = keyed_catalog(catalog, BY_NAME_AND_LENGTH, "song_id", "artist_id", "artist_location")
-    matched = salted_join(events, records.distinct(), BY_NAME_AND_LENGTH)
+    needed = events.select(*BY_NAME_AND_LENGTH, "ts", "userid", "level", "sessionid", "useragent")
+    matched = salted_join(needed, records.distinct(), BY_NAME_AND_LENGTH, scratch=scratch)
     return matched.selectExpr(
         "ts AS start_time",
         "userid AS user_id",

@@ -52,10 +52,21 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for stored rows goes by their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcast_sized(rows: DataFrame) -> bool:
     """Whether Spark, going by its estimate of their size, would broadcast the rows in a join."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_threshold(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs only in `settings`, which no other thread then sees."""
+    other = spark.newSession()
+    _apply(other, dict({**spark.conf.getAll, **settings}.items() - other.conf.getAll.items()))
+    return other
 
 
 @contextmanager
