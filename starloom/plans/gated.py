@@ -1,12 +1,11 @@
 """The gated star of the scheduled job: nothing is repaired, keys are required, every play stays."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from starloom.functions.keys import hash_key
 from starloom.functions.times import epoch_ms_to_second
 from starloom.operators.conform import as_stored
+from starloom.operators.joins import Joiner
 from starloom.plans import dimensions, warehouse
 from starloom.plans.events import plays
 from starloom.plans.matching import BY_NAME_AND_LENGTH, catalog_matcher
@@ -21,6 +20,7 @@ from starloom.schema import (
     TableSpec,
     varchar,
 )
+from starloom.storage.scratch import Scratch
 
 LENIENT_NUMBERS = LoadRules(unfit_numbers_as_null=True)
 
@@ -120,21 +120,30 @@ def keyed_plays(events: DataFrame) -> DataFrame:
     return _with_keys(plays(events))
 
 
-def songplays(events: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
+def songplays(
+    events: DataFrame, catalog: DataFrame, *carried: str, scratch: Scratch | None = None
+) -> DataFrame:
     """One row per play and full catalog match, or one with null ids if nothing matches.
 
-    The `carried` columns of the events follow those of the fact.
+    The `carried` columns of the events follow those of the fact. With `scratch`, a large catalog
+    is joined through buckets there instead of a shuffle.
     """
-    return songplays_against(catalog, *carried)(events)
+    return songplays_against(catalog, *carried)(events, scratch)
 
 
-def songplays_against(catalog: DataFrame, *carried: str) -> Callable[[DataFrame], DataFrame]:
+def songplays_against(catalog: DataFrame, *carried: str) -> Joiner:
     """`songplays` for many batches of events, which examines the catalog only once."""
     ids = ["song_id", "artist_id"]
     match = catalog_matcher(catalog, BY_NAME_AND_LENGTH, ids, "left")
     fact = ["playid", "start_time", "userid", "level", *ids, "sessionid", "location", "useragent"]
-    # A digest does not compress, so it is made only after the join has shuffled the plays.
-    return lambda events: _with_keys(match(plays(events))).select(*fact, *carried)
+    used = {*BY_NAME_AND_LENGTH, "ts", *fact, *carried}
+
+    def facts(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        needed = plays(rows).drop(*(x for x in rows.columns if not {x, x.lower()} & used))
+        # A digest does not compress, so it is made only after the join has moved the plays.
+        return _with_keys(match(needed, scratch)).select(*fact, *carried)
+
+    return facts
 
 
 def users(events: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ broadcast only while it is small. Beyond that, hit songs are hot join keys and g
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import nearest_whole
-from starloom.operators.joins import salted_join, salted_joiner
+from starloom.operators.joins import Joiner, salted_join, salted_joiner
 from starloom.operators.ranking import first_per_group
+from starloom.storage.scratch import Scratch
 
 BY_NAME = ("song", "artist")
 BY_NAME_AND_LENGTH = ("song", "artist", "length")
@@ -36,14 +37,19 @@ def match_catalog(
     keys: Sequence[str],
     columns: Sequence[str],
     how: str = "inner",
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Add the `columns` of every matching catalog row. Repeats on either side multiply."""
-    return catalog_matcher(catalog, keys, columns, how)(events)
+    """Add the `columns` of every matching catalog row. Repeats on either side multiply.
+
+    With `scratch`, a large catalog is joined through buckets there instead of a shuffle. All
+    columns of the events are written to those, so unused ones should be dropped first.
+    """
+    return catalog_matcher(catalog, keys, columns, how)(events, scratch)
 
 
 def catalog_matcher(
     catalog: DataFrame, keys: Sequence[str], columns: Sequence[str], how: str = "inner"
-) -> Callable[[DataFrame], DataFrame]:
+) -> Joiner:
     """`match_catalog` for many batches of events, which examines the catalog only once."""
     return salted_joiner(keyed_catalog(catalog, keys, *columns), keys, how, skewed_table=True)
 

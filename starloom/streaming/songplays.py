@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.conform import SOURCE_PATH, SOURCE_TEXT
+from starloom.operators.joins import Joiner
 from starloom.plans import gated
 from starloom.quality.checks import enforce, no_nulls
 from starloom.sources.records import json_records
 from starloom.sources.staging import JsonSource, Source, stage
 from starloom.storage.database import Database
+from starloom.storage.scratch import Scratch
 from starloom.streaming.arrivals import arriving_lines
 from starloom.streaming.runner import BatchHandler, StreamRun, batch_load, rows_of_batch
 
@@ -52,13 +53,14 @@ def batch_loader(database: Database, paths: list[str]) -> BatchHandler:
     catalog = database["staging_songs"]
 
     @lru_cache(maxsize=1)
-    def plan_for(catalog_files: frozenset[str]) -> Callable[[DataFrame], DataFrame]:
+    def plan_for(catalog_files: frozenset[str]) -> Joiner:
         return gated.songplays_against(catalog.read())
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
         events.append(json_records(lines, paths), batch_load(batch_id))
         songplays = plan_for(frozenset(catalog.read().inputFiles()))
-        fact.append(songplays(rows_of_batch(events, batch_id)), batch_load(batch_id))
+        with Scratch(database.spark) as scratch:
+            fact.append(songplays(rows_of_batch(events, batch_id), scratch), batch_load(batch_id))
         stored = rows_of_batch(fact, batch_id)
         enforce([no_nulls(stored, "start_time"), no_nulls(stored, "userid")])
 

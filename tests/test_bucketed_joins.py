@@ -8,6 +8,8 @@ from starloom.operators.literals import literal_rows
 from starloom.session import scoped_settings
 from starloom.sources.staging import JsonSource
 from starloom.storage.scratch import Scratch
+from starloom.streaming.runner import StreamRun
+from starloom.streaming.songplays import incremental_database, start_incremental_songplays
 from tests.compare import assert_same_rows
 from tests.samples import MAPPING, executed_plan, write_inputs
 
@@ -65,3 +67,11 @@ def test_the_warehouse_job_matches_events_without_shuffling_them(spark, tmp_path
     stored = run_warehouse_etl(spark, *inputs, f"{tmp_path}/out")["songplays"].read()
     assert_same_rows(stored.select("session_id", "song_id"), [(7, "S1"), (8, "S3"), (11, None)])
     assert shuffled == [False]
+
+
+def test_the_stream_matches_each_batch_without_shuffling_it(spark, tmp_path, inputs, shuffled):
+    database, run = incremental_database(spark, f"{tmp_path}/out"), StreamRun(f"{tmp_path}/run")
+    start_incremental_songplays(database, *inputs, run, files_per_batch=1).awaitTermination()
+    stored = database["songplays"].read().select("sessionid", "songid")
+    assert_same_rows(stored, [*[(7, "S1")] * 4, (8, "S3"), (9, None)])
+    assert shuffled == [False, False]
