@@ -13,6 +13,7 @@ from starloom.plans import gated
 from starloom.session import run_together
 from starloom.sources.staging import DelimitedSource, JsonSource, Source, stage
 from starloom.storage.database import Database
+from starloom.storage.scratch import Scratch
 from starloom.storage.table import LOAD
 
 logger = logging.getLogger(__name__)
@@ -56,8 +57,10 @@ def backfill_songplays(
         lambda: events.replace_loads(records, slices, strict),
         lambda: stage(catalog, songs, strict),
     )
-    facts = gated.songplays(events.read_with_loads(slices), catalog.read(), LOAD)
-    database["songplays"].replace_loads(facts, slices, strict)
+    with Scratch(spark) as scratch:
+        staged = events.read_with_loads(slices)
+        facts = gated.songplays(staged, catalog.read(), LOAD, scratch=scratch)
+        database["songplays"].replace_loads(facts, slices, strict)
     return database
 
 

@@ -23,6 +23,7 @@ from starloom.schema import TableSpec
 from starloom.session import run_together
 from starloom.sources.staging import Source, stage, stage_once
 from starloom.storage.database import Database
+from starloom.storage.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -149,8 +150,10 @@ class GatedRun:
     def _append_facts(self) -> None:
         fact = self.database["songplays"]
         if not fact.has_load(self.name):
-            facts = gated.songplays(self._stored("staging_events"), self._stored("staging_songs"))
-            fact.append(facts, self.name, self.strict)
+            events, catalog = self._stored("staging_events"), self._stored("staging_songs")
+            with Scratch(fact.spark) as scratch:
+                facts = gated.songplays(events, catalog, scratch=scratch)
+                fact.append(facts, self.name, self.strict)
 
     def _load_dimension(self, name: str, rows: DataFrame) -> None:
         table, append = self.database[name], name in self._appended

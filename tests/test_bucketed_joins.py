@@ -1,7 +1,11 @@
 """Joins with a catalog that is too large to broadcast go through buckets, not through a shuffle."""
 
+from datetime import datetime
+
 import pytest
 
+from starloom.jobs.gated import GatedRun, gated_database
+from starloom.jobs.retry import PROMPT_RETRIES
 from starloom.jobs.warehouse import run_warehouse_etl
 from starloom.operators import joins
 from starloom.operators.literals import literal_rows
@@ -75,3 +79,13 @@ def test_the_stream_matches_each_batch_without_shuffling_it(spark, tmp_path, inp
     stored = database["songplays"].read().select("sessionid", "songid")
     assert_same_rows(stored, [*[(7, "S1")] * 4, (8, "S3"), (9, None)])
     assert shuffled == [False, False]
+
+
+def test_the_scheduled_job_matches_plays_without_shuffling_them(spark, tmp_path, inputs, shuffled):
+    database = gated_database(spark, f"{tmp_path}/out")
+    run = GatedRun(database, *inputs, datetime(2019, 1, 1), retry=PROMPT_RETRIES)
+    run.stage()
+    run.load_fact()
+    stored = database["songplays"].read().select("sessionid", "songid")
+    assert_same_rows(stored, [*[(7, "S1")] * 4, (8, "S3"), (9, None)])
+    assert shuffled == [False]
