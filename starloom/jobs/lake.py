@@ -106,12 +106,13 @@ def write_catalog_tables(lake: Lake, catalog: DataFrame) -> None:
 
 def write_log_tables(lake: Lake, log: DataFrame, catalog: DataFrame) -> None:
     """Replace the users, time and songplays tables from a parsed log and catalog."""
-    run_together(
-        lake.spark,
-        lambda: lake.replace("users", plans.users(log)),
-        lambda: lake.replace("time", plans.time(log)),
-        lambda: lake.replace("songplays", plans.songplays(log, catalog)),
-    )
+    with Scratch(lake.spark) as scratch:
+        run_together(
+            lake.spark,
+            lambda: lake.replace("users", plans.users(log)),
+            lambda: lake.replace("time", plans.time(log)),
+            lambda: lake.replace("songplays", plans.songplays(log, catalog, scratch)),
+        )
 
 
 def sample_reports(spark: SparkSession) -> dict[str, list[Row]]:

@@ -9,6 +9,7 @@ from starloom.plans.events import plays
 from starloom.plans.matching import BY_NAME, match_catalog
 from starloom.schema import BIGINT, DOUBLE, INT, TIMESTAMP, Field, TableSpec
 from starloom.storage.lake import LakeTable
+from starloom.storage.scratch import Scratch
 
 # The lake's five tables, with the columns that name their subfolders.
 SONGPLAYS = LakeTable(
@@ -74,9 +75,15 @@ TIME = LakeTable(
 TABLES = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
 
 
-def songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per play and catalog row of the same title and artist, whatever its length."""
-    matched = match_catalog(_timed_plays(log), catalog, BY_NAME, ["artist_id"])
+def songplays(log: DataFrame, catalog: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """One row per play and catalog row of the same title and artist, whatever its length.
+
+    With `scratch`, a large catalog is joined through buckets there instead of a shuffle.
+    """
+    needed = _timed_plays(log).select(
+        *BY_NAME, "start_time", "userid", "level", "sessionid", "location", "useragent"
+    )
+    matched = match_catalog(needed, catalog, BY_NAME, ["artist_id"], scratch=scratch)
     return matched.withColumn("songplay_id", unique_row_id()).selectExpr(
         "songplay_id",
         "start_time",

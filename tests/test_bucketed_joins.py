@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from starloom.jobs import lake
 from starloom.jobs.gated import GatedRun, gated_database
 from starloom.jobs.retry import PROMPT_RETRIES
 from starloom.jobs.warehouse import run_warehouse_etl
@@ -89,3 +90,11 @@ def test_the_scheduled_job_matches_plays_without_shuffling_them(spark, tmp_path,
     stored = database["songplays"].read().select("sessionid", "songid")
     assert_same_rows(stored, [*[(7, "S1")] * 4, (8, "S3"), (9, None)])
     assert shuffled == [False]
+
+
+def test_the_lake_job_matches_plays_without_shuffling_them(spark, tmp_path, inputs, shuffled):
+    folders, (log, songs) = lake.open_lake(spark, f"{tmp_path}/out"), inputs
+    lake.run_log_job(folders, f"{log.prefix}/*/*/*.json", f"{songs.prefix}/*/*/*/*.json")
+    stored = folders.read("songplays").select("session_id", "artist_id")
+    assert_same_rows(stored, [*[(7, "A1")] * 6, (8, "A2")])
+    assert shuffled == [False]
