@@ -21,7 +21,7 @@ from starloom.plans import gated
 from starloom.quality.checks import Check, CheckFailed, CheckResult, enforce, has_rows, no_nulls
 from starloom.schema import TableSpec
 from starloom.session import run_together
-from starloom.sources.staging import Source, stage, stage_once
+from starloom.sources.staging import JsonSource, Source, stage, stage_once
 from starloom.storage.database import Database
 from starloom.storage.scratch import Scratch
 
@@ -90,12 +90,14 @@ class GatedRun:
     def stage(self) -> None:
         """Replace both staging tables with the run's slice of the inputs.
 
-        A restarted run keeps the log that it has staged, if neither it nor its files have changed.
+        A restarted run keeps what it has staged, if neither that nor its files have changed. A
+        catalog with a file per song is always staged, or every run would list all those again.
         """
-        loads = []
+        loads, once = [], partial(stage_once, run=self.name)
+        has_song_files = isinstance(self.songs, JsonSource) and self.songs.one_per_file
         for name, source, replace in (
-            ("staging_events", self.log, partial(stage_once, run=self.name)),
-            ("staging_songs", self.songs, stage),
+            ("staging_events", self.log, once),
+            ("staging_songs", self.songs, stage if has_song_files else once),
         ):
             own_slice = source.for_run(execution_date=self.execution_date, run_id=self.name)
             load = partial(replace, self.database[name], own_slice, self.strict)
@@ -140,6 +142,16 @@ class GatedRun:
             "step_no int, step string, status string, observed bigint",
         )
 
+    def table_sizes(self, gate_results: Sequence[CheckResult]) -> tuple[int, int, int]:
+        """The stored rows of staging_events, the fact and time, given any results of the gate."""
+        database = self.database
+        counts = (database[name].count for name in ("staging_events", "time"))
+        staged_events, time_rows = run_together(database.spark, *counts)
+        # The default gate begins by counting the fact, which no later step changes.
+        is_counted = self.checks is None and gate_results
+        fact_rows = gate_results[0].observed if is_counted else database["songplays"].count()
+        return staged_events, fact_rows, time_rows
+
     @property
     def _appended(self) -> set[str]:
         return set(DIMENSIONS if self.append_dimensions is True else self.append_dimensions or ())
@@ -200,14 +212,14 @@ def catch_up(
     """
     report = []
     for execution_date in sorted(dates):
-        failed_check = None
+        run = GatedRun(database, log, songs, execution_date, **options)
+        gate_results, failed_check = [], None
         try:
-            GatedRun(database, log, songs, execution_date, **options).execute()
+            gate_results = run.execute()
         except CheckFailed as failure:
             logger.error("The run for %s has stopped: %s", execution_date, failure)
             failed_check = failure.results[-1].name
-        counts = (database[name].read().count for name in ("staging_events", "songplays", "time"))
-        report.append((execution_date, failed_check, *run_together(database.spark, *counts)))
+        report.append((execution_date, failed_check, *run.table_sizes(gate_results)))
     return literal_rows(
         database.spark,
         report,

@@ -47,4 +47,5 @@ def load_dimension_checked(
 ) -> None:
     """`load_table`, then raise `CheckFailed` if the stored table has no rows."""
     load_table(table, rows, append, load, strict)
-    enforce([has_rows(table.read().limit(1), f"{table.spec.name}_has_rows")])
+    # One task stops at the first row. A limit alone would start a task for every split.
+    enforce([has_rows(table.read().coalesce(1).limit(1), f"{table.spec.name}_has_rows")])

@@ -41,7 +41,7 @@ from starloom.operators.conform import REJECTION, REJECTION_TYPE, conform
 from starloom.operators.literals import literal_rows
 from starloom.operators.numbering import number_rows
 from starloom.schema import TableSpec, quoted
-from starloom.session import run_together, scoped_settings
+from starloom.session import run_together, scoped_settings, session_with
 from starloom.storage import filesystem
 from starloom.storage.scratch import Scratch, scratch_location
 from starloom.storage.writing import (
@@ -63,6 +63,11 @@ _OUTCOMES = (_ACCEPTED, _REJECTED)
 _WHOLE_TABLE = "all"
 _TWIN = "~"
 _REFUSAL = "Strict load refused a record: "
+# Only the second version of Spark's Parquet source can take a count from the files' footers.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -95,6 +100,12 @@ class Table:
         """The stored rows with the name of their load. Given `loads`, no others are even listed."""
         return self._scan(_ACCEPTED, loads)
 
+    def count(self) -> int:
+        """The number of stored rows, added up from their files' footers."""
+        stored = Table(session_with(self.spark, _FOOTER_COUNTS), self.location, self.spec).read()
+        # A file without rows reports nothing, and the sum of nothing is null.
+        return stored.selectExpr("count(*)").first()[0] or 0
+
     def rejects(self) -> DataFrame:
         """The quarantine: path, text, reason, field and load of each row that was set aside."""
         return self._scan(_REJECTED).select(f"{REJECTION}.*", LOAD)

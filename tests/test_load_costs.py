@@ -3,17 +3,29 @@
 from datetime import datetime
 from pathlib import Path
 
-from starloom.jobs import lake
-from starloom.jobs.gated import GatedRun, gated_database
+import pytest
+
+from starloom.jobs import lake, loads
+from starloom.jobs.gated import GatedRun, catch_up, gated_database
 from starloom.jobs.retry import PROMPT_RETRIES
 from starloom.operators.literals import literal_rows
 from starloom.plans import gated
+from starloom.quality.checks import Check
 from starloom.schema import Field, TableSpec
 from starloom.session import scoped_settings
 from starloom.sources.staging import JsonSource
 from starloom.storage.table import Table
 from tests.compare import assert_same_rows
-from tests.samples import EVENTS, MAPPING, SONGS, executed_plan, log_of, play, write_file
+from tests.samples import (
+    EVENTS,
+    MAPPING,
+    SONGS,
+    VISITOR_PLAY,
+    executed_plan,
+    log_of,
+    play,
+    write_file,
+)
 
 
 def test_a_second_catalog_run_leaves_one_file_per_year_and_artist(spark, tmp_path):
@@ -59,6 +71,63 @@ def test_a_restarted_run_parses_its_log_again_only_after_a_change(spark, tmp_pat
     assert_same_rows(staged("second").select("userid"), [(2,)])
 
 
+def test_a_restart_keeps_the_staged_catalog_and_the_next_run_replaces_it(spark, tmp_path):
+    write_file(tmp_path / "log/a.json", EVENTS[0])
+    write_file(tmp_path / "songs/a.json", SONGS[0])
+    log, songs = JsonSource(f"{tmp_path}/log", MAPPING), JsonSource(f"{tmp_path}/songs")
+    database = gated_database(spark, f"{tmp_path}/out")
+
+    def staged(run_id):
+        GatedRun(database, log, songs, datetime(2018, 11, 1), run_id, retry=PROMPT_RETRIES).stage()
+        return database["staging_songs"].read()
+
+    files = staged("first").inputFiles()
+    assert staged("first").inputFiles() == files
+    assert staged("second").inputFiles() != files
+    write_file(tmp_path / "songs/b.json", SONGS[1], SONGS[4])
+    assert_same_rows(staged("second").select("song_id"), [("S1",), ("S1",), (None,)])
+
+
+@pytest.mark.parametrize("checks", [None, [Check("has_rows", "SELECT 99", "gt", 0)]])
+def test_a_report_counts_the_fact_only_if_the_gate_has_not(spark, tmp_path, monkeypatch, checks):
+    counted, count = [], Table.count
+    monkeypatch.setattr(Table, "count", lambda x: counted.append(x.spec.name) or count(x))
+    # The broken line is made up for the test.
+    write_file(tmp_path / "log/a.json", *EVENTS, VISITOR_PLAY, {**EVENTS[0], "song": None}, "{", "")
+    write_file(tmp_path / "songs/a.json", *SONGS)
+    log, songs = JsonSource(f"{tmp_path}/log", MAPPING), JsonSource(f"{tmp_path}/songs")
+    database, day = gated_database(spark, f"{tmp_path}/out"), datetime(2018, 11, 1)
+    report = catch_up(database, log, songs, [day], checks=checks, retry=PROMPT_RETRIES)
+    assert report.collect() == [(day, None, 8, 7, 7)]
+    assert ("songplays" in counted) == bool(checks)
+
+
+def test_a_table_is_counted_from_its_footers(spark, tmp_path, monkeypatch):
+    spec = TableSpec("names", (Field("id", required=True), Field("name")))
+    table = Table(spark, f"{tmp_path}/odd [name]", spec)
+    rows = literal_rows(spark, [("1", None), ("1", None), ("2", ""), (None, "a")], spec.ddl)
+    assert table.count() == 0
+    table.append(rows.where("id IS NULL"))
+    assert table.count() == 0
+    for load in ("a/1", "a/1", "b"):
+        table.append(rows, load)
+
+    plans, first = [], type(rows).first
+    monkeypatch.setattr(type(rows), "first", lambda x: plans.append(executed_plan(x)) or first(x))
+    assert table.count() == table.read().count() == 6
+    assert "PushedAggregation: [COUNT(*)]" in plans[0]
+
+
+def test_checking_a_dimension_for_rows_takes_no_shuffle(spark, tmp_path, monkeypatch):
+    checks = []
+    monkeypatch.setattr(loads, "enforce", checks.extend)
+    table = Table(spark, str(tmp_path), TableSpec("names", (Field("id"),)))
+    loads.load_dimension_checked(table, spark.range(40, numPartitions=4))
+    measured = checks[0].rows.selectExpr(checks[0].sql)
+    assert "Exchange" not in executed_plan(measured)
+    assert measured.collect() == [(1,)]
+
+
 def test_stored_digests_are_compressed_unless_the_session_names_a_codec(spark, tmp_path):
     table = Table(spark, str(tmp_path), TableSpec("keys", (Field("playid"),)))
 
