@@ -174,17 +174,23 @@ def interval_join(
     earlier_time: str,
     later_time: str,
     within: int,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Pair rows of equal keys where the later time is 0 to `within` after the earlier time.
 
     Time is cut into slots of `within`. A row can only pair with its own slot or the one before,
     so the slot joins the key and even one endless session is compared piece by piece.
+
+    The `later` rows are broadcast while they are small. See `salted_join` for `scratch`.
     """
     slot = floor_to_sql(later_time, within)
     slotted = earlier.withColumn("_slot", floor_to(earlier_time, within))
     probing = later.withColumn("_slot", F.explode(F.expr(f"array({slot} - {within}, {slot})")))
     close = f"{later_time} - {earlier_time} BETWEEN 0 AND {within}"
-    pairs = salted_join(slotted, probing, [*keys, "_slot"], skewed_table=True)
+    if is_broadcast_sized(probing):
+        # The columns that `lookup` adds could tip Spark's estimate towards an unsalted shuffle.
+        probing = F.broadcast(probing)
+    pairs = salted_join(slotted, probing, [*keys, "_slot"], skewed_table=True, scratch=scratch)
     return pairs.where(close).drop("_slot")
 
 

@@ -12,7 +12,9 @@ from starloom.operators.joins import distinct_rows_not_in, interval_join
 from starloom.operators.narrowing import near_delivery
 from starloom.plans.events import EVENT_IDENTITY, IS_PLAY, in_sessions, plays
 from starloom.schema import BIGINT, TIMESTAMP, Field, TableSpec
+from starloom.session import scoped_settings
 from starloom.storage.days import append_by_day, days_of, loads_of_days
+from starloom.storage.scratch import Scratch
 from starloom.storage.table import LOAD, Table
 from starloom.streaming.arrivals import PARSED_EVENTS
 from starloom.streaming.runner import StreamRun, batch_load
@@ -43,6 +45,11 @@ ERRORS_AFTER_PLAYS = TableSpec(
 
 _IS_ERROR = "page = 'Error'"
 _ERROR_WITHIN_MS = 5 * MINUTE_MS
+# Compressed, a storm of identical errors would look small enough to broadcast.
+_UNCOMPRESSED = {
+    "spark.sql.parquet.compression.codec": "none",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def start_unique_events(log: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -81,19 +88,30 @@ def append_new_pairs(pairs: Table, seen: Table, batch: DataFrame, batch_id: int)
     name = batch_load(batch_id)
     append_by_day(seen, batch, days_of(batch), name)
     nearby = loads_of_days(seen, days_of(batch, _ERROR_WITHIN_MS), before=name)
-    earlier = seen.read_with_loads(nearby).drop(LOAD)
-    # An earlier play can only gain a pair from a new error, and errors are rare.
-    heard = near_delivery(plays(earlier), batch.where(_IS_ERROR), ["sessionid"], _ERROR_WITHIN_MS)
-    pairs.append(_new_pairs(batch, heard.union(earlier.where(_IS_ERROR))), name)
+    new = batch.selectExpr("*", "true AS is_new")
+    earlier = seen.read_with_loads(nearby).drop(LOAD).selectExpr("*", "false AS is_new")
+    with Scratch(seen.spark) as scratch:
+        errors = _stored_errors(new.union(earlier), scratch)
+        # An earlier play can only gain a pair from a new error, and errors are rare.
+        new_errors = errors.where("is_new")
+        heard = near_delivery(plays(earlier), new_errors, ["sessionid"], _ERROR_WITHIN_MS)
+        # A union runs in the session of its first part, and a stream's own cannot write buckets.
+        pairs.append(_new_pairs(heard.union(new), errors, scratch), name)
 
 
-def _new_pairs(new: DataFrame, nearby: DataFrame) -> DataFrame:
-    events = new.selectExpr("*", "true AS is_new").union(nearby.selectExpr("*", "false"))
+def _stored_errors(events: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pick the errors out once. As a mere filter, Spark takes them to be as many as all events."""
+    errors = events.where(_IS_ERROR).select("sessionid", "ts", "status", "is_new")
+    with scoped_settings(errors.sparkSession, _UNCOMPRESSED):
+        return scratch.materialize(errors)
+
+
+def _new_pairs(events: DataFrame, errors: DataFrame, scratch: Scratch) -> DataFrame:
     played = plays(events).selectExpr("sessionid", "ts AS play_ts", "artist", "song", "is_new")
-    failed = events.where(_IS_ERROR).selectExpr(
-        "sessionid", "ts AS error_ts", "status", "is_new AS error_is_new"
+    failed = errors.selectExpr("sessionid", "ts AS error_ts", "status", "is_new AS error_is_new")
+    linked = interval_join(
+        played, failed, ["sessionid"], "play_ts", "error_ts", _ERROR_WITHIN_MS, scratch
     )
-    linked = interval_join(played, failed, ["sessionid"], "play_ts", "error_ts", _ERROR_WITHIN_MS)
     return linked.where("is_new OR error_is_new").select(
         "sessionid",
         epoch_ms_to_timestamp("play_ts").alias("play_time"),

@@ -13,6 +13,7 @@ from starloom.plans.gated import SONGPLAYS
 from starloom.session import scoped_settings
 from starloom.sources.datasets import EVENT_DDL, LINE_DDL
 from starloom.sources.staging import JsonSource, stage
+from starloom.storage.scratch import materialize
 from starloom.storage.table import Table, scratch_table
 from starloom.streaming import events, listeners, totals, trending
 from starloom.streaming.arrivals import arriving_files
@@ -344,3 +345,49 @@ def test_earlier_plays_are_joined_only_if_their_session_has_a_new_error(spark, m
         events.append_new_pairs(pairs, seen, log_of(spark, rows).select(*seen.spec.columns), number)
     assert joined == [50, 1]
     assert_same_rows(pairs.read().select("sessionid"), [(7,)])
+
+
+@pytest.fixture
+def link_plans(spark, monkeypatch):
+    """The executed plan of each batch's join, which has to run in the session of the tables."""
+    plans = []
+
+    def watched(played, failed, *others):
+        assert played.sparkSession is failed.sparkSession is spark
+        linked = joins.interval_join(played, failed, *others)
+        plans.append(executed_plan(linked))
+        return linked
+
+    monkeypatch.setattr(events, "interval_join", watched)
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("errors", "join"), [(450, "BroadcastHashJoin"), (5000, "ShuffledHashJoin")]
+)
+def test_plays_are_not_shuffled_to_meet_few_errors_or_a_storm(spark, link_plans, errors, join):
+    pairs = scratch_table(spark, events.ERRORS_AFTER_PLAYS)
+    seen = scratch_table(spark, events.PLAYS_AND_ERRORS)
+    played = spark.range(20_000).selectExpr("id", "id", "'NextSong'", "'Ann'", "'Alpha'", "200L")
+    failed = spark.range(errors).selectExpr("7L", "8L", "'Error'", "NULL", "NULL", "404L")
+    batch = materialize(played.union(failed).toDF(*seen.spec.columns).coalesce(1))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        events.append_new_pairs(pairs, seen, batch, 0)
+    assert join in link_plans[0] and "Exchange hashpartitioning" not in link_plans[0]
+    assert_same_rows(pairs.read(), [(7, at(7), at(8), "Ann", "Alpha", 404)] * errors)
+
+
+def test_odd_and_repeated_events_pair_up_without_a_broadcast(spark, stream, link_plans):
+    limit = 5 * MINUTE_MS
+    error, played = play(ts=limit - 1, page="Error"), play(ts=-1, song="")
+    unplaced = [{**row, key: None} for row in (error, played) for key in ("sessionid", "ts")]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = stream(
+            events.start_errors_after_plays,
+            [events.ERRORS_AFTER_PLAYS, events.PLAYS_AND_ERRORS],
+            unplaced,
+            [played, error, play(ts=-2)],
+            [played, error, *unplaced],
+        )
+    assert_same_rows(table.read(), [(1, at(-1), at(limit - 1), None, "", None)] * 4)
+    assert not any("Exchange hashpartitioning" in plan for plan in link_plans)
