@@ -108,7 +108,8 @@ def _gated(spark: SparkSession, options: Namespace) -> None:
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Reload the fact for a range of monthly slices."""
     span = (options.start, options.end)
-    backfill_songplays(spark, *_sources(options), options.output, *span, **_load_options(options))
+    settings = {"run_id": options.run_id, **_load_options(options)}
+    backfill_songplays(spark, *_sources(options), options.output, *span, **settings)
 
 
 def _incremental(spark: SparkSession, options: Namespace) -> None:
@@ -254,6 +255,7 @@ def _parser() -> ArgumentParser:
     backfill = command("backfill", _backfill, *job, "layout", "strict")
     backfill.add_argument("--start", required=True, type=date.fromisoformat)
     backfill.add_argument("--end", required=True, type=date.fromisoformat)
+    backfill.add_argument("--run-id", help="keep the unchanged input that this run has staged")
 
     command("incremental", _incremental, *job, "mapping", "stream")
     stream = command("stream", _stream, "log", "mapping", "output", "stream")

backfill_songplays: parse unchanged input once per run

Symptom: Each step of a backfill parsed and staged its months and the catalog again, although staging still held them from the same files.
Evidence: On 2.0 million log rows the job parsed 4.8 million log lines and the catalog twice; the repeats took about 241 of 537 task CPU seconds.
Fix: Calls that share a run_id (--run-id) keep each month and the catalog that this run has staged while the files are unchanged; facts are still matched and replaced in full, and any other run parses anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2880 -> 1876 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.15 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 16170 -> 9145 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 37.11 -> 25.35 GB, longest task 90 -> 76 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 3268 -> 1909 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 4.15 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from starloom.plans import gated
 from starloom.session import run_together
-from starloom.sources.staging import DelimitedSource, JsonSource, Source, stage
+from starloom.sources.staging import (
+    DelimitedSource,
+    JsonSource,
+    Source,
+    stage,
+    stage_once,
+    stage_slices,
+)
 from starloom.storage.database import Database
 from starloom.storage.scratch import Scratch
 from starloom.storage.table import LOAD
@@ -27,6 +33,7 @@ def backfill_songplays(
     start: date,
     end: date,
     *,
+    run_id: str | None = None,
     strict: bool = False,
     database_name: str | None = None,
 ) -> Database:
@@ -37,6 +44,9 @@ def backfill_songplays(
     are filed under the slice that they arrived in, not under their own time, so a late event can
     never overwrite another month. A month without input keeps what it has.
 
+    Calls with the same `run_id` are steps or attempts of one run, which keeps the months and the
+    catalog that it has staged while their files are unchanged. Facts are always built anew.
+
     The other jobs name their loads for runs and batches, so `output` must not be shared with them.
     """
     slices = _slices_with_input(spark, log, start, end)
@@ -45,17 +55,11 @@ def backfill_songplays(
         return database
 
     events, catalog = database["staging_events"], database["staging_songs"]
-    records = reduce(
-        DataFrame.union,
-        (
-            source.records(spark, events.spec).withColumn(LOAD, F.lit(name))
-            for name, source in slices.items()
-        ),
-    )
+    stage_catalog = partial(stage_once, run=run_id) if run_id else stage
     run_together(
         spark,
-        lambda: events.replace_loads(records, slices, strict),
-        lambda: stage(catalog, songs, strict),
+        lambda: stage_slices(events, slices, strict, run=run_id),
+        lambda: stage_catalog(catalog, songs, strict),
     )
     with Scratch(spark) as scratch:
         staged = events.read_with_loads(slices)

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Protocol, Self
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.conform import SOURCE_PATH
 from starloom.schema import TableSpec, quoted
 from starloom.sources.files import files_version, has_files, read_lines, read_whole_files
 from starloom.sources.records import delimited_records, json_records, key_path
 from starloom.storage import filesystem
-from starloom.storage.table import Table
+from starloom.storage.table import LOAD, Table
 
 
 class Source(Protocol):
@@ -130,14 +134,59 @@ def stage_once(table: Table, source: Source, strict: bool = False, *, run: str)
     if not isinstance(source, FileSource):
         stage(table, source, strict)
         return
-    spark, record = table.spark, f"{table.location}/_staged"
-    paths = source.paths(spark, table.spec) if isinstance(source, JsonSource) else None
-    request = (run, source, paths, table.spec, strict, files_version(spark, source.prefix))
+    receipt = _Receipt(table, source, strict, run)
+    if not receipt.holds():
+        stage(table, source, strict)
+        receipt.write()
 
-    def state() -> str:
-        stored = sorted(table.read().inputFiles())
-        return hashlib.sha256(repr((request, stored)).encode()).hexdigest()
 
-    if not filesystem.exists(spark, record) or filesystem.read_text(spark, record) != state():
-        stage(table, source, strict)
-        filesystem.write_text(spark, record, state())
+def stage_slices(
+    table: Table,
+    slices: Mapping[str, JsonSource | DelimitedSource],
+    strict: bool = False,
+    *,
+    run: str | None = None,
+) -> None:
+    """Replace each named load with its source's records, all in one job. Other loads stay.
+
+    With `run`, a load is kept if it still holds what that run has staged from the very same files.
+    """
+    receipts = {name: _Receipt(table, slices[name], strict, run, name) for name in slices if run}
+    due = [name for name in slices if name not in receipts or not receipts[name].holds()]
+    if not due:
+        return
+    records = (
+        slices[name].records(table.spark, table.spec).withColumn(LOAD, F.lit(name)) for name in due
+    )
+    table.replace_loads(reduce(DataFrame.union, records), due, strict)
+    for name in receipts.keys() & due:
+        receipts[name].write()
+
+
+class _Receipt:
+    """A record of the files from which a run has staged a table, or one load of it.
+
+    The input is listed before it is staged, so a file that changes meanwhile is read again later.
+    """
+
+    def __init__(
+        self, table: Table, source: FileSource, strict: bool, run: str, load: str | None = None
+    ) -> None:
+        paths = source.paths(table.spark, table.spec) if isinstance(source, JsonSource) else None
+        version = files_version(table.spark, source.prefix)
+        self._request = (run, source, paths, table.spec, strict, version)
+        self._table = table
+        self._loads = None if load is None else [load]
+        suffix = "" if load is None else f"-{quote(load, safe='')}"
+        self._file = f"{table.location}/_staged{suffix}"
+
+    def holds(self) -> bool:
+        spark, file = self._table.spark, self._file
+        return filesystem.exists(spark, file) and filesystem.read_text(spark, file) == self._state()
+
+    def write(self) -> None:
+        filesystem.write_text(self._table.spark, self._file, self._state())
+
+    def _state(self) -> str:
+        stored = sorted(self._table.read_with_loads(self._loads).inputFiles())
+        return hashlib.sha256(repr((self._request, stored)).encode()).hexdigest()

@@ -226,6 +226,35 @@ def test_a_backfill_replaces_only_its_slices(spark, root, monthly_log, songs, ou
     assert_same_rows(facts, [*november, ("2018/12", "S3"), ("2018/12", "S9")])
 
 
+def test_a_backfill_run_parses_unchanged_files_once(spark, root, monthly_log, songs, output):
+    def backfill(start, **options):
+        return backfill_songplays(spark, monthly_log, songs, output, start, DECEMBER, **options)
+
+    def files(name, *loads):
+        return set(database[name].read_with_loads(loads or None).inputFiles())
+
+    # The broken line is made up for the test.
+    odd = [{**EVENTS[2], "song": None}, {**EVENTS[2], "sessionId": None}, EVENTS[2], "{", ""]
+    write_file(root / "log_data/2018/12/odd.json", *odd)
+    database = backfill(NOVEMBER, run_id="one")
+    facts, fact_files = database["songplays"].read().collect(), files("songplays")
+    staged = files("staging_events"), files("staging_songs")
+
+    backfill(DECEMBER, run_id="one")
+    assert (files("staging_events"), files("staging_songs")) == staged
+    assert database["staging_events"].rejects().count() == 2
+    assert files("songplays") != fact_files and len(facts) == 8
+    assert_same_rows(database["songplays"].read(), facts)
+    with pytest.raises(LoadRejected):
+        backfill(DECEMBER, run_id="one", strict=True)
+
+    write_file(root / "log_data/2018/11/late.json", EVENTS[2])
+    assert backfill(NOVEMBER, run_id="one")["songplays"].read().count() == 9
+    assert files("staging_events") & staged[0] == files("staging_events", "2018/12")
+    backfill(DECEMBER, run_id="two")
+    assert not files("staging_events") & staged[0]
+
+
 def test_a_backfill_refuses_ranges_and_templates_that_make_no_sense(spark, log, songs, output):
     with pytest.raises(ValueError, match="several months the same files"):
         backfill_songplays(spark, log, songs, output, NOVEMBER, DECEMBER)
